@@ -1,0 +1,221 @@
+"""Graph algorithms on a stored table of directed ``(source, target)`` links.
+
+All of them repeat one step, a join with the links and an aggregation per node, so a hub's messages
+are combined before the shuffle and its links are salted. The state is written to the shared scratch
+folder every few steps. None has a depth limit, and only ``distances`` keeps more than one row per
+node and direction.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scanwise.operators.scale.joins import lookup, repeated_join
+from scanwise.sources.scratch import materialize
+
+_STEPS_PER_WRITE = 6
+
+# Walks are doubled in length only while that join yields at most this many rows per link.
+_SHORTCUT_BUDGET = 16
+
+# Random labels that help to tell strong components apart; more of them mean fewer passes.
+_RANDOM_LABELS = 8
+
+
+def distances(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """Extend ``(origin, node, hops)`` to all that each origin reaches, with the fewest hops."""
+    return _spread_least(seeds, links, ["hops"], cost=1)
+
+
+def reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The given ``node`` rows and every node that can be reached from one of them."""
+    seeds = nodes.select("node", F.lit(0).alias("mark"))
+    return _spread_least(seeds, links, ["mark"]).select("node")
+
+
+def longest_paths(links: DataFrame) -> DataFrame:
+    """``(node, depth)``: the most links on any path to each node. There must be no cycle."""
+    seeds = _nodes(links).withColumn("depth", F.lit(0))
+    return _spread_least(seeds, links, ["depth"], cost=-1).withColumn("depth", -F.col("depth"))
+
+
+def weak_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every linked node, ignoring direction.
+
+    ``component`` is one of the members. Each pass gathers nodes around the nearby node of lowest
+    random priority and contracts those clusters, so even a long chain takes few passes.
+    """
+    members = _nodes(links).withColumn("component", F.col("node"))
+    for level in count():
+        if links.isEmpty():
+            return members
+        priority = F.struct(F.xxhash64("node", F.lit(level)).alias("draw"), "node")
+        state = _nodes(links).select("node", priority.alias("leader"), F.lit(True).alias("changed"))
+        join = _join_with_stays(links.unionByName(_reversed(links)), _nodes(links))
+        clusters = _steps(state, join, ["leader"], 0).select(
+            "node", F.col("leader.node").alias("cluster")
+        )
+        moved = lookup(members, clusters.toDF("component", "cluster"), ["component"], "left")
+        members = moved.select("node", F.coalesce("cluster", "component").alias("component"))
+        links = materialize(contract(links, clusters))
+
+
+def strong_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every linked node; nodes that reach each other share a component.
+
+    ``component`` is the least member. Each pass gives every node the least labels among its
+    ancestors and among its descendants. Members of a component agree on all of them, so links
+    between nodes that disagree are dropped. A node whose least ancestor is also its least descendant
+    has found its component, and the next pass works on what is left.
+    """
+    found = [_nodes(links).withColumn("component", F.col("node"))]
+    for level in count():
+        if links.isEmpty():
+            break
+        labels = _two_way_labels(links, level)
+        found.append(labels.select("node", "component"))
+        unsettled = labels.where(F.col("component").isNull()).select("node", "signature")
+        links = materialize(
+            _with_both_ends(links, unsettled)
+            .where(F.col("source_value") == F.col("target_value"))
+            .select("source", "target")
+        )
+    candidates = reduce(DataFrame.unionByName, found)
+    return candidates.groupBy("node").agg(F.min("component").alias("component"))
+
+
+def contract(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct links between different groups, given a stored ``(node, group)`` table."""
+    between = _with_both_ends(links, groups).select(
+        F.col("source_value").alias("source"), F.col("target_value").alias("target")
+    )
+    return between.where(F.col("source") != F.col("target")).distinct()
+
+
+def damped_scores(amounts: DataFrame, links: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Solve ``score = amount + sum(weight * score of the source)`` over each node's incoming links.
+
+    ``amounts`` is a stored ``(node, amount)`` table that has every node, with no negative amount.
+    The ``weight`` of the links that leave a node must add up to less than 1. Amounts are passed on
+    until what arrives is, for every node, within ``tolerance`` of its own score, however small.
+    """
+    stays = amounts.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    moves = materialize(links.unionByName(stays, allowMissingColumns=True))
+    join = repeated_join(moves, ["source"])
+    amount = F.col("amount").cast("double")
+    state = amounts.select("node", amount.alias("score"), amount.alias("arrived"))
+    arrived = F.zeroifnull(F.sum(F.col("arrived") * F.col("weight")))
+    own_score = F.sum(F.when(F.col("weight").isNull(), F.col("score")))
+    while not state.where(F.col("arrived") > F.col("score") * tolerance).isEmpty():
+        for _ in range(_STEPS_PER_WRITE):
+            state = (
+                join(state.withColumnRenamed("node", "source"))
+                .groupBy(F.col("target").alias("node"))
+                .agg((own_score + arrived).alias("score"), arrived.alias("arrived"))
+            )
+        state = materialize(state)
+    return state.select("node", "score")
+
+
+def _spread_least(
+    seeds: DataFrame, links: DataFrame, values: Sequence[str], cost: int = 0
+) -> DataFrame:
+    """Pass ``values`` along stored links, adding ``cost`` per link, until none can get smaller.
+
+    Columns of ``seeds`` other than ``node`` and the values travel along as part of the key. Once all
+    paths up to some length are covered, a step may as well follow walks of that many links, so the
+    stride doubles as long as the table of those walks stays small.
+    """
+    nodes = _nodes(links).unionByName(seeds.select("node")).distinct()
+    state = seeds.withColumn("changed", F.lit(True))
+    walks, stride, may_double = links, 1, True
+    join = _join_with_stays(walks, nodes)
+    while True:
+        state = _steps(state, join, values, cost * stride)
+        if state.where("changed").isEmpty():
+            return state.drop("changed")
+        may_double = may_double and _count_joined(walks) <= _SHORTCUT_BUDGET * links.count()
+        if may_double:
+            walks, stride = materialize(_joined(walks)), 2 * stride
+            join = _join_with_stays(walks, nodes)
+
+
+def _steps(
+    state: DataFrame, join: Callable[[DataFrame], DataFrame], values: Sequence[str], cost: int
+) -> DataFrame:
+    """Take a few steps and store the state. Only rows that have just changed send anything."""
+    others = [name for name in state.columns if name not in ("node", "changed", *values)]
+    stays = F.col("stays")
+    least, improved = [], F.lit(False)
+    for name in values:
+        value = F.col(name)
+        best = F.min(F.when(stays, value).otherwise(value + cost) if cost else value)
+        least.append(best.alias(name))
+        improved |= ~best.eqNullSafe(F.min(F.when(stays, value)))
+    for _ in range(_STEPS_PER_WRITE):
+        state = (
+            join(state.withColumnRenamed("node", "source"))
+            .where(stays | F.col("changed"))
+            .groupBy(F.col("target").alias("node"), *others)
+            .agg(*least, improved.alias("changed"))
+        )
+    return materialize(state)
+
+
+def _join_with_stays(links: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A join with the links plus a loop on each node, through which it keeps its own value."""
+    moves = links.selectExpr("source", "target", "false AS stays").unionByName(
+        nodes.selectExpr("node AS source", "node AS target", "true AS stays")
+    )
+    return repeated_join(materialize(moves), ["source"])
+
+
+def _two_way_labels(links: DataFrame, level: int) -> DataFrame:
+    """``(node, component, signature)`` from the least labels upstream and downstream."""
+
+    def directed(rows: DataFrame, forward: bool) -> DataFrame:
+        tag = F.lit(forward).alias("forward")
+        return rows.select(*(F.struct(F.col(end).alias("id"), tag).alias(end) for end in rows.columns))
+
+    both_ways = directed(links, True).unionByName(directed(_reversed(links), False))
+    labels = {"least": F.col("node.id")} | {
+        f"draw_{n}": F.xxhash64("node.id", F.lit(level), F.lit(n)) for n in range(_RANDOM_LABELS)
+    }
+    spread = _spread_least(_nodes(both_ways).withColumns(labels), both_ways, list(labels))
+    return materialize(
+        spread.groupBy(F.col("node.id").alias("node")).agg(
+            F.when(F.min("least") == F.max("least"), F.min("least")).alias("component"),
+            F.bit_xor(F.xxhash64("node.forward", *labels)).alias("signature"),
+        )
+    )
+
+
+def _with_both_ends(links: DataFrame, values: DataFrame) -> DataFrame:
+    """Links with ``source_value`` and ``target_value`` from a stored ``(node, value)`` table."""
+    for end in ("source", "target"):
+        links = lookup(links, values.toDF(end, f"{end}_value"), [end])
+    return links
+
+
+def _joined(walks: DataFrame) -> DataFrame:
+    """The ends of the walks made of two given ones."""
+    pairs = lookup(walks.toDF("source", "middle"), walks.toDF("middle", "target"), ["middle"])
+    return pairs.select("source", "target").distinct()
+
+
+def _count_joined(walks: DataFrame) -> float:
+    """How many rows the join in ``_joined`` would yield, from the degrees alone."""
+    ends = walks.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaving, entering)")
+    through = ends.groupBy("node").agg((F.sum("leaving") * 1.0 * F.sum("entering")).alias("walks"))
+    return through.agg(F.zeroifnull(F.sum("walks"))).first()[0]
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+
+
+def _reversed(links: DataFrame) -> DataFrame:
+    return links.selectExpr("target AS source", "source AS target")
