@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def succeeded() -> Column:
     """Whether a job ended well."""
-    return F.col("status") == "OK"
+    return F.expr("status = 'OK'")
 
 
 def failed() -> Column:
     """Whether a job failed; a running job has neither failed nor succeeded."""
-    return F.col("status") == "FAILED"
+    return F.expr("status = 'FAILED'")
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:
@@ -29,12 +29,12 @@ def divide_up(dividend: Column, divisor: int) -> Column:
 
 def lower_or_null(name: str) -> Column:
     """An optional identifier in lower case; an empty one is null."""
-    return F.nullif(F.lower(name), F.lit(""))
+    return F.expr(f"lower(nullif({name}, ''))")
 
 
 def table_id() -> Column:
     """``dataset.table_name`` in lower case: how every table is identified."""
-    return F.lower(F.concat("dataset", F.lit("."), "table_name"))
+    return F.expr("lower(concat(dataset, '.', table_name))")
 
 
 def names_that_hold(conditions: dict[str, Column]) -> Column:
@@ -57,3 +57,13 @@ def computed_once(value: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating ``value`` once however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]
+
+
+def last_segment(name: Column) -> Column:
+    """A dotted name without its qualifiers."""
+    return F.substring_index(name, ".", -1)
+
+
+def matches(text: Column, pattern: str, group: int = 1) -> Column:
+    """One group of every match of ``pattern``, in order."""
+    return F.regexp_extract_all(text, F.lit(pattern), group)

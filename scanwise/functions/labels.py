@@ -1,52 +1,42 @@
-"""Reading job labels, which the log holds as the text of a JSON object."""
+"""Reading job labels, which the log holds as the text of a JSON object. Arguments are column names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanwise.functions.common import let
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def is_json_object(text: str) -> Column:
+    """Whether the text is exactly one well-formed JSON object."""
+    return F.expr(f"{_read_entries(text, 'entries')} IS NOT NULL")
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON object."""
-    return _entries(text).isNotNull()
 
-
-def label_map(text: Column) -> Column:
-    """The labels as ``map<string, string>``, or null if ``text`` is no well-formed object.
+def label_map(text: str) -> Column:
+    """The labels as ``map<string, string>``, or null if the text is no well-formed object.
 
     The last of a repeated key counts, null values are skipped, and values that are not strings
     become compact JSON.
     """
-
-    def last_of_each_key(newest_first: Column) -> Column:
-        return F.filter(
-            newest_first,
-            lambda entry, index: entry["value"].isNotNull()
-            & (F.array_position(newest_first["key"], entry["key"]) == index + 1),
-        )
-
-    return F.map_from_entries(let(F.reverse(_entries(text)), last_of_each_key))
+    last_of_each_key = """
+        filter(entries, (entry, index) ->
+            entry.value IS NOT NULL AND array_position(entries.key, entry.key) = index + 1)"""
+    return F.expr(f"map_from_entries({_read_entries(text, last_of_each_key)})")
 
 
-def label_list(labels: Column) -> Column:
+def label_list(labels: str) -> Column:
     """A label map as the text ``key=value,key=value``, sorted by key."""
-    entries = F.sort_array(F.map_entries(labels))
-    return F.array_join(F.transform(entries, lambda e: F.concat_ws("=", e["key"], e["value"])), ",")
+    entries = f"sort_array(map_entries({labels}))"
+    return F.expr(f"array_join(transform({entries}, e -> concat(e.key, '=', e.value)), ',')")
 
 
-def _entries(text: Column) -> Column:
-    """The object's entries in written order.
+def _read_entries(text: str, result: str) -> str:
+    """SQL for ``result``, in which ``entries`` are the object's entries, last written first.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore parsed inside an
     array, and counts as one whole object only if its own checksum comes right after it.
     """
-    checksum = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"checksum":'), checksum, F.lit("}]"))
-    return let(
-        F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON),
-        lambda objects: F.when(
-            F.get(objects, 1)["checksum"] == checksum, F.map_entries(objects[0])
-        ),
-    )
+    checksum = f"string(xxhash64({text}))"
+    wrapped = f"""concat('[', {text}, ',{{"checksum":', {checksum}, '}}]')"""
+    parsed = f"from_json({wrapped}, 'array<map<string, string>>', {_STRICT_JSON})"
+    entries = f"if(get(objects, 1)['checksum'] = {checksum}, reverse(map_entries(objects[0])), NULL)"
+    return f"transform(transform(array({parsed}), objects -> {entries}), entries -> {result})[0]"

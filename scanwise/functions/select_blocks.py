@@ -8,8 +8,8 @@ the block's top level, and plain patterns can find its clauses and commas.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanwise.functions.common import let
-from scanwise.functions.sql_text import NAME, WRITE_OPENING, last_segment, matches
+from scanwise.functions.common import last_segment, let, matches
+from scanwise.functions.sql_text import NAME, WRITE_OPENING
 
 # Words that can stand in an expression without naming a column.
 _EXPRESSION_WORDS = (

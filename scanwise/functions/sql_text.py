@@ -3,14 +3,12 @@
 ``template`` reduces a statement to tokens separated by single spaces; everything else here reads
 such a template. These are lexical rules, not a grammar, so they hold up on cut-off texts and on any
 dialect. Repeated groups are possessive, which lets the JVM match texts of any length without
-recursion.
+recursion. ``str`` arguments are column names.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanwise.functions.common import let, names_that_hold
-
 # A closed string with its opening quote captured, and a comment of either style.
 STRING = r"(')[^']*+'(?:'[^']*+')*+"
 COMMENT = r"--[^\n]*+|/\*(?s:.*?)\*/"
@@ -41,6 +39,7 @@ WRITE_OPENING = (
 )
 _FROM_LIST = rf" from(?= ({NAME}(?:(?: as)?(?: {NAME})? , {NAME})*+))"
 _EXTRACT_FROM = r"( extract \( [^ ]++) from(?![^ ])"
+_FIRST_OF_ENTRY = r"(?:^|, )([^ ]+)"
 _JOINED = rf" (?:join|using)(?= ({NAME}))"
 _NAMED_BLOCK = rf" (?:with|,) ({NAME}) as \("
 _COMPARISON = (
@@ -49,151 +48,137 @@ _COMPARISON = (
 )
 _EQUALITY = rf" (?=({NAME} = {NAME}))"
 _SELECT_STAR = r"select (?<!\wselect )(?:distinct )?(?:\w++\.)?\*"
+_TRIPLE = r" (?=([^ ]++ [^ ]++ [^ ]++))"
 
 
-def template(text: Column) -> Column:
+def template(text: str) -> Column:
     """The statement without comments, with ``?`` for each literal, in one case and spacing.
 
     An IN list of any length becomes ``in ( ? )``, so runs of one query shape share a template.
     """
-    result = F.lower(text)
+    result = f"lower({text})"
     for pattern, replacement in _TEMPLATE_RULES:
-        result = F.regexp_replace(result, pattern, replacement)
-    return F.trim(result)
+        result = f"regexp_replace({result}, {_quoted(pattern)}, {_quoted(replacement)})"
+    return F.expr(f"trim({result})")
 
 
-def keyword(template: Column) -> Column:
+def keyword(template: str = "template") -> Column:
     """The first word of a template, or null if it has none."""
-    return F.nullif(F.regexp_extract(template, "[a-z]+", 0), F.lit(""))
+    return F.expr(f"regexp_substr({template}, '[a-z]+')")
 
 
-def kind(keyword: Column) -> Column:
-    """QUERY, DML or DDL for a statement's first word; OTHER for anything else."""
-    pairs = (F.lit(part) for name, words in _KINDS.items() for w in words for part in (w, name))
-    return F.coalesce(F.create_map(*pairs)[keyword], F.lit("OTHER"))
+def kind(template: str = "template") -> Column:
+    """QUERY, DML or DDL by a template's first word; OTHER for anything else."""
+    pairs = ", ".join(f"'{word}', '{name}'" for name, words in _KINDS.items() for word in words)
+    return F.expr(f"coalesce(map({pairs})[regexp_extract({template}, '[a-z]+', 0)], 'OTHER')")
 
 
-def tables_read(template: Column, default_dataset: Column) -> Column:
+def tables_read(template: str = "template", default_dataset: str = "default_dataset") -> Column:
     """The distinct ids of the tables after FROM, JOIN and USING, without WITH-block names."""
     spaced = _spaced(template)
-    lists = matches(F.regexp_replace(spaced, _EXTRACT_FROM, "$1 ?"), _FROM_LIST)
-    listed = matches(F.array_join(lists, " , "), r"(?:^|, )([^ ]+)")
-    blocks = F.when(template.contains(" as ("), matches(spaced, _NAMED_BLOCK)).otherwise(F.array())
-    names = F.array_except(F.concat(listed, matches(spaced, _JOINED)), blocks)
+    lists = _all(f"regexp_replace({spaced}, {_quoted(_EXTRACT_FROM)}, '$1 ?')", _FROM_LIST)
+    listed = _all(f"array_join({lists}, ' , ')", _FIRST_OF_ENTRY)
+    blocks = f"if(contains({template}, ' as ('), {_all(spaced, _NAMED_BLOCK)}, array())"
+    names = F.expr(f"array_except(concat({listed}, {_all(spaced, _JOINED)}), {blocks})")
     return F.array_distinct(F.transform(names, lambda name: qualify(name, default_dataset)))
 
 
-def table_written(template: Column, default_dataset: Column) -> Column:
+def table_written(template: str = "template", default_dataset: str = "default_dataset") -> Column:
     """The id of the table that a statement fills, changes or creates; null if there is none."""
     name = F.regexp_extract(template, rf"{WRITE_OPENING} ({NAME})", 1)
     return F.when(name != "", qualify(name, default_dataset))
 
 
-def qualify(name: Column, default_dataset: Column) -> Column:
+def qualify(name: Column, default_dataset: str = "default_dataset") -> Column:
     """The table id for a name: its last two segments, or the default dataset and the bare name."""
     return F.when(name.contains("."), F.substring_index(name, ".", -2)).otherwise(
         F.concat_ws(".", default_dataset, name)
     )
 
 
-def comparisons(template: Column) -> Column:
+def comparisons(template: str = "template") -> Column:
     """The distinct ``(column_name, op)`` compared with a literal; op is EQ, RANGE, IN or LIKE."""
+    op = """
+        CASE substring_index(found, ' ', -1)
+            WHEN '=' THEN 'EQ' WHEN 'in' THEN 'IN' WHEN 'like' THEN 'LIKE' ELSE 'RANGE' END"""
+    return _each(template, _COMPARISON, f"struct({_column_at(1)} AS column_name, {op} AS op)")
 
-    def comparison(found: Column) -> Column:
-        op = (
-            F.when(found.endswith(" ="), "EQ")
-            .when(found.endswith(" in"), "IN")
-            .when(found.endswith(" like"), "LIKE")
-            .otherwise("RANGE")
-        )
-        name = F.substring_index(found, " ", 1)
-        return F.struct(last_segment(name).alias("column_name"), op.alias("op"))
-
-    return F.array_distinct(F.transform(_distinct_matches(template, _COMPARISON), comparison))
 
-
-def equalities(template: Column) -> Column:
+def equalities(template: str = "template") -> Column:
     """The distinct ``(one, other)`` pairs of column names on the two sides of an equals sign."""
+    return _each(template, _EQUALITY, f"struct({_column_at(1)} AS one, {_column_at(-1)} AS other)")
 
-    def sides(found: Column) -> Column:
-        return F.struct(
-            last_segment(F.substring_index(found, " ", 1)).alias("one"),
-            last_segment(F.substring_index(found, " ", -1)).alias("other"),
-        )
 
-    return F.array_distinct(F.transform(_distinct_matches(template, _EQUALITY), sides))
+def column_names(template: str = "template") -> Column:
+    """The last segment of every name in a template: all that could be a column."""
+    return _each(template, f" ({NAME})", "substring_index(found, '.', -1)")
 
 
-def column_names(template: Column) -> Column:
-    """The last segment of every name in a template: all that could be a column."""
-    return F.array_distinct(F.transform(_distinct_matches(template, f" ({NAME})"), last_segment))
+def token_triples(template: str = "template") -> Column:
+    """The distinct 64-bit hashes of a template's runs of three consecutive tokens."""
+    return _each(template, _TRIPLE, "xxhash64(found)")
 
 
-def selects_star(template: Column) -> Column:
+def selects_star(template: str = "template") -> Column:
     """Whether a statement selects all columns anywhere; ``count(*)`` does not."""
-    return template.rlike(_SELECT_STAR)
+    return F.col(template).rlike(_SELECT_STAR)
 
 
-def anti_patterns(template: Column) -> Column:
+def anti_patterns(template: str = "template") -> Column:
     """The names of a statement's wasteful habits, sorted."""
-    outermost_end = F.substring_index(template, ")", -1)
-    return names_that_hold(
-        {
-            "CROSS_JOIN": template.contains(" cross join "),
-            "NO_FILTER": template.contains(" from ") & ~template.contains(" where "),
-            "SELECT_STAR": selects_star(template),
-            "SORT_WITHOUT_LIMIT": outermost_end.contains(" order by ")
-            & ~template.contains(" limit "),
-        }
-    )
-
-
-def subqueries(template: Column) -> Column:
-    """The distinct texts of the closed ``( select ... )`` blocks, at every depth."""
-
-    def blocks(pieces: Column) -> Column:
-        def step(state: Column, place: Column) -> Column:
-            """Open a parenthesis or close the innermost one, keeping what it enclosed."""
-            opens = F.element_at(pieces, place).startswith("(")
-            opened = F.get(state["open"], 0)
-            is_select = ~opens & F.element_at(pieces, opened).rlike(r"^\( select ")
-            text = F.array_join(F.slice(pieces, opened, place - opened), "")
-            return F.struct(
-                F.when(opens, F.array_prepend(state["open"], place))
-                .otherwise(F.array_remove(state["open"], F.coalesce(opened, F.lit(0))))
-                .alias("open"),
-                F.when(is_select, F.array_append(state["found"], F.trim(F.substr(text, F.lit(2)))))
-                .otherwise(state["found"])
-                .alias("found"),
-            )
-
-        start = F.expr("struct(array()::array<int> AS open, array()::array<string> AS found)")
-        return F.aggregate(F.sequence(F.lit(2), F.size(pieces)), start, step)["found"]
-
-    found = let(F.split(_spaced(template), r"(?=[()])"), blocks)
-    return F.when(template.contains("( select "), F.array_distinct(found)).otherwise(F.array())
+    after_last_parenthesis = f"substring_index({template}, ')', -1)"
+    habits = {
+        "CROSS_JOIN": f"contains({template}, ' cross join ')",
+        "NO_FILTER": f"contains({template}, ' from ') AND NOT contains({template}, ' where ')",
+        "SELECT_STAR": f"{template} RLIKE {_quoted(_SELECT_STAR)}",
+        "SORT_WITHOUT_LIMIT": f"contains({after_last_parenthesis}, ' order by ')"
+        f" AND NOT contains({template}, ' limit ')",
+    }
+    found = ", ".join(f"if({holds}, '{name}', '')" for name, holds in habits.items())
+    return F.expr(f"array_remove(array({found}), '')")
+
+
+def subqueries(template: str = "template") -> Column:
+    """The distinct texts of the closed ``( select ... )`` blocks, at every depth.
+
+    The template is cut before each parenthesis, and a stack of the open ones pairs them up.
+    """
+    innermost = "get(state.open, 0)"
+    enclosed = f"trim(substr(array_join(slice(pieces, {innermost}, place - {innermost}), ''), 2))"
+    blocks = f"""
+        aggregate(
+            sequence(2, size(pieces)),
+            struct(array()::array<int> AS open, array()::array<string> AS found),
+            (state, place) -> if(
+                startswith(element_at(pieces, place), '('),
+                struct(array_prepend(state.open, place) AS open, state.found AS found),
+                struct(
+                    slice(state.open, 2, size(state.open)) AS open,
+                    if(startswith(element_at(pieces, {innermost}), '( select '),
+                       array_append(state.found, {enclosed}), state.found) AS found))).found"""
+    found = f"transform(array(split({_spaced(template)}, '(?=[()])')), pieces -> {blocks})[0]"
+    return F.expr(f"if(contains({template}, '( select '), array_distinct({found}), array())")
 
 
-def token_triples(template: Column) -> Column:
-    """The distinct 64-bit hashes of a template's runs of three consecutive tokens."""
-    triples = _distinct_matches(template, r" (?=([^ ]++ [^ ]++ [^ ]++))")
-    return F.transform(triples, lambda triple: F.xxhash64(triple))
+def _each(template: str, pattern: str, result: str) -> Column:
+    """The distinct values of ``result``, in which ``found`` is what a match captured."""
+    found = _all(_spaced(template), pattern)
+    return F.expr(f"array_distinct(transform(array_distinct({found}), found -> {result}))")
 
 
-def last_segment(name: Column) -> Column:
-    """A name without its qualifiers."""
-    return F.substring_index(name, ".", -1)
+def _column_at(end: int) -> str:
+    """SQL for the last segment of the first (1) or last (-1) token of ``found``."""
+    return f"substring_index(substring_index(found, ' ', {end}), '.', -1)"
 
 
-def matches(text: Column, pattern: str, group: int = 1) -> Column:
-    """One group of every match of ``pattern``, in order."""
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+def _all(text: str, pattern: str) -> str:
+    return f"regexp_extract_all({text}, {_quoted(pattern)}, 1)"
 
 
-def _distinct_matches(template: Column, pattern: str) -> Column:
-    return F.array_distinct(matches(_spaced(template), pattern))
+def _spaced(template: str) -> str:
+    """SQL for the template with a space before its first token too; null counts as no tokens."""
+    return f"concat_ws('', ' ', {template})"
 
 
-def _spaced(template: Column) -> Column:
-    """The template with a space before its first token too; null counts as no tokens."""
-    return F.concat_ws("", F.lit(" "), template)
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

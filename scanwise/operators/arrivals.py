@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,16 @@ def cluster_by_arrival(
             F.transform("by_hour", lambda count: count / F.col("runs")).alias("profile"),
         )
     )
+    profiles = profiles.withColumn("profile", array_to_vector(F.col("profile")))
     if profiles.isEmpty():
         return profiles.drop("profile").withColumn("cluster", F.lit(0))
     k_means = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=seed)
     return k_means.fit(profiles).transform(profiles).drop("profile")
+
+
+def _days(first: date, last: date) -> Column:
+    return F.sequence(F.lit(first), F.lit(last))
+
+
+def _is_weekend(day: Column) -> Column:
+    return F.weekday(day) >= 5

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanwise.functions import select_blocks, sql_text
-from scanwise.functions.common import computed_once, let
+from scanwise.functions.common import computed_once, last_segment, let
 from scanwise.operators.scale.graph import distances
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import with_table_written
@@ -116,7 +116,7 @@ def _branches(cut: DataFrame) -> DataFrame:
         relation = (
             F.when(name.startswith("#"), F.concat("definition", name))
             .when(number > 0, _block_id(number))
-            .otherwise(sql_text.qualify(name, F.col("default_dataset")))
+            .otherwise(sql_text.qualify(name))
         )
         return F.struct(relation.alias("relation"), source["alias"].alias("alias"))
 
@@ -183,7 +183,7 @@ def _origins(reference: Column) -> Column:
 
     A column that no input lists is put down to the only input that could hold it unlisted.
     """
-    name = sql_text.last_segment(reference)
+    name = last_segment(reference)
 
     def among(meant: Column) -> Column:
         columns = F.flatten(F.array_compact(meant["columns"]))

@@ -50,13 +50,12 @@ def unused_columns(statements: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``star_reads`` counts the readers that select all columns, and so may still need them.
     """
-    template = F.col("template")
     reads = materialize(
         with_tables_read(statements.where(F.col("jobs") > 0)).select(
             "tables_read",
             "jobs",
-            sql_text.selects_star(template).alias("has_star"),
-            sql_text.column_names(template).alias("names"),
+            sql_text.selects_star().alias("has_star"),
+            sql_text.column_names().alias("names"),
         )
     ).withColumn("table_id", F.explode("tables_read"))
     in_use = reads.groupBy("table_id").agg(

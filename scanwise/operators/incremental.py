@@ -124,15 +124,15 @@ def _analyse_new_statements(registered: DataFrame, seen: DataFrame) -> DataFrame
         return F.coalesce(f"old.{name}", f"new.{name}").alias(name)
 
     # coalesce evaluates its second argument only for the statements that have no stored analysis.
-    template, dataset = F.col("new.template"), F.col("new.default_dataset")
+    tables_read = sql_text.tables_read("new.template", "new.default_dataset")
     return _side_by_side(registered, seen, "statement_id").select(
         "statement_id",
         either("default_dataset"),
         either("fingerprint"),
         F.least("old.first_batch_id", "new.first_batch_id").alias("first_batch_id"),
         F.greatest("old.last_batch_id", "new.last_batch_id").alias("last_batch_id"),
-        F.coalesce("old.kind", sql_text.kind(sql_text.keyword(template))).alias("kind"),
-        F.coalesce("old.tables_read", sql_text.tables_read(template, dataset)).alias("tables_read"),
+        F.coalesce("old.kind", sql_text.kind("new.template")).alias("kind"),
+        F.coalesce("old.tables_read", tables_read).alias("tables_read"),
     )
 
 

@@ -20,7 +20,7 @@ def shared_subqueries(statements: DataFrame, min_templates: int = 2) -> DataFram
     """Subqueries and WITH blocks that several query shapes of a dataset repeat."""
     return (
         statements.where(F.col("jobs") > 0)
-        .withColumn("subquery", F.explode(sql_text.subqueries(F.col("template"))))
+        .withColumn("subquery", F.explode(sql_text.subqueries()))
         .groupBy("default_dataset", "subquery")
         .agg(
             F.count("*").alias("templates"),
@@ -83,7 +83,7 @@ def similar_templates(statements: DataFrame, threshold: Fraction = Fraction(4, 5
     """
     shapes = materialize(
         statements.where((F.col("jobs") > 0) & F.col("default_dataset").isNotNull()).select(
-            "default_dataset", "fingerprint", sql_text.token_triples(F.col("template")).alias("triples")
+            "default_dataset", "fingerprint", sql_text.token_triples().alias("triples")
         )
     )
     pairs = _pairs_sharing_a_rare_triple(shapes, threshold)

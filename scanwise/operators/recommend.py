@@ -147,7 +147,7 @@ def rewrites(statements: DataFrame) -> DataFrame:
     """Per query shape and wasteful habit: its runs, their bytes and the first job as an example."""
     return (
         statements.where(F.col("jobs") > 0)
-        .withColumn("pattern", F.explode(sql_text.anti_patterns(F.col("template"))))
+        .withColumn("pattern", F.explode(sql_text.anti_patterns()))
         .groupBy("fingerprint", "pattern")
         .agg(
             F.sum("jobs").alias("runs"),

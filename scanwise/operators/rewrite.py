@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanwise.functions import sql_text
-from scanwise.functions.common import computed_once, names_that_hold, succeeded, total
+from scanwise.functions.common import computed_once, matches, names_that_hold, succeeded, total
 from scanwise.operators.recommend import is_temporal
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import statement_id, with_tables_read
@@ -68,7 +68,7 @@ def rewrite_statements(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
                 total("bytes_scanned").alias("evidence_bytes"),
                 F.min_by("query_text", "job_id").alias("original_text"),
             )
-        ).select("*", statement_id(), sql_text.column_names(F.col("template")).alias("names"))
+        ).select("*", statement_id(), sql_text.column_names().alias("names"))
     )
     edited = (
         examples.where(_may_improve())
@@ -144,7 +144,7 @@ def _hide_strings(text: Column) -> Column:
         return F.concat(code, F.when(found.startswith("'"), hidden).otherwise(" "))
 
     pieces = F.zip_with(
-        F.split(text, _STRING_OR_COMMENT), sql_text.matches(text, _STRING_OR_COMMENT, 0), joined
+        F.split(text, _STRING_OR_COMMENT), matches(text, _STRING_OR_COMMENT, 0), joined
     )
     return F.btrim(F.array_join(pieces, ""), F.lit(" \t\r\n;"))
 
@@ -172,7 +172,7 @@ def _is_whole(hidden: Column) -> Column:
 def _star_columns() -> Column:
     """The columns to name in place of the statement's only star; null to leave it alone."""
     template = F.col("template")
-    starred = sql_text.qualify(F.regexp_extract(template, _LONE_STAR, 1), F.col("default_dataset"))
+    starred = sql_text.qualify(F.regexp_extract(template, _LONE_STAR, 1))
     is_replaceable = (
         (F.regexp_count(template, F.lit(_ANY_STAR)) == 1)
         & (F.col("tables_read") == F.array(starred))

@@ -17,6 +17,7 @@ from scanwise.operators.scale.joins import lookup, repeated_join
 from scanwise.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 6
+_WRITES_BEFORE_DOUBLING = 3
 
 # Walks are doubled in length only while that join yields at most this many rows per link.
 _SHORTCUT_BUDGET = 16
@@ -126,21 +127,25 @@ def _spread_least(
     """Pass ``values`` along stored links, adding ``cost`` per link, until none can get smaller.
 
     Columns of ``seeds`` other than ``node`` and the values travel along as part of the key. Once all
-    paths up to some length are covered, a step may as well follow walks of that many links, so the
-    stride doubles as long as the table of those walks stays small.
+    paths up to some length are covered, a step may as well follow walks of that many links. In a
+    deep graph the stride therefore keeps doubling, as long as the table of those walks stays small.
     """
-    nodes = _nodes(links).unionByName(seeds.select("node")).distinct()
+    nodes = _ends(links).unionByName(seeds.select("node")).distinct()
     state = seeds.withColumn("changed", F.lit(True))
     walks, stride, may_double = links, 1, True
     join = _join_with_stays(walks, nodes)
-    while True:
+    for writes in count(1):
         state = _steps(state, join, values, cost * stride)
         if state.where("changed").isEmpty():
-            return state.drop("changed")
+            break
+        if writes < _WRITES_BEFORE_DOUBLING:
+            continue
         may_double = may_double and _count_joined(walks) <= _SHORTCUT_BUDGET * links.count()
         if may_double:
             walks, stride = materialize(_joined(walks)), 2 * stride
             join = _join_with_stays(walks, nodes)
+            state = state.withColumn("changed", F.lit(True))
+    return state.drop("changed")
 
 
 def _steps(
@@ -213,8 +218,12 @@ def _count_joined(walks: DataFrame) -> float:
     return through.agg(F.zeroifnull(F.sum("walks"))).first()[0]
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.selectExpr("explode(array(source, target)) AS node")
+
+
 def _nodes(links: DataFrame) -> DataFrame:
-    return links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return _ends(links).distinct()
 
 
 def _reversed(links: DataFrame) -> DataFrame:

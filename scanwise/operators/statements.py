@@ -5,11 +5,13 @@ very often. Whatever needs the catalog is therefore worked out once per statemen
 costs have been added up, and is joined back only where a result per job is wanted.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanwise.functions import sql_text
-from scanwise.functions.common import computed_once, let, succeeded, total
+from scanwise.functions.common import computed_once, succeeded, total
 from scanwise.operators.scale.joins import lookup
 
 READ = "READ"
@@ -28,22 +30,39 @@ ANALYSED_JOB_COLUMNS = (
     "kind",
 )
 
+_SOLE_OWNERS = """
+    map_from_entries(transform(
+        filter(owned, one -> size(array_remove(owned.name, one.name)) = size(owned) - 1),
+        one -> struct(one.name, one.table_id)))"""
+
+_PREDICATES = """
+    filter(
+        transform(comparisons, c ->
+            struct(owners[c.column_name] AS table_id, c.column_name AS column_name, c.op AS op)),
+        predicate -> predicate.table_id IS NOT NULL)"""
+
+_JOINS = """
+    array_distinct(transform(
+        filter(
+            concat(equalities, transform(equalities, e -> struct(e.other AS one, e.one AS other))),
+            e -> owners[e.one] < owners[e.other]),
+        e -> struct(owners[e.one] AS left_table, e.one AS left_column,
+                    owners[e.other] AS right_table, e.other AS right_column)))"""
+
 
 def with_shapes(rows: DataFrame, text: str = "query_text") -> DataFrame:
     """Add a statement's ``template``, its MD5 ``fingerprint``, first ``keyword`` and ``kind``."""
-    return _describe(rows.withColumn("template", computed_once(sql_text.template(F.col(text)))))
+    return _describe(rows.withColumn("template", computed_once(sql_text.template(text))))
 
 
 def with_tables_read(rows: DataFrame) -> DataFrame:
     """Add ``tables_read``, the ids that a job or statement reads, in the catalog or not."""
-    ids = sql_text.tables_read(F.col("template"), F.col("default_dataset"))
-    return rows.withColumn("tables_read", computed_once(ids))
+    return rows.withColumn("tables_read", computed_once(sql_text.tables_read()))
 
 
 def with_table_written(rows: DataFrame) -> DataFrame:
     """Add ``table_written``, the id that a job or statement writes, or null."""
-    written = sql_text.table_written(F.col("template"), F.col("default_dataset"))
-    return rows.withColumn("table_written", computed_once(written))
+    return rows.withColumn("table_written", computed_once(sql_text.table_written()))
 
 
 def with_tables(rows: DataFrame) -> DataFrame:
@@ -53,15 +72,10 @@ def with_tables(rows: DataFrame) -> DataFrame:
 
 def accesses() -> Column:
     """The ``(table_id, access)`` pairs of a row that has been through ``with_tables``."""
-
-    def tagged(ids: Column, access: str) -> Column:
-        return F.transform(
-            ids, lambda table: F.struct(table.alias("table_id"), F.lit(access).alias("access"))
-        )
-
-    return F.concat(
-        tagged(F.col("tables_read"), READ), tagged(F.array_compact(F.array("table_written")), WRITE)
-    )
+    return F.expr(f"""concat(
+        transform(tables_read, id -> struct(id AS table_id, '{READ}' AS access)),
+        if(table_written IS NULL, array(),
+           array(struct(table_written AS table_id, '{WRITE}' AS access))))""")
 
 
 def tables_touched() -> Column:
@@ -95,13 +109,12 @@ def summarise(jobs: DataFrame, *by: Column | str) -> DataFrame:
 
 def parse(statements: DataFrame) -> DataFrame:
     """Add all that the text alone tells: tables, ``patterns``, comparisons and equalities."""
-    template = F.col("template")
     return with_tables(statements).select(
         "*",
         statement_id(),
-        sql_text.anti_patterns(template).alias("patterns"),
-        sql_text.comparisons(template).alias("comparisons"),
-        sql_text.equalities(template).alias("equalities"),
+        sql_text.anti_patterns().alias("patterns"),
+        sql_text.comparisons().alias("comparisons"),
+        sql_text.equalities().alias("equalities"),
     )
 
 
@@ -116,9 +129,8 @@ def resolve(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     return (
         parsed.join(_catalog_findings(parsed, catalog), "statement_id", "left")
-        .withColumns(
-            {"refs": F.coalesce("refs", F.array()), "predicates": _predicates(), "joins": _joins()}
-        )
+        .withColumn("refs", F.coalesce("refs", F.array()))
+        .selectExpr("*", f"{_PREDICATES} AS predicates", f"{_JOINS} AS joins")
         .drop("owners", "comparisons", "equalities")
     )
 
@@ -144,14 +156,14 @@ def with_resolved(rows: DataFrame, tables: DataFrame) -> DataFrame:
 
 def anti_patterns(jobs: DataFrame) -> DataFrame:
     """``(job_id, pattern, fingerprint)`` for each wasteful habit of each job."""
-    pattern = F.explode(sql_text.anti_patterns(F.col("template")))
+    pattern = F.explode(sql_text.anti_patterns())
     return jobs.select("job_id", pattern.alias("pattern"), "fingerprint")
 
 
 def finding_counts(jobs: DataFrame, statements: DataFrame) -> DataFrame:
     """Per job: its shape, how many findings of each sort it has, and its habits as text."""
 
-    def refs_where(holds) -> Column:
+    def refs_where(holds: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("refs", holds))
 
     counts = {
@@ -172,64 +184,30 @@ def finding_counts(jobs: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def _describe(rows: DataFrame) -> DataFrame:
-    keyword = sql_text.keyword(F.col("template"))
     return rows.withColumns(
-        {"fingerprint": F.md5("template"), "keyword": keyword, "kind": sql_text.kind(keyword)}
+        {"fingerprint": F.md5("template"), "keyword": sql_text.keyword(), "kind": sql_text.kind()}
     )
 
 
 def _catalog_findings(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per statement: ``refs``, and ``owners``, the read tables that have each compared column.
+    """Per statement: ``refs``, and ``owners``, which maps each compared column to its table.
 
-    Both lists are bounded by what the statement's own text names.
+    Both are bounded by what the statement's own text names.
     """
-    compared = F.concat("comparisons.column_name", "equalities.one", "equalities.other")
-    named = parsed.select("statement_id", compared.alias("compared"), F.inline(accesses()))
-    known = catalog.select("table_id", F.col("columns.column_name").alias("column_names"))
-    owned = F.transform(
-        F.array_intersect("compared", "column_names"),
-        lambda name: F.struct(F.col("table_id"), name.alias("column_name")),
+    named = parsed.select(
+        "statement_id",
+        F.expr("concat(comparisons.column_name, equalities.one, equalities.other) AS compared"),
+        F.inline(accesses()),
     )
-    ref = F.struct("table_id", "access", F.col("column_names").isNotNull().alias("resolved"))
+    known = catalog.selectExpr("table_id", "columns.column_name AS column_names")
+    ref = "struct(table_id, access, column_names IS NOT NULL AS resolved)"
+    owned = "transform(array_intersect(compared, column_names), c -> struct(table_id, c AS name))"
     return (
         lookup(named, known, ["table_id"], "left")
         .groupBy("statement_id")
         .agg(
-            F.sort_array(F.collect_list(ref)).alias("refs"),
-            F.flatten(F.collect_list(F.when(F.col("access") == READ, owned))).alias("owners"),
+            F.expr(f"sort_array(collect_list({ref})) AS refs"),
+            F.expr(f"flatten(collect_list(if(access = '{READ}', {owned}, NULL))) AS owned"),
         )
+        .selectExpr("statement_id", "refs", f"{_SOLE_OWNERS} AS owners")
     )
-
-
-def _sole_owner(column_name: Column) -> Column:
-    """``(table_id, column_name)`` if exactly one table read has the column, else null."""
-    having = F.filter("owners", lambda owner: owner["column_name"] == column_name)
-    return let(having, lambda owners: F.when(F.size(owners) == 1, owners[0]))
-
-
-def _predicates() -> Column:
-    def predicate(comparison: Column) -> Column:
-        table = _sole_owner(comparison["column_name"])["table_id"]
-        return F.struct(
-            table.alias("table_id"),
-            comparison["column_name"].alias("column_name"),
-            comparison["op"].alias("op"),
-        )
-
-    return F.filter(F.transform("comparisons", predicate), lambda p: p["table_id"].isNotNull())
-
-
-def _joins() -> Column:
-    def ordered_sides(equality: Column) -> Column:
-        return F.sort_array(F.array(_sole_owner(equality["one"]), _sole_owner(equality["other"])))
-
-    def pair(sides: Column) -> Column:
-        return F.struct(
-            sides[0]["table_id"].alias("left_table"),
-            sides[0]["column_name"].alias("left_column"),
-            sides[1]["table_id"].alias("right_table"),
-            sides[1]["column_name"].alias("right_column"),
-        )
-
-    pairs = F.transform(F.transform("equalities", ordered_sides), pair)
-    return F.array_distinct(F.filter(pairs, lambda p: p["left_table"] != p["right_table"]))

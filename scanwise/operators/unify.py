@@ -41,10 +41,15 @@ def job_rows(log: DataFrame) -> DataFrame:
         "bytes_scanned",
         "status",
         "query_text",
-        label_map(F.col("labels_json")).alias("labels"),
+        label_map("labels_json").alias("labels"),
     )
 
 
+def in_newest_snapshot(rows: DataFrame, catalog_tables: DataFrame) -> DataFrame:
+    """The catalog rows that belong to the newest snapshot of ``catalog_tables``."""
+    return rows.where(F.col("snapshot_id") == catalog_tables.agg(F.max("snapshot_id")).scalar())
+
+
 def table_listings(catalog_tables: DataFrame) -> DataFrame:
     """One lower-cased row per snapshot and table; of several spellings, the greatest wins."""
     chosen = first_per_key(
@@ -80,21 +85,23 @@ def column_listings(catalog_columns: DataFrame) -> DataFrame:
 
 
 def unified_catalog(catalog_tables: DataFrame, catalog_columns: DataFrame) -> DataFrame:
-    """One row per table of a snapshot, with ``columns`` as a list in ordinal order.
+    """One row per table of the newest snapshot, with ``columns`` as a list in ordinal order.
 
-    Tables without columns stay, with an empty list. Columns of unlisted tables are dropped.
+    Of a column listed twice, the entry of lowest ordinal counts. Tables without columns stay, with
+    an empty list. Columns of unlisted tables are dropped.
     """
-    keys = ["snapshot_id", "table_id"]
-    column = F.struct("ordinal", "column_name", "data_type")
+    column = "struct(ordinal, lower(column_name) AS column_name, lower(data_type) AS data_type)"
     columns = (
-        column_listings(catalog_columns)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
+        in_newest_snapshot(catalog_columns, catalog_tables)
+        .groupBy(table_id().alias("table_id"))
+        .agg(F.expr(f"sort_array(collect_set({column})) AS columns"))
     )
+    first_of_each_name = """
+        filter(columns, (c, index) -> array_position(columns.column_name, c.column_name) = index + 1)"""
     return (
-        table_listings(catalog_tables)
-        .join(columns, keys, "left")
-        .withColumn("columns", F.coalesce("columns", F.array()))
+        table_listings(in_newest_snapshot(catalog_tables, catalog_tables))
+        .join(columns, "table_id", "left")
+        .withColumn("columns", F.expr(f"coalesce({first_of_each_name}, array())"))
     )
 
 

@@ -14,13 +14,13 @@ ERRORS = ("UNKNOWN_BATCH", "BAD_STATUS", "NEGATIVE_MEASURE", "BAD_LABELS")
 def with_problems(log: DataFrame, batches: DataFrame) -> DataFrame:
     """Add ``problems``: all that is wrong with a log row on its own, given the stored batch list."""
     windows = batches.select("batch_id", "window_start", "window_end")
-    duration, scanned, labels = F.col("duration_ms"), F.col("bytes_scanned"), F.col("labels_json")
+    duration, scanned = F.col("duration_ms"), F.col("bytes_scanned")
     problems = names_that_hold(
         {
             "UNKNOWN_BATCH": F.col("window_start").isNull(),
             "BAD_STATUS": ~F.col("status").isin("OK", "FAILED", "RUNNING"),
             "NEGATIVE_MEASURE": (duration < 0) | (scanned < 0),
-            "BAD_LABELS": labels.isNotNull() & ~is_json_object(labels),
+            "BAD_LABELS": F.col("labels_json").isNotNull() & ~is_json_object("labels_json"),
             "LATE": F.col("start_ts") < F.col("window_start"),
             "AFTER_WINDOW": F.col("start_ts") >= F.col("window_end"),
             "MISSING_MEASURE": succeeded() & (duration.isNull() | scanned.isNull()),

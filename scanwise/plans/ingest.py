@@ -140,7 +140,7 @@ def validate_catalog(spark: SparkSession, source: str, work_dir: str | None = No
 def unify_query_log(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """Store the unified log, one current row per job, and return it with its labels as text."""
     stored = table_store(spark, work_dir).write("unified_log", Workload(spark, source).jobs)
-    return stored.withColumn("labels", label_list(F.col("labels")))
+    return stored.withColumn("labels", label_list("labels"))
 
 
 def unify_catalog(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:

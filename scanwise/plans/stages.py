@@ -1,7 +1,6 @@
 """The advisor's stages. Each reads stored tables and replaces its own, so each can run on its own."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scanwise.operators import lineage, recommend, statements, unify
 from scanwise.schemas import EXTRACT_KEYS
@@ -19,14 +18,9 @@ def load(landing: Landing, store: TableStore) -> None:
 
 def unify_tables(store: TableStore) -> None:
     """From the loaded tables, store ``unified_log`` and the newest snapshot's ``unified_catalog``."""
-    tables, columns = store.read("catalog_tables"), store.read("catalog_columns")
-    is_newest = F.col("snapshot_id") == F.lit(tables.agg(F.max("snapshot_id")).first()[0])
-    store.write_all(
-        {
-            "unified_log": unify.current_jobs(store.read("query_log")),
-            "unified_catalog": unify.unified_catalog(tables.where(is_newest), columns.where(is_newest)),
-        }
-    )
+    jobs = unify.current_jobs(store.read("query_log"))
+    catalog = unify.unified_catalog(store.read("catalog_tables"), store.read("catalog_columns"))
+    store.write_all({"unified_log": jobs, "unified_catalog": catalog})
 
 
 def analyse(store: TableStore) -> None:

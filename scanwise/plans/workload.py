@@ -62,8 +62,7 @@ class Workload:
     @cached_property
     def catalog(self) -> DataFrame:
         """The tables of the newest snapshot, with their columns."""
-        columns = self.source.read("catalog_columns")
-        return unify.unified_catalog(self._newest(self.catalog_tables), self._newest(columns))
+        return unify.unified_catalog(self.catalog_tables, self.source.read("catalog_columns"))
 
     @cached_property
     def views(self) -> DataFrame:
@@ -95,11 +94,7 @@ class Workload:
         return rows if self.up_to_extract is None else rows.where(F.col(key) <= self.up_to_extract)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("snapshot_id") == F.lit(self._newest_snapshot))
-
-    @cached_property
-    def _newest_snapshot(self) -> int | None:
-        return self.catalog_tables.agg(F.max("snapshot_id")).first()[0]
+        return unify.in_newest_snapshot(rows, self.catalog_tables)
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:

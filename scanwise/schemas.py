@@ -59,6 +59,8 @@ def conform(rows: DataFrame, table: str, *keep: str) -> DataFrame:
     declared = schema_of(table)
     require_columns(rows.schema, declared, table)
     found = {field.name.lower(): field.dataType for field in rows.schema}
+    if not keep and rows.dtypes == [(f.name, f.dataType.simpleString()) for f in declared]:
+        return rows
     columns = []
     for field in declared:
         sql_type = field.dataType.simpleString()

@@ -38,7 +38,7 @@ class ScanAlerts(StreamJob):
         shaped = with_shapes(big.withColumn("default_dataset", lower_or_null("default_dataset")))
         reads = (
             with_tables_read(shaped)
-            .withColumn("pattern", F.explode(sql_text.anti_patterns(F.col("template"))))
+            .withColumn("pattern", F.explode(sql_text.anti_patterns()))
             .select("job_id", F.explode("tables_read").alias("table_id"), "pattern")
         )
         sizes = materialize(self.large_tables.select("table_id", "size_bytes"))
