@@ -72,7 +72,8 @@ def heavy_templates(jobs: DataFrame, share: float = 0.0025, error: float = 0.000
         )
     )
     most = math.ceil(1 / (share - error))
-    merged = partial.agg(
+    # Grouped by a constant, because a global approx_top_k_combine fails in a task without rows.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
         F.sum("jobs").alias("total_jobs"),
     )

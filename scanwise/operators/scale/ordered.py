@@ -6,6 +6,7 @@ slice to the later ones.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,48 +45,25 @@ def with_running(
             not null.
         group_total: By new column name, a value to sum over the whole group.
     """
-    sums, lasts, totals = sum_before or {}, last_before or {}, group_total or {}
+    scan = _Scan(sum_before or {}, last_before or {}, group_total or {})
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*keys))
-
-    def scan(values: Mapping[str, Column], groups: list[str], by: Sequence[str]):
-        ordered = Window.partitionBy(*groups).orderBy(*by)
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return (
-            {name: F.sum(values[name]).over(earlier) for name in sums}
-            | {name: F.last(values[name], ignorenulls=True).over(earlier) for name in lasts}
-            | {name: F.sum(values[name]).over(whole) for name in totals}
-        )
-
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
-            for name, value in lasts.items()
-        ),
     )
-    across = scan({name: F.col(name) for name in (*sums, *lasts, *totals)}, [*keys], ["_slice"])
-    # Only groups that cross a slice boundary are left: at most two rows per slice.
-    carried = (
-        summaries.select(
-            F.struct(*keys).alias("_group"),
-            "_slice",
-            F.struct(*(value.alias(name) for name, value in across.items())).alias("_carried"),
-            F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
+    local = scan.over(scan.values, [*keys, "_slice"], order)
+    carried = dict.fromkeys(local, F.lit(None))
+    slices = len(sliced.inputFiles())
+    if slices > 1:
+        carried = {name: F.col("_carried")[name] for name in local}
+        sliced = (
+            sliced.withColumn("_group", F.struct(*keys))
+            .repartitionById(slices, "_slice")
+            .join(F.broadcast(_carried(sliced, keys, order, scan)), ["_group", "_slice"], "left")
         )
-        .where(F.col("_slices") > 1)
-        .drop("_slices")
-    )
-
-    local = scan({**sums, **lasts, **totals}, [*keys, "_slice"], order)
-    carry = F.col("_carried")
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
+    return sliced.select(
         *rows.columns,
-        *((F.zeroifnull(carry[name]) + F.zeroifnull(local[name])).alias(name) for name in sums),
-        *(F.coalesce(local[name], carry[name]).alias(name) for name in lasts),
-        *(F.coalesce(carry[name], local[name]).alias(name) for name in totals),
+        *((F.zeroifnull(carried[n]) + F.zeroifnull(local[n])).alias(n) for n in scan.sums),
+        *(F.coalesce(local[name], carried[name]).alias(name) for name in scan.lasts),
+        *(F.coalesce(carried[name], local[name]).alias(name) for name in scan.totals),
     )
 
 
@@ -126,3 +104,53 @@ def exact_quantiles(
         F.sum("_count").alias("observations"),
         *(quantile(share).alias(name) for name, share in quantiles.items()),
     )
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """The three sorts of running value, each by the name of its new column."""
+
+    sums: Mapping[str, Column]
+    lasts: Mapping[str, Column]
+    totals: Mapping[str, Column]
+
+    @property
+    def values(self) -> dict[str, Column]:
+        return {**self.sums, **self.lasts, **self.totals}
+
+    def over(
+        self, values: Mapping[str, Column], groups: Sequence[str], order: Sequence[str]
+    ) -> dict[str, Column]:
+        ordered = Window.partitionBy(*groups).orderBy(*order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            {name: F.sum(values[name]).over(earlier) for name in self.sums}
+            | {name: F.last(values[name], ignorenulls=True).over(earlier) for name in self.lasts}
+            | {name: F.sum(values[name]).over(whole) for name in self.totals}
+        )
+
+
+def _carried(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], scan: _Scan) -> DataFrame:
+    """What a group brings into a slice from its other slices.
+
+    Only a slice's first and last group can reach beyond it, so there are at most two rows per slice.
+    """
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        *(F.sum(value).alias(name) for name, value in {**scan.sums, **scan.totals}.items()),
+        *(
+            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
+            for name, value in scan.lasts.items()
+        ),
+    )
+    across = scan.over({name: F.col(name) for name in scan.values}, keys, ["_slice"])
+    return (
+        summaries.select(
+            F.struct(*keys).alias("_group"),
+            "_slice",
+            F.struct(*(value.alias(name) for name, value in across.items())).alias("_carried"),
+            F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
+        )
+        .where(F.col("_slices") > 1)
+        .drop("_slices")
+    )

@@ -11,6 +11,11 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 
+def names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in _FOLDER.glob("*.sql")}
+
+
 def statement(name: str) -> str:
     """The self-contained statement that computes ``name``."""
     return with_definitions(_text(name))
@@ -39,5 +44,4 @@ def _text(name: str) -> str:
 
 
 def _files_read(select: str) -> list[str]:
-    names = set(re.findall(r"\b(?:FROM|JOIN) (\w+)", select))
-    return sorted(name for name in names if (_FOLDER / f"{name}.sql").exists())
+    return sorted(names() & set(re.findall(r"\b(?:FROM|JOIN) (\w+)", select)))
