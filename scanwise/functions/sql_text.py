@@ -6,6 +6,8 @@ dialect. Repeated groups are possessive, which lets the JVM match texts of any l
 recursion. ``str`` arguments are column names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,14 +18,18 @@ COMMENT = r"--[^\n]*+|/\*(?s:.*?)\*/"
 # A whole token that can name a table or column.
 NAME = r"[a-z_][a-z0-9_.]*+(?![^ ])"
 
-# The replacements that turn lower-cased text into a template, in order. A leading lookahead only
-# lets the matcher pass over other characters quickly.
-_TEMPLATE_RULES = (
-    (rf"(?=['/-])(?:{STRING}|{COMMENT})", " $1 "),  # a string leaves one quote, a comment nothing
-    (r"(?=['0-9])(?:'|(?<!\w)\d++(?:\.\d++)?(?!\w))", "?"),
+# The replacements that turn lower-cased text into a template, in order. Each pattern opens with a
+# plain list of characters or a literal, which lets the matcher pass over all other text quickly.
+_MASKING_RULES = (
+    # A string leaves one quote behind, a comment nothing.
+    (rf"(?=['/-])(?:{STRING}|{COMMENT})", " $1 "),
+    # A quote, or a number that touches no ASCII letter, digit or underscore.
+    (r"['0123456789](?:(?<=')|(?<!\w.)\d*+(?:\.\d++)?(?!\w))", "?"),
+)
+_LAYOUT_RULES = (
     (r'["`;]', ""),
     (r"(?=[!=<>(),])(?:<=|>=|<>|!=|[=<>(),])", " $0 "),
-    (r"\s(?:\s++|(?<! ))", " "),  # any white space but a single blank
+    (r"\s+", " "),
     (r"in \( (?<!\win \( )[?, ]++\)", "in ( ? )"),
 )
 
@@ -38,9 +44,10 @@ WRITE_OPENING = (
     r"|create (?:or replace )?(?:table|view)(?: if not exists(?![^ ]))?+)"
 )
 _FROM_LIST = rf" from(?= ({NAME}(?:(?: as)?(?: {NAME})? , {NAME})*+))"
-_EXTRACT_FROM = r"( extract \( [^ ]++) from(?![^ ])"
+_EXTRACT_FROM = r" extract \( ([^ ]++) from(?![^ ])"
 _FIRST_OF_ENTRY = r"(?:^|, )([^ ]+)"
-_JOINED = rf" (?:join|using)(?= ({NAME}))"
+_AFTER_JOIN = rf" join(?= ({NAME}))"
+_AFTER_USING = rf" using(?= ({NAME}))"
 _NAMED_BLOCK = rf" (?:with|,) ({NAME}) as \("
 _COMPARISON = (
     rf" ({NAME} (?:=|<=|>=|<|>|between|like|in(?= \()))"
@@ -56,10 +63,31 @@ def template(text: str) -> Column:
 
     An IN list of any length becomes ``in ( ? )``, so runs of one query shape share a template.
     """
-    result = f"lower({text})"
-    for pattern, replacement in _TEMPLATE_RULES:
-        result = f"regexp_replace({result}, {_quoted(pattern)}, {_quoted(replacement)})"
-    return F.expr(f"trim({result})")
+    return F.trim(F.expr(_replaced(f"lower({text})", _MASKING_RULES + _LAYOUT_RULES)))
+
+
+def mask(text: str) -> Column:
+    """The first half of ``template``: lower case, no comments, and ``?`` for each literal."""
+    return F.expr(_replaced(f"lower({text})", _MASKING_RULES))
+
+
+def lay_out(masked: str) -> Column:
+    """The second half of ``template``: one spacing, no quoting, and IN lists collapsed."""
+    return F.trim(F.expr(_replaced(masked, _LAYOUT_RULES)))
+
+
+def opening(text: str) -> Column:
+    """A stand-in for the template that has the same ``keyword`` and ``kind``.
+
+    No rule can change a plain first word, so only the other texts need their template worked out.
+    """
+    first_word = F.regexp_substr(text, F.lit(r"\A\s*+[A-Za-z]++\s"))
+    return F.coalesce(F.lower(first_word), template(text))
+
+
+def may_write(text: str) -> Column:
+    """False where a raw text plainly is a query, so that ``table_written`` would find nothing."""
+    return ~F.col(text).rlike(r"(?i)\A[\s(]*+(?:select|with)")
 
 
 def keyword(template: str = "template") -> Column:
@@ -76,10 +104,11 @@ def kind(template: str = "template") -> Column:
 def tables_read(template: str = "template", default_dataset: str = "default_dataset") -> Column:
     """The distinct ids of the tables after FROM, JOIN and USING, without WITH-block names."""
     spaced = _spaced(template)
-    lists = _all(f"regexp_replace({spaced}, {_quoted(_EXTRACT_FROM)}, '$1 ?')", _FROM_LIST)
-    listed = _all(f"array_join({lists}, ' , ')", _FIRST_OF_ENTRY)
+    without_extract = f"regexp_replace({spaced}, {_quoted(_EXTRACT_FROM)}, ' extract ( $1 ?')"
+    listed = _all(f"array_join({_all(without_extract, _FROM_LIST)}, ' , ')", _FIRST_OF_ENTRY)
+    named = f"concat({listed}, {_all(spaced, _AFTER_JOIN)}, {_all(spaced, _AFTER_USING)})"
     blocks = f"if(contains({template}, ' as ('), {_all(spaced, _NAMED_BLOCK)}, array())"
-    names = F.expr(f"array_except(concat({listed}, {_all(spaced, _JOINED)}), {blocks})")
+    names = F.expr(f"array_except({named}, {blocks})")
     return F.array_distinct(F.transform(names, lambda name: qualify(name, default_dataset)))
 
 
@@ -160,6 +189,12 @@ def subqueries(template: str = "template") -> Column:
     return F.expr(f"if(contains({template}, '( select '), array_distinct({found}), array())")
 
 
+def _replaced(text: str, rules: Sequence[tuple[str, str]]) -> str:
+    for pattern, replacement in rules:
+        text = f"regexp_replace({text}, {_quoted(pattern)}, {_quoted(replacement)})"
+    return text
+
+
 def _each(template: str, pattern: str, result: str) -> Column:
     """The distinct values of ``result``, in which ``found`` is what a match captured."""
     found = _all(_spaced(template), pattern)

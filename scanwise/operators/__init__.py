@@ -3,8 +3,8 @@
 Arguments are named for what they hold:
 
 ``log``         raw query log rows, one per job and extract batch
-``jobs``        one current row per job (``unify.current_jobs``), with ``template``, ``fingerprint``
-                and ``kind`` where the operator needs them (``statements.with_shapes``)
+``jobs``        one current row per job (``unify.current_jobs``); if they already have their shapes
+                (``statements.with_shapes``), these are not worked out again
 ``statements``  one row per default dataset and template (``statements.summarise``), with catalog
                 findings where the operator needs them (``statements.resolve``)
 ``listings``    one row per table and catalog snapshot (``unify.table_listings``)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanwise.functions.common import total
+from scanwise.operators.statements import pre_aggregate
 from scanwise.sources.scratch import materialize
 
 _WEEKDAY_HISTORY_WEEKS = 8
@@ -61,14 +62,18 @@ def cluster_by_arrival(
     jobs: DataFrame, clusters: int = 8, min_runs: int = 20, seed: int = 0
 ) -> DataFrame:
     """Group query shapes by k-means on the share of their jobs that starts in each hour of the day."""
-    hour = F.hour("start_ts")
+    hourly = (
+        pre_aggregate(jobs, [F.hour("start_ts").alias("hour")], F.count("*").alias("runs"))
+        .groupBy("fingerprint", "hour")
+        .agg(F.sum("runs").alias("runs"))
+    )
     counted = (
-        jobs.where(F.col("template").isNotNull())
-        .groupBy("fingerprint")
+        hourly.groupBy("fingerprint")
         .agg(
-            F.count("*").alias("runs"),
-            F.array(*(F.count_if(hour == number) for number in range(24))).alias("by_hour"),
+            F.sum("runs").alias("runs"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "runs"))).alias("hours"),
         )
+        .withColumn("by_hour", F.expr("transform(sequence(0, 23), h -> coalesce(hours[h], 0))"))
     )
     profiles = materialize(
         counted.where(F.col("runs") >= min_runs).select(

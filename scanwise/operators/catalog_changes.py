@@ -15,16 +15,18 @@ from scanwise.operators.scale.joins import lookup
 from scanwise.operators.unify import cluster_list
 
 
+def content_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of any table with ``content_md5``, a hash of all its other columns."""
+    content = F.struct(*(name for name in rows.columns if name not in keys))
+    as_text = F.to_json(content, {"ignoreNullFields": "false"})
+    return rows.select(*keys, F.md5(as_text).alias("content_md5"))
+
+
 def table_hashes(tables: DataFrame) -> DataFrame:
     """``(table_id, content_md5)`` over a listing's creation time, size and layout."""
-    content = F.struct(
-        epoch_micros(F.col("created_at")).alias("created_at"),
-        "size_bytes",
-        "partition_column",
-        cluster_list(),
-    )
-    as_text = F.to_json(content, {"ignoreNullFields": "false"})
-    return tables.select("table_id", F.md5(as_text).alias("content_md5"))
+    created_at = epoch_micros(F.col("created_at")).alias("created_at")
+    content = tables.select("table_id", created_at, "size_bytes", "partition_column", cluster_list())
+    return content_hashes(content, ["table_id"])
 
 
 def detect_changes(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanwise.functions.common import divide_up, succeeded
 from scanwise.operators.scale.ordered import with_running
-from scanwise.operators.statements import with_tables_read
+from scanwise.operators.statements import with_kinds, with_shapes, with_tables_read
 from scanwise.sources.scratch import materialize
 
 # Task sketches are merged in this many groups first, so that no task merges them all.
@@ -43,7 +43,7 @@ def duration_quantiles(jobs: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Typical and tail run times of successful jobs, per dataset and statement kind."""
     quantiles = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], round(1 / rank_error))
     return (
-        jobs.where(succeeded() & (F.col("duration_ms") >= 0))
+        with_kinds(jobs.where(succeeded() & (F.col("duration_ms") >= 0)))
         .groupBy("default_dataset", "kind")
         .agg(
             F.count("*").alias("jobs"),
@@ -63,7 +63,8 @@ def heavy_templates(jobs: DataFrame, share: float = 0.0025, error: float = 0.000
     # The sketch's counts are off by at most 3.5 / tracked of all rows, in any row order.
     tracked = math.ceil(3.5 / error)
     partial = (
-        jobs.where(F.col("template").isNotNull())
+        with_shapes(jobs)
+        .where(F.col("template").isNotNull())
         .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("merge_group")
         .agg(
@@ -91,7 +92,7 @@ def workload_sample(jobs: DataFrame, one_in: int = 20, seed: int = 0) -> DataFra
     """
     stratum = ["default_dataset", "kind"]
     eligible = materialize(
-        jobs.where(succeeded() & F.col("query_text").isNotNull()).select(
+        with_kinds(jobs.where(succeeded() & F.col("query_text").isNotNull())).select(
             "job_id", *stratum, "start_ts", "query_text"
         )
     )

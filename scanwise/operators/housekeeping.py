@@ -87,7 +87,7 @@ def duplicate_tables(catalog: DataFrame, usage: DataFrame, size_factor: int = 2)
     keepers = materialize(keepers.toDF(*group, "keeper_table", "keeper_reads", "keeper_bytes"))
     smaller, larger = F.least("size_bytes", "keeper_bytes"), F.greatest("size_bytes", "keeper_bytes")
     return (
-        lookup(members, keepers, group)
+        lookup(members, keepers, group, stored=True)
         .where((F.col("table_id") != F.col("keeper_table")) & (larger <= smaller * size_factor))
         .selectExpr("table_id", "keeper_table", "reads", "keeper_reads", "size_bytes AS evidence_bytes")
     )

@@ -61,8 +61,7 @@ def merge_log_batch(table: MergedTable, batch: DataFrame) -> None:
     changes nothing. The table also has each job's ``first_batch_id`` and its ``revisions``: how many
     batches restated its status, duration or bytes.
     """
-    fresh = {"first_batch_id": F.col("batch_id"), "revisions": F.lit(0).cast("bigint")}
-    table.merge(current_jobs(batch).withColumns(fresh), _upsert_jobs)
+    table.merge(batch, _upsert_jobs)
 
 
 def register_statements(registry: MergedTable, batch: DataFrame) -> None:
@@ -70,9 +69,10 @@ def register_statements(registry: MergedTable, batch: DataFrame) -> None:
 
     The analysis and the record of the batch are published together, so a failure leaves neither.
     """
-    rows = batch.where(F.col("query_text").isNotNull())
+    dataset = lower_or_null("default_dataset").alias("default_dataset")
+    texts = batch.where(F.col("query_text").isNotNull()).select(dataset, "query_text", "batch_id")
     seen = (
-        with_shapes(rows.withColumn("default_dataset", lower_or_null("default_dataset")))
+        with_shapes(texts.distinct())
         .groupBy("default_dataset", "template")
         .agg(F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"))
         .withColumn("fingerprint", F.md5("template"))
@@ -106,7 +106,8 @@ def _side_by_side(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return old.join(updates.select(key, F.struct("*").alias("new")), key, "full")
 
 
-def _upsert_jobs(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def _upsert_jobs(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    updates = current_jobs(batch).selectExpr("*", "batch_id AS first_batch_id", "0L AS revisions")
     old, new = F.col("old"), F.col("new")
 
     def outcome(row: Column) -> Column:

@@ -60,9 +60,8 @@ def frequent_table_sets(
             .where(F.col("jobs") >= min_jobs)
         )
         levels.append(frequent)
-        survivors = lookup(
-            candidates.drop("top_reads"), frequent.select("members", "top_reads"), ["members"]
-        )
+        kept = frequent.select("members", "top_reads")
+        survivors = lookup(candidates.drop("top_reads"), kept, ["members"], stored=True)
         candidates = _grow_sets(survivors, reader, size)
     sets = reduce(DataFrame.unionByName, levels[1:])
     return sets.select(
@@ -125,7 +124,7 @@ def _pairs_sharing_a_rare_triple(shapes: DataFrame, threshold: Fraction) -> Data
         F.desc("count"), "triple"
     )
     rare = materialize(
-        lookup(uses, frequencies, key)
+        lookup(uses, frequencies, key, stored=True)
         .withColumn("rest", F.row_number().over(commonest_first))
         .where(F.col("rest") >= _at_least(F.col("size"), threshold))
     )

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from scanwise.functions.common import failed, succeeded
 from scanwise.operators.scale.joins import lookup
-from scanwise.operators.statements import statement_id
+from scanwise.operators.statements import statement_id, with_shapes
 from scanwise.sources.scratch import materialize
 
 HASH_BUCKETS = 2**17
 _MAX_ITERATIONS = 25
 
+_OUTCOME = ("job_id", "start_ts", "status", "duration_ms")
 _CATEGORIES = (
     "statement_id",
     "table_set",
@@ -34,8 +35,22 @@ _CATEGORIES = (
 _NUMBERS = ("log_size", "tables", "unlisted_tables", "pruned_tables")
 
 
-def job_features(jobs: DataFrame, statements: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Jobs with what is known before they start. ``statements`` and ``catalog`` are stored tables."""
+def job_facts(jobs: DataFrame) -> DataFrame:
+    """Each job's outcome, and what its own row tells before it starts."""
+    return with_shapes(jobs).select(
+        *_OUTCOME,
+        "user_name",
+        "default_dataset",
+        "template",
+        "fingerprint",
+        "kind",
+        F.col("labels")["tool"].alias("tool"),
+        F.hour("start_ts").alias("hour"),
+    )
+
+
+def job_features(facts: DataFrame, statements: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The models' input, from stored ``job_facts``, their resolved statements and the catalog."""
     reads = statements.select(
         "statement_id",
         "predicates",
@@ -59,21 +74,12 @@ def job_features(jobs: DataFrame, statements: DataFrame, catalog: DataFrame) ->
             F.count_if(pruned).alias("pruned_tables"),
         )
     )
-    outcome = ["job_id", "start_ts", "status", "duration_ms"]
-    known = jobs.select(
-        *outcome,
-        statement_id(),
-        "user_name",
-        "default_dataset",
-        "kind",
-        F.col("labels")["tool"].alias("tool"),
-        F.hour("start_ts").alias("hour"),
-    )
+    known = facts.select("*", statement_id()).drop("template", "fingerprint")
     return (
-        lookup(known, materialize(scans), ["statement_id"], "left")
+        lookup(known, materialize(scans), ["statement_id"], "left", stored=True)
         .withColumn("size_class", F.round("log_size"))
         .select(
-            *outcome,
+            *_OUTCOME,
             *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _CATEGORIES),
             *(F.zeroifnull(name).cast("double").alias(name) for name in _NUMBERS),
         )
@@ -122,6 +128,12 @@ def _fit(learner: Estimator, examples: DataFrame, hash_buckets: int) -> Pipeline
     hasher = FeatureHasher(
         inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=hash_buckets
     )
+    # Jobs with equal features make one weighted example, which leaves the optimum where it was.
+    alike = ["label"] if isinstance(learner, LogisticRegression) else []
+    weighted = examples.groupBy(*_CATEGORIES, *_NUMBERS, *alike).agg(
+        F.avg("label").alias("target"), F.count("*").alias("weight")
+    )
+    learner.setParams(labelCol="target", weightCol="weight", maxIter=_MAX_ITERATIONS)
     # The penalty weighs as much as one job, so it holds back only values that were seen rarely.
-    learner.setParams(regParam=1 / rows, standardization=False, maxIter=_MAX_ITERATIONS)
-    return Pipeline(stages=[hasher, learner]).fit(examples)
+    learner.setParams(regParam=1 / rows, standardization=False)
+    return Pipeline(stages=[hasher, learner]).fit(materialize(weighted))

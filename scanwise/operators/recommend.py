@@ -15,7 +15,7 @@ from scanwise.functions.times import instant, within
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.scale.ordered import first_per_key, with_rank
 from scanwise.operators.scale.sessions import cell_of, with_session_start
-from scanwise.operators.statements import READ, accesses, summarise, with_tables
+from scanwise.operators.statements import READ, accesses, summarise, with_shapes, with_tables
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.scratch import materialize
 
@@ -105,7 +105,7 @@ def clustering(statements: DataFrame, catalog: DataFrame, settings: Settings = D
         .agg(F.sort_array(F.collect_list(F.struct("place", "column_name"))).alias("chosen"))
     )
     return (
-        lookup(column_sets, chosen, ["table_id"])
+        lookup(column_sets, chosen, ["table_id"], stored=True)
         .where(F.arrays_overlap("column_names", "chosen.column_name"))
         .groupBy("table_id", F.array_join("chosen.column_name", ",").alias("cluster_by"))
         .agg(F.sum("jobs").alias("jobs"), F.sum("evidence_bytes").alias("evidence_bytes"))
@@ -120,7 +120,8 @@ def materialization(jobs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     keys = ["default_dataset", "fingerprint"]
     aggregates = (F.col("kind") == "QUERY") & F.col("template").contains(" group by ")
     cells = (
-        jobs.where(succeeded() & aggregates)
+        with_shapes(jobs)
+        .where(succeeded() & aggregates)
         .groupBy(*keys, cell_of("start_ts", settings.ttl_seconds))
         .agg(
             F.min("start_ts").alias("first_ts"),

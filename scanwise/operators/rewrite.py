@@ -12,7 +12,7 @@ from scanwise.functions import sql_text
 from scanwise.functions.common import computed_once, matches, names_that_hold, succeeded, total
 from scanwise.operators.recommend import is_temporal
 from scanwise.operators.scale.joins import lookup
-from scanwise.operators.statements import statement_id, with_tables_read
+from scanwise.operators.statements import statement_id, with_shapes, with_tables_read
 from scanwise.sources.scratch import materialize
 
 _STRING_OR_COMMENT = f"{sql_text.STRING}|{sql_text.COMMENT}"
@@ -60,7 +60,8 @@ def rewrite_statements(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     examples = materialize(
         with_tables_read(
-            jobs.where(succeeded() & F.col("template").isNotNull())
+            with_shapes(jobs)
+            .where(succeeded() & F.col("template").isNotNull())
             .groupBy("default_dataset", "fingerprint", "template", "kind")
             .agg(
                 F.min("job_id").alias("example_job_id"),

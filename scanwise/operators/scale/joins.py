@@ -20,16 +20,21 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    stored: bool = False,
 ) -> DataFrame:
     """An inner or left join in which any key may hold a large share of ``facts``.
 
     ``dimension`` must be read from a stored table, so that its size is known. It is broadcast if
-    that size allows; otherwise the hot keys are salted.
+    that size allows; otherwise the hot keys are salted. Finding them takes a pass over ``facts``,
+    which are written to scratch first unless ``stored`` says that they are cheap to read again.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(materialize(facts), keys, how)(dimension)
+    return salted_join(facts if stored else materialize(facts), keys, how)(dimension)
 
 
 def stream_lookup(stream: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:

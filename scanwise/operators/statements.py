@@ -5,7 +5,7 @@ very often. Whatever needs the catalog is therefore worked out once per statemen
 costs have been added up, and is joined back only where a result per job is wanted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,18 +51,43 @@ _JOINS = """
 
 
 def with_shapes(rows: DataFrame, text: str = "query_text") -> DataFrame:
-    """Add a statement's ``template``, its MD5 ``fingerprint``, first ``keyword`` and ``kind``."""
+    """Add a statement's ``template``, its MD5 ``fingerprint`` and its ``kind``, unless present."""
+    if "template" in rows.columns:
+        return rows
     return _describe(rows.withColumn("template", computed_once(sql_text.template(text))))
 
 
+def with_kinds(jobs: DataFrame) -> DataFrame:
+    """Add only a statement's first ``keyword`` and its ``kind``, which costs far less."""
+    if "template" in jobs.columns:
+        return jobs.withColumn("keyword", sql_text.keyword())
+    opened = jobs.withColumn("opening", computed_once(sql_text.opening("query_text")))
+    described = {"keyword": sql_text.keyword("opening"), "kind": sql_text.kind("opening")}
+    return opened.withColumns(described).drop("opening")
+
+
+def pre_aggregate(jobs: DataFrame, by: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """Partial aggregates per query shape and ``by``, with the columns of ``with_shapes``.
+
+    Jobs are combined as soon as their literals are masked, and the rest of the text work is done once
+    per result row. Several rows may therefore share a shape. Jobs without a text are left out.
+    """
+    if "template" in jobs.columns:
+        return _describe(jobs.dropna(subset="template").groupBy("template", *by).agg(*aggregates))
+    masked = sql_text.mask("query_text").alias("masked")
+    combined = jobs.where(F.col("query_text").isNotNull()).groupBy(masked, *by).agg(*aggregates)
+    finished = combined.withColumn("template", computed_once(sql_text.lay_out("masked")))
+    return _describe(finished.drop("masked"))
+
+
 def with_tables_read(rows: DataFrame) -> DataFrame:
     """Add ``tables_read``, the ids that a job or statement reads, in the catalog or not."""
-    return rows.withColumn("tables_read", computed_once(sql_text.tables_read()))
+    return with_shapes(rows).withColumn("tables_read", computed_once(sql_text.tables_read()))
 
 
 def with_table_written(rows: DataFrame) -> DataFrame:
     """Add ``table_written``, the id that a job or statement writes, or null."""
-    return rows.withColumn("table_written", computed_once(sql_text.table_written()))
+    return with_shapes(rows).withColumn("table_written", computed_once(sql_text.table_written()))
 
 
 def with_tables(rows: DataFrame) -> DataFrame:
@@ -88,21 +113,27 @@ def statement_id() -> Column:
     return F.concat_ws("", "fingerprint", F.lit(":"), "default_dataset").alias("statement_id")
 
 
-def summarise(jobs: DataFrame, *by: Column | str) -> DataFrame:
-    """One row per statement, and per value of ``by``, with what its successful jobs cost.
+def summarise(jobs: DataFrame) -> DataFrame:
+    """One row per statement, with what its successful jobs cost.
 
     ``jobs``, ``evidence_bytes``, ``example_job_id`` and ``last_ts`` cover the successful jobs only;
-    a statement that never succeeded has 0 ``jobs``. Jobs without a text are left out.
+    a statement that never succeeded has 0 ``jobs``.
     """
     ok = succeeded()
+    partial = pre_aggregate(
+        jobs,
+        ["default_dataset"],
+        F.count_if(ok).alias("jobs"),
+        total("bytes_scanned", ok).alias("evidence_bytes"),
+        F.min(F.when(ok, F.col("job_id"))).alias("example_job_id"),
+        F.max(F.when(ok, F.col("start_ts"))).alias("last_ts"),
+    )
     return _describe(
-        jobs.where(F.col("template").isNotNull())
-        .groupBy("default_dataset", "template", *by)
-        .agg(
-            F.count_if(ok).alias("jobs"),
-            total("bytes_scanned", ok).alias("evidence_bytes"),
-            F.min(F.when(ok, F.col("job_id"))).alias("example_job_id"),
-            F.max(F.when(ok, F.col("start_ts"))).alias("last_ts"),
+        partial.groupBy("template", "default_dataset").agg(
+            F.sum("jobs").alias("jobs"),
+            F.sum("evidence_bytes").alias("evidence_bytes"),
+            F.min("example_job_id").alias("example_job_id"),
+            F.max("last_ts").alias("last_ts"),
         )
     )
 
@@ -136,9 +167,9 @@ def resolve(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def per_job(jobs: DataFrame, statements: DataFrame, finding: str) -> DataFrame:
-    """One row per job and entry of ``refs``, ``predicates`` or ``joins`` of stored statements."""
+    """One row per job and entry of ``refs``, ``predicates`` or ``joins``. Both are stored tables."""
     having = statements.where(F.size(finding) > 0).select("statement_id", finding)
-    found = lookup(jobs.select("job_id", statement_id()), having, ["statement_id"])
+    found = lookup(jobs.select("job_id", statement_id()), having, ["statement_id"], stored=True)
     return found.select("job_id", F.inline(finding))
 
 
@@ -157,7 +188,7 @@ def with_resolved(rows: DataFrame, tables: DataFrame) -> DataFrame:
 def anti_patterns(jobs: DataFrame) -> DataFrame:
     """``(job_id, pattern, fingerprint)`` for each wasteful habit of each job."""
     pattern = F.explode(sql_text.anti_patterns())
-    return jobs.select("job_id", pattern.alias("pattern"), "fingerprint")
+    return with_shapes(jobs).select("job_id", pattern.alias("pattern"), "fingerprint")
 
 
 def finding_counts(jobs: DataFrame, statements: DataFrame) -> DataFrame:
@@ -179,14 +210,12 @@ def finding_counts(jobs: DataFrame, statements: DataFrame) -> DataFrame:
         F.array_join("patterns", ",").alias("patterns"),
     )
     shapes = jobs.select("job_id", "fingerprint", "kind", statement_id())
-    found = lookup(shapes, counted, ["statement_id"], "left").drop("statement_id")
+    found = lookup(shapes, counted, ["statement_id"], "left", stored=True).drop("statement_id")
     return found.fillna(dict.fromkeys(counts, 0) | {"patterns": ""})
 
 
 def _describe(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"fingerprint": F.md5("template"), "keyword": sql_text.keyword(), "kind": sql_text.kind()}
-    )
+    return rows.withColumns({"fingerprint": F.md5("template"), "kind": sql_text.kind()})
 
 
 def _catalog_findings(parsed: DataFrame, catalog: DataFrame) -> DataFrame:

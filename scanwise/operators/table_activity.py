@@ -12,6 +12,7 @@ from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import (
     READ,
     accesses,
+    pre_aggregate,
     statement_id,
     tables_touched,
     with_tables,
@@ -21,18 +22,30 @@ from scanwise.operators.unify import cluster_list
 from scanwise.sources.scratch import materialize
 
 
+def runs_by_user(jobs: DataFrame) -> DataFrame:
+    """Partial totals per statement and user: ``jobs``, ``failures``, ``bytes`` and ``last_ts``."""
+    return pre_aggregate(
+        jobs,
+        ["default_dataset", "user_name"],
+        F.count("*").alias("jobs"),
+        F.count_if(failed()).alias("failures"),
+        total("bytes_scanned").alias("bytes"),
+        F.max("start_ts").alias("last_ts"),
+    )
+
+
 def table_usage(jobs: DataFrame, tables: DataFrame) -> DataFrame:
     """Per catalog table: successful reads and writes, distinct readers and the last read."""
     is_read = F.col("access") == READ
     used = (
-        with_tables(jobs.where(succeeded()))
-        .select("user_name", "start_ts", F.inline(accesses()))
+        with_tables(runs_by_user(jobs.where(succeeded())))
+        .select("user_name", "jobs", "last_ts", F.inline(accesses()))
         .groupBy("table_id")
         .agg(
-            F.count_if(is_read).alias("reads"),
-            F.count_if(~is_read).alias("writes"),
+            total("jobs", is_read).alias("reads"),
+            total("jobs", ~is_read).alias("writes"),
             F.count_distinct(F.when(is_read, F.col("user_name"))).alias("readers"),
-            F.max(F.when(is_read, F.col("start_ts"))).alias("last_read_ts"),
+            F.max(F.when(is_read, F.col("last_ts"))).alias("last_read_ts"),
         )
     )
     return tables.select("table_id").join(used, "table_id", "left").fillna(0)
@@ -41,14 +54,14 @@ def table_usage(jobs: DataFrame, tables: DataFrame) -> DataFrame:
 def broken_references(jobs: DataFrame, listings: DataFrame) -> DataFrame:
     """Tables that statements name but the newest snapshot lacks: VANISHED or NEVER_LISTED."""
     named = (
-        with_tables(jobs)
+        with_tables(runs_by_user(jobs))
         .withColumn("table_id", F.explode(tables_touched()))
         .groupBy("table_id")
         .agg(
-            F.count("*").alias("jobs"),
-            F.count_if(failed()).alias("failed_jobs"),
+            F.sum("jobs").alias("jobs"),
+            F.sum("failures").alias("failed_jobs"),
             F.count_distinct("user_name").alias("users"),
-            F.max("start_ts").alias("last_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
     )
     last_listed = listings.groupBy("table_id").agg(F.max("snapshot_id").alias("last_snapshot_id"))
@@ -61,19 +74,15 @@ def broken_references(jobs: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def hot_join_keys(jobs: DataFrame, statements: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each pair of columns on which successful jobs join, with its users, shapes and cost.
+def hot_join_keys(by_user: DataFrame, statements: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each pair of columns on which jobs join, with its users, shapes and cost.
 
-    ``statements`` (resolved) and ``catalog`` are stored tables.
+    ``by_user`` (``runs_by_user``), its resolved ``statements`` and ``catalog`` are stored tables.
     """
-    by_user = (
-        jobs.where(succeeded())
-        .groupBy(statement_id(), "user_name")
-        .agg(F.count("*").alias("jobs"), total("bytes_scanned").alias("bytes"))
-    )
+    runs = by_user.select(statement_id(), "user_name", "jobs", "bytes")
     joining = statements.where(F.size("joins") > 0).select("statement_id", "fingerprint", "joins")
     pairs = (
-        lookup(by_user, joining, ["statement_id"])
+        lookup(runs, joining, ["statement_id"], stored=True)
         .select("user_name", "fingerprint", "jobs", "bytes", F.inline("joins"))
         .groupBy("left_table", "left_column", "right_table", "right_column")
         .agg(

@@ -9,7 +9,7 @@ from scanwise.functions.common import failed, succeeded, total
 from scanwise.functions.times import HOUR, MINUTE, SECOND, floor_time, micros_between, plus_micros
 from scanwise.operators.scale.ordered import with_running
 from scanwise.operators.scale.sessions import cell_of, with_session_start
-from scanwise.operators.statements import with_table_written
+from scanwise.operators.statements import with_shapes, with_table_written
 from scanwise.sources.scratch import materialize
 
 # A write that overlaps more others than this has its pairs built by several tasks.
@@ -93,7 +93,9 @@ def write_conflicts(jobs: DataFrame) -> DataFrame:
 def user_sessions(jobs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each user's sessions: runs of jobs that start at most ``gap_seconds`` after one another."""
     shapes = materialize(
-        jobs.groupBy("user_name", cell_of("start_ts", gap_seconds), "fingerprint").agg(
+        with_shapes(jobs)
+        .groupBy("user_name", cell_of("start_ts", gap_seconds), "fingerprint")
+        .agg(
             F.min("start_ts").alias("first_ts"),
             F.max("start_ts").alias("last_ts"),
             F.count("*").alias("jobs"),
@@ -160,8 +162,10 @@ def scheduled_templates(
 ) -> DataFrame:
     """Statements that a user runs at a fixed period, in whole minutes, in ``min_share`` of gaps."""
     keys = ["user_name", "default_dataset", "fingerprint"]
-    runs = jobs.where(succeeded() & F.col("template").isNotNull()).select(
-        *keys, "start_ts", "job_id", "bytes_scanned"
+    runs = (
+        with_shapes(jobs)
+        .where(succeeded() & F.col("template").isNotNull())
+        .select(*keys, "start_ts", "job_id", "bytes_scanned")
     )
     paired = with_running(
         materialize(runs), keys, ["start_ts", "job_id"], last_before={"previous": F.col("start_ts")}

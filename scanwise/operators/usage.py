@@ -10,18 +10,24 @@ from scanwise.functions.common import divide_up, failed, succeeded, total
 from scanwise.functions.times import instant, within
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.scale.ordered import exact_quantiles
+from scanwise.operators.statements import pre_aggregate, with_shapes
 from scanwise.sources.scratch import materialize
 
 
 def top_templates(jobs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` query shapes whose successful jobs scanned the most bytes."""
+    by_user = pre_aggregate(
+        jobs.where(succeeded()),
+        ["user_name"],
+        F.count("*").alias("runs"),
+        total("bytes_scanned").alias("bytes"),
+    )
     return (
-        jobs.where(succeeded() & F.col("template").isNotNull())
-        .groupBy("template")
+        by_user.groupBy("template")
         .agg(
-            F.count("*").alias("runs"),
+            F.sum("runs").alias("runs"),
             F.count_distinct("user_name").alias("users"),
-            total("bytes_scanned").alias("total_bytes"),
+            F.sum("bytes").alias("total_bytes"),
         )
         .select(F.md5("template").alias("fingerprint"), "*")
         .orderBy(F.desc("total_bytes"), "fingerprint")
@@ -105,9 +111,11 @@ def template_regressions(
     """Statements whose median scan grew ``factor`` times from one period of ``days`` to the next."""
     period = timedelta(days=days)
     keys = ["default_dataset", "fingerprint"]
-    scans = jobs.where(
-        succeeded() & within("start_ts", as_of - 2 * period, as_of) & F.col("template").isNotNull()
-    ).withColumn("after", F.col("start_ts") >= instant(as_of - period))
+    scans = (
+        with_shapes(jobs.where(succeeded() & within("start_ts", as_of - 2 * period, as_of)))
+        .where(F.col("template").isNotNull())
+        .withColumn("after", F.col("start_ts") >= instant(as_of - period))
+    )
     medians = exact_quantiles(scans, [*keys, "after"], "bytes_scanned", {"median": Fraction(1, 2)})
 
     after = F.col("after")

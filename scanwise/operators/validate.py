@@ -27,7 +27,7 @@ def with_problems(log: DataFrame, batches: DataFrame) -> DataFrame:
             "NO_TEXT": F.col("query_text").isNull() | (F.col("query_text") == ""),
         }
     )
-    dated = lookup(log, windows, ["batch_id"], "left")
+    dated = lookup(log, windows, ["batch_id"], "left", stored=True)
     return dated.select(*log.columns, problems.alias("problems"))
 
 

@@ -17,7 +17,7 @@ from scanwise.sources.tables import TableStore
 def rec_unused_tables(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tables that nobody read lately, flagged if they are still being written."""
     workload = Workload(spark, source)
-    return recommend.unused_tables(workload.shaped_jobs, workload.tables, settings)
+    return recommend.unused_tables(workload.jobs, workload.tables, settings)
 
 
 def rec_partitioning(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,7 +32,7 @@ def rec_clustering(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
 def rec_materialization(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Aggregate queries that run again so often that their results are worth storing."""
-    return recommend.materialization(Workload(spark, source).shaped_jobs, settings)
+    return recommend.materialization(Workload(spark, source).jobs, settings)
 
 
 def rec_rewrites(spark: SparkSession, source: str) -> DataFrame:
@@ -54,20 +54,20 @@ def rec_unused_columns(spark: SparkSession, source: str) -> DataFrame:
 def rec_duplicate_tables(spark: SparkSession, source: str) -> DataFrame:
     """Tables that look like copies of a more used table in their dataset."""
     workload = Workload(spark, source)
-    usage = table_activity.table_usage(workload.shaped_jobs, workload.tables)
+    usage = table_activity.table_usage(workload.jobs, workload.tables)
     return housekeeping.duplicate_tables(workload.catalog, usage)
 
 
 def rec_dead_tables(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whole chains of tables that feed no query, and what refreshing them costs."""
     workload = Workload(spark, source)
-    return housekeeping.dead_tables(workload.shaped_jobs, workload.tables, workload.views, settings)
+    return housekeeping.dead_tables(workload.jobs, workload.tables, workload.views, settings)
 
 
 def rewrite_statements(spark: SparkSession, source: str) -> DataFrame:
     """A cheaper, runnable text for each statement with a star, a blocked filter or a needless sort."""
     workload = Workload(spark, source)
-    return rewrite.rewrite_statements(workload.shaped_jobs, materialize(workload.catalog))
+    return rewrite.rewrite_statements(workload.jobs, materialize(workload.catalog))
 
 
 def recommendation_stage(

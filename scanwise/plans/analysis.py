@@ -11,35 +11,34 @@ from scanwise.sources.scratch import materialize
 
 def fingerprint_queries(spark: SparkSession, source: str) -> DataFrame:
     """Each job's template and fingerprint, which all runs of one query shape share."""
-    return Workload(spark, source).shaped_jobs.select("job_id", "template", "fingerprint")
+    shaped = statements.with_shapes(Workload(spark, source).jobs)
+    return shaped.select("job_id", "template", "fingerprint")
 
 
 def classify_statements(spark: SparkSession, source: str) -> DataFrame:
     """Each job's first keyword and its kind: QUERY, DML, DDL or OTHER."""
-    return Workload(spark, source).shaped_jobs.select("job_id", "keyword", "kind")
+    return statements.with_kinds(Workload(spark, source).jobs).select("job_id", "keyword", "kind")
 
 
 def table_refs(spark: SparkSession, source: str) -> DataFrame:
     """The tables that each job reads and writes, and whether the catalog knows them."""
     workload = Workload(spark, source)
-    return statements.table_refs(workload.shaped_jobs, materialize(workload.tables))
+    return statements.table_refs(workload.jobs, materialize(workload.tables))
 
 
 def predicate_columns(spark: SparkSession, source: str) -> DataFrame:
     """The catalog columns that each job compares with a literal, and how."""
-    jobs, resolved, _ = Workload(spark, source).analysed()
-    return statements.per_job(jobs, resolved, "predicates")
+    return _findings_per_job(Workload(spark, source), "predicates")
 
 
 def join_pairs(spark: SparkSession, source: str) -> DataFrame:
     """The column pairs on which each job joins two tables."""
-    jobs, resolved, _ = Workload(spark, source).analysed()
-    return statements.per_job(jobs, resolved, "joins")
+    return _findings_per_job(Workload(spark, source), "joins")
 
 
 def anti_patterns(spark: SparkSession, source: str) -> DataFrame:
     """Each job's wasteful habits: stars, cross joins, no filter, sorting without a limit."""
-    return statements.anti_patterns(Workload(spark, source).shaped_jobs)
+    return statements.anti_patterns(Workload(spark, source).jobs)
 
 
 def analysis_stage(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
@@ -79,3 +78,10 @@ def frequent_table_sets(spark: SparkSession, source: str) -> DataFrame:
     """Sets of tables that are often read together: candidates for one combined table."""
     workload = Workload(spark, source)
     return overlap.frequent_table_sets(workload.successful_statements, materialize(workload.tables))
+
+
+def _findings_per_job(workload: Workload, finding: str) -> DataFrame:
+    shaped = statements.with_shapes(workload.jobs)
+    shapes = shaped.select("job_id", "default_dataset", "template", "fingerprint")
+    jobs, resolved, _ = workload.analysed(shapes)
+    return statements.per_job(jobs, resolved, finding)

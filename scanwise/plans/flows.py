@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanwise.operators import lineage
 from scanwise.operators.column_lineage import trace_columns
+from scanwise.operators.statements import summarise
 from scanwise.plans.workload import Workload
 from scanwise.sources.scratch import materialize
 
 
 def table_lineage(spark: SparkSession, source: str) -> DataFrame:
     """Which tables feed which, from the successful jobs that read one and write another."""
-    return lineage.table_lineage(Workload(spark, source).successful_statements)
+    return lineage.table_lineage(summarise(Workload(spark, source).possible_writers))
 
 
 def column_lineage(spark: SparkSession, source: str) -> DataFrame:
     """Each written column's source columns, through aliases, subqueries, stars and views."""
     workload = Workload(spark, source)
     catalog = materialize(workload.catalog)
-    return trace_columns(workload.successful_statements, catalog, workload.views)
+    return trace_columns(summarise(workload.possible_writers), catalog, workload.views)
 
 
 def lineage_impact(spark: SparkSession, source: str) -> DataFrame:
@@ -27,8 +28,7 @@ def lineage_impact(spark: SparkSession, source: str) -> DataFrame:
 
 def lineage_components(spark: SparkSession, source: str) -> DataFrame:
     """Groups of tables tied together by data flows, to migrate or retire as a unit."""
-    workload = Workload(spark, source)
-    return lineage.components(lineage.table_lineage(workload.successful_statements), workload.tables)
+    return lineage.components(table_lineage(spark, source), Workload(spark, source).tables)
 
 
 def lineage_build_order(spark: SparkSession, source: str) -> DataFrame:

@@ -20,23 +20,23 @@ HELD_OUT = timedelta(days=14)
 def approx_table_readers(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """Each table's distinct readers over a sliding week, from stored daily sketches."""
     workload = Workload(spark, source)
-    sketches = estimates.daily_reader_sketches(workload.shaped_jobs, workload.tables)
+    sketches = estimates.daily_reader_sketches(workload.jobs, workload.tables)
     return estimates.sliding_readers(table_store(spark, work_dir).write("reader_sketches", sketches))
 
 
 def approx_duration_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Typical and tail run times per dataset and statement kind."""
-    return estimates.duration_quantiles(Workload(spark, source).shaped_jobs)
+    return estimates.duration_quantiles(Workload(spark, source).jobs)
 
 
 def approx_heavy_templates(spark: SparkSession, source: str) -> DataFrame:
     """The few query shapes that dominate the job count."""
-    return estimates.heavy_templates(Workload(spark, source).shaped_jobs)
+    return estimates.heavy_templates(Workload(spark, source).jobs)
 
 
 def workload_sample(spark: SparkSession, source: str) -> DataFrame:
     """A small weighted sample of real statements, to replay when testing a recommendation."""
-    return estimates.workload_sample(Workload(spark, source).shaped_jobs)
+    return estimates.workload_sample(Workload(spark, source).jobs)
 
 
 def predict_job_duration(
@@ -69,10 +69,11 @@ def forecast_daily_load(spark: SparkSession, source: str, settings: Settings = D
 
 def cluster_templates_by_arrival(spark: SparkSession, source: str) -> DataFrame:
     """Query shapes grouped by time of day: nightly loads, office work, round-the-clock boards."""
-    return arrivals.cluster_by_arrival(Workload(spark, source).shaped_jobs)
+    return arrivals.cluster_by_arrival(Workload(spark, source).jobs)
 
 
 def _split_features(workload: Workload, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    features = materialize(predict.job_features(*workload.analysed("duration_ms", "labels")))
+    analysed = workload.analysed(predict.job_facts(workload.jobs))
+    features = materialize(predict.job_features(*analysed))
     is_past = F.col("start_ts") < instant(settings.as_of - HELD_OUT)
     return features.where(is_past), features.where(~is_past)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanwise.functions.common import succeeded
 from scanwise.operators import table_activity, timeline, usage, waste
 from scanwise.plans.workload import Workload
 from scanwise.settings import DEFAULTS, Settings
@@ -9,7 +10,7 @@ from scanwise.settings import DEFAULTS, Settings
 
 def top_templates(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """The query shapes that scan the most bytes."""
-    return usage.top_templates(Workload(spark, source).shaped_jobs, k)
+    return usage.top_templates(Workload(spark, source).jobs, k)
 
 
 def usage_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -29,37 +30,39 @@ def daily_scan_anomalies(spark: SparkSession, source: str) -> DataFrame:
 
 def template_regressions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Query shapes whose typical scan at least doubled from one fortnight to the next."""
-    return usage.template_regressions(Workload(spark, source).shaped_jobs, settings.as_of)
+    return usage.template_regressions(Workload(spark, source).jobs, settings.as_of)
 
 
 def table_usage(spark: SparkSession, source: str) -> DataFrame:
     """How often each table is read and written, by how many users, and when it was last read."""
     workload = Workload(spark, source)
-    return table_activity.table_usage(workload.shaped_jobs, workload.tables)
+    return table_activity.table_usage(workload.jobs, workload.tables)
 
 
 def broken_references(spark: SparkSession, source: str) -> DataFrame:
     """Tables that statements name but the catalog lacks, vanished or never listed."""
     workload = Workload(spark, source)
-    return table_activity.broken_references(workload.shaped_jobs, workload.listings)
+    return table_activity.broken_references(workload.jobs, workload.listings)
 
 
 def hot_join_keys(spark: SparkSession, source: str) -> DataFrame:
     """The joins that the workload really makes: candidates for keys or pre-joined tables."""
-    return table_activity.hot_join_keys(*Workload(spark, source).analysed())
+    workload = Workload(spark, source)
+    by_user = table_activity.runs_by_user(workload.jobs.where(succeeded()))
+    return table_activity.hot_join_keys(*workload.analysed(by_user))
 
 
 def full_scan_share(spark: SparkSession, source: str) -> DataFrame:
     """How much of each table its readers scan, against the size it had when they ran."""
     workload = Workload(spark, source)
-    return table_activity.full_scan_share(workload.shaped_jobs, workload.listings, workload.batches)
+    return table_activity.full_scan_share(workload.jobs, workload.listings, workload.batches)
 
 
 def layout_change_effect(spark: SparkSession, source: str) -> DataFrame:
     """What a table's readers scanned before and after it was partitioned or clustered."""
     workload = Workload(spark, source)
     return table_activity.layout_change_effect(
-        workload.shaped_jobs, workload.listings, workload.batches
+        workload.jobs, workload.listings, workload.batches
     )
 
 
@@ -70,12 +73,12 @@ def hourly_concurrency(spark: SparkSession, source: str) -> DataFrame:
 
 def write_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Jobs that wrote one table at the same time, such as schedules that fired twice."""
-    return timeline.write_conflicts(Workload(spark, source).shaped_jobs)
+    return timeline.write_conflicts(Workload(spark, source).possible_writers)
 
 
 def user_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Each user's working sessions and what they cost."""
-    return timeline.user_sessions(Workload(spark, source).shaped_jobs)
+    return timeline.user_sessions(Workload(spark, source).jobs)
 
 
 def retry_chains(spark: SparkSession, source: str) -> DataFrame:
@@ -85,15 +88,15 @@ def retry_chains(spark: SparkSession, source: str) -> DataFrame:
 
 def scheduled_templates(spark: SparkSession, source: str) -> DataFrame:
     """Statements that run on a fixed schedule, with their period and cost."""
-    return timeline.scheduled_templates(Workload(spark, source).shaped_jobs)
+    return timeline.scheduled_templates(Workload(spark, source).jobs)
 
 
 def redundant_reruns(spark: SparkSession, source: str) -> DataFrame:
     """Identical queries that ran again although none of their tables had changed."""
-    return waste.redundant_reruns(Workload(spark, source).shaped_jobs)
+    return waste.redundant_reruns(Workload(spark, source).jobs)
 
 
 def unread_refreshes(spark: SparkSession, source: str) -> DataFrame:
     """Tables that are refreshed more often than they are read, and what that scanned."""
     workload = Workload(spark, source)
-    return waste.unread_refreshes(workload.shaped_jobs, workload.tables)
+    return waste.unread_refreshes(workload.jobs, workload.tables)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.functions.common import succeeded
+from scanwise.functions.sql_text import may_write
 from scanwise.operators import lineage, statements, unify
 from scanwise.session import concurrently
 from scanwise.sources.extract import Source
@@ -35,14 +36,14 @@ class Workload:
         return unify.current_jobs(self.log)
 
     @cached_property
-    def shaped_jobs(self) -> DataFrame:
-        """The jobs with their template, fingerprint and kind."""
-        return statements.with_shapes(self.jobs)
+    def possible_writers(self) -> DataFrame:
+        """The jobs without those that plainly are queries, for reports on writes alone."""
+        return self.jobs.where(may_write("query_text"))
 
     @cached_property
     def successful_statements(self) -> DataFrame:
         """The statements that ever succeeded, with their costs."""
-        return statements.summarise(self.shaped_jobs.where(succeeded()))
+        return statements.summarise(self.jobs.where(succeeded()))
 
     @cached_property
     def catalog_tables(self) -> DataFrame:
@@ -83,12 +84,12 @@ class Workload:
         parsed, catalog = self.stored(statements.parse(self.successful_statements), self.catalog)
         return statements.resolve(parsed, catalog), catalog
 
-    def analysed(self, *job_columns: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """All jobs, their resolved statements and the catalog, as stored tables."""
-        shaped = self.shaped_jobs.select(*statements.ANALYSED_JOB_COLUMNS, *job_columns)
-        jobs, catalog = self.stored(shaped, self.catalog)
-        parsed = materialize(statements.parse(statements.summarise(jobs)))
-        return jobs, materialize(statements.resolve(parsed, catalog)), catalog
+    def analysed(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Rows that have a shape, their resolved statements and the catalog, all as stored tables."""
+        rows, catalog = self.stored(rows, self.catalog)
+        distinct = rows.select("default_dataset", "template", "fingerprint").distinct()
+        parsed = materialize(statements.parse(distinct))
+        return rows, materialize(statements.resolve(parsed, catalog)), catalog
 
     def _known(self, rows: DataFrame, key: str) -> DataFrame:
         return rows if self.up_to_extract is None else rows.where(F.col(key) <= self.up_to_extract)

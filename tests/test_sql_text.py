@@ -62,6 +62,7 @@ KINDS = {
     "with w as (select 1) insert into t select 1": ("with", "QUERY"),
     "Merge into t": ("merge", "DML"),
     "truncate table t": ("truncate", "DDL"),
+    'sel"ect" 1': ("select", "QUERY"),
     "selected": ("selected", "OTHER"),
     "42": (None, "OTHER"),
     None: (None, "OTHER"),
@@ -87,9 +88,13 @@ SOUP = [" ".join(_draw.choices(_WORDS, k=_draw.randrange(40))) for _ in range(80
 def read(spark):
     texts = [*TEMPLATES, *TABLES, *HABITS, *KINDS, *HUGE, *SOUP]
     shaped = frame(spark, [(text, "d") for text in texts], "text string, default_dataset string")
-    found = shaped.withColumn("template", sql_text.template("text")).select(
+    steps = {name: getattr(sql_text, name)("text") for name in ("template", "mask", "opening")}
+    found = shaped.withColumns(steps).select(
         "text",
         "template",
+        sql_text.lay_out("mask").alias("in_two_halves"),
+        sql_text.keyword("opening").alias("opening_keyword"),
+        sql_text.may_write("text").alias("may_write"),
         sql_text.keyword().alias("keyword"),
         sql_text.kind().alias("kind"),
         F.sort_array(sql_text.tables_read()).alias("tables_read"),
@@ -122,6 +127,12 @@ def test_kind(read, text):
     assert (read[text].keyword, read[text].kind) == KINDS[text]
 
 
+def test_shortcuts_agree_with_the_full_template(read):
+    for row in read.values():
+        assert (row.in_two_halves, row.opening_keyword) == (row.template, row.keyword)
+        assert row.may_write or row.table_written is None
+
+
 def test_huge_texts_are_read_to_their_end(read):
     *collapsing, long_list = HUGE
     assert [read[text].template for text in collapsing] == [HUGE[text] for text in collapsing]
