@@ -1,4 +1,4 @@
-"""Further advice: missing partition filters, and columns and tables that could go."""
+"""Further advice: missing partition filters, full rebuilds, and columns and tables that could go."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from scanwise.functions import sql_text
 from scanwise.functions.common import total
 from scanwise.functions.times import instant
-from scanwise.operators.recommend import pruning_columns, recent_statements
+from scanwise.operators.recommend import is_temporal, pruning_columns, recent_statements
 from scanwise.operators.scale.graph import reachable
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.scale.ordered import first_per_key
-from scanwise.operators.statements import READ, accesses, with_tables_read
+from scanwise.operators.statements import READ, accesses, with_table_written, with_tables_read
 from scanwise.operators.unify import column_list
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.scratch import materialize
@@ -45,6 +45,30 @@ def missing_partition_filters(statements: DataFrame, catalog: DataFrame) -> Data
     )
 
 
+def full_rebuilds(statements: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Large tables that CREATE OR REPLACE rebuilds at least ``min_repeats`` times.
+
+    ``increment_column`` is what an incremental load could go by: the partition column if it is a date
+    or timestamp, else the first such column. Tables without one are left out.
+    """
+    rebuilding = statements.where(F.col("template").startswith("create or replace table "))
+    rebuilt = (
+        with_table_written(rebuilding)
+        .groupBy(F.col("table_written").alias("table_id"))
+        .agg(
+            F.sum("jobs").alias("rebuilds"),
+            F.sum("evidence_bytes").alias("evidence_bytes"),
+            F.min("example_job_id").alias("example_job_id"),
+        )
+        .where(F.col("rebuilds") >= settings.min_repeats)
+    )
+    temporal = F.filter("columns", lambda column: is_temporal(column["data_type"]))["column_name"]
+    partition = F.col("partition_column")
+    increment = F.when(F.array_contains(temporal, partition), partition).otherwise(F.get(temporal, 0))
+    large = catalog.where(F.col("size_bytes") >= settings.min_bytes)
+    return large.select("table_id", increment.alias("increment_column")).dropna().join(rebuilt, "table_id")
+
+
 def unused_columns(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     """Columns of tables in use that no reading statement names.
 

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanwise.functions.common import lower_or_null, table_id, total
+from scanwise.functions.times import HOUR, micros_between
 from scanwise.operators.scale import graph
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import (
+    READ,
+    accesses,
     with_resolved,
     with_shapes,
     with_table_written,
+    with_tables,
     with_tables_read,
 )
 from scanwise.sources.scratch import materialize
@@ -96,6 +100,33 @@ def importance(statements: DataFrame, tables: DataFrame, passed_on: float = 0.5)
     return demand.join(scores, "node").toDF("table_id", "demand", "score")
 
 
+def stale_tables(statements: DataFrame, min_lag_hours: int = 24) -> DataFrame:
+    """Tables that are still queried although a table that feeds them has long since moved on.
+
+    One row per table and source whose last write came at least ``min_lag_hours`` after the table's
+    own, if a query read the table later still. ``statements`` is a stored table.
+    """
+    is_read, last = F.col("access") == READ, F.col("last_ts")
+    times = materialize(
+        with_tables(statements)
+        .select("kind", "last_ts", F.inline(accesses()))
+        .groupBy("table_id")
+        .agg(
+            F.max(F.when(~is_read, last)).alias("last_write_ts"),
+            F.max(F.when(is_read & (F.col("kind") == "QUERY"), last)).alias("last_query_ts"),
+        )
+    )
+    links = table_lineage(statements).selectExpr("target_table AS table_id", "source_table")
+    source_times = times.selectExpr("table_id AS source_table", "last_write_ts AS source_write_ts")
+    moved_on = F.col("source_write_ts")
+    return (
+        lookup(lookup(links, source_times, ["source_table"]), times, ["table_id"])
+        .where(micros_between(F.col("last_write_ts"), moved_on) >= min_lag_hours * HOUR)
+        .where(F.col("last_query_ts") > moved_on)
+        .select("table_id", "source_table", "last_write_ts", "source_write_ts", "last_query_ts")
+    )
+
+
 def view_definitions(catalog_views: DataFrame) -> DataFrame:
     """A snapshot's views whose text is visible, as statements with ``view_id`` and ``tables_read``."""
     visible = catalog_views.where(F.col("view_sql").isNotNull()).select(

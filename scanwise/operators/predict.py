@@ -1,6 +1,6 @@
 """Learning from past jobs how a statement will fare, before it runs.
 
-Both models are linear in hashed features, so their size is fixed however many statements, users and
+Both models are linear in hashed features, so their size is bounded however many statements, users and
 tables there are, and a value never seen in training simply adds nothing.
 """
 
@@ -17,8 +17,9 @@ from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import statement_id, with_shapes
 from scanwise.sources.scratch import materialize
 
-HASH_BUCKETS = 2**17
-_MAX_ITERATIONS = 25
+# The model has a few hash buckets per statement, within these bounds.
+_MIN_BUCKETS, _MAX_BUCKETS = 2**14, 2**22
+_MAX_ITERATIONS = 20
 
 _OUTCOME = ("job_id", "start_ts", "status", "duration_ms")
 _CATEGORIES = (
@@ -96,16 +97,16 @@ def has_outcome() -> Column:
     return succeeded() | failed()
 
 
-def train_duration_model(features: DataFrame, hash_buckets: int = HASH_BUCKETS) -> PipelineModel:
+def train_duration_model(features: DataFrame) -> PipelineModel:
     """A ridge regression of the logarithm of the run time."""
     examples = features.where(has_duration()).withColumn("label", F.log("duration_ms"))
-    return _fit(LinearRegression(solver="l-bfgs"), examples, hash_buckets)
+    return _fit(LinearRegression(solver="l-bfgs"), examples)
 
 
-def train_failure_model(features: DataFrame, hash_buckets: int = HASH_BUCKETS) -> PipelineModel:
+def train_failure_model(features: DataFrame) -> PipelineModel:
     """A logistic regression of failure."""
     examples = features.where(has_outcome()).withColumn("label", failed().cast("double"))
-    return _fit(LogisticRegression(family="binomial"), examples, hash_buckets)
+    return _fit(LogisticRegression(family="binomial"), examples)
 
 
 def predict_duration(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -121,13 +122,12 @@ def predict_failure(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select(*features.columns, risk.alias("risk"))
 
 
-def _fit(learner: Estimator, examples: DataFrame, hash_buckets: int) -> PipelineModel:
-    rows = examples.count()
+def _fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
+    rows, statements = examples.agg(F.count("*"), F.approx_count_distinct("statement_id")).first()
     if not rows:
         raise ValueError("there are no finished jobs to learn from")
-    hasher = FeatureHasher(
-        inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=hash_buckets
-    )
+    buckets = min(max(2 ** (2 * statements).bit_length(), _MIN_BUCKETS), _MAX_BUCKETS)
+    hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=buckets)
     # Jobs with equal features make one weighted example, which leaves the optimum where it was.
     alike = ["label"] if isinstance(learner, LogisticRegression) else []
     weighted = examples.groupBy(*_CATEGORIES, *_NUMBERS, *alike).agg(

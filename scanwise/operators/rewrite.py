@@ -89,7 +89,7 @@ def rewrite_statements(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
             "NO_SORT": sort_dropped,
         }
     )
-    narrowed = F.size("star_columns") < F.size("columns")
+    narrowed = F.array_size("star_columns") < F.array_size("columns")
     effect = (
         F.when(narrowed & ~F.col("template").rlike(_INNER_STAR), "FEWER_COLUMNS")
         .when(sort_dropped & (F.col("kind") == "QUERY"), "SAME_ROWS")

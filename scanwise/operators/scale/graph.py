@@ -154,12 +154,10 @@ def _steps(
     """Take a few steps and store the state. Only rows that have just changed send anything."""
     others = [name for name in state.columns if name not in ("node", "changed", *values)]
     stays = F.col("stays")
-    least, improved = [], F.lit(False)
-    for name in values:
-        value = F.col(name)
-        best = F.min(F.when(stays, value).otherwise(value + cost) if cost else value)
-        least.append(best.alias(name))
-        improved |= ~best.eqNullSafe(F.min(F.when(stays, value)))
+    offered = {name: F.expr(f"if(stays, {name}, {name} + {cost})" if cost else name) for name in values}
+    least = [F.min(value).alias(name) for name, value in offered.items()]
+    own = F.min(F.when(stays, F.xxhash64(*values)))
+    improved = ~own.eqNullSafe(F.xxhash64(*map(F.min, offered.values())))
     for _ in range(_STEPS_PER_WRITE):
         state = (
             join(state.withColumnRenamed("node", "source"))

@@ -87,21 +87,18 @@ def column_listings(catalog_columns: DataFrame) -> DataFrame:
 def unified_catalog(catalog_tables: DataFrame, catalog_columns: DataFrame) -> DataFrame:
     """One row per table of the newest snapshot, with ``columns`` as a list in ordinal order.
 
-    Of a column listed twice, the entry of lowest ordinal counts. Tables without columns stay, with
-    an empty list. Columns of unlisted tables are dropped.
+    Tables without columns stay, with an empty list. Columns of unlisted tables are dropped.
     """
-    column = "struct(ordinal, lower(column_name) AS column_name, lower(data_type) AS data_type)"
+    column = F.struct("ordinal", "column_name", "data_type")
     columns = (
-        in_newest_snapshot(catalog_columns, catalog_tables)
-        .groupBy(table_id().alias("table_id"))
-        .agg(F.expr(f"sort_array(collect_set({column})) AS columns"))
+        column_listings(in_newest_snapshot(catalog_columns, catalog_tables))
+        .groupBy("table_id")
+        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
     )
-    first_of_each_name = """
-        filter(columns, (c, index) -> array_position(columns.column_name, c.column_name) = index + 1)"""
     return (
         table_listings(in_newest_snapshot(catalog_tables, catalog_tables))
         .join(columns, "table_id", "left")
-        .withColumn("columns", F.expr(f"coalesce({first_of_each_name}, array())"))
+        .withColumn("columns", F.coalesce("columns", F.array()))
     )
 
 

@@ -1,10 +1,11 @@
 """Checks of the extracts, to run before advice is built on them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanwise.functions.common import names_that_hold, succeeded, table_id
+from scanwise.functions.common import divide_up, names_that_hold, succeeded, table_id
 from scanwise.functions.labels import is_json_object
+from scanwise.functions.times import SECOND, micros_between
 from scanwise.operators.scale.joins import lookup
 
 # The problems that make a log row invalid. All others are warnings.
@@ -46,6 +47,35 @@ def log_findings(checked: DataFrame) -> DataFrame:
     )
 
 
+def extract_coverage(log: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per extract batch: its jobs, and how many of them were new, restated, or new though late.
+
+    Batches that brought nothing are listed too. ``max_lateness_seconds`` is how long before the
+    batch's window its earliest new job started: the overlap that would have caught every job.
+    """
+    outcome = F.struct("status", "duration_ms", "bytes_scanned")
+    earlier = F.lag("outcome").over(Window.partitionBy("job_id").orderBy("batch_id"))
+    sightings = (
+        log.select("job_id", "batch_id", "start_ts", outcome.alias("outcome"))
+        .distinct()
+        .withColumn("earlier", earlier)
+    )
+    is_new = F.col("earlier").isNull()
+    lateness = F.when(is_new, micros_between(F.col("start_ts"), F.col("window_start")))
+    counted = (
+        lookup(sightings, batches.select("batch_id", "window_start"), ["batch_id"], "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("jobs"),
+            F.count_if(is_new).alias("new_jobs"),
+            F.count_if(F.col("outcome") != F.col("earlier")).alias("restated_jobs"),
+            F.count_if(lateness > 0).alias("late_jobs"),
+            divide_up(F.greatest(F.max(lateness), F.lit(0)), SECOND).alias("max_lateness_seconds"),
+        )
+    )
+    return batches.select("batch_id").join(counted, "batch_id", "full").fillna(0)
+
+
 def catalog_findings(catalog_tables: DataFrame, catalog_columns: DataFrame) -> DataFrame:
     """``(snapshot_id, table_id, problem)`` for listings that are incomplete or contradictory."""
     keys = ["snapshot_id", "table_id"]

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from scanwise.operators import housekeeping, recommend, rewrite, savings, table_activity, unify
+from scanwise.operators.statements import summarise
 from scanwise.plans import stages
 from scanwise.plans.workload import Workload, table_store
 from scanwise.session import concurrently
@@ -45,6 +46,12 @@ def rec_partition_filters(spark: SparkSession, source: str) -> DataFrame:
     return housekeeping.missing_partition_filters(*Workload(spark, source).resolved())
 
 
+def rec_incremental_loads(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Large tables that are rebuilt whole again and again, with a column to load increments by."""
+    workload = Workload(spark, source)
+    return housekeeping.full_rebuilds(summarise(workload.possible_writers), workload.catalog, settings)
+
+
 def rec_unused_columns(spark: SparkSession, source: str) -> DataFrame:
     """Columns of tables in use that no reading statement ever names."""
     workload = Workload(spark, source)

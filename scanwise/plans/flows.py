@@ -36,6 +36,11 @@ def lineage_build_order(spark: SparkSession, source: str) -> DataFrame:
     return lineage.build_order(table_lineage(spark, source))
 
 
+def stale_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Tables that are still queried although their refresh has fallen behind a source."""
+    return lineage.stale_tables(materialize(Workload(spark, source).successful_statements))
+
+
 def view_base_tables(spark: SparkSession, source: str) -> DataFrame:
     """The tables that each view finally reads, and which of them no longer exist."""
     workload = Workload(spark, source)

@@ -2,33 +2,23 @@
 
 from collections.abc import Sequence
 from contextlib import nullcontext
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from scanwise.functions.common import total
 from scanwise.functions.labels import label_list
 from scanwise.operators import incremental, unify, validate
 from scanwise.plans.advisor import Advisor
 from scanwise.plans.workload import Workload, table_store, work_folder
-from scanwise.schemas import EXTRACT_KEYS
-from scanwise.session import concurrently
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources import extract
 from scanwise.sources.database import Database, embedded_database
 from scanwise.sources.extract import Source
+from scanwise.sources.publish import load_database
 from scanwise.sources.scratch import materialize
 
 JDBC_URL_SETTING = "spark.scanwise.jdbc.url"
 
-# Per loaded table, the number and the text whose totals show that nothing was lost or cut.
-_CONTROL_COLUMNS = {
-    "query_log": ("bytes_scanned", "query_text"),
-    "catalog_tables": ("size_bytes", "cluster_columns"),
-    "catalog_columns": ("ordinal", "column_name"),
-}
-
 
 def extract_catalog(
     spark: SparkSession,
@@ -41,7 +31,7 @@ def extract_catalog(
     snapshot_id = extract.extract_catalog(Source(spark, source), landing, datasets)
     keys = ["dataset", "table_name"]
 
-    def landed(table: str):
+    def landed(table: str) -> GroupedData:
         return landing.load(table).where(F.col("snapshot_id") == F.lit(snapshot_id)).groupBy(*keys)
 
     tables = landed("catalog_tables").agg(
@@ -96,27 +86,6 @@ def load_database_tables(spark: SparkSession, source: str, url: str | None = Non
         return load_database(Source(spark, source), database)
 
 
-def load_database(source: Source, database: Database) -> DataFrame:
-    """Replace the three database tables; return per table and extract what the database holds."""
-
-    def load(table: str) -> DataFrame:
-        number, text = _CONTROL_COLUMNS[table]
-        database.write(table, source.read(table))
-        return (
-            database.read(table)
-            .groupBy(F.lit(table).alias("source_table"), F.col(EXTRACT_KEYS[table]).alias("batch_id"))
-            .agg(
-                F.count("*").alias("row_count"),
-                total(number).alias("number_total"),
-                total(F.octet_length(text)).alias("text_bytes"),
-                F.count_if(F.isnull(text)).alias("null_texts"),
-            )
-        )
-
-    totals = concurrently(source.spark, *(partial(load, table) for table in _CONTROL_COLUMNS))
-    return materialize(reduce(DataFrame.unionByName, totals))
-
-
 def validate_query_log(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """Split the log into ``accepted_log`` and ``quarantined_log``, and list every problem found."""
     workload = Workload(spark, source)
@@ -130,6 +99,12 @@ def validate_query_log(spark: SparkSession, source: str, work_dir: str | None =
     return validate.log_findings(checked)
 
 
+def extract_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """What each extract batch added and restated, to spot empty ones and to size their overlap."""
+    workload = Workload(spark, source)
+    return validate.extract_coverage(workload.log, workload.batches)
+
+
 def validate_catalog(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """Store and return the problems of every catalog snapshot."""
     read = Source(spark, source).read

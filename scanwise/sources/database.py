@@ -38,9 +38,7 @@ class Database:
 
     def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> None:
         """Load ``rows`` into a database table. Lists, maps and structs become JSON text."""
-        nested = (ArrayType, MapType, StructType)
-        as_json = {f.name: F.to_json(f.name) for f in rows.schema if isinstance(f.dataType, nested)}
-        writer = rows.withColumns(as_json).write.format("jdbc").mode(mode)
+        writer = nested_as_json(rows).write.format("jdbc").mode(mode)
         writer.options(dbtable=table, **self.options).save()
 
     def read(self, table: str, split_column: str | None = None) -> DataFrame:
@@ -63,6 +61,14 @@ class Database:
         return self.spark.read.format("jdbc").options(**self.options, **options).load()
 
 
+def nested_as_json(rows: DataFrame) -> DataFrame:
+    """The rows as a relational table can hold them."""
+    nested = (ArrayType, MapType, StructType)
+    return rows.withColumns(
+        {field.name: F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, nested)}
+    )
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway in-memory Derby database, for trying a load out without a server.

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from scanwise.session import concurrently, literal_rows
 from scanwise.sources.location import Location
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class MissingTableError(LookupError):
     """A table was never written, or its last write did not finish."""
@@ -45,7 +47,7 @@ class TableStore:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return it as stored."""
         path = (self.root / name).uri
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

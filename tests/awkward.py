@@ -24,11 +24,13 @@ _TEXTS = (
     "select k from e.plain where day > '1' and day < '2' and ts like '3'",
     "select k from e.plain, e.parted where ts = timestamp '1' and day in ('1')",
     "select 1 from e.parted where ts >= '1'",
+    "create or replace table e.plain as select {n} from e.parted",
     "update gone set a = 'cut off",
     "(select größe from t{a}",
     "",
     None,
 )
+_FALLING_BEHIND = ("insert into late select 1 from early", "delete from early", "select 1 from late")
 _LABELS = (
     '{"team": "a"}',
     '{"team": "x", "team": " B ", "n": 1.5, "l": [1, {"a": null}]}',
@@ -112,6 +114,8 @@ def _log(draw: random.Random) -> list[dict]:
     for n in range(28):
         when = datetime(2024, 1, 3, 4) + timedelta(days=n, seconds=n % 3 * 15)
         log.append(job(7 + n * 2**18, "call nightly()", start_ts=when, bytes_scanned=1 + n // 14))
+    for n, text in enumerate(_FALLING_BEHIND):
+        log.append(job(11 + n, text, start_ts=datetime(2024, 1, 5 + n)))
     draw.shuffle(log)
     return log
 

@@ -150,9 +150,8 @@ def test_failure_model_ranks_and_is_calibrated_on_held_out_jobs(result, exact):
 
 
 def test_forecast_beats_last_week_and_the_mean(result, exact):
-    counts = Counter(
-        {(d, day): n for d, day, n in exact("SELECT default_dataset, day, count(*) FROM current_jobs GROUP BY ALL")}
-    )
+    daily = exact("SELECT default_dataset, day, count(*) FROM current_jobs GROUP BY ALL")
+    counts = Counter({(dataset, day): jobs for dataset, day, jobs in daily})
     first_day, log_begins = date(2024, 1, 24), min(day for _, day in counts)
     errors = Counter()
     for dataset, day, actual, predicted in result("forecast_daily_load").itertuples(index=False):

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scanwise.plans import sql, streams
-from scanwise.sources.extract import Source
-from scanwise.streaming.log import HourlyUsage
+from scanwise.sources.extract import Source, extract_query_log, stream_files
+from scanwise.sources.landing import Landing
+from scanwise.streaming.log import HourlyUsage, LandingIngest
 from tests.awkward import awkward_source
-from tests.support import NOON, assert_same, at, duck, job, rows, run_all, write_table
+from tests.support import NOON, assert_same, at, duck, job, rows, run_all, write_source, write_table
 
 STREAMS = {
     "stream_ingest_landing": "SELECT * FROM query_log",
@@ -47,6 +48,15 @@ def test_result_is_independent_of_arrival_order_and_restarts(name, fed_in_pieces
     assert_same(results[name].result(), duck(whole).sql(STREAMS[name]).to_arrow_table())
 
 
+def test_the_advisors_own_landing_folder_can_be_ingested(spark, tmp_path):
+    source = Source(spark, write_source(tmp_path / "source", query_log=[job(1), job(2, batch_id=2)]))
+    landing, ingest = Landing(spark, tmp_path / "landing"), LandingIngest(spark, tmp_path / "ingest")
+    for batch_id in (1, 2):
+        extract_query_log(source, landing, batch_id=batch_id)
+        loaded = ingest.catch_up(stream_files(spark, f"{tmp_path}/landing/query_log", "query_log"))
+    assert rows(loaded) == rows(source.read("query_log"))
+
+
 def test_a_crash_between_the_two_usage_tables_counts_nothing_twice(spark, tmp_path):
     def arrive(name, *log):
         write_table(tmp_path / f"query_log.parquet/{name}.parquet", "query_log", list(log))

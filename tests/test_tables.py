@@ -10,6 +10,7 @@ from scanwise.operators import incremental, unify
 from scanwise.plans import catalog, ingest
 from scanwise.sources.database import embedded_database
 from scanwise.sources.extract import Source
+from scanwise.sources.publish import LoadMismatchError, load_database
 from scanwise.sources.scratch import materialize, shared_folder
 from scanwise.sources.tables import MergedTable, MissingTableError, TableStore
 from tests.support import columns, frame, job, rows, table, write_source
@@ -133,7 +134,21 @@ def test_a_database_returns_exactly_what_was_loaded(spark, tmp_path):
     )
     files = Source(spark, folder)
     with embedded_database(spark) as database:
-        assert rows(ingest.load_database(files, database)) == rows(ingest.load_database(files, database))
+        assert rows(load_database(files, database)) == rows(load_database(files, database))
         assert rows(database.read("catalog_tables"), "cluster_columns") == [(None,), ('["ü",null]',)]
         for name in ("query_log", "catalog_tables", "catalog_columns"):
             assert rows(Source(spark, database.url).read(name)) == rows(files.read(name))
+
+
+def test_a_load_that_doubles_rows_is_repeated_and_then_refused(spark, tmp_path):
+    files = Source(spark, write_source(tmp_path, query_log=[job(1)]))
+    with embedded_database(spark) as database:
+        write, doubled = database.write, [True, False, True]
+
+        def unreliable(name, sent):
+            write(name, sent.union(sent) if name == "query_log" and doubled.pop(0) else sent)
+
+        database.write = unreliable
+        assert rows(load_database(files, database), "row_count") == [(1,)]
+        with pytest.raises(LoadMismatchError, match="query_log"):
+            load_database(files, database, attempts=1)
