@@ -86,7 +86,8 @@ def cluster_by_arrival(
     profiles = profiles.withColumn("profile", array_to_vector(F.col("profile")))
     if profiles.isEmpty():
         return profiles.drop("profile").withColumn("cluster", F.lit(0))
-    k_means = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=seed)
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+    k_means = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=seed, solver="row")
     return k_means.fit(profiles).transform(profiles).drop("profile")
 
 

@@ -10,7 +10,6 @@ from scanwise.sources.scratch import materialize
 
 # A hot key is cut into parts of at most one in this many of an average task's rows.
 _PARTS_PER_TASK = 4
-_STREAM_PARTS = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,15 +36,6 @@ def lookup(
     return salted_join(facts if stored else materialize(facts), keys, how)(dimension)
 
 
-def stream_lookup(stream: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner ``lookup`` for a stream. Its hot keys can't be known ahead, so all are salted."""
-    if fits_broadcast(dimension):
-        return stream.join(F.broadcast(dimension), list(keys))
-    dealt = stream.withColumn("_part", F.pmod(F.xxhash64(*stream.columns), F.lit(_STREAM_PARTS)))
-    repeated = dimension.withColumn("_part", F.explode(F.lit(list(range(_STREAM_PARTS)))))
-    return dealt.join(repeated, [*keys, "_part"]).drop("_part")
-
-
 def repeated_join(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that inner-joins the stored table ``facts`` to one DataFrame after another."""
     if fits_broadcast(facts):
@@ -58,9 +48,9 @@ def salted_join(
 ) -> Callable[[DataFrame], DataFrame]:
     """Find the hot keys of the stored table ``facts`` and return a function that joins it.
 
-    A hot key's facts are dealt into parts by a hash of the whole row, and the other side's rows for
-    that key are repeated once per part. Only keys above a fixed share of the rows are hot, so the
-    broadcast list of them has at most a few entries per shuffle partition.
+    A hot key's facts are dealt into parts by a hash of the whole row, so they should carry an id. The
+    other side's rows for that key are repeated once per part. Only keys above a fixed share of the
+    rows are hot, so the broadcast list of them has at most a few entries per shuffle partition.
     """
     keys = list(keys)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

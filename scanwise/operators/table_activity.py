@@ -123,6 +123,7 @@ def full_scan_share(
         .select(
             F.get(taken_before, 0)["snapshot_id"].alias("snapshot_id"),
             F.get("tables_read", 0).alias("table_id"),
+            "job_id",
             "bytes_scanned",
         )
     )
@@ -168,7 +169,7 @@ def layout_change_effect(
     before = scanned_from(plus_micros(F.col("old_until"), -days * DAY))
     after = scanned_from(F.col("new_since"))
     reads = _measured_readers(jobs).select(
-        F.explode("tables_read").alias("table_id"), "start_ts", "bytes_scanned"
+        F.explode("tables_read").alias("table_id"), "job_id", "start_ts", "bytes_scanned"
     )
     measured = (
         lookup(reads, changes, ["table_id"])

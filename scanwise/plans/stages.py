@@ -1,5 +1,7 @@
 """The advisor's stages. Each reads stored tables and replaces its own, so each can run on its own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from scanwise.operators import lineage, recommend, statements, unify
@@ -56,8 +58,11 @@ def apply_rules(store: TableStore, settings: Settings = DEFAULTS) -> dict[str, D
         "rec_materialization": lambda: recommend.materialization(jobs, settings),
         "rec_rewrites": lambda: recommend.rewrites(resolved),
     }
-    writes = (lambda name=name: store.write(name, rules[name]()) for name in rules)
-    return dict(zip(rules, concurrently(store.spark, *writes), strict=True))
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, store.write(name, rules[name]())
+
+    return dict(concurrently(store.spark, *(partial(write, name) for name in rules)))
 
 
 def give_advice(store: TableStore, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,6 @@
 """A source's tables in the forms that the operators take."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ class Workload:
 
     def stored(self, *tables: DataFrame) -> list[DataFrame]:
         """The given tables, written to scratch at the same time."""
-        return concurrently(self.spark, *(lambda rows=rows: materialize(rows) for rows in tables))
+        return concurrently(self.spark, *(partial(materialize, rows) for rows in tables))
 
     def resolved(self) -> tuple[DataFrame, DataFrame]:
         """The successful statements with their catalog findings, and the stored catalog."""

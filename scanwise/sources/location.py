@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,7 +64,7 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary_folder(self, prefix: str) -> Location:
+    def make_folder_until_exit(self, prefix: str) -> Location:
         """Create a uniquely named subfolder that is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         file_system, path = folder._resolve()
@@ -70,6 +72,17 @@ class Location:
         file_system.deleteOnExit(path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a uniquely named subfolder that is removed when the block ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        file_system, path = folder._resolve()
+        file_system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            file_system.delete(path, True)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -6,6 +6,8 @@ and tells the optimiser its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +25,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table now and return that table."""
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running stream leaves nothing behind."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Location(spark, _application_folder(spark)).temporary_folder("batch") as folder:
+        yield _written(rows, (folder / "table").uri)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,9 +47,14 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = shared_folder(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
-        _application_folders[key] = Location(spark, root).make_temporary_folder("scanwise").uri
+        _application_folders[key] = Location(spark, root).make_folder_until_exit("scanwise").uri
     return _application_folders[key]

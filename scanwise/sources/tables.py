@@ -1,19 +1,23 @@
-"""Stored Parquet tables: those rebuilt as a whole, and those updated in place."""
+"""Stored Parquet tables: those rebuilt as a whole, those appended to, and those updated in place."""
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from scanwise.session import concurrently, literal_rows
 from scanwise.sources.location import Location
+from scanwise.sources.scratch import materialized
 
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# A merge into more shards than this regroups its rows first, or each task would write a file to each.
+_MAX_FILES_PER_TASK = 8
+
 
 class MissingTableError(LookupError):
     """A table was never written, or its last write did not finish."""
@@ -56,25 +60,58 @@ class TableStore:
         return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
 
+class AppendOnceTable:
+    """A table that only grows, batch by batch, and never takes the same key twice.
+
+    The first key column should rise with time: a batch is then checked only against the stored files
+    whose range of that column overlaps its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
+        self.spark = spark
+        self.batches = TableStore(spark, path)
+        self.schema = StructType.fromDDL(columns)
+        self.keys = list(keys)
+
+    def read(self) -> DataFrame:
+        """All rows, each with the number of the ``batch`` that brought it."""
+        schema = StructType([*self.schema, StructField("batch", LongType())])
+        if not self.batches.root.exists():
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.batches.root.uri)
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store and return the rows whose key is new. A replayed batch returns the same rows again."""
+        name = f"batch={batch}"
+        if self.batches.has(name):
+            return self.batches.read(name)
+        with materialized(rows.select(*self.schema.names).dropDuplicates(self.keys)) as offered:
+            rising = F.col(self.keys[0])
+            low, high = offered.agg(F.min(rising), F.max(rising)).first()
+            earlier = self.read().where((F.col("batch") < batch) & rising.between(low, high))
+            return self.batches.write(name, offered.join(earlier, self.keys, "left_anti"))
+
+
 class MergedTable:
     """A table that takes updates batch by batch and stays readable if a merge is interrupted.
 
     Rows are spread over shards by the expression ``shard``, which must have a bounded number of
     integer values and depend only on a row's key. A merge reads and rewrites just the shards that
     its updates fall in. It writes them to a new folder and then publishes a small manifest that
-    names every shard's current folder. There may be one writer at a time.
+    names every shard's current folder. Of two merges at the same time, the later one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, shard: Column | None = None):
         self.spark = spark
-        self.root = Location(spark, path)
         self.schema = StructType.fromDDL(columns)
         self.shard = shard
+        self._data = Location(spark, path) / "data"
+        self._manifests = Location(spark, path) / "manifests"
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only those in the same shards as the rows given."""
-        manifest = self._manifest()
-        return self._scan(manifest, self._shards_of(near, manifest))
+        folders = self._manifest()["shards"]
+        return self._scan(folders, set(folders) if near is None else self._shards_of(near))
 
     def merge(
         self,
@@ -90,43 +127,50 @@ class MergedTable:
         manifest = self._manifest()
         if None not in (batch, manifest["batch"]) and batch <= manifest["batch"]:
             return
-        touched = self._shards_of(updates, manifest)
-        merged = combine(self._scan(manifest, touched), updates)
-
-        version = manifest["version"] + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex}"
+        touched = self._shards_of(updates)
         shard = F.lit(0) if self.shard is None else self.shard
+        merged = combine(self._scan(manifest["shards"], touched), updates)
         rows = merged.select(*self.schema.names, shard.alias("shard"))
-        rows.write.parquet(self._data(folder).uri, partitionBy="shard")
+        if len(touched) > _MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", "shard")
+
+        version = manifest["version"] + 1
+        name = f"{version:010d}-{uuid.uuid4().hex}"
+        rows.write.parquet((self._data / name).uri, partitionBy="shard")
 
-        shards = {name: kept for name, kept in manifest["shards"].items() if name not in touched}
-        shards |= {name: folder for name in self._data(folder).names() if name.startswith("shard=")}
-        draft = self._data(folder) / "_manifest.json"
+        shards = {shard: kept for shard, kept in manifest["shards"].items() if shard not in touched}
+        shards |= dict.fromkeys(self._shards_in(name), name)
+        draft = self._data / name / "_manifest.json"
         draft.write_text(json.dumps({"version": version, "batch": batch, "shards": shards}))
-        draft.move_to(self.root / "manifests" / f"{version:010d}.json")
+        draft.move_to(self._manifests / f"{version:010d}.json")
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version no longer uses, for a retention job to remove."""
-        in_use = set(self._manifest()["shards"].values())
-        return [self._data(name).uri for name in (self.root / "data").names() if name not in in_use]
-
-    def _data(self, folder: str) -> Location:
-        return self.root / "data" / folder
+        """Shard folders that neither the table nor a running merge uses, for a retention job."""
+        manifest = self._manifest()
+        return [
+            (self._data / name / shard).uri
+            for name in self._data.names()
+            if int(name.partition("-")[0]) <= manifest["version"]
+            for shard in self._shards_in(name)
+            if manifest["shards"].get(shard) != name
+        ]
 
     def _manifest(self) -> dict:
-        published = (self.root / "manifests").names()
+        published = self._manifests.names()
         if not published:
             return {"version": 0, "batch": None, "shards": {}}
-        return json.loads((self.root / "manifests" / published[-1]).read_text())
+        return json.loads((self._manifests / published[-1]).read_text())
+
+    def _shards_of(self, rows: DataFrame) -> set[str]:
+        if self.shard is None:
+            return {"shard=0"}
+        return {f"shard={row[0]}" for row in rows.select(self.shard).distinct().collect()}
 
-    def _shards_of(self, rows: DataFrame | None, manifest: dict) -> set[str]:
-        stored = set(manifest["shards"])
-        if rows is None or self.shard is None or not stored:
-            return stored
-        return stored & {f"shard={row[0]}" for row in rows.select(self.shard).distinct().collect()}
+    def _shards_in(self, folder: str) -> list[str]:
+        return [name for name in (self._data / folder).names() if name.startswith("shard=")]
 
-    def _scan(self, manifest: dict, shards: set[str]) -> DataFrame:
-        paths = [(self._data(manifest["shards"][name]) / name).uri for name in sorted(shards)]
+    def _scan(self, folders: dict[str, str], shards: set[str]) -> DataFrame:
+        paths = [(self._data / folders[name] / name).uri for name in sorted(shards & folders.keys())]
         if not paths:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Log rows may be restated weeks later, so no job sets a watermark or drops a row for lateness. Each
-job keeps its checkpoint and its tables together in one folder, and resumes from there.
+Log rows may be restated weeks later, so no job sets a watermark or drops a row for lateness. What
+grows with the log is therefore kept in stored tables rather than in Spark's state store. Each job
+keeps its checkpoint and its tables together in one folder, and resumes from there.
 """

@@ -6,13 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scanwise.functions import sql_text
 from scanwise.functions.common import lower_or_null, succeeded
-from scanwise.operators.scale.joins import stream_lookup
-from scanwise.operators.statements import with_shapes, with_tables_read
+from scanwise.operators.scale.joins import lookup
+from scanwise.operators.statements import with_tables_read
 from scanwise.settings import GIB
-from scanwise.sources.scratch import materialize
+from scanwise.sources.scratch import materialize, materialized
+from scanwise.sources.tables import AppendOnceTable
 from scanwise.streaming.job import StreamJob
 
 _ALERTS = "job_id bigint, table_id string, pattern string, size_bytes bigint"
+_KEY = ("job_id", "table_id", "pattern")
 
 
 class ScanAlerts(StreamJob):
@@ -28,19 +30,22 @@ class ScanAlerts(StreamJob):
     ):
         super().__init__(spark, folder)
         self.min_scanned_bytes = min_scanned_bytes
-        self.large_tables = tables.where(F.col("size_bytes") >= min_table_bytes)
+        large = tables.where(F.col("size_bytes") >= min_table_bytes)
+        self.sizes = materialize(large.select("table_id", "size_bytes"))
+        self.alerts = AppendOnceTable(spark, self._path("alerts"), _ALERTS, _KEY)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_ALERTS).parquet(self._path("alerts"))
+        return self.alerts.read().drop("batch")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         big = stream.where(succeeded() & (F.col("bytes_scanned") >= self.min_scanned_bytes))
-        shaped = with_shapes(big.withColumn("default_dataset", lower_or_null("default_dataset")))
-        reads = (
-            with_tables_read(shaped)
+        suspects = (
+            with_tables_read(big.withColumn("default_dataset", lower_or_null("default_dataset")))
             .withColumn("pattern", F.explode(sql_text.anti_patterns()))
-            .select("job_id", F.explode("tables_read").alias("table_id"), "pattern")
+            .withColumn("table_id", F.explode("tables_read"))
         )
-        sizes = materialize(self.large_tables.select("table_id", "size_bytes"))
-        alerts = stream_lookup(reads, sizes, ["table_id"]).dropDuplicates(reads.columns)
-        return alerts.writeStream.format("parquet").option("path", self._path("alerts"))
+        return suspects.select(*_KEY).writeStream.foreachBatch(self._apply)
+
+    def _apply(self, suspects: DataFrame, micro_batch: int) -> None:
+        with materialized(suspects.distinct()) as stored:
+            self.alerts.append(lookup(stored, self.sizes, ["table_id"], stored=True), micro_batch)

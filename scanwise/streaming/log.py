@@ -10,8 +10,8 @@ from scanwise.operators.incremental import job_shard
 from scanwise.operators.scale.sessions import cell_of, with_session_start
 from scanwise.operators.unify import current_jobs, newest_rows
 from scanwise.schemas import schema_of
-from scanwise.sources.scratch import materialize
-from scanwise.sources.tables import MergedTable
+from scanwise.sources.scratch import materialized
+from scanwise.sources.tables import AppendOnceTable, MergedTable
 from scanwise.streaming.job import StreamJob
 
 _JOB_STATE = """
@@ -20,7 +20,10 @@ _JOB_STATE = """
 _USAGE = """
     hour_start timestamp_ntz, default_dataset string,
     jobs bigint, failures bigint, running bigint, total_bytes bigint"""
+_FAILURES = "job_id bigint, user_name string, start_ts timestamp_ntz"
+_FAILURE_KEY = ("job_id", "user_name", "start_ts")
 _BURSTS = "user_name string, first_ts timestamp_ntz, last_ts timestamp_ntz, failures bigint"
+_USER_SHARDS = 16
 
 
 class LandingIngest(StreamJob):
@@ -48,12 +51,12 @@ class UnifiedLog(StreamJob):
         return self.jobs.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._apply)
+        return stream.drop("query_text", "labels_json").writeStream.foreachBatch(self._apply)
 
     def _apply(self, rows: DataFrame, micro_batch: int) -> None:
-        updates = materialize(current_jobs(rows).select(*self.jobs.schema.names))
-        self._before_merge(updates, micro_batch)
-        self.jobs.merge(updates, lambda stored, new: newest_rows(stored.unionByName(new)))
+        with materialized(current_jobs(rows).select(*self.jobs.schema.names)) as updates:
+            self._before_merge(updates, micro_batch)
+            self.jobs.merge(updates, lambda stored, new: newest_rows(stored.unionByName(new)))
 
     def _before_merge(self, updates: DataFrame, micro_batch: int) -> None:
         """A hook for work that needs the job table as it was before this micro-batch."""
@@ -90,7 +93,8 @@ class HourlyUsage(UnifiedLog):
                 total(F.col("sign") * F.col("bytes_scanned")).alias("total_bytes"),
             )
         )
-        self.usage.merge(materialize(corrections), _add_usage, micro_batch)
+        with materialized(corrections) as stored:
+            self.usage.merge(stored, _add_usage, micro_batch)
 
 
 class FailureBursts(StreamJob):
@@ -105,17 +109,18 @@ class FailureBursts(StreamJob):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.min_failures = min_failures
-        self.bursts = MergedTable(spark, self._path("bursts"), _BURSTS)
+        self.failures = AppendOnceTable(spark, self._path("failures"), _FAILURES, _FAILURE_KEY)
+        user_shard = F.pmod(F.xxhash64("user_name"), F.lit(_USER_SHARDS))
+        self.bursts = MergedTable(spark, self._path("bursts"), _BURSTS, user_shard)
 
     def read(self) -> DataFrame:
         return self.bursts.read().where(F.col("failures") >= self.min_failures)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        first_seen = stream.where(failed()).select("job_id", "user_name", "start_ts").dropDuplicates()
-        return first_seen.writeStream.foreachBatch(self._apply)
+        return stream.where(failed()).select(*_FAILURE_KEY).writeStream.foreachBatch(self._apply)
 
     def _apply(self, failures: DataFrame, micro_batch: int) -> None:
-        lone = failures.selectExpr(
+        lone = self.failures.append(failures, micro_batch).selectExpr(
             "user_name", "start_ts AS first_ts", "start_ts AS last_ts", "1L AS failures"
         )
         self.bursts.merge(lone, self._join_bursts, micro_batch)

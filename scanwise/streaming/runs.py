@@ -6,13 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scanwise.functions.times import SECOND, micros_between
 from scanwise.operators import run_reports
-from scanwise.sources.scratch import materialize
+from scanwise.sources.scratch import materialized
 from scanwise.sources.tables import MergedTable
 from scanwise.streaming.job import StreamJob
 
 _RUNS = """
     run_id string, state string, current_step int, error_lines bigint, last_ts timestamp_ntz,
-    verdict struct<line_no: bigint, message: string>"""
+    status string"""
 
 
 class RunMonitor(StreamJob):
@@ -27,32 +27,28 @@ class RunMonitor(StreamJob):
         self.runs = MergedTable(spark, self._path("runs"), _RUNS)
 
     def read(self) -> DataFrame:
-        return self.runs.read().drop("verdict")
+        return self.runs.read().drop("status")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        progress = run_reports.parse(stream).select(
-            "run_id",
-            F.zeroifnull(run_reports.banner_step()).alias("current_step"),
-            (F.col("level") == "ERROR").cast("bigint").alias("error_lines"),
-            F.col("ts").alias("last_ts"),
-            run_reports.verdict().alias("verdict"),
-        )
-        return progress.writeStream.foreachBatch(
-            lambda lines, micro_batch: self.runs.merge(lines, self._advance, micro_batch)
-        )
-
-    def _advance(self, stored: DataFrame, lines: DataFrame) -> DataFrame:
-        runs = materialize(
-            stored.drop("state")
-            .unionByName(lines)
+        progress = (
+            run_reports.parse(stream)
             .groupBy("run_id")
             .agg(
-                F.max("current_step").alias("current_step"),
-                F.sum("error_lines").alias("error_lines"),
-                F.max("last_ts").alias("last_ts"),
-                F.max("verdict").alias("verdict"),
+                F.zeroifnull(F.max(run_reports.banner_step())).alias("current_step"),
+                F.count_if(F.col("level") == "ERROR").alias("error_lines"),
+                F.max("ts").alias("last_ts"),
+                run_reports.status_of(F.max(run_reports.verdict())).alias("status"),
             )
         )
+        return progress.writeStream.outputMode("update").foreachBatch(self._apply)
+
+    def _apply(self, advanced: DataFrame, _micro_batch: int) -> None:
+        with materialized(advanced) as updates:
+            self.runs.merge(updates, self._restate)
+
+    def _restate(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """Replace the runs that advanced, and judge all open runs by the newest line time."""
+        runs = stored.drop("state").join(updates, "run_id", "left_anti").unionByName(updates)
         silence = micros_between(F.col("last_ts"), runs.agg(F.max("last_ts")).scalar())
         open_state = F.when(silence > self.stalled_seconds * SECOND, "STALLED").otherwise("RUNNING")
-        return runs.withColumn("state", F.coalesce(run_reports.status_of(F.col("verdict")), open_state))
+        return runs.withColumn("state", F.coalesce("status", open_state))

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from scanwise.plans import sql, streams
 from scanwise.sources.extract import Source, extract_query_log, stream_files
 from scanwise.sources.landing import Landing
-from scanwise.streaming.log import HourlyUsage, LandingIngest
+from scanwise.streaming.log import FailureBursts, HourlyUsage, LandingIngest
+from scanwise.streaming.runs import RunMonitor
 from tests.awkward import awkward_source
 from tests.support import NOON, assert_same, at, duck, job, rows, run_all, write_source, write_table
 
@@ -77,6 +78,24 @@ def test_a_crash_between_the_two_usage_tables_counts_nothing_twice(spark, tmp_pa
     assert rows(resumed.jobs.read(), "batch_id") == [(2,)]
 
 
+@pytest.mark.parametrize("make", [FailureBursts, RunMonitor])
+def test_a_micro_batch_that_is_replayed_after_its_merge_counts_once(at_scale, tmp_path, make):
+    line = {"run_id": "r", "line_no": 1, "line": f"[{NOON}] [ERROR] STEP 2 of 7: x"}
+    log = [job(n, status="FAILED") for n in range(3)]
+    source = Source(at_scale, write_source(tmp_path / "source", query_log=log, run_log_lines=[line]))
+    stream = source.stream("query_log" if make is FailureBursts else "run_log_lines")
+
+    class Crashing(make):
+        def _apply(self, *batch):
+            super()._apply(*batch)
+            raise OSError("lost before the checkpoint")
+
+    with pytest.raises(StreamingQueryException, match="lost before"):
+        Crashing(at_scale, tmp_path / "job").catch_up(stream)
+    expected = ("ann", NOON, at(2), 3) if make is FailureBursts else ("r", "RUNNING", 2, 1, NOON)
+    assert rows(make(at_scale, tmp_path / "job").catch_up(stream)) == [expected]
+
+
 def test_a_late_failure_joins_two_runs_of_failures_into_a_burst(at_scale, tmp_path):
     def bursts_after(name, *seconds):
         failures = [job(second, status="FAILED") for second in seconds]

@@ -11,8 +11,8 @@ from scanwise.plans import catalog, ingest
 from scanwise.sources.database import embedded_database
 from scanwise.sources.extract import Source
 from scanwise.sources.publish import LoadMismatchError, load_database
-from scanwise.sources.scratch import materialize, shared_folder
-from scanwise.sources.tables import MergedTable, MissingTableError, TableStore
+from scanwise.sources.scratch import materialize, materialized, shared_folder
+from scanwise.sources.tables import AppendOnceTable, MergedTable, MissingTableError, TableStore
 from tests.support import columns, frame, job, rows, table, write_source
 
 
@@ -60,6 +60,25 @@ def test_a_merge_rewrites_only_its_shards_and_survives_interruption(spark, tmp_p
     assert len(numbers.superseded_folders()) == 1
 
 
+def test_an_appended_key_is_new_only_in_its_first_batch(spark, tmp_path):
+    seen = AppendOnceTable(spark, tmp_path / "seen", "id bigint", ["id"])
+
+    def append(batch, *ids):
+        return rows(seen.append(frame(spark, zip(ids), "id bigint"), batch))
+
+    assert append(0) == []
+    assert append(1, 5, 5, 6) == [(5,), (6,)]
+    assert append(2, 6, 7) == append(2, 6, 7) == [(7,)]
+    assert rows(seen.read()) == [(5, 1), (6, 1), (7, 2)]
+
+
+def test_a_table_for_one_block_is_gone_after_it(spark):
+    with materialized(spark.range(3)) as numbers:
+        file = Path(numbers.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_merged_log_ignores_replayed_and_older_batches(spark, tmp_path):
     log = [
         job(1, status="RUNNING"),
