@@ -68,7 +68,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: job
         for module in _JOB_MODULES
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
+        if inspect.isfunction(job)
+        and inspect.getmodule(job) is module
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
     }
 
 
@@ -109,7 +111,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     job = jobs()[args.name]
     offered = {"work_dir": args.work_dir, "settings": settings}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    result = job(spark, args.source, **taken)
+    analysed = Advisor(spark, args.reuse).tables if args.reuse else None
+    result = job(spark, Source(spark, args.source, analysed=analysed), **taken)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -147,6 +150,7 @@ def _add_option(add: Callable[..., object], option: str) -> None:
         case "job":
             add("name", choices=jobs(), metavar="name", help="see the command 'jobs'")
             add("--work-dir", help="where a job that stores tables keeps them")
+            add("--reuse", metavar="WORK_DIR", help="start from the tables of this finished advisor run")
             add("--output", help="write the result to this new Parquet folder")
         case "settings":
             for field in fields(Settings):

@@ -17,19 +17,6 @@ from scanwise.operators.scale.joins import lookup
 READ = "READ"
 WRITE = "WRITE"
 
-# What is worth keeping of a job once its text has been reduced to a template.
-ANALYSED_JOB_COLUMNS = (
-    "job_id",
-    "user_name",
-    "default_dataset",
-    "start_ts",
-    "status",
-    "bytes_scanned",
-    "template",
-    "fingerprint",
-    "kind",
-)
-
 _SOLE_OWNERS = """
     map_from_entries(transform(
         filter(owned, one -> size(array_remove(owned.name, one.name)) = size(owned) - 1),
@@ -57,6 +44,11 @@ def with_shapes(rows: DataFrame, text: str = "query_text") -> DataFrame:
     return _describe(rows.withColumn("template", computed_once(sql_text.template(text))))
 
 
+def analysed_jobs(jobs: DataFrame) -> DataFrame:
+    """What is worth storing of each job for the reports: its shape in place of its text and labels."""
+    return with_shapes(jobs).drop("query_text", "labels")
+
+
 def with_kinds(jobs: DataFrame) -> DataFrame:
     """Add only a statement's first ``keyword`` and its ``kind``, which costs far less."""
     if "template" in jobs.columns:

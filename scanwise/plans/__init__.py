@@ -1,6 +1,6 @@
 """Whole jobs, from a source address to a result.
 
 Every job is a function ``job(spark, source, ...)`` that returns a DataFrame. ``source`` is a folder
-of Parquet exports or a JDBC URL (see ``sources.extract.Source``). A job that stores tables takes a
+of Parquet exports, a JDBC URL or a ``sources.extract.Source``. A job that stores tables takes a
 ``work_dir``; without one it uses a scratch folder that lasts as long as the application.
 """

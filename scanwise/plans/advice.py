@@ -6,85 +6,88 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from scanwise.operators import housekeeping, recommend, rewrite, savings, table_activity, unify
-from scanwise.operators.statements import summarise
+from scanwise.operators.statements import analysed_jobs, summarise
 from scanwise.plans import stages
 from scanwise.plans.workload import Workload, table_store
 from scanwise.session import concurrently
 from scanwise.settings import DEFAULTS, Settings
+from scanwise.sources.extract import SourceLike
 from scanwise.sources.scratch import materialize
 from scanwise.sources.tables import TableStore
 
 
-def rec_unused_tables(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rec_unused_tables(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Tables that nobody read lately, flagged if they are still being written."""
     workload = Workload(spark, source)
     return recommend.unused_tables(workload.jobs, workload.tables, settings)
 
 
-def rec_partitioning(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rec_partitioning(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """A partition column for each large unpartitioned table, from the filters really used."""
     return recommend.partitioning(*Workload(spark, source).resolved(), settings)
 
 
-def rec_clustering(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rec_clustering(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Clustering columns for each large unclustered table, from the filters and joins really used."""
     return recommend.clustering(*Workload(spark, source).resolved(), settings)
 
 
-def rec_materialization(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rec_materialization(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Aggregate queries that run again so often that their results are worth storing."""
     return recommend.materialization(Workload(spark, source).jobs, settings)
 
 
-def rec_rewrites(spark: SparkSession, source: str) -> DataFrame:
+def rec_rewrites(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The query shapes worth rewriting, per wasteful habit, with their cost and an example."""
     return recommend.rewrites(Workload(spark, source).successful_statements)
 
 
-def rec_partition_filters(spark: SparkSession, source: str) -> DataFrame:
+def rec_partition_filters(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Query shapes that read a partitioned table without filtering on its partition column."""
     return housekeeping.missing_partition_filters(*Workload(spark, source).resolved())
 
 
-def rec_incremental_loads(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rec_incremental_loads(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Large tables that are rebuilt whole again and again, with a column to load increments by."""
     workload = Workload(spark, source)
     return housekeeping.full_rebuilds(summarise(workload.possible_writers), workload.catalog, settings)
 
 
-def rec_unused_columns(spark: SparkSession, source: str) -> DataFrame:
+def rec_unused_columns(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Columns of tables in use that no reading statement ever names."""
     workload = Workload(spark, source)
     return housekeeping.unused_columns(workload.successful_statements, workload.catalog)
 
 
-def rec_duplicate_tables(spark: SparkSession, source: str) -> DataFrame:
+def rec_duplicate_tables(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Tables that look like copies of a more used table in their dataset."""
     workload = Workload(spark, source)
     usage = table_activity.table_usage(workload.jobs, workload.tables)
     return housekeeping.duplicate_tables(workload.catalog, usage)
 
 
-def rec_dead_tables(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rec_dead_tables(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Whole chains of tables that feed no query, and what refreshing them costs."""
     workload = Workload(spark, source)
     return housekeeping.dead_tables(workload.jobs, workload.tables, workload.views, settings)
 
 
-def rewrite_statements(spark: SparkSession, source: str) -> DataFrame:
+def rewrite_statements(spark: SparkSession, source: SourceLike) -> DataFrame:
     """A cheaper, runnable text for each statement with a star, a blocked filter or a needless sort."""
     workload = Workload(spark, source)
-    return rewrite.rewrite_statements(workload.jobs, materialize(workload.catalog))
+    return rewrite.rewrite_statements(workload.unified_log, materialize(workload.catalog))
 
 
 def recommendation_stage(
-    spark: SparkSession, source: str, work_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: SourceLike, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store one table per core rule and their ranked union; return the union."""
     return stages.give_advice(_analysed_store(Workload(spark, source), work_dir), settings)
 
 
-def rec_savings_estimate(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rec_savings_estimate(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """What each core recommendation would save, and the set that brings nearly all of it."""
     store = _analysed_store(Workload(spark, source))
     rule_tables = stages.apply_rules(store, settings)
@@ -92,7 +95,7 @@ def rec_savings_estimate(spark: SparkSession, source: str, settings: Settings =
 
 
 def recommendation_changes(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, days_between_runs: int = 7
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS, days_between_runs: int = 7
 ) -> DataFrame:
     """What is NEW, KEPT or GONE, against the advice that the snapshot before would have led to."""
     workload = Workload(spark, source)
@@ -112,7 +115,9 @@ def recommendation_changes(
 
 
 def _analysed_store(workload: Workload, work_dir: str | None = None) -> TableStore:
+    """A store with just the tables that the rules read, built from the source's raw rows."""
     store = table_store(workload.spark, work_dir)
-    store.write("unified_catalog", workload.catalog)
-    stages.analyse_statements(store, workload.jobs)
+    jobs = analysed_jobs(unify.current_jobs(workload.log))
+    store.write_all({"analysed_jobs": jobs, "unified_catalog": workload.catalog})
+    stages.resolve_statements(store)
     return store

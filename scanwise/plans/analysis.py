@@ -4,52 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.operators import incremental, overlap, statements
+from scanwise.operators.unify import current_jobs
 from scanwise.plans import stages
 from scanwise.plans.workload import Workload, table_store, work_folder
+from scanwise.sources.extract import SourceLike
 from scanwise.sources.scratch import materialize
 
 
-def fingerprint_queries(spark: SparkSession, source: str) -> DataFrame:
+def fingerprint_queries(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each job's template and fingerprint, which all runs of one query shape share."""
     shaped = statements.with_shapes(Workload(spark, source).jobs)
     return shaped.select("job_id", "template", "fingerprint")
 
 
-def classify_statements(spark: SparkSession, source: str) -> DataFrame:
+def classify_statements(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each job's first keyword and its kind: QUERY, DML, DDL or OTHER."""
     return statements.with_kinds(Workload(spark, source).jobs).select("job_id", "keyword", "kind")
 
 
-def table_refs(spark: SparkSession, source: str) -> DataFrame:
+def table_refs(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The tables that each job reads and writes, and whether the catalog knows them."""
     workload = Workload(spark, source)
     return statements.table_refs(workload.jobs, materialize(workload.tables))
 
 
-def predicate_columns(spark: SparkSession, source: str) -> DataFrame:
+def predicate_columns(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The catalog columns that each job compares with a literal, and how."""
     return _findings_per_job(Workload(spark, source), "predicates")
 
 
-def join_pairs(spark: SparkSession, source: str) -> DataFrame:
+def join_pairs(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The column pairs on which each job joins two tables."""
     return _findings_per_job(Workload(spark, source), "joins")
 
 
-def anti_patterns(spark: SparkSession, source: str) -> DataFrame:
+def anti_patterns(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each job's wasteful habits: stars, cross joins, no filter, sorting without a limit."""
     return statements.anti_patterns(Workload(spark, source).jobs)
 
 
-def analysis_stage(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def analysis_stage(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Store the unified tables and their full analysis; return each job's number of findings."""
     workload, store = Workload(spark, source), table_store(spark, work_dir)
-    store.write_all({"unified_log": workload.jobs, "unified_catalog": workload.catalog})
+    store.write_all({"unified_log": current_jobs(workload.log), "unified_catalog": workload.catalog})
     stages.analyse(store)
     return statements.finding_counts(store.read("analysed_jobs"), store.read("statements"))
 
 
-def incremental_analysis(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def incremental_analysis(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Register the log's statements batch by batch, analysing each only once; return the registry."""
     registry = incremental.statement_registry(spark, f"{work_folder(spark, work_dir)}/registry")
     for _, batch in incremental.each_extract(Workload(spark, source).log, "batch_id"):
@@ -64,17 +66,17 @@ def incremental_analysis(spark: SparkSession, source: str, work_dir: str | None
     )
 
 
-def shared_subqueries(spark: SparkSession, source: str) -> DataFrame:
+def shared_subqueries(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Subqueries that several query shapes repeat: candidates for a shared view."""
     return overlap.shared_subqueries(Workload(spark, source).successful_statements)
 
 
-def similar_templates(spark: SparkSession, source: str) -> DataFrame:
+def similar_templates(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Pairs of query shapes in a dataset that are near copies: candidates for one shared query."""
     return overlap.similar_templates(Workload(spark, source).successful_statements)
 
 
-def frequent_table_sets(spark: SparkSession, source: str) -> DataFrame:
+def frequent_table_sets(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Sets of tables that are often read together: candidates for one combined table."""
     workload = Workload(spark, source)
     return overlap.frequent_table_sets(workload.successful_statements, materialize(workload.tables))
@@ -83,5 +85,5 @@ def frequent_table_sets(spark: SparkSession, source: str) -> DataFrame:
 def _findings_per_job(workload: Workload, finding: str) -> DataFrame:
     shaped = statements.with_shapes(workload.jobs)
     shapes = shaped.select("job_id", "default_dataset", "template", "fingerprint")
-    jobs, resolved, _ = workload.analysed(shapes)
+    jobs, resolved, _ = workload.with_statements(shapes)
     return statements.per_job(jobs, resolved, finding)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from scanwise.operators import catalog_changes, incremental, unify
 from scanwise.plans.workload import Workload, table_store, work_folder
-from scanwise.sources.extract import Source
+from scanwise.sources.extract import SourceLike, as_source
 
 
-def detect_catalog_changes(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def detect_catalog_changes(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Each table as ADDED, REMOVED, CHANGED or UNCHANGED since the snapshot before the newest.
 
     The newest hashes are stored, and the next comparison starts from them.
@@ -26,7 +26,7 @@ def detect_catalog_changes(spark: SparkSession, source: str, work_dir: str | Non
     return catalog_changes.detect_changes(previous, current, ["table_id"])
 
 
-def catalog_history(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def catalog_history(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Merge every new snapshot into a stored history of each table's existence and layout."""
     history = incremental.table_history(spark, f"{work_folder(spark, work_dir)}/catalog_history")
     raw = Workload(spark, source).catalog_tables
@@ -35,14 +35,14 @@ def catalog_history(spark: SparkSession, source: str, work_dir: str | None = Non
     return history.read()
 
 
-def column_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+def column_schema_drift(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The columns that were added, dropped or retyped from each snapshot to the next."""
-    columns = Source(spark, source).read("catalog_columns")
+    columns = as_source(spark, source).read("catalog_columns")
     snapshot_ids = unify.extract_ids(columns, "snapshot_id")
     return catalog_changes.schema_drift(unify.column_listings(columns), snapshot_ids)
 
 
-def storage_growth(spark: SparkSession, source: str) -> DataFrame:
+def storage_growth(spark: SparkSession, source: SourceLike) -> DataFrame:
     """How much each dataset stores in each snapshot, and how fast that grows."""
     workload = Workload(spark, source)
     return catalog_changes.storage_growth(workload.listings, workload.batches)

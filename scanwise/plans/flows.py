@@ -6,48 +6,49 @@ from scanwise.operators import lineage
 from scanwise.operators.column_lineage import trace_columns
 from scanwise.operators.statements import summarise
 from scanwise.plans.workload import Workload
+from scanwise.sources.extract import SourceLike
 from scanwise.sources.scratch import materialize
 
 
-def table_lineage(spark: SparkSession, source: str) -> DataFrame:
+def table_lineage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Which tables feed which, from the successful jobs that read one and write another."""
     return lineage.table_lineage(summarise(Workload(spark, source).possible_writers))
 
 
-def column_lineage(spark: SparkSession, source: str) -> DataFrame:
+def column_lineage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each written column's source columns, through aliases, subqueries, stars and views."""
     workload = Workload(spark, source)
     catalog = materialize(workload.catalog)
     return trace_columns(summarise(workload.possible_writers), catalog, workload.views)
 
 
-def lineage_impact(spark: SparkSession, source: str) -> DataFrame:
+def lineage_impact(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every table that a change to a table would reach downstream, and how far away it is."""
     return lineage.impact(table_lineage(spark, source))
 
 
-def lineage_components(spark: SparkSession, source: str) -> DataFrame:
+def lineage_components(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Groups of tables tied together by data flows, to migrate or retire as a unit."""
     return lineage.components(table_lineage(spark, source), Workload(spark, source).tables)
 
 
-def lineage_build_order(spark: SparkSession, source: str) -> DataFrame:
+def lineage_build_order(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The waves in which tables must be rebuilt, and the circular dependencies among them."""
     return lineage.build_order(table_lineage(spark, source))
 
 
-def stale_tables(spark: SparkSession, source: str) -> DataFrame:
+def stale_tables(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Tables that are still queried although their refresh has fallen behind a source."""
     return lineage.stale_tables(materialize(Workload(spark, source).successful_statements))
 
 
-def view_base_tables(spark: SparkSession, source: str) -> DataFrame:
+def view_base_tables(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The tables that each view finally reads, and which of them no longer exist."""
     workload = Workload(spark, source)
     return lineage.view_base_tables(*workload.stored(workload.views, workload.tables))
 
 
-def table_importance(spark: SparkSession, source: str) -> DataFrame:
+def table_importance(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each table's score by the query demand that depends on it, directly or downstream."""
     workload = Workload(spark, source)
     return lineage.importance(*workload.stored(workload.successful_statements, workload.tables))

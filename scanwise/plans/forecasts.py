@@ -11,36 +11,37 @@ from scanwise.functions.times import instant
 from scanwise.operators import arrivals, estimates, predict
 from scanwise.plans.workload import Workload, table_store, work_folder
 from scanwise.settings import DEFAULTS, Settings
+from scanwise.sources.extract import SourceLike
 from scanwise.sources.scratch import materialize
 
 # Models learn from the jobs before this last stretch, and are scored on the jobs from then on.
 HELD_OUT = timedelta(days=14)
 
 
-def approx_table_readers(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def approx_table_readers(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Each table's distinct readers over a sliding week, from stored daily sketches."""
     workload = Workload(spark, source)
     sketches = estimates.daily_reader_sketches(workload.jobs, workload.tables)
     return estimates.sliding_readers(table_store(spark, work_dir).write("reader_sketches", sketches))
 
 
-def approx_duration_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Typical and tail run times per dataset and statement kind."""
     return estimates.duration_quantiles(Workload(spark, source).jobs)
 
 
-def approx_heavy_templates(spark: SparkSession, source: str) -> DataFrame:
+def approx_heavy_templates(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The few query shapes that dominate the job count."""
     return estimates.heavy_templates(Workload(spark, source).jobs)
 
 
-def workload_sample(spark: SparkSession, source: str) -> DataFrame:
+def workload_sample(spark: SparkSession, source: SourceLike) -> DataFrame:
     """A small weighted sample of real statements, to replay when testing a recommendation."""
-    return estimates.workload_sample(Workload(spark, source).jobs)
+    return estimates.workload_sample(Workload(spark, source).unified_log)
 
 
 def predict_job_duration(
-    spark: SparkSession, source: str, work_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: SourceLike, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train and store a run-time model; return its predictions for the held-out jobs."""
     past, held_out = _split_features(Workload(spark, source), settings)
@@ -51,7 +52,7 @@ def predict_job_duration(
 
 
 def predict_job_failure(
-    spark: SparkSession, source: str, work_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: SourceLike, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train and store a failure model; return the risk it gives each held-out job."""
     past, held_out = _split_features(Workload(spark, source), settings)
@@ -61,19 +62,19 @@ def predict_job_failure(
     return scored.select("job_id", failed().alias("failed"), "risk")
 
 
-def forecast_daily_load(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_daily_load(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Each active dataset's forecast jobs on the seven days before ``as_of``, beside the real count."""
     first_day = settings.as_of.date() - timedelta(days=7)
     return arrivals.forecast_daily_load(Workload(spark, source).jobs, first_day)
 
 
-def cluster_templates_by_arrival(spark: SparkSession, source: str) -> DataFrame:
+def cluster_templates_by_arrival(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Query shapes grouped by time of day: nightly loads, office work, round-the-clock boards."""
     return arrivals.cluster_by_arrival(Workload(spark, source).jobs)
 
 
 def _split_features(workload: Workload, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    analysed = workload.analysed(predict.job_facts(workload.jobs))
+    analysed = workload.with_statements(predict.job_facts(workload.unified_log))
     features = materialize(predict.job_features(*analysed))
     is_past = F.col("start_ts") < instant(settings.as_of - HELD_OUT)
     return features.where(is_past), features.where(~is_past)

@@ -13,7 +13,7 @@ from scanwise.plans.workload import Workload, table_store, work_folder
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources import extract
 from scanwise.sources.database import Database, embedded_database
-from scanwise.sources.extract import Source
+from scanwise.sources.extract import SourceLike, as_source
 from scanwise.sources.publish import load_database
 from scanwise.sources.scratch import materialize
 
@@ -22,13 +22,13 @@ JDBC_URL_SETTING = "spark.scanwise.jdbc.url"
 
 def extract_catalog(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     work_dir: str | None = None,
     datasets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Land the newest catalog snapshot, and report per table what the landed files hold."""
     landing = Advisor(spark, work_dir).landing
-    snapshot_id = extract.extract_catalog(Source(spark, source), landing, datasets)
+    snapshot_id = extract.extract_catalog(as_source(spark, source), landing, datasets)
     keys = ["dataset", "table_name"]
 
     def landed(table: str) -> GroupedData:
@@ -51,21 +51,21 @@ def extract_catalog(
 
 
 def extract_query_log(
-    spark: SparkSession, source: str, work_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: SourceLike, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Land the log rows of the recent period, and return the landed rows."""
     landing = Advisor(spark, work_dir).landing
-    extract.extract_query_log(Source(spark, source), landing, settings.recent_since, settings.as_of)
+    extract.extract_query_log(as_source(spark, source), landing, settings.recent_since, settings.as_of)
     return landing.load("query_log").drop("source_file")
 
 
-def archive_snapshots(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def archive_snapshots(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Backfill the archive: land every catalog snapshot in turn, archiving the one before.
 
     Returns all table listings with the ``place`` where each ended up.
     """
     advisor = Advisor(spark, work_dir)
-    listings = Source(spark, source).read("catalog_tables")
+    listings = as_source(spark, source).read("catalog_tables")
     for snapshot_id in unify.extract_ids(listings, "snapshot_id"):
         advisor.archive.take_from(advisor.landing)
         advisor.landing.replace("catalog_tables", snapshot_id, listings)
@@ -75,7 +75,7 @@ def archive_snapshots(spark: SparkSession, source: str, work_dir: str | None = N
     return landed.unionByName(archived).select("place", "snapshot_id", *described, unify.cluster_list())
 
 
-def load_database_tables(spark: SparkSession, source: str, url: str | None = None) -> DataFrame:
+def load_database_tables(spark: SparkSession, source: SourceLike, url: str | None = None) -> DataFrame:
     """Load the log and catalog into a database, and return control totals read back from it.
 
     The address is ``url`` or else the setting ``spark.scanwise.jdbc.url``. With neither, a local
@@ -83,10 +83,10 @@ def load_database_tables(spark: SparkSession, source: str, url: str | None = Non
     """
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
-        return load_database(Source(spark, source), database)
+        return load_database(as_source(spark, source), database)
 
 
-def validate_query_log(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def validate_query_log(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Split the log into ``accepted_log`` and ``quarantined_log``, and list every problem found."""
     workload = Workload(spark, source)
     checked = materialize(validate.with_problems(workload.log, workload.batches))
@@ -99,26 +99,27 @@ def validate_query_log(spark: SparkSession, source: str, work_dir: str | None =
     return validate.log_findings(checked)
 
 
-def extract_coverage(spark: SparkSession, source: str) -> DataFrame:
+def extract_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """What each extract batch added and restated, to spot empty ones and to size their overlap."""
     workload = Workload(spark, source)
     return validate.extract_coverage(workload.log, workload.batches)
 
 
-def validate_catalog(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def validate_catalog(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Store and return the problems of every catalog snapshot."""
-    read = Source(spark, source).read
+    read = as_source(spark, source).read
     findings = validate.catalog_findings(read("catalog_tables"), read("catalog_columns"))
     return table_store(spark, work_dir).write("catalog_findings", findings)
 
 
-def unify_query_log(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def unify_query_log(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Store the unified log, one current row per job, and return it with its labels as text."""
-    stored = table_store(spark, work_dir).write("unified_log", Workload(spark, source).jobs)
+    jobs = unify.current_jobs(Workload(spark, source).log)
+    stored = table_store(spark, work_dir).write("unified_log", jobs)
     return stored.withColumn("labels", label_list("labels"))
 
 
-def unify_catalog(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def unify_catalog(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Store the unified catalog, one row per table, and return it with its lists as text."""
     stored = table_store(spark, work_dir).write("unified_catalog", Workload(spark, source).catalog)
     return stored.select(
@@ -134,7 +135,7 @@ def unify_catalog(spark: SparkSession, source: str, work_dir: str | None = None)
     )
 
 
-def merge_log_batches(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def merge_log_batches(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Upsert the log's batches one by one into a stored unified log; return each job's outcome."""
     table = incremental.merged_log(spark, f"{work_folder(spark, work_dir)}/merged_log")
     for _, batch in incremental.each_extract(Workload(spark, source).log, "batch_id"):

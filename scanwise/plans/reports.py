@@ -6,59 +6,60 @@ from scanwise.functions.common import succeeded
 from scanwise.operators import table_activity, timeline, usage, waste
 from scanwise.plans.workload import Workload
 from scanwise.settings import DEFAULTS, Settings
+from scanwise.sources.extract import SourceLike
 
 
-def top_templates(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+def top_templates(spark: SparkSession, source: SourceLike, k: int = 10) -> DataFrame:
     """The query shapes that scan the most bytes."""
     return usage.top_templates(Workload(spark, source).jobs, k)
 
 
-def usage_rollup(spark: SparkSession, source: str) -> DataFrame:
+def usage_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Jobs, failures, bytes and run time by day, dataset and user, with subtotals."""
     return usage.usage_rollup(Workload(spark, source).jobs)
 
 
-def label_chargeback(spark: SparkSession, source: str) -> DataFrame:
+def label_chargeback(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each month's scanned bytes by team label, with what is unlabelled and what failed."""
-    return usage.chargeback(Workload(spark, source).jobs)
+    return usage.chargeback(Workload(spark, source).unified_log)
 
 
-def daily_scan_anomalies(spark: SparkSession, source: str) -> DataFrame:
+def daily_scan_anomalies(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Days on which a dataset scanned far more than usual, and the user who scanned most."""
     return usage.scan_anomalies(Workload(spark, source).jobs)
 
 
-def template_regressions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def template_regressions(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """Query shapes whose typical scan at least doubled from one fortnight to the next."""
     return usage.template_regressions(Workload(spark, source).jobs, settings.as_of)
 
 
-def table_usage(spark: SparkSession, source: str) -> DataFrame:
+def table_usage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """How often each table is read and written, by how many users, and when it was last read."""
     workload = Workload(spark, source)
     return table_activity.table_usage(workload.jobs, workload.tables)
 
 
-def broken_references(spark: SparkSession, source: str) -> DataFrame:
+def broken_references(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Tables that statements name but the catalog lacks, vanished or never listed."""
     workload = Workload(spark, source)
     return table_activity.broken_references(workload.jobs, workload.listings)
 
 
-def hot_join_keys(spark: SparkSession, source: str) -> DataFrame:
+def hot_join_keys(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The joins that the workload really makes: candidates for keys or pre-joined tables."""
     workload = Workload(spark, source)
     by_user = table_activity.runs_by_user(workload.jobs.where(succeeded()))
-    return table_activity.hot_join_keys(*workload.analysed(by_user))
+    return table_activity.hot_join_keys(*workload.with_statements(by_user))
 
 
-def full_scan_share(spark: SparkSession, source: str) -> DataFrame:
+def full_scan_share(spark: SparkSession, source: SourceLike) -> DataFrame:
     """How much of each table its readers scan, against the size it had when they ran."""
     workload = Workload(spark, source)
     return table_activity.full_scan_share(workload.jobs, workload.listings, workload.batches)
 
 
-def layout_change_effect(spark: SparkSession, source: str) -> DataFrame:
+def layout_change_effect(spark: SparkSession, source: SourceLike) -> DataFrame:
     """What a table's readers scanned before and after it was partitioned or clustered."""
     workload = Workload(spark, source)
     return table_activity.layout_change_effect(
@@ -66,37 +67,37 @@ def layout_change_effect(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def hourly_concurrency(spark: SparkSession, source: str) -> DataFrame:
+def hourly_concurrency(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The most jobs running at once, and the busy time, in every hour: for sizing capacity."""
     return timeline.hourly_concurrency(Workload(spark, source).jobs)
 
 
-def write_conflicts(spark: SparkSession, source: str) -> DataFrame:
+def write_conflicts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Jobs that wrote one table at the same time, such as schedules that fired twice."""
     return timeline.write_conflicts(Workload(spark, source).possible_writers)
 
 
-def user_sessions(spark: SparkSession, source: str) -> DataFrame:
+def user_sessions(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each user's working sessions and what they cost."""
     return timeline.user_sessions(Workload(spark, source).jobs)
 
 
-def retry_chains(spark: SparkSession, source: str) -> DataFrame:
+def retry_chains(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Failed statements that were sent again and again, how they ended, and the bytes wasted."""
-    return timeline.retry_chains(Workload(spark, source).jobs)
+    return timeline.retry_chains(Workload(spark, source).unified_log)
 
 
-def scheduled_templates(spark: SparkSession, source: str) -> DataFrame:
+def scheduled_templates(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Statements that run on a fixed schedule, with their period and cost."""
     return timeline.scheduled_templates(Workload(spark, source).jobs)
 
 
-def redundant_reruns(spark: SparkSession, source: str) -> DataFrame:
+def redundant_reruns(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Identical queries that ran again although none of their tables had changed."""
-    return waste.redundant_reruns(Workload(spark, source).jobs)
+    return waste.redundant_reruns(Workload(spark, source).unified_log)
 
 
-def unread_refreshes(spark: SparkSession, source: str) -> DataFrame:
+def unread_refreshes(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Tables that are refreshed more often than they are read, and what that scanned."""
     workload = Workload(spark, source)
     return waste.unread_refreshes(workload.jobs, workload.tables)

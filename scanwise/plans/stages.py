@@ -27,7 +27,8 @@ def unify_tables(store: TableStore) -> None:
 
 def analyse(store: TableStore) -> None:
     """From the unified tables, store the statement analysis, its per-job tables and the lineage."""
-    jobs, resolved = analyse_statements(store, store.read("unified_log"))
+    jobs = store.write("analysed_jobs", statements.analysed_jobs(store.read("unified_log")))
+    resolved = resolve_statements(store)
     store.write_all(
         {
             "table_refs": statements.per_job(jobs, resolved, "refs"),
@@ -39,13 +40,10 @@ def analyse(store: TableStore) -> None:
     )
 
 
-def analyse_statements(store: TableStore, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store and return the two tables that the rules read: ``analysed_jobs`` and ``statements``."""
-    catalog = store.read("unified_catalog")
-    shaped = statements.with_shapes(jobs).select(*statements.ANALYSED_JOB_COLUMNS)
-    analysed = store.write("analysed_jobs", shaped)
-    parsed = materialize(statements.parse(statements.summarise(analysed)))
-    return analysed, store.write("statements", statements.resolve(parsed, catalog))
+def resolve_statements(store: TableStore) -> DataFrame:
+    """From ``analysed_jobs`` and the catalog, store and return ``statements`` with their findings."""
+    parsed = materialize(statements.parse(statements.summarise(store.read("analysed_jobs"))))
+    return store.write("statements", statements.resolve(parsed, store.read("unified_catalog")))
 
 
 def apply_rules(store: TableStore, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:

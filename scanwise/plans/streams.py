@@ -6,47 +6,47 @@ Run one again with the same ``work_dir`` to take in only the files that have arr
 from pyspark.sql import DataFrame, SparkSession
 
 from scanwise.plans.workload import Workload, work_folder
-from scanwise.sources.extract import Source
+from scanwise.sources.extract import SourceLike, as_source
 from scanwise.streaming.alerts import ScanAlerts
 from scanwise.streaming.log import FailureBursts, HourlyUsage, LandingIngest, UnifiedLog
 from scanwise.streaming.runs import RunMonitor
 
 
-def stream_ingest_landing(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def stream_ingest_landing(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Append each new log file to the loaded table exactly once."""
     job = LandingIngest(spark, _folder(spark, work_dir, "ingest"))
-    return job.catch_up(Source(spark, source).stream("query_log"))
+    return job.catch_up(as_source(spark, source).stream("query_log"))
 
 
-def stream_unified_log(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def stream_unified_log(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Keep the current state of every job, in whatever order its rows arrive."""
     job = UnifiedLog(spark, _folder(spark, work_dir, "unified_log"))
-    return job.catch_up(Source(spark, source).stream("query_log"))
+    return job.catch_up(as_source(spark, source).stream("query_log"))
 
 
-def stream_hourly_usage(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def stream_hourly_usage(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Keep hourly usage per dataset, corrected when jobs come late or are restated."""
     job = HourlyUsage(spark, _folder(spark, work_dir, "hourly_usage"))
-    return job.catch_up(Source(spark, source).stream("query_log"))
+    return job.catch_up(as_source(spark, source).stream("query_log"))
 
 
-def stream_scan_alerts(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def stream_scan_alerts(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Alert once when a wasteful statement makes a big scan of a large table."""
     workload = Workload(spark, source)
     job = ScanAlerts(spark, _folder(spark, work_dir, "scan_alerts"), workload.tables)
     return job.catch_up(workload.source.stream("query_log"))
 
 
-def stream_failure_bursts(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def stream_failure_bursts(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Keep the bursts of failing jobs of each user or service account."""
     job = FailureBursts(spark, _folder(spark, work_dir, "failure_bursts"))
-    return job.catch_up(Source(spark, source).stream("query_log"))
+    return job.catch_up(as_source(spark, source).stream("query_log"))
 
 
-def stream_run_monitor(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+def stream_run_monitor(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Keep how far each advisor run has come, and which have gone silent."""
     job = RunMonitor(spark, _folder(spark, work_dir, "run_monitor"))
-    return job.catch_up(Source(spark, source).stream("run_log_lines"))
+    return job.catch_up(as_source(spark, source).stream("run_log_lines"))
 
 
 def _folder(spark: SparkSession, work_dir: str | None, name: str) -> str:

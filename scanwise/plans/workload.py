@@ -9,7 +9,7 @@ from scanwise.functions.common import succeeded
 from scanwise.functions.sql_text import may_write
 from scanwise.operators import lineage, statements, unify
 from scanwise.session import concurrently
-from scanwise.sources.extract import Source
+from scanwise.sources.extract import SourceLike, as_source
 from scanwise.sources.scratch import materialize, scratch_folder
 from scanwise.sources.tables import TableStore
 
@@ -20,25 +20,31 @@ class Workload:
     With ``up_to_extract``, it shows only what was known when that extract was taken.
     """
 
-    def __init__(self, spark: SparkSession, source: str, up_to_extract: int | None = None):
+    def __init__(self, spark: SparkSession, source: SourceLike, up_to_extract: int | None = None):
         self.spark = spark
-        self.source = Source(spark, source)
+        self.source = as_source(spark, source)
         self.up_to_extract = up_to_extract
+        self._analysed = self.source.analysed if up_to_extract is None else None
 
     @cached_property
     def log(self) -> DataFrame:
         """The raw query log."""
         return self._known(self.source.read("query_log"), "batch_id")
 
+    @cached_property
+    def unified_log(self) -> DataFrame:
+        """One current row per job, with its text and labels."""
+        return self._analysed.read("unified_log") if self._analysed else unify.current_jobs(self.log)
+
     @cached_property
     def jobs(self) -> DataFrame:
-        """One current row per job."""
-        return unify.current_jobs(self.log)
+        """The same jobs for reports that need no more of a text than its shape, and no labels."""
+        return self._analysed.read("analysed_jobs") if self._analysed else self.unified_log
 
     @cached_property
     def possible_writers(self) -> DataFrame:
-        """The jobs without those that plainly are queries, for reports on writes alone."""
-        return self.jobs.where(may_write("query_text"))
+        """The jobs for reports on writes alone, spared the analysis of what plainly is a query."""
+        return self.jobs if self._analysed else self.jobs.where(may_write("query_text"))
 
     @cached_property
     def successful_statements(self) -> DataFrame:
@@ -84,7 +90,7 @@ class Workload:
         parsed, catalog = self.stored(statements.parse(self.successful_statements), self.catalog)
         return statements.resolve(parsed, catalog), catalog
 
-    def analysed(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def with_statements(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Rows that have a shape, their resolved statements and the catalog, all as stored tables."""
         rows, catalog = self.stored(rows, self.catalog)
         distinct = rows.select("default_dataset", "template", "fingerprint").distinct()

@@ -1,6 +1,7 @@
 """Pulling catalog listings and query history out of a source and into the landing folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,31 @@ from scanwise.session import concurrently
 from scanwise.sources.database import Database
 from scanwise.sources.landing import Landing
 from scanwise.sources.location import Location
+from scanwise.sources.tables import TableStore
 
 
+@dataclass(frozen=True)
 class Source:
     """The warehouse's information schema and query history.
 
-    ``address`` is a JDBC URL, or a folder of exports in which each table is a Parquet file or
-    folder called ``<table>.parquet``.
+    Attributes:
+        spark: The session to read with.
+        address: A JDBC URL, or a folder of exports in which each table is a Parquet file or folder
+            called ``<table>.parquet``.
+        jdbc_options: Spark's JDBC options, such as ``user`` and ``password``.
+        analysed: The tables of a finished advisor run over this source. Reports then start from its
+            unified and analysed log instead of working through the raw one again.
     """
 
-    def __init__(self, spark: SparkSession, address: str, **jdbc_options: str):
-        self.spark = spark
-        self.address = str(address).rstrip("/")
-        self.is_database = self.address.startswith("jdbc:")
-        self.jdbc_options = jdbc_options
+    spark: SparkSession
+    address: str
+    jdbc_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    analysed: TableStore | None = None
+
+    @property
+    def is_database(self) -> bool:
+        """Whether the address is a JDBC URL."""
+        return str(self.address).startswith("jdbc:")
 
     def read(self, table: str) -> DataFrame:
         """A source table in its declared schema. Raises if it lacks a required column."""
@@ -44,6 +56,14 @@ class Source:
         return f"{self.address}/{table}.parquet"
 
 
+SourceLike = Source | str
+
+
+def as_source(spark: SparkSession, source: SourceLike) -> Source:
+    """``source`` itself, or the source at that address."""
+    return source if isinstance(source, Source) else Source(spark, str(source))
+
+
 def stream_files(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
