@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scanwise.functions import select_blocks, sql_text
 from scanwise.functions.common import computed_once, last_segment, let
-from scanwise.operators.scale.graph import distances
+from scanwise.operators.graph import distances
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import with_table_written
 from scanwise.sources.scratch import materialize

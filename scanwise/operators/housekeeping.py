@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from scanwise.functions import sql_text
 from scanwise.functions.common import total
 from scanwise.functions.times import instant
+from scanwise.operators.graph import reachable
 from scanwise.operators.recommend import is_temporal, pruning_columns, recent_statements
-from scanwise.operators.scale.graph import reachable
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.scale.ordered import first_per_key
 from scanwise.operators.statements import READ, accesses, with_table_written, with_tables_read

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scanwise.functions.common import lower_or_null, table_id, total
 from scanwise.functions.times import HOUR, micros_between
-from scanwise.operators.scale import graph
+from scanwise.operators import graph
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import (
     READ,
@@ -16,7 +16,7 @@ from scanwise.operators.statements import (
     with_tables,
     with_tables_read,
 )
-from scanwise.sources.scratch import materialize
+from scanwise.sources.scratch import materialize, materialize_all
 
 
 def table_lineage(statements: DataFrame) -> DataFrame:
@@ -33,10 +33,8 @@ def table_lineage(statements: DataFrame) -> DataFrame:
 
 def impact(lineage: DataFrame) -> DataFrame:
     """Every table downstream of every table, with the fewest ``hops`` between them."""
-    links = _stored_links(lineage)
-    direct = links.selectExpr("source AS origin", "target AS node", "1 AS hops")
     return (
-        graph.distances(direct, links)
+        graph.all_distances(_stored_links(lineage))
         .where(F.col("origin") != F.col("node"))
         .selectExpr("origin AS source_table", "node AS target_table", "hops")
     )
@@ -86,17 +84,13 @@ def importance(statements: DataFrame, tables: DataFrame, passed_on: float = 0.5)
         .groupBy("node")
         .agg(F.sum("jobs").alias("amount"))
     )
-    demand = materialize(
-        tables.selectExpr("table_id AS node").join(queried, "node", "left").fillna(0)
-    )
-    upstream = table_lineage(statements).selectExpr(
-        "target_table AS source", "source_table AS target"
-    )
+    demand = tables.selectExpr("table_id AS node").join(queried, "node", "left").fillna(0)
+    upstream = table_lineage(statements).selectExpr("target_table AS source", "source_table AS target")
     for end in ("source", "target"):
         upstream = lookup(upstream, tables.selectExpr(f"table_id AS {end}"), [end])
-    upstream = materialize(upstream)
-    weights = upstream.groupBy("source").agg((passed_on / F.count("*")).alias("weight"))
-    scores = graph.damped_scores(demand, lookup(upstream, materialize(weights), ["source"]))
+    demand, upstream = materialize_all(demand, upstream)
+    weights = materialize(upstream.groupBy("source").agg((passed_on / F.count("*")).alias("weight")))
+    scores = graph.damped_scores(demand, materialize(lookup(upstream, weights, ["source"], stored=True)))
     return demand.join(scores, "node").toDF("table_id", "demand", "score")
 
 

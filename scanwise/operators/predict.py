@@ -12,10 +12,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanwise.functions import sql_text
 from scanwise.functions.common import failed, succeeded
 from scanwise.operators.scale.joins import lookup
-from scanwise.operators.statements import statement_id, with_shapes
-from scanwise.sources.scratch import materialize
+from scanwise.operators.statements import statement_id, with_shapes, with_tables_read
+from scanwise.sources.scratch import materialize, materialize_all
 
 # The model has a few hash buckets per statement, within these bounds.
 _MIN_BUCKETS, _MAX_BUCKETS = 2**14, 2**22
@@ -36,34 +37,26 @@ _CATEGORIES = (
 _NUMBERS = ("log_size", "tables", "unlisted_tables", "pruned_tables")
 
 
-def job_facts(jobs: DataFrame) -> DataFrame:
-    """Each job's outcome, and what its own row tells before it starts."""
-    return with_shapes(jobs).select(
+def job_features(jobs: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each job's outcome, and what its row, its text and the catalog tell before it starts."""
+    facts = with_shapes(jobs).select(
         *_OUTCOME,
+        statement_id(),
+        "template",
         "user_name",
         "default_dataset",
-        "template",
-        "fingerprint",
         "kind",
         F.col("labels")["tool"].alias("tool"),
         F.hour("start_ts").alias("hour"),
     )
-
-
-def job_features(facts: DataFrame, statements: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The models' input, from stored ``job_facts``, their resolved statements and the catalog."""
-    reads = statements.select(
-        "statement_id",
-        "predicates",
-        F.array_join("patterns", ",").alias("habits"),
-        F.explode("tables_read").alias("table_id"),
-    )
-    listed = catalog.selectExpr("table_id", "size_bytes", "partition_column", "true AS listed")
-    pruned = F.exists(
-        "predicates",
-        lambda p: (p["table_id"] == F.col("table_id"))
-        & (p["column_name"] == F.col("partition_column")),
-    )
+    listed = tables.selectExpr("table_id", "size_bytes", "partition_column", "true AS listed")
+    facts, listed = materialize_all(facts, listed)
+
+    parsed = with_tables_read(facts.select("statement_id", "default_dataset", "template").distinct())
+    reads = parsed.withColumns(
+        {"compared": sql_text.comparisons(), "habits": F.array_join(sql_text.anti_patterns(), ",")}
+    ).select("statement_id", "compared", "habits", F.explode("tables_read").alias("table_id"))
+    pruned = F.array_contains("compared.column_name", F.col("partition_column"))
     scans = (
         lookup(reads, listed, ["table_id"], "left")
         .groupBy("statement_id", "habits")
@@ -75,14 +68,13 @@ def job_features(facts: DataFrame, statements: DataFrame, catalog: DataFrame) ->
             F.count_if(pruned).alias("pruned_tables"),
         )
     )
-    known = facts.select("*", statement_id()).drop("template", "fingerprint")
     return (
-        lookup(known, materialize(scans), ["statement_id"], "left", stored=True)
+        lookup(facts.drop("template"), materialize(scans), ["statement_id"], "left", stored=True)
         .withColumn("size_class", F.round("log_size"))
-        .select(
+        .selectExpr(
             *_OUTCOME,
-            *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _CATEGORIES),
-            *(F.zeroifnull(name).cast("double").alias(name) for name in _NUMBERS),
+            *(f"coalesce(string({name}), '') AS {name}" for name in _CATEGORIES),
+            *(f"coalesce(double({name}), 0) AS {name}" for name in _NUMBERS),
         )
     )
 
@@ -123,17 +115,19 @@ def predict_failure(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def _fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
-    rows, statements = examples.agg(F.count("*"), F.approx_count_distinct("statement_id")).first()
-    if not rows:
-        raise ValueError("there are no finished jobs to learn from")
-    buckets = min(max(2 ** (2 * statements).bit_length(), _MIN_BUCKETS), _MAX_BUCKETS)
-    hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=buckets)
     # Jobs with equal features make one weighted example, which leaves the optimum where it was.
     alike = ["label"] if isinstance(learner, LogisticRegression) else []
-    weighted = examples.groupBy(*_CATEGORIES, *_NUMBERS, *alike).agg(
-        F.avg("label").alias("target"), F.count("*").alias("weight")
+    weighted = materialize(
+        examples.groupBy(*_CATEGORIES, *_NUMBERS, *alike).agg(
+            F.avg("label").alias("target"), F.count("*").alias("weight")
+        )
     )
+    jobs, statements = weighted.agg(F.sum("weight"), F.approx_count_distinct("statement_id")).first()
+    if not jobs:
+        raise ValueError("there are no finished jobs to learn from")
+    buckets = min(max(2 ** (2 * statements).bit_length(), _MIN_BUCKETS), _MAX_BUCKETS)
+    hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=buckets)
     learner.setParams(labelCol="target", weightCol="weight", maxIter=_MAX_ITERATIONS)
     # The penalty weighs as much as one job, so it holds back only values that were seen rarely.
-    learner.setParams(regParam=1 / rows, standardization=False)
-    return Pipeline(stages=[hasher, learner]).fit(materialize(weighted))
+    learner.setParams(regParam=1 / jobs, standardization=False)
+    return Pipeline(stages=[hasher, learner]).fit(weighted)

@@ -7,7 +7,7 @@ from scanwise.operators.column_lineage import trace_columns
 from scanwise.operators.statements import summarise
 from scanwise.plans.workload import Workload
 from scanwise.sources.extract import SourceLike
-from scanwise.sources.scratch import materialize
+from scanwise.sources.scratch import materialize, materialize_all
 
 
 def table_lineage(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -45,10 +45,10 @@ def stale_tables(spark: SparkSession, source: SourceLike) -> DataFrame:
 def view_base_tables(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The tables that each view finally reads, and which of them no longer exist."""
     workload = Workload(spark, source)
-    return lineage.view_base_tables(*workload.stored(workload.views, workload.tables))
+    return lineage.view_base_tables(*materialize_all(workload.views, workload.tables))
 
 
 def table_importance(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each table's score by the query demand that depends on it, directly or downstream."""
     workload = Workload(spark, source)
-    return lineage.importance(*workload.stored(workload.successful_statements, workload.tables))
+    return lineage.importance(*materialize_all(workload.successful_statements, workload.tables))

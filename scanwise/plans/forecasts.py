@@ -12,7 +12,6 @@ from scanwise.operators import arrivals, estimates, predict
 from scanwise.plans.workload import Workload, table_store, work_folder
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.extract import SourceLike
-from scanwise.sources.scratch import materialize
 
 # Models learn from the jobs before this last stretch, and are scored on the jobs from then on.
 HELD_OUT = timedelta(days=14)
@@ -74,7 +73,6 @@ def cluster_templates_by_arrival(spark: SparkSession, source: SourceLike) -> Dat
 
 
 def _split_features(workload: Workload, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    analysed = workload.with_statements(predict.job_facts(workload.unified_log))
-    features = materialize(predict.job_features(*analysed))
+    features = predict.job_features(workload.unified_log, workload.tables)
     is_past = F.col("start_ts") < instant(settings.as_of - HELD_OUT)
     return features.where(is_past), features.where(~is_past)

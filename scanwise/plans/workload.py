@@ -1,6 +1,6 @@
 """A source's tables in the forms that the operators take."""
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from scanwise.functions.common import succeeded
 from scanwise.functions.sql_text import may_write
 from scanwise.operators import lineage, statements, unify
-from scanwise.session import concurrently
 from scanwise.sources.extract import SourceLike, as_source
-from scanwise.sources.scratch import materialize, scratch_folder
+from scanwise.sources.scratch import materialize, materialize_all, scratch_folder
 from scanwise.sources.tables import TableStore
 
 
@@ -81,18 +80,14 @@ class Workload:
         """One row per extract, with its window and time."""
         return self.source.read("extract_batches")
 
-    def stored(self, *tables: DataFrame) -> list[DataFrame]:
-        """The given tables, written to scratch at the same time."""
-        return concurrently(self.spark, *(partial(materialize, rows) for rows in tables))
-
     def resolved(self) -> tuple[DataFrame, DataFrame]:
         """The successful statements with their catalog findings, and the stored catalog."""
-        parsed, catalog = self.stored(statements.parse(self.successful_statements), self.catalog)
+        parsed, catalog = materialize_all(statements.parse(self.successful_statements), self.catalog)
         return statements.resolve(parsed, catalog), catalog
 
     def with_statements(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Rows that have a shape, their resolved statements and the catalog, all as stored tables."""
-        rows, catalog = self.stored(rows, self.catalog)
+        rows, catalog = materialize_all(rows, self.catalog)
         distinct = rows.select("default_dataset", "template", "fingerprint").distinct()
         parsed = materialize(statements.parse(distinct))
         return rows, materialize(statements.resolve(parsed, catalog)), catalog

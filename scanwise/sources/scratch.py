@@ -8,9 +8,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanwise.session import concurrently
 from scanwise.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,6 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent results at the same time."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a long-running stream leaves nothing behind."""

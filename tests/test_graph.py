@@ -7,7 +7,8 @@ from functools import cache
 import numpy as np
 import pytest
 
-from scanwise.operators.scale import graph
+from scanwise.operators import graph
+from scanwise.operators.graph import doubling
 from scanwise.sources.scratch import materialize
 from tests.support import frame, rows, run_all
 
@@ -38,8 +39,17 @@ def hops_from(origin, links):
     return hops
 
 
+@pytest.fixture(scope="module", params=["doubling", "stepping"])
+def method(request):
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "stepping":
+            patch.setattr(doubling, "BUDGET_FLOOR", 0)
+            patch.setattr(doubling, "BUDGET_PER_LINK", 0)
+        yield
+
+
 @pytest.fixture(scope="module")
-def found(spark):
+def found(spark, method):
     def stored(entries, schema="source string, target string"):
         return materialize(frame(spark, entries, schema).repartition(2))
 
@@ -53,6 +63,7 @@ def found(spark):
             "scores": lambda: rows(graph.damped_scores(amounts, weights)),
             "strong": lambda: rows(graph.strong_components(links)),
             "distances": lambda: rows(graph.distances(itself, links), "origin", "node", "hops"),
+            "all": lambda: rows(graph.all_distances(links).where("origin != node")),
             "reachable": lambda: rows(graph.reachable(starts, links)),
             "longest": lambda: rows(graph.longest_paths(stored(ACYCLIC))),
             "weak": lambda: rows(graph.weak_components(links)),
@@ -63,6 +74,14 @@ def found(spark):
 def test_distances(found):
     expected = [(a, b, hops) for a in NODES for b, hops in sorted(hops_from(a, LINKS).items())]
     assert found["distances"].result() == expected
+    assert found["all"].result() == [row for row in expected if row[0] != row[1]]
+
+
+def test_a_hub_whose_closure_would_be_huge_is_handled_by_stepping(spark):
+    spokes = spark.range(20_000).selectExpr("stack(2, id + 1, 0L, 0L, -id - 1) AS (source, target)")
+    links = materialize(spokes)
+    assert doubling.all_paths(links) is None
+    assert rows(graph.longest_paths(links).groupBy("depth").count()) == [(0, 20_000), (1, 1), (2, 20_000)]
 
 
 def test_reachable(found):
