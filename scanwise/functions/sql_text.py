@@ -130,22 +130,22 @@ def comparisons(template: str = "template") -> Column:
     op = """
         CASE substring_index(found, ' ', -1)
             WHEN '=' THEN 'EQ' WHEN 'in' THEN 'IN' WHEN 'like' THEN 'LIKE' ELSE 'RANGE' END"""
-    return _each(template, _COMPARISON, f"struct({_column_at(1)} AS column_name, {op} AS op)")
+    return _each_pair(template, _COMPARISON, column_name=_column_at(1), op=op)
 
 
 def equalities(template: str = "template") -> Column:
     """The distinct ``(one, other)`` pairs of column names on the two sides of an equals sign."""
-    return _each(template, _EQUALITY, f"struct({_column_at(1)} AS one, {_column_at(-1)} AS other)")
+    return _each_pair(template, _EQUALITY, one=_column_at(1), other=_column_at(-1))
 
 
 def column_names(template: str = "template") -> Column:
     """The last segment of every name in a template: all that could be a column."""
-    return _each(template, f" ({NAME})", "substring_index(found, '.', -1)")
+    return F.expr(_each(template, f" ({NAME})", "substring_index(found, '.', -1)"))
 
 
 def token_triples(template: str = "template") -> Column:
     """The distinct 64-bit hashes of a template's runs of three consecutive tokens."""
-    return _each(template, _TRIPLE, "xxhash64(found)")
+    return F.expr(_each(template, _TRIPLE, "xxhash64(found)"))
 
 
 def selects_star(template: str = "template") -> Column:
@@ -195,10 +195,17 @@ def _replaced(text: str, rules: Sequence[tuple[str, str]]) -> str:
     return text
 
 
-def _each(template: str, pattern: str, result: str) -> Column:
-    """The distinct values of ``result``, in which ``found`` is what a match captured."""
-    found = _all(_spaced(template), pattern)
-    return F.expr(f"array_distinct(transform(array_distinct({found}), found -> {result}))")
+def _each(template: str, pattern: str, result: str) -> str:
+    """SQL for the distinct values of ``result``, in which ``found`` is what a match captured."""
+    return f"array_distinct(transform({_all(_spaced(template), pattern)}, found -> {result}))"
+
+
+def _each_pair(template: str, pattern: str, **fields: str) -> Column:
+    """``_each`` for two fields. Spark dedupes strings by hash but structs pair by pair, hence the detour."""
+    first, second = fields
+    joined = _each(template, pattern, f"concat_ws(' ', {fields[first]}, {fields[second]})")
+    pair = f"struct(substring_index(pair, ' ', 1) AS {first}, substring_index(pair, ' ', -1) AS {second})"
+    return F.expr(f"transform({joined}, pair -> {pair})")
 
 
 def _column_at(end: int) -> str:

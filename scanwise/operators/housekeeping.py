@@ -10,10 +10,10 @@ from scanwise.operators.graph import reachable
 from scanwise.operators.recommend import is_temporal, pruning_columns, recent_statements
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.scale.ordered import first_per_key
-from scanwise.operators.statements import READ, accesses, with_table_written, with_tables_read
+from scanwise.operators.statements import READ, accesses, named_columns, with_table_written, with_tables_read
 from scanwise.operators.unify import column_list
 from scanwise.settings import DEFAULTS, Settings
-from scanwise.sources.scratch import materialize
+from scanwise.sources.scratch import materialize, materialize_all
 
 
 def missing_partition_filters(statements: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,22 +74,16 @@ def unused_columns(statements: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``star_reads`` counts the readers that select all columns, and so may still need them.
     """
-    reads = materialize(
-        with_tables_read(statements.where(F.col("jobs") > 0)).select(
-            "tables_read",
-            "jobs",
-            sql_text.selects_star().alias("has_star"),
-            sql_text.column_names().alias("names"),
-        )
-    ).withColumn("table_id", F.explode("tables_read"))
-    in_use = reads.groupBy("table_id").agg(
-        F.sum("jobs").alias("reads"), total("jobs", F.col("has_star")).alias("star_reads")
+    readers, catalog = materialize_all(with_tables_read(statements.where(F.col("jobs") > 0)), catalog)
+    in_use = (
+        readers.select(F.explode("tables_read").alias("table_id"), "jobs", "template")
+        .groupBy("table_id")
+        .agg(F.sum("jobs").alias("reads"), total("jobs", sql_text.selects_star()).alias("star_reads"))
     )
-    named = reads.select("table_id", F.explode("names").alias("column_name")).distinct()
     return (
         catalog.join(in_use, "table_id")
         .select("table_id", F.inline("columns"), "reads", "star_reads")
-        .join(named, ["table_id", "column_name"], "left_anti")
+        .join(named_columns(readers, catalog), ["table_id", "column_name"], "left_anti")
         .drop("ordinal")
     )
 

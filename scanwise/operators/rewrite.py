@@ -12,8 +12,8 @@ from scanwise.functions import sql_text
 from scanwise.functions.common import computed_once, matches, names_that_hold, succeeded, total
 from scanwise.operators.recommend import is_temporal
 from scanwise.operators.scale.joins import lookup
-from scanwise.operators.statements import statement_id, with_shapes, with_tables_read
-from scanwise.sources.scratch import materialize
+from scanwise.operators.statements import named_columns, statement_id, with_shapes, with_tables_read
+from scanwise.sources.scratch import materialize, materialize_all
 
 _STRING_OR_COMMENT = f"{sql_text.STRING}|{sql_text.COMMENT}"
 
@@ -46,7 +46,7 @@ _DAY_FILTERS = (
 
 
 def rewrite_statements(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One proposal per statement that can be improved, given the stored catalog.
+    """One proposal per statement that can be improved.
 
     ``changes`` lists what was done:
 
@@ -58,19 +58,17 @@ def rewrite_statements(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``effect`` is SAME_RESULT, SAME_ROWS (in no set order) or FEWER_COLUMNS.
     """
-    examples = materialize(
-        with_tables_read(
-            with_shapes(jobs)
-            .where(succeeded() & F.col("template").isNotNull())
-            .groupBy("default_dataset", "fingerprint", "template", "kind")
-            .agg(
-                F.min("job_id").alias("example_job_id"),
-                F.count("*").alias("runs"),
-                total("bytes_scanned").alias("evidence_bytes"),
-                F.min_by("query_text", "job_id").alias("original_text"),
-            )
-        ).select("*", statement_id(), sql_text.column_names().alias("names"))
+    statements = (
+        with_shapes(jobs.where(succeeded() & F.col("query_text").isNotNull()))
+        .groupBy(statement_id(), "default_dataset", "fingerprint", "template", "kind")
+        .agg(
+            F.min("job_id").alias("example_job_id"),
+            F.count("*").alias("runs"),
+            total("bytes_scanned").alias("evidence_bytes"),
+            F.min_by("query_text", "job_id").alias("original_text"),
+        )
     )
+    examples, catalog = materialize_all(with_tables_read(statements), catalog)
     edited = (
         examples.where(_may_improve())
         .join(_table_facts(examples, catalog), "statement_id", "left")
@@ -115,7 +113,7 @@ def _may_improve() -> Column:
 def _table_facts(examples: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per statement, the ``columns`` of the tables it reads, and which of them any reader names."""
     reads = examples.withColumn("table_id", F.explode("tables_read"))
-    named = reads.selectExpr("table_id", "explode(names) AS column_name", "true AS is_named")
+    named = named_columns(examples, catalog).withColumn("is_named", F.lit(True))
     column = F.struct(
         "ordinal",
         "column_name",
@@ -125,7 +123,7 @@ def _table_facts(examples: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     tables = (
         catalog.select("table_id", "partition_column", F.inline("columns"))
-        .join(named.distinct(), ["table_id", "column_name"], "left")
+        .join(named, ["table_id", "column_name"], "left")
         .groupBy("table_id")
         .agg(F.sort_array(F.collect_list(column)).alias("columns"))
     )
@@ -183,7 +181,7 @@ def _star_columns() -> Column:
     every = F.col("columns.column_name")
     needed = (
         F.when(template.rlike(_NEEDS_EVERY_COLUMN), every)
-        .when(template.rlike(_INNER_STAR), F.array_intersect(every, "names"))
+        .when(template.rlike(_INNER_STAR), F.array_intersect(every, sql_text.column_names()))
         .when(template.rlike(_OUTER_STAR), F.filter("columns", lambda c: c["is_named"])["column_name"])
         .otherwise(every)
     )

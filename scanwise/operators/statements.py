@@ -177,6 +177,21 @@ def with_resolved(rows: DataFrame, tables: DataFrame) -> DataFrame:
     return lookup(rows, listed, ["table_id"], "left").fillna({"resolved": False})
 
 
+def named_columns(readers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct ``(table_id, column_name)`` that a statement reading the table names anywhere.
+
+    ``readers`` have a ``template`` and ``tables_read``; ``catalog`` is a stored table.
+    """
+    reads = readers.withColumn("names", computed_once(sql_text.column_names())).select(
+        F.explode("tables_read").alias("table_id"), "names"
+    )
+    return (
+        lookup(reads, _column_names(catalog), ["table_id"])
+        .selectExpr("table_id", "explode(array_intersect(names, column_names)) AS column_name")
+        .distinct()
+    )
+
+
 def anti_patterns(jobs: DataFrame) -> DataFrame:
     """``(job_id, pattern, fingerprint)`` for each wasteful habit of each job."""
     pattern = F.explode(sql_text.anti_patterns())
@@ -210,21 +225,23 @@ def _describe(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"fingerprint": F.md5("template"), "kind": sql_text.kind()})
 
 
+def _column_names(catalog: DataFrame) -> DataFrame:
+    return catalog.selectExpr("table_id", "columns.column_name AS column_names")
+
+
 def _catalog_findings(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per statement: ``refs``, and ``owners``, which maps each compared column to its table.
 
     Both are bounded by what the statement's own text names.
     """
-    named = parsed.select(
-        "statement_id",
-        F.expr("concat(comparisons.column_name, equalities.one, equalities.other) AS compared"),
-        F.inline(accesses()),
+    compared = F.expr("array_distinct(concat(comparisons.column_name, equalities.one, equalities.other))")
+    named = parsed.withColumn("compared", computed_once(compared)).select(
+        "statement_id", "compared", F.inline(accesses())
     )
-    known = catalog.selectExpr("table_id", "columns.column_name AS column_names")
     ref = "struct(table_id, access, column_names IS NOT NULL AS resolved)"
     owned = "transform(array_intersect(compared, column_names), c -> struct(table_id, c AS name))"
     return (
-        lookup(named, known, ["table_id"], "left")
+        lookup(named, _column_names(catalog), ["table_id"], "left")
         .groupBy("statement_id")
         .agg(
             F.expr(f"sort_array(collect_list({ref})) AS refs"),

@@ -12,7 +12,6 @@ from scanwise.plans.workload import Workload, table_store
 from scanwise.session import concurrently
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.extract import SourceLike
-from scanwise.sources.scratch import materialize
 from scanwise.sources.tables import TableStore
 
 
@@ -77,7 +76,7 @@ def rec_dead_tables(spark: SparkSession, source: SourceLike, settings: Settings
 def rewrite_statements(spark: SparkSession, source: SourceLike) -> DataFrame:
     """A cheaper, runnable text for each statement with a star, a blocked filter or a needless sort."""
     workload = Workload(spark, source)
-    return rewrite.rewrite_statements(workload.unified_log, materialize(workload.catalog))
+    return rewrite.rewrite_statements(workload.unified_log, workload.catalog)
 
 
 def recommendation_stage(

@@ -135,6 +135,18 @@ def test_a_statement_over_many_tables_adds_only_to_frequent_sets(run):
     ]
 
 
+def test_a_statement_with_thousands_of_tables_and_filters_is_analysed_whole(run):
+    joins = " ".join(f"join t{n} on k{n} = j{n}" for n in range(2000))
+    filters = " or ".join(f"c{n} = {n}" for n in range(20_000))
+    tables = {
+        "query_log": [job(1, f"select 1 from t {joins} where {filters} or last = 1")],
+        "catalog_tables": [table("t")],
+        "catalog_columns": columns("t", "last, spare"),
+    }
+    assert run(analysis.predicate_columns, **tables) == [(1, "d.t", "last", "EQ")]
+    assert run(advice.rec_unused_columns, **tables) == [("d.t", "spare", "bigint", 1, 0)]
+
+
 def test_the_last_status_line_decides_even_in_a_file_that_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
