@@ -67,7 +67,8 @@ def salted_join(
         marked = rows.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_part", part).drop("_key", "_parts")
 
-    dealt = with_part(facts, F.pmod(F.xxhash64(*facts.columns), parts))
+    hashable = (name for name, data_type in facts.dtypes if "map<" not in data_type)
+    dealt = with_part(facts, F.pmod(F.xxhash64(*hashable), parts))
 
     def join(other: DataFrame) -> DataFrame:
         repeated = with_part(other, F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -13,7 +13,7 @@ ERRORS = ("UNKNOWN_BATCH", "BAD_STATUS", "NEGATIVE_MEASURE", "BAD_LABELS")
 
 
 def with_problems(log: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add ``problems``: all that is wrong with a log row on its own, given the stored batch list."""
+    """Add ``problems``, all that is wrong with a log row on its own, and the ``verdict`` they lead to."""
     windows = batches.select("batch_id", "window_start", "window_end")
     duration, scanned = F.col("duration_ms"), F.col("bytes_scanned")
     problems = names_that_hold(
@@ -28,13 +28,9 @@ def with_problems(log: DataFrame, batches: DataFrame) -> DataFrame:
             "NO_TEXT": F.col("query_text").isNull() | (F.col("query_text") == ""),
         }
     )
+    verdict = F.when(F.arrays_overlap("problems", F.lit(list(ERRORS))), "quarantined").otherwise("accepted")
     dated = lookup(log, windows, ["batch_id"], "left", stored=True)
-    return dated.select(*log.columns, problems.alias("problems"))
-
-
-def is_invalid() -> Column:
-    """Whether a row of ``with_problems`` belongs in quarantine."""
-    return F.arrays_overlap("problems", F.lit(list(ERRORS)))
+    return dated.select(*log.columns, problems.alias("problems")).withColumn("verdict", verdict)
 
 
 def log_findings(checked: DataFrame) -> DataFrame:

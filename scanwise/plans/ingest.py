@@ -87,16 +87,14 @@ def load_database_tables(spark: SparkSession, source: SourceLike, url: str | Non
 
 
 def validate_query_log(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
-    """Split the log into ``accepted_log`` and ``quarantined_log``, and list every problem found."""
+    """Set the log's invalid rows apart, and list every problem found.
+
+    One pass writes each row, with its problems, to ``checked_log/verdict=accepted`` or to
+    ``checked_log/verdict=quarantined``.
+    """
     workload = Workload(spark, source)
-    checked = materialize(validate.with_problems(workload.log, workload.batches))
-    table_store(spark, work_dir).write_all(
-        {
-            "accepted_log": checked.where(~validate.is_invalid()).drop("problems"),
-            "quarantined_log": checked.where(validate.is_invalid()),
-        }
-    )
-    return validate.log_findings(checked)
+    checked = validate.with_problems(workload.log, workload.batches)
+    return validate.log_findings(table_store(spark, work_dir).write("checked_log", checked, "verdict"))
 
 
 def extract_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -48,10 +48,10 @@ class TableStore:
             raise MissingTableError(f"no complete table {name} in {self.root.uri}")
         return self.spark.read.parquet((self.root / name).uri)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table and return it as stored."""
         path = (self.root / name).uri
-        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(path, mode="overwrite")
+        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(path, "overwrite", partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -98,7 +98,7 @@ class MergedTable:
     Rows are spread over shards by the expression ``shard``, which must have a bounded number of
     integer values and depend only on a row's key. A merge reads and rewrites just the shards that
     its updates fall in. It writes them to a new folder and then publishes a small manifest that
-    names every shard's current folder. Of two merges at the same time, the later one fails.
+    names every shard's current folder. There may be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, shard: Column | None = None):

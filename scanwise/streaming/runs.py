@@ -47,7 +47,7 @@ class RunMonitor(StreamJob):
             self.runs.merge(updates, self._restate)
 
     def _restate(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """Replace the runs that advanced, and judge all open runs by the newest line time."""
+        """Replace the runs that advanced, and restate all open runs by the newest line time."""
         runs = stored.drop("state").join(updates, "run_id", "left_anti").unionByName(updates)
         silence = micros_between(F.col("last_ts"), runs.agg(F.max("last_ts")).scalar())
         open_state = F.when(silence > self.stalled_seconds * SECOND, "STALLED").otherwise("RUNNING")
