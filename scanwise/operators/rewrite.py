@@ -31,6 +31,7 @@ _NEEDS_EVERY_COLUMN = (
     r"|\* from .* (?:group|order) by (?:[^()]* , )?\?(?: [^()]*)? \)"
     r"|^select (?:\w+\.)?\* .* (?:group|order) by (?:[^()]* , )?\?"
 )
+_DANGLING_END = r"(?:[,.=<>]| (?:select|from|join|on|where|and|or|not|in|like|between|group|order|by|as))$"
 
 # In a text: a date literal, and what takes the place of ``DATE(column) <op> literal``.
 _DAY = r"(?:date\s*)?('[0-9A-F]*')(?!\s*[-+|:])"
@@ -51,7 +52,7 @@ def rewrite_statements(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     ``changes`` lists what was done:
 
     NAMED_COLUMNS     A star over one table names its columns: inside a subquery those that the
-                      statement uses, at the top of a query those that any reader of the table uses,
+                      statement uses, at the top of a query those that any query on the table uses,
                       and all of them where the result depends on that.
     PARTITION_FILTER  ``DATE(column)`` is taken off a partition column, so the filter can prune.
     NO_SORT           A final ORDER BY without a limit is dropped.
@@ -111,9 +112,9 @@ def _may_improve() -> Column:
 
 
 def _table_facts(examples: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per statement, the ``columns`` of the tables it reads, and which of them any reader names."""
+    """Per statement, the ``columns`` of the tables it reads, and which of them any query names."""
     reads = examples.withColumn("table_id", F.explode("tables_read"))
-    named = named_columns(examples, catalog).withColumn("is_named", F.lit(True))
+    named = named_columns(examples.where("kind = 'QUERY'"), catalog).withColumn("is_named", F.lit(True))
     column = F.struct(
         "ordinal",
         "column_name",
@@ -163,8 +164,10 @@ def _is_whole(hidden: Column) -> Column:
 
     return (
         (occurrences("'") % 2 == 0)
+        & (occurrences("`") % 2 == 0)
         & (occurrences(r"\(") == occurrences(r"\)"))
         & ~hidden.contains("/*")
+        & ~F.col("template").rlike(_DANGLING_END)
     )
 
 

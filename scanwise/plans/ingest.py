@@ -15,7 +15,6 @@ from scanwise.sources import extract
 from scanwise.sources.database import Database, embedded_database
 from scanwise.sources.extract import SourceLike, as_source
 from scanwise.sources.publish import load_database
-from scanwise.sources.scratch import materialize
 
 JDBC_URL_SETTING = "spark.scanwise.jdbc.url"
 

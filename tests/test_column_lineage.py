@@ -7,7 +7,8 @@ with ``@n`` after it for the views crossed. ``{}`` in a statement is its own tar
 import pytest
 
 from scanwise.plans.flows import column_lineage
-from tests.support import columns, job, table, view, write_source
+from scanwise.plans.sql import with_definitions
+from tests.support import columns, duck, job, rows, table, view, write_source
 
 CASES = {
     "insert into {} (p, q) select x, id from a where y = 1 order by y": "p=a.x q=a.id",
@@ -88,3 +89,17 @@ def test_sources(traced, number, text):
 def test_only_successful_jobs_are_counted(traced):
     assert {row.jobs for row in traced if row.target_table == "d.target0"} == {2}
     assert all(row.target_table.startswith("d.target") for row in traced)
+
+
+def test_sample_column_links_agree_with_its_table_links(spark, sample):
+    def pairs(select):
+        return set(duck(sample).sql(with_definitions(select)).fetchall())
+
+    links = pairs("SELECT source_table, target_table FROM table_lineage")
+    beneath_views = pairs("""
+        SELECT base_table, target_table FROM table_lineage JOIN view_base_tables ON view_id = source_table
+        UNION SELECT base_table, view_id FROM view_base_tables""")
+    found = rows(column_lineage(spark, sample), "source_table", "target_table", "views_crossed")
+    assert {(source, target) for source, target, views in found if not views and source != target} <= links
+    assert {(source, target) for source, target, views in found if views} <= beneath_views
+    assert {target for _, target in links} <= {target for _, target, _ in found}

@@ -1,10 +1,13 @@
 """Proposed texts are the expected ones, and DuckDB gets the promised result from them."""
 
+import re
+
 import duckdb
 import pytest
 
 from scanwise.plans.advice import rewrite_statements
-from tests.support import columns, in_order, job, table, write_source
+from scanwise.plans.sql import with_definitions
+from tests.support import assert_same, columns, duck, job, table, write_source
 
 DAY = "'2024-01-02'"
 NEXT = f"DATE {DAY} + INTERVAL '1' DAY"
@@ -48,7 +51,7 @@ PROPOSALS = {
     ),
 }
 
-# The last two are made-up examples of texts that a log cut off.
+# The last three are made-up examples of texts that a log cut off.
 LEFT_ALONE = [
     "select a from t order by a limit 3",
     "select rank() over (order by a), count(*) over () from t",
@@ -57,6 +60,7 @@ LEFT_ALONE = [
     f"select a from t where date(note) = {DAY}",
     "select * from t where note = 'cut",
     "select * from t where a in (1, 2",
+    "select * from t where",
 ]
 
 
@@ -81,16 +85,58 @@ def warehouse():
     return connection
 
 
+def result_of(warehouse, text):
+    return warehouse.sql(text).to_arrow_table()
+
+
+def assert_effect(effect, before, after):
+    assert_same(after, before.select(after.column_names) if effect == "FEWER_COLUMNS" else before)
+
+
 @pytest.mark.parametrize("text", PROPOSALS)
 def test_proposal_and_its_effect(proposed, warehouse, text):
     row = proposed[text]
     assert (row.proposed_text, row.effect) == PROPOSALS[text]
-    before, after = warehouse.sql(text), warehouse.sql(row.proposed_text)
-    if row.effect == "FEWER_COLUMNS":
-        before = before.select(*after.columns)
-    assert before.columns == after.columns
-    assert in_order(before.fetchall()) == in_order(after.fetchall()) != []
+    assert warehouse.sql(text).fetchall()
+    assert_effect(row.effect, result_of(warehouse, text), result_of(warehouse, row.proposed_text))
 
 
 def test_nothing_is_proposed_where_it_would_be_unsafe(proposed):
     assert set(proposed) == set(PROPOSALS)
+
+
+def filled_like(source):
+    """A database with the source catalog's tables, each holding a few generated rows."""
+    # One thread, so that a LIMIT that cuts through tied rows keeps the same ones each time.
+    warehouse = duckdb.connect(config={"threads": 1})
+    listed = with_definitions("""
+        SELECT table_id, string_agg(
+            CASE WHEN data_type = 'date' THEN 'DATE ''2023-12-01'' + n::INT'
+                 WHEN data_type LIKE 'timestamp%' THEN 'TIMESTAMP ''2023-12-01'' + n * INTERVAL 25 HOURS'
+                 WHEN data_type = 'string' THEN '(n % 3)::VARCHAR'
+                 ELSE 'n % (ordinal + 1)'.replace('ordinal', ordinal::VARCHAR) END || ' AS ' || column_name,
+            ', ' ORDER BY ordinal)
+        FROM current_columns GROUP BY ALL""")
+    for table_id, values in duck(source).sql(listed).fetchall():
+        warehouse.execute(f"CREATE SCHEMA IF NOT EXISTS {table_id.split('.')[0]}")
+        warehouse.execute(f"CREATE TABLE {table_id} AS SELECT {values} FROM range(60) r(n)")
+    return warehouse
+
+
+def query_in(text):
+    """A sample statement's query, in a form that DuckDB accepts."""
+    plain = re.sub(r"(?i)`|wh_main`?\.", "", text)
+    return re.sub(r"(?is)\b(?:create\s.*?\sas|insert\s+into\s+\S+(?:\s+\(.*?\))?)\s", "", plain, count=1)
+
+
+def test_every_sample_proposal_keeps_its_promise_where_the_original_runs(spark, sample):
+    warehouse, proposals, compared = filled_like(sample), rewrite_statements(spark, sample).collect(), 0
+    for row in proposals:
+        warehouse.execute(f"USE {row.default_dataset or 'main'}")
+        try:
+            before = result_of(warehouse, query_in(row.original_text))
+        except duckdb.Error:
+            continue
+        assert_effect(row.effect, before, result_of(warehouse, query_in(row.proposed_text)))
+        compared += 1
+    assert compared > 0.9 * len(proposals) > 0

@@ -13,7 +13,7 @@ from scanwise.sources.extract import Source
 from scanwise.sources.publish import LoadMismatchError, load_database
 from scanwise.sources.scratch import materialize, materialized, shared_folder
 from scanwise.sources.tables import AppendOnceTable, MergedTable, MissingTableError, TableStore
-from tests.support import columns, frame, job, rows, table, write_source
+from tests.support import at, columns, frame, job, rows, table, write_source
 
 
 def failing_midway(result):
@@ -79,6 +79,20 @@ def test_a_table_for_one_block_is_gone_after_it(spark):
     assert not file.exists()
 
 
+def test_accepted_and_quarantined_rows_together_are_the_input(spark, tmp_path):
+    log = [job(1), job(1), job(2, None), job(3, status="ok"), job(3, status="ok"), job(4, batch_id=9)]
+    batches = [{"batch_id": 1, "window_start": at(0), "window_end": at(3), "extracted_at": at(3)}]
+    source = write_source(tmp_path / "source", query_log=log, extract_batches=batches)
+    ingest.validate_query_log(spark, source, tmp_path)
+
+    def written(verdict):
+        folder = f"{tmp_path}/tables/checked_log/verdict={verdict}"
+        return rows(spark.read.parquet(folder), "job_id", "problems")
+
+    assert written("accepted") == [(1, []), (1, []), (2, ["NO_TEXT"])]
+    assert written("quarantined") == [*[(3, ["BAD_STATUS", "AFTER_WINDOW"])] * 2, (4, ["UNKNOWN_BATCH"])]
+
+
 def test_merged_log_ignores_replayed_and_older_batches(spark, tmp_path):
     log = [
         job(1, status="RUNNING"),
