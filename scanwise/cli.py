@@ -26,7 +26,9 @@ from scanwise.plans.advisor import Advisor, StepFailedError
 from scanwise.session import build_session
 from scanwise.settings import Settings
 from scanwise.sources.extract import Source, extract_catalog, extract_query_log
+from scanwise.sources.landing import AVRO, PARQUET, Landing
 
+_FORMATS = {"parquet": PARQUET, "avro": AVRO}
 _JOB_MODULES = (ingest, analysis, reports, advice, catalog, flows, forecasts, runs, scripts, streams)
 
 # Per command: what it does, and the options it takes.
@@ -35,7 +37,7 @@ _COMMANDS = {
     "archive": ("move the landing folder's contents to the archive", "work"),
     "extract-catalog": ("land the newest catalog snapshot", "source work datasets"),
     "extract-log": ("land the query history of a time window", "source work window batch"),
-    "load": ("load the landed files as typed tables", "work"),
+    "load": ("load the landed files as typed tables", "work exports"),
     "load-database": ("load a source into a JDBC database", "source url"),
     "unify": ("build the unified log and catalog", "work"),
     "analyse": ("analyse the text of every statement", "work"),
@@ -88,7 +90,8 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> int:
         case "extract-log":
             extract_query_log(source, advisor.landing, args.start, args.end, args.batch_id)
         case "load":
-            stages.load(advisor.landing, advisor.tables)
+            exports = Landing(spark, args.landing or advisor.landing.root.uri, _FORMATS[args.format])
+            stages.load(exports, advisor.tables)
         case "load-database":
             ingest.load_database_tables(spark, args.source, args.url).show(truncate=False)
         case "unify":
@@ -142,6 +145,9 @@ def _add_option(add: Callable[..., object], option: str) -> None:
             add("--end", type=datetime.fromisoformat, help="latest job start, excluded")
         case "batch":
             add("--batch-id", type=int, help="extract this batch again and leave the others")
+        case "exports":
+            add("--landing", help="load this folder instead of the work folder's own")
+            add("--format", choices=_FORMATS, default="parquet", help="default: %(default)s")
         case "url":
             add("--url", required=True, help="JDBC URL of the target database")
         case "scripts":
