@@ -37,9 +37,9 @@ _COMMANDS = {
     "archive": ("move the landing folder's contents to the archive", "work"),
     "extract-catalog": ("land the newest catalog snapshot", "source work datasets"),
     "extract-log": ("land the query history of a time window", "source work window batch"),
-    "load": ("load the landed files as typed tables", "work exports"),
+    "load": ("store the landed files as one typed table each", "work exports"),
     "load-database": ("load a source into a JDBC database", "source url"),
-    "unify": ("build the unified log and catalog", "work"),
+    "unify": ("build the unified log and catalog from the landed files", "work exports"),
     "analyse": ("analyse the text of every statement", "work"),
     "recommend": ("build the recommendation tables", "work settings"),
     "sql": ("run your own SQL scripts over the stored tables", "scripts work settings"),
@@ -90,26 +90,37 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> int:
         case "extract-log":
             extract_query_log(source, advisor.landing, args.start, args.end, args.batch_id)
         case "load":
-            exports = Landing(spark, args.landing or advisor.landing.root.uri, _FORMATS[args.format])
-            stages.load(exports, advisor.tables)
+            advisor.tables.write_all(_loaded(advisor, args))
         case "load-database":
             ingest.load_database_tables(spark, args.source, args.url).show(truncate=False)
         case "unify":
-            stages.unify_tables(advisor.tables)
+            stages.unify_tables(_loaded(advisor, args), advisor.tables)
         case "analyse":
             stages.analyse(advisor.tables)
         case "recommend":
             stages.give_advice(advisor.tables, settings)
         case "sql":
-            texts = scripts.scripts_in_folder(spark, args.scripts, args.mode)
-            report = scripts.run_scripts(spark, args.mode, texts, advisor.tables, args.work_dir, settings)
-            report.show(len(texts) or 1, truncate=False)
-            return 0 if report.where("status != 'OK'").isEmpty() else 1
+            return _run_sql(spark, args, settings)
         case "job":
             _run_job(spark, args, settings)
     return 0
 
 
+def _loaded(advisor: Advisor, args: argparse.Namespace) -> dict[str, DataFrame]:
+    folder = args.landing or advisor.landing.root.uri
+    return stages.load(Landing(advisor.spark, folder, _FORMATS[args.format]))
+
+
+def _run_sql(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    def open_tables(session: SparkSession) -> dict[str, DataFrame]:
+        return Advisor(session, args.work_dir).all_tables()
+
+    texts = scripts.scripts_in_folder(spark, args.scripts, args.mode)
+    report = scripts.run_scripts(spark, args.mode, texts, open_tables, args.work_dir, settings)
+    report.show(len(texts) or 1, truncate=False)
+    return 0 if report.where("status != 'OK'").isEmpty() else 1
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     job = jobs()[args.name]
     offered = {"work_dir": args.work_dir, "settings": settings}

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.operators import incremental, overlap, statements
-from scanwise.operators.unify import current_jobs
 from scanwise.plans import stages
 from scanwise.plans.workload import Workload, table_store, work_folder
-from scanwise.sources.extract import SourceLike
+from scanwise.sources.extract import SourceLike, as_source
 from scanwise.sources.scratch import materialize
 
 
@@ -45,8 +44,8 @@ def anti_patterns(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def analysis_stage(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
     """Store the unified tables and their full analysis; return each job's number of findings."""
-    workload, store = Workload(spark, source), table_store(spark, work_dir)
-    store.write_all({"unified_log": current_jobs(workload.log), "unified_catalog": workload.catalog})
+    store = table_store(spark, work_dir)
+    stages.unify_tables(as_source(spark, source).raw_tables(), store)
     stages.analyse(store)
     return statements.finding_counts(store.read("analysed_jobs"), store.read("statements"))
 

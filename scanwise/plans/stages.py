@@ -1,4 +1,4 @@
-"""The advisor's stages. Each reads stored tables and replaces its own, so each can run on its own."""
+"""The advisor's stages. Each reads files and replaces its own tables, so each can run on its own."""
 
 from functools import partial
 
@@ -13,15 +13,18 @@ from scanwise.sources.scratch import materialize
 from scanwise.sources.tables import TableStore
 
 
-def load(landing: Landing, store: TableStore) -> None:
-    """Store the landed ``query_log``, ``catalog_tables`` and ``catalog_columns``, typed and checked."""
-    store.write_all({name: landing.load(name) for name in EXTRACT_KEYS})
+def load(landing: Landing) -> dict[str, DataFrame]:
+    """The landed ``query_log``, ``catalog_tables`` and ``catalog_columns``, checked and typed.
 
+    The files are read where they lie, so loading makes no further copy of the log.
+    """
+    return {name: landing.load(name) for name in EXTRACT_KEYS}
 
-def unify_tables(store: TableStore) -> None:
+
+def unify_tables(loaded: dict[str, DataFrame], store: TableStore) -> None:
     """From the loaded tables, store ``unified_log`` and the newest snapshot's ``unified_catalog``."""
-    jobs = unify.current_jobs(store.read("query_log"))
-    catalog = unify.unified_catalog(store.read("catalog_tables"), store.read("catalog_columns"))
+    jobs = unify.current_jobs(loaded["query_log"])
+    catalog = unify.unified_catalog(loaded["catalog_tables"], loaded["catalog_columns"])
     store.write_all({"unified_log": jobs, "unified_catalog": catalog})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.functions.times import instant
-from scanwise.schemas import conform, schema_of
+from scanwise.schemas import EXTRACT_KEYS, conform, schema_of
 from scanwise.session import concurrently
 from scanwise.sources.database import Database
 from scanwise.sources.landing import Landing
@@ -47,6 +47,10 @@ class Source:
             rows = self.spark.read.parquet(self.path(table))
         return conform(rows, table)
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The log and the table and column listings, by name."""
+        return {table: self.read(table) for table in EXTRACT_KEYS}
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """An exported table as a stream of its files."""
         return stream_files(self.spark, self.path(table), table, files_per_batch)

@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -33,7 +34,7 @@ def on_empty_source(spark, tmp_path_factory):
     def run(job):
         result = job(spark, source)
         plans.append(physical_plan(result))
-        return result.collect()
+        return result.toArrow()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", recording)
@@ -46,7 +47,14 @@ def test_an_empty_warehouse_gives_an_empty_result(on_empty_source, name):
     if name in NEED_HISTORY:
         assert "no finished jobs" in str(outcome.exception())
     else:
-        assert outcome.result() == []
+        assert outcome.result().num_rows == 0
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if name not in NEED_HISTORY])
+def test_the_job_list_shows_the_real_columns(on_empty_source, name):
+    listed = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    columns = ", ".join(on_empty_source[0][name].result().column_names)
+    assert re.search(rf"^\| `{name}` \| .+ \| {columns} \|$", listed, re.MULTILINE)
 
 
 def test_no_plan_has_a_cross_join_a_python_udf_or_a_global_window(on_empty_source):
