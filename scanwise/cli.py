@@ -4,8 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
-from datetime import datetime
+from dataclasses import asdict, fields
+from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -170,7 +170,7 @@ def _add_option(add: Callable[..., object], option: str) -> None:
             add("--reuse", metavar="WORK_DIR", help="start from the tables of this finished advisor run")
             add("--output", help="write the result to this new Parquet folder")
         case "settings":
-            for field in fields(Settings):
-                parse = datetime.fromisoformat if field.type is datetime else field.type
-                flag = "--" + field.name.replace("_", "-")
-                add(flag, type=parse, default=field.default, help="default: %(default)s")
+            today = datetime.combine(datetime.now(timezone.utc).date(), time())
+            for name, default in asdict(Settings(as_of=today)).items():
+                parse = datetime.fromisoformat if name == "as_of" else int
+                add("--" + name.replace("_", "-"), type=parse, default=default, help="default: %(default)s")

@@ -55,6 +55,7 @@ _COMPARISON = (
 )
 _EQUALITY = rf" (?=({NAME} = {NAME}))"
 _SELECT_STAR = r"select (?<!\wselect )(?:distinct )?(?:\w++\.)?\*"
+_DATE_BOUND = r"(?<!\w)(\w++\s*+(?:>=|>|=|\bbetween)\s*+(?:date|timestamp)?\s*+'\d{4}-\d\d-\d\d)"
 _TRIPLE = r" (?=([^ ]++ [^ ]++ [^ ]++))"
 
 
@@ -138,6 +139,13 @@ def equalities(template: str = "template") -> Column:
     return _each_pair(template, _EQUALITY, one=_column_at(1), other=_column_at(-1))
 
 
+def earliest_date(text: str, column_name: str) -> Column:
+    """The earliest date literal that a raw text sets as a lower bound on the column ``column_name`` holds."""
+    uncommented = _replaced(f"lower({text})", [(f"({STRING})|{COMMENT}", "$1 ")])
+    on_column = f"filter({_all(uncommented, _DATE_BOUND)}, b -> regexp_substr(b, r'\\w+') = {column_name})"
+    return F.expr(f"array_min(transform({on_column}, b -> try_cast(right(b, 10) AS date)))")
+
+
 def column_names(template: str = "template") -> Column:
     """The last segment of every name in a template: all that could be a column."""
     return F.expr(_each(template, f" ({NAME})", "substring_index(found, '.', -1)"))

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanwise.functions import sql_text
 from scanwise.functions.common import failed, succeeded, total
 from scanwise.functions.times import DAY, plus_micros
 from scanwise.operators.catalog_changes import snapshot_times
@@ -74,6 +75,62 @@ def broken_references(jobs: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def dropped_column_usage(jobs: DataFrame, columns: DataFrame, batches: DataFrame) -> DataFrame:
+    """For each column that a table still in use has lost: its reads since, and those that name the column.
+
+    ``columns`` are ``unify.column_listings``. ``missing_since`` dates the table's first listing without
+    the column. A job names it even if another table that the job reads has a column of that name.
+    """
+    listed = columns.groupBy("table_id").agg(F.collect_set("snapshot_id").alias("listed"))
+    first_without = F.array_min(F.filter("listed", lambda snapshot: snapshot > F.col("last_seen")))
+    dropped = (
+        columns.groupBy("table_id", "column_name")
+        .agg(F.max("snapshot_id").alias("last_seen"))
+        .join(listed, "table_id")
+        .select("table_id", "column_name", first_without.alias("snapshot_id"))
+        .dropna()
+    )
+    dated = materialize(lookup(dropped, snapshot_times(batches), ["snapshot_id"]))
+    reads = with_tables_read(jobs).select(
+        F.explode("tables_read").alias("table_id"), "job_id", "start_ts", "status", "template"
+    )
+    return (
+        lookup(reads, dated, ["table_id"])
+        .where(F.col("start_ts") >= F.col("extracted_at"))
+        .withColumn("names_it", F.array_contains(sql_text.column_names(), F.col("column_name")))
+        .groupBy("table_id", "column_name", F.col("extracted_at").alias("missing_since"))
+        .agg(
+            F.count("*").alias("reads"),
+            F.count_if("names_it").alias("naming_jobs"),
+            F.count_if(F.col("names_it") & failed()).alias("failed_jobs"),
+            F.min(F.when(F.col("names_it"), F.col("job_id"))).alias("example_job_id"),
+        )
+    )
+
+
+def partition_lookback(jobs: DataFrame, tables: DataFrame) -> DataFrame:
+    """How far back the successful readers of each partitioned table reach.
+
+    A read is bounded if it compares the partition column with a date literal by ``=``, ``>``, ``>=`` or
+    BETWEEN. Where all are, partitions older than ``max_lookback_days`` could expire or go to cold storage.
+    """
+    partitioned = materialize(tables.select("table_id", "partition_column").dropna())
+    reads = with_tables_read(jobs.where(succeeded())).select(
+        F.explode("tables_read").alias("table_id"), "job_id", "day", "query_text"
+    )
+    lookback = F.datediff("day", sql_text.earliest_date("query_text", "partition_column"))
+    return (
+        lookup(reads, partitioned, ["table_id"])
+        .withColumn("lookback", lookback)
+        .groupBy("table_id", "partition_column")
+        .agg(
+            F.count("*").alias("reads"),
+            F.count("lookback").alias("bounded_reads"),
+            F.max("lookback").alias("max_lookback_days"),
+        )
+    )
+
+
 def hot_join_keys(by_user: DataFrame, statements: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each pair of columns on which jobs join, with its users, shapes and cost.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scanwise.functions.common import succeeded
-from scanwise.operators import table_activity, timeline, usage, waste
+from scanwise.operators import table_activity, timeline, unify, usage, waste
 from scanwise.plans.workload import Workload
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.extract import SourceLike
@@ -46,6 +46,19 @@ def broken_references(spark: SparkSession, source: SourceLike) -> DataFrame:
     return table_activity.broken_references(workload.jobs, workload.listings)
 
 
+def dropped_column_usage(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Whether each column drop was safe: how many later readers still named the column, and failed."""
+    workload = Workload(spark, source)
+    columns = unify.column_listings(workload.source.read("catalog_columns"))
+    return table_activity.dropped_column_usage(workload.jobs, columns, workload.batches)
+
+
+def partition_lookback(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """How many days back each partitioned table is read: the basis for a retention period."""
+    workload = Workload(spark, source)
+    return table_activity.partition_lookback(workload.unified_log, workload.tables)
+
+
 def hot_join_keys(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The joins that the workload really makes: candidates for keys or pre-joined tables."""
     workload = Workload(spark, source)

@@ -107,6 +107,7 @@ class MergedTable:
         self.shard = shard
         self._data = Location(spark, path) / "data"
         self._manifests = Location(spark, path) / "manifests"
+        self._known_version: int | None = None
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only those in the same shards as the rows given."""
@@ -142,7 +143,7 @@ class MergedTable:
         shards |= dict.fromkeys(self._shards_in(name), name)
         draft = self._data / name / "_manifest.json"
         draft.write_text(json.dumps({"version": version, "batch": batch, "shards": shards}))
-        draft.move_to(self._manifests / f"{version:010d}.json")
+        draft.move_to(self._manifest_file(version))
 
     def superseded_folders(self) -> list[str]:
         """Shard folders that neither the table nor a running merge uses, for a retention job."""
@@ -156,10 +157,17 @@ class MergedTable:
         ]
 
     def _manifest(self) -> dict:
-        published = self._manifests.names()
-        if not published:
+        """The newest manifest. The folder is listed once; after that only later numbers are tried."""
+        if self._known_version is None:
+            self._known_version = max((int(name[:10]) for name in self._manifests.names()), default=0)
+        while self._manifest_file(self._known_version + 1).exists():
+            self._known_version += 1
+        if not self._known_version:
             return {"version": 0, "batch": None, "shards": {}}
-        return json.loads((self._manifests / published[-1]).read_text())
+        return json.loads(self._manifest_file(self._known_version).read_text())
+
+    def _manifest_file(self, version: int) -> Location:
+        return self._manifests / f"{version:010d}.json"
 
     def _shards_of(self, rows: DataFrame) -> set[str]:
         if self.shard is None:

@@ -23,7 +23,7 @@ _TEXTS = (
     "select a, b, c, d, e, f, g, h, i, j, k, l, m, n from v{a}",
     "select k from e.plain where day > '1' and day < '2' and ts like '3'",
     "select k from e.plain, e.parted where ts = timestamp '1' and day in ('1')",
-    "select 1 from e.parted where ts >= '1'",
+    "select old from e.parted where TS>='2024-01-0{a}' and its = '2000-01-01' -- ts = '2001-01-01'",
     "create or replace table e.plain as select {n} from e.parted",
     "update gone set a = 'cut off",
     "(select größe from t{a}",
@@ -145,6 +145,7 @@ def _catalog(draw: random.Random) -> tuple[list[dict], list[dict]]:
     tables += [table("plain", size_bytes=GIB, **newest), table("parted", partition_column="TS", **newest)]
     listed += columns("plain", "day date, ts timestamp, k", **newest)
     listed += columns("parted", "ts timestamp", **newest)
+    listed += columns("parted", "ts timestamp, old", dataset="e", snapshot_id=2)
     return tables, listed
 
 

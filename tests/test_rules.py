@@ -147,6 +147,28 @@ def test_a_statement_with_thousands_of_tables_and_filters_is_analysed_whole(run)
     assert run(advice.rec_unused_columns, **tables) == [("d.t", "spare", "bigint", 1, 0)]
 
 
+def test_only_jobs_after_a_drop_count_against_it(run):
+    log = [
+        job(1, "select old from t"),
+        job(10, "select t.old from t", status="FAILED"),
+        job(11, "select kept from t -- old"),
+    ]
+    batches = [{"batch_id": 2, "window_start": NOON, "window_end": NOON, "extracted_at": at(10)}]
+    listed = columns("t", "kept, old") + columns("t", "kept", snapshot_id=2)
+    found = run(reports.dropped_column_usage, query_log=log, catalog_columns=listed, extract_batches=batches)
+    assert found == [("d.t", "old", at(10), 2, 1, 1, 10)]
+
+
+def test_lookback_is_the_earliest_lower_bound_on_the_partition_column(run):
+    log = [
+        job(1, "select 1 from t where t.Day between date '2024-01-03' and '2024-01-09'"),
+        job(2, "select 1 from t where day>='2024-01-08' and birthday = '2000-01-01' -- day = '2001-01-01'"),
+        job(3, "select 1 from t where day <= '2020-01-01' or day <> '2020-01-01'"),
+    ]
+    tables = [table("t", partition_column="day")]
+    assert run(reports.partition_lookback, query_log=log, catalog_tables=tables) == [("d.t", "day", 3, 2, 7)]
+
+
 def test_the_last_status_line_decides_even_in_a_file_that_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
