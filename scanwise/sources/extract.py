@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.functions.times import instant
+from scanwise.operators.unify import extract_ids
 from scanwise.schemas import EXTRACT_KEYS, conform, schema_of
 from scanwise.session import concurrently
 from scanwise.sources.database import Database
 from scanwise.sources.landing import Landing
 from scanwise.sources.location import Location
+from scanwise.sources.scratch import materialize
 from scanwise.sources.tables import TableStore
 
 
@@ -120,15 +122,21 @@ def extract_query_log(
 ) -> None:
     """Land the log rows with ``start <= start_ts < end``, each under its own batch.
 
-    Either bound may be left open. Extracting again replaces the batches that come up again. With
-    ``batch_id`` only that batch is extracted, and it is replaced even if no row is left for it.
+    Either bound may be left open. Extracting again replaces that window of the batches that come up
+    again, so a batch that spans two adjoining windows keeps the rows of both. With ``batch_id`` only
+    that batch is extracted, and it is replaced whole, even if no row is left for it.
     """
-    rows = source.read("query_log")
+    in_window = F.lit(True)
     if start is not None:
-        rows = rows.where(F.col("start_ts") >= instant(start))
+        in_window &= F.col("start_ts") >= instant(start)
     if end is not None:
-        rows = rows.where(F.col("start_ts") < instant(end))
-    if batch_id is None:
-        landing.land("query_log", rows)
-    else:
+        in_window &= F.col("start_ts") < instant(end)
+    rows = source.read("query_log").where(in_window)
+    if batch_id is not None:
         landing.replace("query_log", batch_id, rows)
+        return
+    if (start or end) and landing.has("query_log"):
+        of_same_batches = F.col("batch_id").isin(extract_ids(rows, "batch_id"))
+        kept = landing.load("query_log").drop("source_file").where(of_same_batches & ~in_window)
+        rows = rows.unionByName(materialize(kept))
+    landing.land("query_log", rows)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from scanwise.cli import jobs
 from scanwise.plans import advice, reports
 from scanwise.sources.extract import Source, extract_query_log
+from scanwise.sources.landing import Landing
 from tests.support import NOON, run_all, write_source
 
 NEED_HISTORY = ("predict_job_duration", "predict_job_failure")
@@ -70,11 +71,11 @@ def test_a_report_without_texts_does_not_read_them(spark, sample):
     assert "query_text" not in plan and "labels_json" not in plan
 
 
-def test_the_extract_window_reaches_the_scan(spark, sample):
-    class Recorder:
+def test_the_extract_window_reaches_the_scan(spark, sample, tmp_path):
+    class Recorder(Landing):
         def land(self, _, rows):
             self.plan = physical_plan(rows)
 
-    landing = Recorder()
+    landing = Recorder(spark, tmp_path)
     extract_query_log(Source(spark, sample), landing, start=NOON)
     assert "GreaterThanOrEqual(start_ts" in landing.plan and "Exchange" not in landing.plan
