@@ -19,6 +19,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def qualified_uri(self) -> str:
+        """The address with its file system spelled out, so that it means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is here."""
         file_system, path = self._resolve()
@@ -57,10 +62,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or replace a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or replace a small file."""
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
