@@ -1,18 +1,19 @@
 """Graph algorithms on a stored table of directed ``(source, target)`` links, without a depth limit.
 
-Data flows are mostly sparse, so each algorithm first tries ``doubling``, which needs only a logarithmic
-number of joins. The size of each of those joins is counted before it runs. Where hubs or large cycles
-would make it outgrow a budget, the algorithm uses ``stepping`` instead, whose state is one row per
-node. Both ways are exact.
+Each problem has one exact method, whatever the size of the graph. Only ``all_distances``, whose result is
+the transitive closure, works on pairs of nodes; those in ``stepping`` keep one row per node and origin.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from scanwise.operators.graph import doubling, stepping
-from scanwise.operators.graph.links import contract, ends_of, reversed_links
-from scanwise.operators.graph.stepping import weak_components
-from scanwise.operators.scale.joins import lookup
+from scanwise.operators.graph.doubling import all_distances
+from scanwise.operators.graph.links import contract
+from scanwise.operators.graph.stepping import (
+    damped_scores,
+    distances,
+    longest_paths,
+    reachable,
+    strong_components,
+    weak_components,
+)
 
 __all__ = [
     "all_distances",
@@ -24,58 +25,3 @@ __all__ = [
     "strong_components",
     "weak_components",
 ]
-
-
-def all_distances(links: DataFrame) -> DataFrame:
-    """``(origin, node, hops)`` for every node that any node reaches, with the fewest hops."""
-    paths = doubling.all_paths(links)
-    if paths is None:
-        return stepping.distances(links.selectExpr("source AS origin", "target AS node", "1 AS hops"), links)
-    return paths.toDF("origin", "node", "hops")
-
-
-def distances(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Extend ``(origin, node, hops)`` to all that each origin reaches, with the fewest hops."""
-    paths = doubling.all_paths(links)
-    if paths is None:
-        return stepping.distances(seeds, links)
-    further = lookup(seeds, paths.toDF("node", "target", "more"), ["node"]).selectExpr(
-        "origin", "target AS node", "hops + more AS hops"
-    )
-    return seeds.unionByName(further).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
-
-
-def reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The given ``node`` rows and every node that can be reached from one of them."""
-    return distances(nodes.selectExpr("0 AS origin", "node", "0 AS hops"), links).select("node")
-
-
-def longest_paths(links: DataFrame) -> DataFrame:
-    """``(node, depth)``: the most links on any path to each node. There must be no cycle."""
-    paths = doubling.all_paths(links, F.max)
-    if paths is None:
-        return stepping.longest_paths(links)
-    arrivals = paths.selectExpr("stack(2, source, 0, target, hops) AS (node, depth)")
-    return arrivals.groupBy("node").agg(F.max("depth").alias("depth"))
-
-
-def strong_components(links: DataFrame) -> DataFrame:
-    """``(node, component)``: nodes that reach each other share a component, their least member."""
-    paths = doubling.all_paths(links)
-    if paths is None:
-        mates = stepping.cycle_members(links)
-    else:
-        mates = paths.drop("hops").intersect(reversed_links(paths)).toDF("node", "component")
-    alone = ends_of(links).withColumn("component", F.col("node"))
-    return alone.unionByName(mates).groupBy("node").agg(F.min("component").alias("component"))
-
-
-def damped_scores(amounts: DataFrame, links: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """Solve ``score = amount + sum(weight * score of the source)`` over each node's incoming links.
-
-    ``amounts`` is a stored ``(node, amount)`` table that has every node, with no negative amount. The
-    ``weight`` of the links that leave a node must add up to less than 1. Amounts are passed on until
-    what is still under way is, for every node, within ``tolerance`` of its own score, however small.
-    """
-    scores = doubling.damped_scores(amounts, links, tolerance)
-    return stepping.damped_scores(amounts, links, tolerance) if scores is None else scores

@@ -1,67 +1,26 @@
-"""Covering twice the distance with every join, for as long as that stays within a budget.
+"""The transitive closure, by covering twice the distance with every join."""
 
-Each function returns None, before running the join that would be too large, if it does not.
-"""
-
-import math
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanwise.operators.graph.links import chained, count_chained
-from scanwise.sources.scratch import materialize
-
-# All joins together may yield this many rows per link, or the floor if that is more.
-BUDGET_PER_LINK = 64
-BUDGET_FLOOR = 5_000_000
-
-
-def all_paths(links: DataFrame, best: Callable[[str], Column] = F.min) -> DataFrame | None:
-    """``(source, target, hops)`` for every connected pair, with the fewest hops.
-
-    ``F.max`` as ``best`` gives the most hops, in a graph without cycles.
-    """
-    paths, covered, rows = links.withColumn("hops", F.lit(1)), 1, 0
-    while True:
-        longest = paths.where(F.col("hops") == covered)
-        more = count_chained(longest, paths)
-        if not more:
-            return paths
-        rows += more
-        if not _affordable(rows, links):
-            return None
-        longer = chained(longest, paths, "first.hops + second.hops AS hops")
-        paths = materialize(
-            paths.unionByName(longer).groupBy("source", "target").agg(best("hops").alias("hops"))
-        )
-        covered *= 2
-
+from scanwise.operators.scale.joins import lookup
+from scanwise.sources.scratch import iterate
 
-def damped_scores(amounts: DataFrame, links: DataFrame, tolerance: float) -> DataFrame | None:
-    """``(node, score)`` by repeatedly squaring the matrix of weights.
 
-    The scores are rows of the same table, without a source, so one join advances both.
-    """
-    is_score = F.col("source").isNull()
-    start = amounts.selectExpr("node AS target", "double(amount) AS weight")
-    table = start.unionByName(links, allowMissingColumns=True).withColumn("added", F.col("weight"))
-    rows = 0
-    # Once a join has added a share s of every score, about s * s is left.
-    while not table.where(is_score & (F.col("added") > F.col("weight") * math.sqrt(tolerance))).isEmpty():
-        walks = table.where(~is_score)
-        rows += count_chained(table, walks)
-        if not _affordable(rows, links):
-            return None
-        product = "first.weight * second.weight"
-        passed = chained(table, walks, f"{product} AS weight", f"{product} AS added")
-        table = materialize(
-            passed.unionByName(table.where(is_score).withColumn("added", F.lit(0.0)))
-            .groupBy("source", "target")
-            .agg(F.sum("weight").alias("weight"), F.sum("added").alias("added"))
-        )
-    return table.where(is_score).selectExpr("target AS node", "weight AS score")
+def all_distances(links: DataFrame) -> DataFrame:
+    """``(origin, node, hops)`` for every node that any node reaches, with the fewest hops."""
+    direct = links.selectExpr("source AS origin", "target AS node", "1 AS hops", "1 AS covered")
+    return iterate(direct, _doubled, "hops = covered").drop("covered")
 
 
-def _affordable(rows: float, links: DataFrame) -> bool:
-    return rows <= BUDGET_FLOOR or rows <= BUDGET_PER_LINK * links.count()
+def _doubled(paths: DataFrame) -> DataFrame:
+    """A shortest path of over ``covered`` hops begins with one of exactly that many."""
+    onward = paths.selectExpr("origin AS node", "node AS target", "hops AS more")
+    longer = lookup(paths.where("hops = covered"), onward, ["node"], stored=True).selectExpr(
+        "origin", "target AS node", "hops + more AS hops", "covered"
+    )
+    return (
+        paths.unionByName(longer)
+        .groupBy("origin", "node")
+        .agg(F.min("hops").alias("hops"), (2 * F.max("covered")).alias("covered"))
+    )

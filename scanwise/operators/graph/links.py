@@ -1,7 +1,6 @@
 """Operations on tables of ``(source, target)`` links that the graph algorithms share."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scanwise.operators.scale.joins import lookup
 
@@ -32,22 +31,3 @@ def contract(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The distinct links between different groups, given a stored ``(node, group)`` table."""
     between = with_end_values(links, groups).selectExpr("source_value AS source", "target_value AS target")
     return between.where("source != target").distinct()
-
-
-def chained(first: DataFrame, second: DataFrame, *values: str) -> DataFrame:
-    """The walks made of a ``first`` and a ``second`` one, both from stored tables.
-
-    ``values`` are SQL expressions over the structs ``first`` and ``second``.
-    """
-    arriving = first.selectExpr("target AS middle", "struct(*) AS first")
-    leaving = second.selectExpr("source AS middle", "struct(*) AS second")
-    joined = lookup(arriving, leaving, ["middle"], stored=True)
-    return joined.selectExpr("first.source", "second.target", *values)
-
-
-def count_chained(first: DataFrame, second: DataFrame) -> float:
-    """How many rows ``chained`` would yield, from the nodes' degrees alone."""
-    arriving = first.selectExpr("target AS node", "1D AS arriving", "0D AS leaving")
-    leaving = second.selectExpr("source AS node", "0D AS arriving", "1D AS leaving")
-    through = arriving.union(leaving).groupBy("node").agg(F.expr("sum(arriving) * sum(leaving) AS walks"))
-    return through.agg(F.sum("walks")).first()[0] or 0

@@ -1,32 +1,22 @@
 """Graph algorithms that repeat one step: a join with the links and an aggregation per node.
 
 A hub's messages are combined before the shuffle, and its links are salted. The state is written to the
-shared scratch folder every few steps. Only ``distances`` keeps more than one row per node.
+shared scratch folder every few steps, and the table before it is then deleted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanwise.operators.graph.links import (
-    chained,
-    contract,
-    count_chained,
-    ends_of,
-    nodes_of,
-    reversed_links,
-    with_end_values,
-)
+from scanwise.operators.graph.links import contract, ends_of, nodes_of, reversed_links, with_end_values
 from scanwise.operators.scale.joins import lookup, repeated_join
-from scanwise.sources.scratch import materialize
+from scanwise.sources.scratch import iterate, materialize, materialized, release
 
 _STEPS_PER_WRITE = 6
 
-# The stride doubles only while that takes a join of at most this many rows per link.
-_STRIDE_BUDGET = 16
-
 # Random labels that help to tell cycles apart; more of them mean fewer passes.
 _RANDOM_LABELS = 8
 
@@ -34,14 +24,19 @@ _Join = Callable[[DataFrame], DataFrame]
 
 
 def distances(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """A breadth-first search from all ``(origin, node, hops)`` seeds at once."""
+    """Extend ``(origin, node, hops)`` to all that each origin reaches, with the fewest hops."""
     return _spread_least(seeds, links, ["hops"], cost=1).select("origin", "node", "hops")
 
 
+def reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The given ``node`` rows and every node that can be reached from one of them, in one search."""
+    return _spread_least(nodes.selectExpr("node", "true AS found"), links, ["found"]).select("node")
+
+
 def longest_paths(links: DataFrame) -> DataFrame:
-    """``(node, depth)`` in a graph without cycles."""
+    """``(node, depth)``: the most links on any path to each node. There must be no cycle."""
     seeds = nodes_of(links).withColumn("depth", F.lit(0))
-    return _spread_least(seeds, links, ["depth"], cost=-1).withColumn("depth", -F.col("depth"))
+    return _spread_least(seeds, links, ["depth"], cost=-1).selectExpr("node", "-depth AS depth")
 
 
 def weak_components(links: DataFrame) -> DataFrame:
@@ -57,75 +52,79 @@ def weak_components(links: DataFrame) -> DataFrame:
         nodes = nodes_of(links)
         priority = F.struct(F.xxhash64("node", F.lit(level)).alias("draw"), "node")
         state = nodes.select("node", priority.alias("leader"), F.lit(True).alias("changed"))
-        join = _join_with_stays(links.unionByName(reversed_links(links)), nodes)
-        clusters = _take_steps(state, join, ["leader"], 0).selectExpr("node", "leader.node AS cluster")
-        moved = lookup(members, clusters.toDF("component", "cluster"), ["component"], "left")
-        members = moved.select("node", F.coalesce("cluster", "component").alias("component"))
-        links = materialize(contract(links, clusters))
+        with _join_with_stays(links.unionByName(reversed_links(links)), nodes) as join:
+            gathered = _take_steps(state, join, ["leader"], 0)
+            clusters = materialize(gathered.selectExpr("node", "leader.node AS component"))
+        spent, links = links, materialize(contract(links, clusters))
+        if level == 0:
+            members = clusters
+            continue
+        moved = lookup(members, clusters.toDF("component", "cluster"), ["component"], "left", stored=True)
+        regrouped = materialize(moved.select("node", F.coalesce("cluster", "component").alias("component")))
+        release(spent, clusters, members)
+        members = regrouped
     return members
 
 
-def cycle_members(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node on a cycle and some others; the least member names it.
+def strong_components(links: DataFrame) -> DataFrame:
+    """``(node, component)``: nodes that reach each other share a component, their least member.
 
-    Each pass gives every node the least labels among its ancestors and among its descendants. Members
-    of a strong component agree on all of them, so links between nodes that disagree are dropped. A
-    node whose least ancestor is also its least descendant has found its component, and the next pass
-    works on what is left.
+    Each pass trims the nodes that no link enters or none leaves, and gives the others the least labels
+    among their ancestors and among their descendants. Members of a component agree on all of them, so
+    links between nodes that disagree are dropped. A node whose least ancestor is also its least
+    descendant has found its component, and the next pass works on what is left.
     """
-    found = links.limit(0).toDF("node", "component")
+    found = ends_of(links).withColumn("component", F.col("node"))
     for level in count():
         if links.isEmpty():
             break
-        labels = _two_way_labels(links, level)
-        found = found.unionByName(labels.select("node", "component").dropna())
-        unsettled = labels.where(F.col("component").isNull()).select("node", "signature")
-        agreeing = with_end_values(links, unsettled).where("source_value = target_value")
-        links = materialize(agreeing.select("source", "target"))
-    return found
-
-
-def damped_scores(amounts: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """``(node, score)`` by passing what last arrived one link further each time."""
-    join = _join_with_stays(links, amounts)
-    state = amounts.selectExpr("node", "double(amount) AS score", "double(amount) AS arrived")
+        with materialized(_trimmed(links)) as inner, _two_way_labels(inner, level) as labels:
+            found = found.unionByName(materialize(labels.where("node != component").drop("signature")))
+            unsettled = labels.where(F.col("component").isNull()).select("node", "signature")
+            agreeing = with_end_values(inner, unsettled).where("source_value = target_value")
+            spent, links = links, materialize(agreeing.select("source", "target"))
+        if level:
+            release(spent)
+    return found.groupBy("node").agg(F.min("component").alias("component"))
+
+
+def damped_scores(amounts: DataFrame, links: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Solve ``score = amount + sum(weight * score of the source)`` by power iteration.
+
+    ``amounts`` is a stored ``(node, amount)`` table that has every node, with no negative amount. The
+    ``weight`` of the links that leave a node must add up to less than 1. Amounts are passed on until
+    what is still under way is, for every node, within ``tolerance`` of its own score, however small.
+    """
     arrived = F.zeroifnull(F.sum(F.col("arrived") * F.col("weight")))
     own_score = F.sum(F.when(F.col("stays"), F.col("score")))
-    while not state.where(F.col("arrived") > F.col("score") * tolerance).isEmpty():
+
+    def pass_on(state: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_WRITE):
             state = (
                 join(state)
                 .groupBy(F.col("target").alias("node"))
                 .agg((own_score + arrived).alias("score"), arrived.alias("arrived"))
             )
-        state = materialize(state)
-    return state.select("node", "score")
+        return state
+
+    start = amounts.selectExpr("node", "double(amount) AS score", "double(amount) AS arrived")
+    with _join_with_stays(links, amounts) as join:
+        return iterate(start, pass_on, F.col("arrived") > F.col("score") * tolerance).select("node", "score")
 
 
 def _spread_least(seeds: DataFrame, links: DataFrame, values: Sequence[str], cost: int = 0) -> DataFrame:
     """Pass ``values`` along the links, adding ``cost`` per link, until none can get smaller.
 
-    Columns of ``seeds`` other than ``node`` and the values travel along as part of the key. Once all
-    paths up to some length are covered, a step may as well follow walks of that many links. The stride
-    therefore keeps doubling, as long as the table of those walks stays small.
+    Columns of ``seeds`` other than ``node`` and the values travel along as part of the key.
     """
     nodes = ends_of(links).unionByName(seeds.select("node")).distinct()
-    state = seeds.withColumn("changed", F.lit(True))
-    walks, stride, may_double = links, 1, True
-    join = _join_with_stays(walks, nodes)
-    while True:
-        state = _take_steps(state, join, values, cost * stride)
-        if state.where("changed").isEmpty():
-            return state.drop("changed")
-        may_double = may_double and count_chained(walks, walks) <= _STRIDE_BUDGET * links.count()
-        if may_double:
-            walks, stride = materialize(chained(walks, walks).distinct()), 2 * stride
-            join = _join_with_stays(walks, nodes)
-            state = state.withColumn("changed", F.lit(True))
+    start = seeds.withColumn("changed", F.lit(True))
+    with _join_with_stays(links, nodes) as join:
+        return iterate(start, lambda state: _take_steps(state, join, values, cost), "changed")
 
 
 def _take_steps(state: DataFrame, join: _Join, values: Sequence[str], cost: int) -> DataFrame:
-    """Take a few steps and store the state. Only rows that have just changed send anything."""
+    """Take a few steps. Only the frontier, the rows that have just changed, sends anything."""
     others = [name for name in state.columns if name not in ("node", "changed", *values)]
     offered = [F.expr(f"if(stays, {name}, {name} + {cost})" if cost else name) for name in values]
     least = [F.min(value).alias(name) for name, value in zip(values, offered, strict=True)]
@@ -134,17 +133,26 @@ def _take_steps(state: DataFrame, join: _Join, values: Sequence[str], cost: int)
     node = F.col("target").alias("node")
     for _ in range(_STEPS_PER_WRITE):
         state = join(state).where("stays OR changed").groupBy(node, *others).agg(*least, changed)
-    return materialize(state)
+    return state
 
 
-def _join_with_stays(links: DataFrame, nodes: DataFrame) -> _Join:
+@contextmanager
+def _join_with_stays(links: DataFrame, nodes: DataFrame) -> Iterator[_Join]:
     """A join on ``node`` with the links, plus a loop through which each node keeps its own value."""
     leaving = links.withColumnRenamed("source", "node").withColumn("stays", F.lit(False))
     staying = nodes.selectExpr("node", "node AS target", "true AS stays")
-    return repeated_join(materialize(leaving.unionByName(staying, allowMissingColumns=True)), ["node"])
+    with materialized(leaving.unionByName(staying, allowMissingColumns=True)) as moves:
+        yield repeated_join(moves, ["node"])
+
+
+def _trimmed(links: DataFrame) -> DataFrame:
+    """The links that can be on a cycle: another enters their source, and another leaves their target."""
+    entered, left = (reversed_links(links).select(end).distinct() for end in ("source", "target"))
+    return links.join(entered, "source", "left_semi").join(left, "target", "left_semi").select("source", "target")
 
 
-def _two_way_labels(links: DataFrame, level: int) -> DataFrame:
+@contextmanager
+def _two_way_labels(links: DataFrame, level: int) -> Iterator[DataFrame]:
     """``(node, component, signature)`` from the least labels upstream and downstream.
 
     Both directions are searched at once, in a graph that holds a reversed copy of the links.
@@ -158,9 +166,10 @@ def _two_way_labels(links: DataFrame, level: int) -> DataFrame:
         f"draw_{n}": F.expr(f"xxhash64(node.id, {level}, {n})") for n in range(_RANDOM_LABELS)
     }
     spread = _spread_least(nodes_of(both_ways).withColumns(labels), both_ways, list(labels))
-    return materialize(
-        spread.groupBy(F.col("node.id").alias("node")).agg(
-            F.when(F.min("least") == F.max("least"), F.min("least")).alias("component"),
-            F.bit_xor(F.xxhash64("node.forward", *labels)).alias("signature"),
-        )
+    combined = spread.groupBy(F.col("node.id").alias("node")).agg(
+        F.when(F.min("least") == F.max("least"), F.min("least")).alias("component"),
+        F.bit_xor(F.xxhash64("node.forward", *labels)).alias("signature"),
     )
+    with materialized(combined) as stored:
+        release(spread)
+        yield stored

@@ -11,11 +11,18 @@ from scanwise.sources.scratch import materialize
 # A hot key is cut into parts of at most one in this many of an average task's rows.
 _PARTS_PER_TASK = 4
 
+# Files of over this many times the broadcast limit are not worth reading to measure their rows.
+_WORTH_MEASURING = 8
+_BYTES_PER_FIELD = 8
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table's files are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a stored table's rows, uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _WORTH_MEASURING * limit:
+        return False
+    row_bytes = f"octet_length(string(struct(*))) + {_BYTES_PER_FIELD * len(table.columns)}"
+    return table.coalesce(1).selectExpr(f"zeroifnull(sum({row_bytes}))").collect()[0][0] <= limit
 
 
 def lookup(
@@ -33,7 +40,7 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts if stored else materialize(facts), keys, how)(dimension)
+    return salted_join(facts if stored else materialize(facts), keys, how)(dimension.hint("merge"))
 
 
 def repeated_join(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

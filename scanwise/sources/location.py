@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,23 +73,24 @@ class Location:
 
     def make_folder_until_exit(self, prefix: str) -> Location:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder = OwnFolder(self, prefix)
         file_system, path = folder._resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
 
-    @contextmanager
-    def temporary_folder(self, prefix: str) -> Iterator[Location]:
-        """Create a uniquely named subfolder that is removed when the block ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = folder._resolve()
-        file_system.mkdirs(path)
-        try:
-            yield folder
-        finally:
-            file_system.delete(path, True)
-
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Location):
+    """A subfolder under a name that was unused until now, which may therefore be removed again."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)

@@ -6,18 +6,20 @@ and tells the optimiser its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from scanwise.session import concurrently
-from scanwise.sources.location import Location
+from scanwise.sources.location import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,7 +29,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table now and return that table."""
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    folder = OwnFolder(Location(spark, _application_folder(spark)), "table")
+    rows.write.parquet(folder.uri)
+    table = spark.read.schema(rows.schema).parquet(folder.uri)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def iterate(
+    state: DataFrame, advance: Callable[[DataFrame], DataFrame], unsettled: Column | str
+) -> DataFrame:
+    """Advance and store ``state`` until no row is ``unsettled``. Each round's table replaces the last."""
+    state = materialize(advance(state))
+    while not state.where(unsettled).isEmpty():
+        previous, state = state, materialize(advance(state))
+        release(previous)
+    return state
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -38,9 +62,11 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a long-running stream leaves nothing behind."""
-    spark = rows.sparkSession
-    with Location(spark, _application_folder(spark)).temporary_folder("batch") as folder:
-        yield _written(rows, (folder / "table").uri)
+    table = materialize(rows)
+    try:
+        yield table
+    finally:
+        release(table)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,11 +80,6 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _application_folder(spark: SparkSession) -> str:
     root = shared_folder(spark)
     key = (spark.sparkContext.applicationId, root)

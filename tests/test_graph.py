@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from scanwise.operators import graph
-from scanwise.operators.graph import doubling
 from scanwise.sources.scratch import materialize
 from tests.support import frame, rows, run_all
 
@@ -39,17 +38,8 @@ def hops_from(origin, links):
     return hops
 
 
-@pytest.fixture(scope="module", params=["doubling", "stepping"])
-def method(request):
-    with pytest.MonkeyPatch.context() as patch:
-        if request.param == "stepping":
-            patch.setattr(doubling, "BUDGET_FLOOR", 0)
-            patch.setattr(doubling, "BUDGET_PER_LINK", 0)
-        yield
-
-
 @pytest.fixture(scope="module")
-def found(spark, method):
+def found(spark):
     def stored(entries, schema="source string, target string"):
         return materialize(frame(spark, entries, schema).repartition(2))
 
@@ -77,11 +67,24 @@ def test_distances(found):
     assert found["all"].result() == [row for row in expected if row[0] != row[1]]
 
 
-def test_a_hub_whose_closure_would_be_huge_is_handled_by_stepping(spark):
+def test_a_hub_whose_closure_would_be_huge_needs_one_row_per_node(spark):
     spokes = spark.range(20_000).selectExpr("stack(2, id + 1, 0L, 0L, -id - 1) AS (source, target)")
     links = materialize(spokes)
-    assert doubling.all_paths(links) is None
+    amounts = materialize(spark.range(-20_000, 20_001).selectExpr("id AS node", "1 AS amount"))
+    weights = materialize(links.selectExpr("*", "if(source = 0, 0.5D / 20000, 0.5D) AS weight"))
     assert rows(graph.longest_paths(links).groupBy("depth").count()) == [(0, 20_000), (1, 1), (2, 20_000)]
+    assert graph.reachable(spark.range(1, 20_001).toDF("node"), links).count() == 40_001
+    assert graph.strong_components(links).where("node = component").count() == 40_001
+    assert rows(graph.damped_scores(amounts, weights).where("node = 0")) == [(0, 10_001)]
+
+
+def test_a_long_search_keeps_only_its_last_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    links = materialize(session.range(20).selectExpr("id AS source", "id + 1 AS target"))
+    assert graph.reachable(session.range(1).toDF("node"), links).count() == 21
+    assert len(list(tmp_path.glob("*/table-*"))) == 2
 
 
 def test_reachable(found):
