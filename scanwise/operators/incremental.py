@@ -1,8 +1,11 @@
-"""Keeping stored tables current one extract at a time, instead of rebuilding them."""
+"""Keeping stored tables current one extract at a time, instead of rebuilding them.
+
+Each merge writes the rows that its extract changes and no others, so a replayed extract writes none.
+"""
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.functions import sql_text
@@ -22,7 +25,7 @@ _REGISTRY = """
 _HISTORY = """
     table_id string, version int, from_snapshot bigint, to_snapshot bigint,
     created_at timestamp_ntz, partition_column string, cluster_columns string,
-    last_size_bytes bigint"""
+    last_size_bytes bigint, superseded int"""
 
 
 def each_extract(rows: DataFrame, key: str) -> Iterator[tuple[int, DataFrame]]:
@@ -31,27 +34,23 @@ def each_extract(rows: DataFrame, key: str) -> Iterator[tuple[int, DataFrame]]:
         yield extract_id, rows.where(F.col(key) == extract_id)
 
 
-def merged_log(spark: SparkSession, path: str, shard: Column | None = None) -> MergedTable:
+def merged_log(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``merge_log_batch`` maintains."""
-    return MergedTable(spark, path, _MERGED_LOG, job_shard() if shard is None else shard)
+    return MergedTable(spark, path, _MERGED_LOG, ["job_id"])
 
 
 def statement_registry(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``register_statements`` maintains."""
-    return MergedTable(spark, path, _REGISTRY)
+    return MergedTable(spark, path, _REGISTRY, ["statement_id"])
 
 
 def table_history(spark: SparkSession, path: str) -> MergedTable:
-    """The table that ``merge_snapshot`` maintains."""
-    return MergedTable(spark, path, _HISTORY)
-
-
-def job_shard(ids_per_shard: int = 2**24, shards: int = 4096) -> Column:
-    """Shards for a table of jobs. Ids roughly follow time, so a batch falls in few of them.
+    """The table that ``merge_snapshot`` maintains.
 
-    Choose ``ids_per_shard`` so that a batch's ids span a small part of all the shards.
+    ``superseded`` is 0 for a table's latest version and the version's number for the earlier ones. That
+    files them under keys of their own, which no later merge reads.
     """
-    return F.expr(f"pmod(job_id div {ids_per_shard:d}, {shards:d})")
+    return MergedTable(spark, path, _HISTORY, ["superseded", "table_id"])
 
 
 def merge_log_batch(table: MergedTable, batch: DataFrame) -> None:
@@ -61,7 +60,7 @@ def merge_log_batch(table: MergedTable, batch: DataFrame) -> None:
     changes nothing. The table also has each job's ``first_batch_id`` and its ``revisions``: how many
     batches restated its status, duration or bytes.
     """
-    table.merge(batch, _upsert_jobs)
+    table.merge(current_jobs(batch), _new_or_restated_jobs)
 
 
 def register_statements(registry: MergedTable, batch: DataFrame) -> None:
@@ -77,7 +76,7 @@ def register_statements(registry: MergedTable, batch: DataFrame) -> None:
         .agg(F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"))
         .withColumn("fingerprint", F.md5("template"))
     )
-    registry.merge(seen.select("*", statement_id()), _analyse_new_statements)
+    registry.merge(seen.select("*", statement_id()), _new_or_seen_again)
 
 
 def merge_snapshot(history: MergedTable, tables: DataFrame, snapshot_id: int) -> None:
@@ -86,72 +85,57 @@ def merge_snapshot(history: MergedTable, tables: DataFrame, snapshot_id: int) ->
     A version lasts while a table stays listed with the same creation time and layout. A snapshot
     that is not newer than the last one merged changes nothing.
     """
-    snapshot = F.lit(snapshot_id).cast("bigint")
-    listed = tables.select(
-        "table_id",
-        F.lit(1).alias("version"),
-        snapshot.alias("from_snapshot"),
-        F.lit(None).cast("bigint").alias("to_snapshot"),
-        "created_at",
-        "partition_column",
-        cluster_list(),
-        F.col("size_bytes").alias("last_size_bytes"),
-    )
-    history.merge(listed, lambda old, new: _advance_versions(old, new, snapshot), snapshot_id)
-
-
-def _side_by_side(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Per key, its stored row as the struct ``old`` and its update as ``new``; either may be null."""
-    old = stored.select(key, F.struct("*").alias("old"))
-    return old.join(updates.select(key, F.struct("*").alias("new")), key, "full")
-
-
-def _upsert_jobs(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    updates = current_jobs(batch).selectExpr("*", "batch_id AS first_batch_id", "0L AS revisions")
-    old, new = F.col("old"), F.col("new")
+    latest = history.read(F.col("superseded") == 0)
+    listed = tables.select("table_id", "created_at", "partition_column", cluster_list(), "size_bytes")
+    history.replace(latest, _advanced_versions(latest, listed, snapshot_id), snapshot_id)
 
-    def outcome(row: Column) -> Column:
-        return F.struct(row["status"], row["duration_ms"], row["bytes_scanned"])
 
-    restated = new.withField("first_batch_id", old["first_batch_id"]).withField(
-        "revisions", old["revisions"] + (outcome(old) != outcome(new)).cast("bigint")
+def _new_or_restated_jobs(jobs: DataFrame) -> DataFrame:
+    same_outcome = " AND ".join(f"{name} <=> old_{name}" for name in ("status", "duration_ms", "bytes_scanned"))
+    return jobs.where("old_batch_id IS NULL OR batch_id > old_batch_id").selectExpr(
+        "*",
+        "coalesce(old_first_batch_id, batch_id) AS first_batch_id",
+        f"coalesce(old_revisions + if({same_outcome}, 0, 1), 0) AS revisions",
     )
-    row = F.when(new["batch_id"] > old["batch_id"], restated).otherwise(F.coalesce(old, new))
-    return _side_by_side(stored, updates, "job_id").select(F.inline(F.array(row)))
 
 
-def _analyse_new_statements(registered: DataFrame, seen: DataFrame) -> DataFrame:
-    def either(name: str) -> Column:
-        return F.coalesce(f"old.{name}", f"new.{name}").alias(name)
-
+def _new_or_seen_again(seen: DataFrame) -> DataFrame:
+    known = F.expr("first_batch_id >= old_first_batch_id AND last_batch_id <= old_last_batch_id")
     # coalesce evaluates its second argument only for the statements that have no stored analysis.
-    tables_read = sql_text.tables_read("new.template", "new.default_dataset")
-    return _side_by_side(registered, seen, "statement_id").select(
-        "statement_id",
-        either("default_dataset"),
-        either("fingerprint"),
-        F.least("old.first_batch_id", "new.first_batch_id").alias("first_batch_id"),
-        F.greatest("old.last_batch_id", "new.last_batch_id").alias("last_batch_id"),
-        F.coalesce("old.kind", sql_text.kind("new.template")).alias("kind"),
-        F.coalesce("old.tables_read", tables_read).alias("tables_read"),
+    return seen.where(~known.eqNullSafe(True)).withColumns(
+        {
+            "first_batch_id": F.least("first_batch_id", "old_first_batch_id"),
+            "last_batch_id": F.greatest("last_batch_id", "old_last_batch_id"),
+            "kind": F.coalesce("old_kind", sql_text.kind()),
+            "tables_read": F.coalesce("old_tables_read", sql_text.tables_read()),
+        }
     )
 
 
-def _advance_versions(versions: DataFrame, listed: DataFrame, snapshot: Column) -> DataFrame:
-    in_order = Window.partitionBy("table_id").orderBy("from_snapshot")
-    is_listing = F.col("from_snapshot") == snapshot
-    state = F.struct("to_snapshot", "created_at", "partition_column", "cluster_columns")
-    compared = versions.unionByName(listed).withColumns(
-        {
-            "goes_on": state.eqNullSafe(F.lead(state).over(in_order)),
-            "absorbed": state.eqNullSafe(F.lag(state).over(in_order)),
-            "next_size": F.lead("last_size_bytes").over(in_order),
-            "version": F.row_number().over(in_order),
-        }
+def _advanced_versions(latest: DataFrame, listed: DataFrame, snapshot_id: int) -> DataFrame:
+    """What becomes of each table's latest version, and the version that follows it, if any."""
+    old, new, snapshot = F.col("old"), F.col("new"), F.lit(snapshot_id).cast("bigint")
+    layout = ("created_at", "partition_column", "cluster_columns")
+    same_layout = F.struct(*(old[name] for name in layout)) == F.struct(*(new[name] for name in layout))
+    goes_on = old.isNotNull() & new.isNotNull() & old["to_snapshot"].isNull() & same_layout
+    closed = old.withField("to_snapshot", F.coalesce("old.to_snapshot", snapshot)).withField(
+        "superseded", F.when(new.isNull(), 0).otherwise(old["version"])
+    )
+    opened = F.struct(
+        "table_id",
+        (F.zeroifnull("old.version") + 1).alias("version"),
+        snapshot.alias("from_snapshot"),
+        F.lit(None).cast("bigint").alias("to_snapshot"),
+        *(new[name].alias(name) for name in layout),
+        new["size_bytes"].alias("last_size_bytes"),
+        F.lit(0).alias("superseded"),
+    )
+    versions = F.array(
+        F.when(goes_on, old.withField("last_size_bytes", new["size_bytes"])).otherwise(closed),
+        F.when(new.isNotNull() & ~goes_on, opened),
+    )
+    return (
+        latest.select("table_id", F.struct("*").alias("old"))
+        .join(listed.select("table_id", F.struct("*").alias("new")), "table_id", "full")
+        .select(F.inline(F.array_compact(versions)))
     )
-    goes_on = F.col("goes_on")
-    advanced = {
-        "to_snapshot": F.coalesce("to_snapshot", F.when(~is_listing & ~goes_on, snapshot)),
-        "last_size_bytes": F.when(goes_on, F.col("next_size")).otherwise(F.col("last_size_bytes")),
-    }
-    return compared.where(~F.col("absorbed")).withColumns(advanced).select(*listed.columns)

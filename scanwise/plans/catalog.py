@@ -32,7 +32,7 @@ def catalog_history(spark: SparkSession, source: SourceLike, work_dir: str | Non
     raw = Workload(spark, source).catalog_tables
     for snapshot_id, listed in incremental.each_extract(raw, "snapshot_id"):
         incremental.merge_snapshot(history, unify.table_listings(listed), snapshot_id)
-    return history.read()
+    return history.read().drop("superseded")
 
 
 def column_schema_drift(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -23,7 +23,12 @@ _DEFINITIONS = {
         window_end timestamp_ntz NOT NULL, extracted_at timestamp_ntz NOT NULL""",
     "run_log_lines": "run_id string NOT NULL, line_no bigint NOT NULL, line string NOT NULL",
     "sql_scripts": "script_path string NOT NULL, sql_text string NOT NULL",
+    "job_table_scans": """
+        job_id bigint NOT NULL, dataset string NOT NULL, table_name string NOT NULL,
+        table_bytes bigint, partitions_read bigint, partitions_total bigint""",
 }
+# A modelling tool logs its jobs and views apart, in the same shapes.
+_DEFINITIONS |= {"transform_log": _DEFINITIONS["query_log"], "transform_views": _DEFINITIONS["catalog_views"]}
 
 # The column that tells which extract a row came from.
 EXTRACT_KEYS = {

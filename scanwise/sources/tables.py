@@ -3,26 +3,43 @@
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from enum import IntEnum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from scanwise.operators.scale.joins import fits_broadcast
+from scanwise.operators.scale.ordered import first_per_key
 from scanwise.session import concurrently, literal_rows
 from scanwise.sources.location import Location
 from scanwise.sources.scratch import materialized
 
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PROGRESS_FILE = "_progress.txt"
 
-# A merge into more shards than this regroups its rows first, or each task would write a file to each.
-_MAX_FILES_PER_TASK = 8
+# So many segments of one level are compacted into one of the next.
+_SEGMENTS_PER_LEVEL = 16
+
+
+class Progress(IntEnum):
+    """How far the advisor's stages have come with the tables of one folder."""
+
+    NONE = 0
+    UNIFIED = 1
+    ANALYSED = 2
+    COMPLETE = 3
 
 
 class MissingTableError(LookupError):
     """A table was never written, or its last write did not finish."""
 
 
+class UnfinishedRunError(RuntimeError):
+    """A folder's tables may be a mix of an earlier run's and those of a run that did not finish."""
+
+
 class TableStore:
     """A folder of tables, one Parquet subfolder each, through which the stages hand over.
 
@@ -59,6 +76,16 @@ class TableStore:
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
+    def mark(self, progress: Progress) -> None:
+        """Record up to which stage the tables belong together."""
+        (self.root / _PROGRESS_FILE).write_text(progress.name)
+
+    def require(self, progress: Progress) -> None:
+        """Raise unless the tables were marked as having come at least so far."""
+        marker = self.root / _PROGRESS_FILE
+        if Progress.__members__.get(marker.exists() and marker.read_text(), Progress.NONE) < progress:
+            raise UnfinishedRunError(f"the tables in {self.root.uri} are not {progress.name.lower()}")
+
 
 class AppendOnceTable:
     """A table that only grows, batch by batch, and never takes the same key twice.
@@ -95,67 +122,112 @@ class AppendOnceTable:
 class MergedTable:
     """A table that takes updates batch by batch and stays readable if a merge is interrupted.
 
-    Rows are spread over shards by the expression ``shard``, which must have a bounded number of
-    integer values and depend only on a row's key. A merge reads and rewrites just the shards that
-    its updates fall in. It writes them to a new folder and then publishes a small manifest that
-    names every shard's current folder. There may be one writer at a time.
+    A merge writes only the rows that change, as a new segment, and then publishes a small manifest that
+    lists the segments. Readers take each key's newest row. Segments of like age are compacted now and
+    then, so a row is rewritten a logarithmic number of times. There may be one writer at a time.
+
+    The first key column is never null and should rise with time, so that a merge skips most stored files.
+    Give an ascending ``batch`` number where applying the same change twice would do harm: a batch that is
+    not newer than the last one is skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, shard: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
         self.spark = spark
         self.schema = StructType.fromDDL(columns)
-        self.shard = shard
+        self.keys = list(keys)
+        self._stored_schema = StructType.fromDDL(f"{columns}, _deleted boolean, _version bigint")
         self._data = Location(spark, path) / "data"
         self._manifests = Location(spark, path) / "manifests"
         self._known_version: int | None = None
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``near``, only those in the same shards as the rows given."""
-        folders = self._manifest()["shards"]
-        return self._scan(folders, set(folders) if near is None else self._shards_of(near))
+    def read(self, key_filter: Column | None = None) -> DataFrame:
+        """The current rows. ``key_filter``, which may use only key columns, is applied to the files."""
+        return self._current(lambda rows: rows if key_filter is None else rows.where(key_filter))
 
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> None:
-        """Replace the shards that ``updates`` fall in by ``combine(their rows, updates)``.
+    def has_taken(self, batch: int | None) -> bool:
+        """Whether a batch of this number or a later one has been merged."""
+        latest = self._manifest()["batch"]
+        return None not in (batch, latest) and batch <= latest
 
-        Give an ascending ``batch`` number where merging the same updates twice would do harm: a
-        batch that is not newer than the last one is skipped.
-        """
-        manifest = self._manifest()
-        if None not in (batch, manifest["batch"]) and batch <= manifest["batch"]:
-            return
-        touched = self._shards_of(updates)
-        shard = F.lit(0) if self.shard is None else self.shard
-        merged = combine(self._scan(manifest["shards"], touched), updates)
-        rows = merged.select(*self.schema.names, shard.alias("shard"))
-        if len(touched) > _MAX_FILES_PER_TASK:
-            rows = rows.hint("rebalance", "shard")
+    def beside_stored(self, updates: DataFrame) -> DataFrame:
+        """The stored table ``updates``, with the current row of each key in columns called ``old_<name>``."""
+        leading, key = self.schema[self.keys[0]], F.struct(*self.keys).alias("_key")
 
-        version = manifest["version"] + 1
-        name = f"{version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet((self._data / name).uri, partitionBy="shard")
+        def near(rows: DataFrame) -> DataFrame:
+            # The bounds travel as text, which keeps zoneless times clear of the session's zone.
+            ends = updates.agg(*(end(leading.name).cast("string") for end in (F.min, F.max))).first()
+            rows = rows.where(F.col(leading.name).between(*(F.lit(end).cast(leading.dataType) for end in ends)))
+            if not fits_broadcast(updates.select(key)):
+                return rows
+            return rows.select("*", key).join(F.broadcast(updates.select(key)), "_key", "left_semi")
 
-        shards = {shard: kept for shard, kept in manifest["shards"].items() if shard not in touched}
-        shards |= dict.fromkeys(self._shards_in(name), name)
-        draft = self._data / name / "_manifest.json"
-        draft.write_text(json.dumps({"version": version, "batch": batch, "shards": shards}))
-        draft.move_to(self._manifest_file(version))
+        old = self._current(near).select(key, *(F.col(name).alias(f"old_{name}") for name in self.schema.names))
+        return updates.select("*", key).join(old, "_key", "left").drop("_key")
+
+    def merge(
+        self, updates: DataFrame, changes: Callable[[DataFrame], DataFrame], batch: int | None = None
+    ) -> None:
+        """Store ``changes(beside_stored(updates))``: the new rows of just the keys that change."""
+        if not self.has_taken(batch):
+            with materialized(updates) as offered:
+                self._commit(changes(self.beside_stored(offered)).withColumn("_deleted", F.lit(False)), batch)
+
+    def replace(self, before: DataFrame, after: DataFrame, batch: int | None = None) -> None:
+        """Make some current rows, ``before``, give way to ``after``, writing only the difference."""
+        if self.has_taken(batch):
+            return
+        old, new = (
+            rows.select(F.struct(*self.keys).alias("key"), F.struct(*self.schema.names).alias(side))
+            for rows, side in ((before, "old"), (after, "new"))
+        )
+        changed = old.join(new, "key", "full").where("NOT old <=> new")
+        marked = changed.selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
+        self._commit(marked.select("row.*", "_deleted"), batch)
 
     def superseded_folders(self) -> list[str]:
-        """Shard folders that neither the table nor a running merge uses, for a retention job."""
+        """Folders that neither the table nor a running merge uses, for a retention job."""
         manifest = self._manifest()
+        used = {name for name, _ in manifest["segments"]}
         return [
-            (self._data / name / shard).uri
+            (self._data / name).uri
             for name in self._data.names()
-            if int(name.partition("-")[0]) <= manifest["version"]
-            for shard in self._shards_in(name)
-            if manifest["shards"].get(shard) != name
+            if name not in used and int(name.partition("-")[0]) <= manifest["version"]
         ]
 
+    def _commit(self, changes: DataFrame, batch: int | None) -> None:
+        manifest = self._manifest()
+        version = manifest["version"] + 1
+
+        def segment(rows: DataFrame, level: int) -> tuple[str, int]:
+            name = f"{version:010d}-{uuid.uuid4().hex}"
+            rows.to(self._stored_schema).sortWithinPartitions(*self.keys).write.parquet((self._data / name).uri)
+            return name, level
+
+        segments = [*manifest["segments"], segment(changes.withColumn("_version", F.lit(version)), 0)]
+        while len(alike := [entry for entry in segments if entry[1] == segments[-1][1]]) >= _SEGMENTS_PER_LEVEL:
+            older = segments[: -len(alike)]
+            newest = self._newest(self._scan(alike).repartitionByRange(*self.keys))
+            segments = [*older, segment(newest if older else newest.where("NOT _deleted"), alike[0][1] + 1)]
+
+        draft = self._data / segments[-1][0] / "_manifest.json"
+        latest = manifest["batch"] if batch is None else batch
+        draft.write_text(json.dumps({"version": version, "batch": latest, "segments": segments}))
+        draft.move_to(self._manifest_file(version))
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        segments = self._manifest()["segments"]
+        if not segments:
+            return literal_rows(self.spark, [], self.schema)
+        rows = narrow(self._scan(segments))
+        return (self._newest(rows) if segments[1:] else rows).where("NOT _deleted").select(*self.schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, F.desc("_version"))
+
+    def _scan(self, segments: Sequence[Sequence]) -> DataFrame:
+        paths = ((self._data / name).uri for name, _ in segments)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+
     def _manifest(self) -> dict:
         """The newest manifest. The folder is listed once; after that only later numbers are tried."""
         if self._known_version is None:
@@ -163,22 +235,8 @@ class MergedTable:
         while self._manifest_file(self._known_version + 1).exists():
             self._known_version += 1
         if not self._known_version:
-            return {"version": 0, "batch": None, "shards": {}}
+            return {"version": 0, "batch": None, "segments": []}
         return json.loads(self._manifest_file(self._known_version).read_text())
 
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"{version:010d}.json"
-
-    def _shards_of(self, rows: DataFrame) -> set[str]:
-        if self.shard is None:
-            return {"shard=0"}
-        return {f"shard={row[0]}" for row in rows.select(self.shard).distinct().collect()}
-
-    def _shards_in(self, folder: str) -> list[str]:
-        return [name for name in (self._data / folder).names() if name.startswith("shard=")]
-
-    def _scan(self, folders: dict[str, str], shards: set[str]) -> DataFrame:
-        paths = [(self._data / folders[name] / name).uri for name in sorted(shards & folders.keys())]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)

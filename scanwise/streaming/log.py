@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scanwise.functions.common import failed, total
-from scanwise.functions.times import HOUR, floor_time
-from scanwise.operators.incremental import job_shard
+from scanwise.functions.times import HOUR, SECOND, floor_time, instant, plus_micros
 from scanwise.operators.scale.sessions import cell_of, with_session_start
-from scanwise.operators.unify import current_jobs, newest_rows
+from scanwise.operators.unify import current_jobs
 from scanwise.schemas import schema_of
 from scanwise.sources.scratch import materialized
 from scanwise.sources.tables import AppendOnceTable, MergedTable
@@ -23,7 +22,7 @@ _USAGE = """
 _FAILURES = "job_id bigint, user_name string, start_ts timestamp_ntz"
 _FAILURE_KEY = ("job_id", "user_name", "start_ts")
 _BURSTS = "user_name string, first_ts timestamp_ntz, last_ts timestamp_ntz, failures bigint"
-_USER_SHARDS = 16
+_IS_NEWS = "old_batch_id IS NULL OR batch_id > old_batch_id"
 
 
 class LandingIngest(StreamJob):
@@ -39,13 +38,12 @@ class LandingIngest(StreamJob):
 class UnifiedLog(StreamJob):
     """Keeps each job's state from its highest batch, in whatever order the rows arrive.
 
-    The table is its own state: a micro-batch rewrites only the shards that its jobs fall in.
+    The table is its own state: a micro-batch writes only the jobs that it brings or restates.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shard: Column | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        shard = job_shard() if shard is None else shard
-        self.jobs = MergedTable(spark, self._path("jobs"), _JOB_STATE, shard)
+        self.jobs = MergedTable(spark, self._path("jobs"), _JOB_STATE, ["job_id"])
 
     def read(self) -> DataFrame:
         return self.jobs.read()
@@ -54,12 +52,12 @@ class UnifiedLog(StreamJob):
         return stream.drop("query_text", "labels_json").writeStream.foreachBatch(self._apply)
 
     def _apply(self, rows: DataFrame, micro_batch: int) -> None:
-        with materialized(current_jobs(rows).select(*self.jobs.schema.names)) as updates:
-            self._before_merge(updates, micro_batch)
-            self.jobs.merge(updates, lambda stored, new: newest_rows(stored.unionByName(new)))
+        updates = current_jobs(rows).select(*self.jobs.schema.names)
+        self.jobs.merge(updates, lambda jobs: self._take_note(jobs.where(_IS_NEWS), micro_batch))
 
-    def _before_merge(self, updates: DataFrame, micro_batch: int) -> None:
-        """A hook for work that needs the job table as it was before this micro-batch."""
+    def _take_note(self, news: DataFrame, micro_batch: int) -> DataFrame:
+        """A hook that sees the changing jobs beside their old rows, before they are stored."""
+        return news
 
 
 class HourlyUsage(UnifiedLog):
@@ -69,22 +67,21 @@ class HourlyUsage(UnifiedLog):
     replayed after a crash between the two therefore counts nothing twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shard: Column | None = None):
-        super().__init__(spark, folder, shard)
-        self.usage = MergedTable(spark, self._path("usage"), _USAGE, F.month("hour_start"))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.usage = MergedTable(spark, self._path("usage"), _USAGE, ["hour_start", "default_dataset"])
 
     def read(self) -> DataFrame:
-        return self.usage.read()
+        return self.usage.read().where(F.col("jobs") > 0)
 
-    def _before_merge(self, updates: DataFrame, micro_batch: int) -> None:
-        def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
-            return rows.select("job_id", F.struct("*", F.lit(sign).alias("sign")).alias(name))
+    def _take_note(self, news: DataFrame, micro_batch: int) -> DataFrame:
+        def signed(prefix: str, sign: int) -> Column:
+            counted = ("start_ts", "default_dataset", "status", "bytes_scanned")
+            return F.struct(*(F.col(prefix + name).alias(name) for name in counted), F.lit(sign).alias("sign"))
 
         corrections = (
-            signed(updates, 1, "new")
-            .join(signed(self.jobs.read(near=updates), -1, "old"), "job_id", "left")
-            .where("old IS NULL OR new.batch_id > old.batch_id")
-            .select(F.inline(F.array_compact(F.array("new", "old"))))
+            news.select(F.inline(F.array(signed("", 1), signed("old_", -1))))
+            .where(F.col("start_ts").isNotNull())
             .groupBy(floor_time(F.col("start_ts"), HOUR).alias("hour_start"), "default_dataset")
             .agg(
                 total("sign").alias("jobs"),
@@ -93,8 +90,8 @@ class HourlyUsage(UnifiedLog):
                 total(F.col("sign") * F.col("bytes_scanned")).alias("total_bytes"),
             )
         )
-        with materialized(corrections) as stored:
-            self.usage.merge(stored, _add_usage, micro_batch)
+        self.usage.merge(corrections, _add_usage, micro_batch)
+        return news
 
 
 class FailureBursts(StreamJob):
@@ -110,8 +107,7 @@ class FailureBursts(StreamJob):
         self.gap_seconds = gap_seconds
         self.min_failures = min_failures
         self.failures = AppendOnceTable(spark, self._path("failures"), _FAILURES, _FAILURE_KEY)
-        user_shard = F.pmod(F.xxhash64("user_name"), F.lit(_USER_SHARDS))
-        self.bursts = MergedTable(spark, self._path("bursts"), _BURSTS, user_shard)
+        self.bursts = MergedTable(spark, self._path("bursts"), _BURSTS, ["last_ts", "user_name"])
 
     def read(self) -> DataFrame:
         return self.bursts.read().where(F.col("failures") >= self.min_failures)
@@ -123,7 +119,13 @@ class FailureBursts(StreamJob):
         lone = self.failures.append(failures, micro_batch).selectExpr(
             "user_name", "start_ts AS first_ts", "start_ts AS last_ts", "1L AS failures"
         )
-        self.bursts.merge(lone, self._join_bursts, micro_batch)
+        earliest = lone.agg(F.min("first_ts")).first()[0]
+        if earliest is None:
+            return
+        in_reach = F.col("last_ts") >= plus_micros(instant(earliest), -self.gap_seconds * SECOND)
+        near = self.bursts.read(in_reach).join(lone.select("user_name").distinct(), "user_name", "left_semi")
+        with materialized(near) as before:
+            self.bursts.replace(before, self._join_bursts(before, lone), micro_batch)
 
     def _join_bursts(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         extent = (
@@ -137,11 +139,7 @@ class FailureBursts(StreamJob):
         return joined.groupBy("user_name", "session_start").agg(*extent)
 
 
-def _add_usage(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    keys, measures = stored.columns[:2], stored.columns[2:]
-    return (
-        stored.unionByName(corrections)
-        .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .where(F.col("jobs") > 0)
-    )
+def _add_usage(corrections: DataFrame) -> DataFrame:
+    measures = ("jobs", "failures", "running", "total_bytes")
+    changing = corrections.where(" OR ".join(f"{name} != 0" for name in measures))
+    return changing.withColumns({name: F.col(name) + F.zeroifnull(f"old_{name}") for name in measures})

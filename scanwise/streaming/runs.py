@@ -6,49 +6,46 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scanwise.functions.times import SECOND, micros_between
 from scanwise.operators import run_reports
-from scanwise.sources.scratch import materialized
 from scanwise.sources.tables import MergedTable
 from scanwise.streaming.job import StreamJob
 
 _RUNS = """
-    run_id string, state string, current_step int, error_lines bigint, last_ts timestamp_ntz,
-    status string"""
+    run_id string, current_step int, error_lines bigint, last_ts timestamp_ntz,
+    verdict struct<line_no bigint, message string>"""
 
 
 class RunMonitor(StreamJob):
     """Keeps each run's state: SUCCESS, FAILURE, RUNNING, or STALLED once it has long been silent.
 
-    Silence is measured against the newest line of any run, not against the clock.
+    Silence is measured against the newest line of any run, not against the clock. The table is the only
+    state, and a micro-batch writes just the runs that it has lines of.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stalled_seconds: int = 3600):
         super().__init__(spark, folder)
         self.stalled_seconds = stalled_seconds
-        self.runs = MergedTable(spark, self._path("runs"), _RUNS)
+        self.runs = MergedTable(spark, self._path("runs"), _RUNS, ["run_id"])
 
     def read(self) -> DataFrame:
-        return self.runs.read().drop("status")
+        runs = self.runs.read()
+        silence = micros_between(F.col("last_ts"), runs.agg(F.max("last_ts")).scalar())
+        open_state = F.when(silence > self.stalled_seconds * SECOND, "STALLED").otherwise("RUNNING")
+        state = F.coalesce(run_reports.status_of(F.col("verdict")), open_state)
+        return runs.select("run_id", state.alias("state"), "current_step", "error_lines", "last_ts")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        progress = (
-            run_reports.parse(stream)
-            .groupBy("run_id")
-            .agg(
-                F.zeroifnull(F.max(run_reports.banner_step())).alias("current_step"),
-                F.count_if(F.col("level") == "ERROR").alias("error_lines"),
-                F.max("ts").alias("last_ts"),
-                run_reports.status_of(F.max(run_reports.verdict())).alias("status"),
-            )
+        return run_reports.parse(stream).writeStream.foreachBatch(self._apply)
+
+    def _apply(self, messages: DataFrame, micro_batch: int) -> None:
+        progress = messages.groupBy("run_id").agg(
+            F.zeroifnull(F.max(run_reports.banner_step())).alias("current_step"),
+            F.count_if(F.col("level") == "ERROR").alias("error_lines"),
+            F.max("ts").alias("last_ts"),
+            F.max(run_reports.verdict()).alias("verdict"),
         )
-        return progress.writeStream.outputMode("update").foreachBatch(self._apply)
+        self.runs.merge(progress, _add_progress, micro_batch)
 
-    def _apply(self, advanced: DataFrame, _micro_batch: int) -> None:
-        with materialized(advanced) as updates:
-            self.runs.merge(updates, self._restate)
 
-    def _restate(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """Replace the runs that advanced, and restate all open runs by the newest line time."""
-        runs = stored.drop("state").join(updates, "run_id", "left_anti").unionByName(updates)
-        silence = micros_between(F.col("last_ts"), runs.agg(F.max("last_ts")).scalar())
-        open_state = F.when(silence > self.stalled_seconds * SECOND, "STALLED").otherwise("RUNNING")
-        return runs.withColumn("state", F.coalesce("status", open_state))
+def _add_progress(runs: DataFrame) -> DataFrame:
+    furthest = {name: F.greatest(name, f"old_{name}") for name in ("current_step", "last_ts", "verdict")}
+    return runs.withColumns(furthest | {"error_lines": F.col("error_lines") + F.zeroifnull("old_error_lines")})

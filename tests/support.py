@@ -24,6 +24,9 @@ TABLES = (
     "extract_batches",
     "run_log_lines",
     "sql_scripts",
+    "job_table_scans",
+    "transform_log",
+    "transform_views",
 )
 
 NOON = datetime(2024, 1, 10, 12)
@@ -82,6 +85,10 @@ def view(table_name: str, view_sql: str | None, **changes) -> dict:
     return {"dataset": "d", "table_name": table_name, "view_sql": view_sql, "snapshot_id": 1} | changes
 
 
+def scan(job_id: int, table_name: str, table_bytes: int | None = 10, **changes) -> dict:
+    return {"job_id": job_id, "dataset": "d", "table_name": table_name, "table_bytes": table_bytes} | changes
+
+
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema_of(name).toNullable())), path)
@@ -110,6 +117,11 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_written(folder: Path) -> int:
+    """The rows in all Parquet files that were ever written under a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 def duck(source: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a source's tables as views."""
     connection = duckdb.connect()

@@ -69,7 +69,7 @@ def test_a_crash_between_the_two_usage_tables_counts_nothing_twice(spark, tmp_pa
     HourlyUsage(spark, tmp_path / "usage").catch_up(arrive("a", job(1, status="RUNNING")))
     stream = arrive("b", job(1, batch_id=2, start_ts=at(3600), status="FAILED", bytes_scanned=7))
     crashing = HourlyUsage(spark, tmp_path / "usage")
-    crashing.jobs.merge = crash
+    crashing.jobs._commit = crash
     with pytest.raises(StreamingQueryException, match="storage is gone"):
         crashing.catch_up(stream)
 

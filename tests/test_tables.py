@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from scanwise.operators import incremental, unify
 from scanwise.plans import catalog, ingest
-from scanwise.sources.database import embedded_database
+from scanwise.sources import tables
+from scanwise.sources.database import Database, embedded_database
 from scanwise.sources.extract import Source
 from scanwise.sources.publish import LoadMismatchError, load_database
 from scanwise.sources.scratch import materialize, materialized, shared_folder
 from scanwise.sources.tables import AppendOnceTable, MergedTable, MissingTableError, TableStore
-from tests.support import at, columns, frame, job, rows, table, write_source
+from tests.support import at, columns, frame, job, rows, rows_written, table, write_source
 
 
 def failing_midway(result):
@@ -41,23 +42,39 @@ def test_a_half_written_table_cannot_be_read(spark, tmp_path):
     assert rows(store.read("numbers")) == [(0,), (1,)]
 
 
-def test_a_merge_rewrites_only_its_shards_and_survives_interruption(spark, tmp_path):
-    numbers = MergedTable(spark, tmp_path, "id bigint", F.expr("id div 10"))
+def test_a_merge_leaves_stored_files_alone_and_survives_interruption(spark, tmp_path):
+    numbers = MergedTable(spark, tmp_path, "id bigint, seen int", ["id"])
+
+    def counted(offered):
+        return offered.selectExpr("id", "zeroifnull(old_seen) + 1 AS seen")
 
     def add(*ids, batch=None):
-        numbers.merge(frame(spark, zip(ids), "id bigint"), lambda old, new: old.union(new), batch)
+        numbers.merge(frame(spark, zip(ids), "id bigint"), counted, batch)
 
     add(1, 11)
-    untouched = {path for path in numbers.read().inputFiles() if "shard=1" in path}
+    untouched = set(numbers.read().inputFiles())
     with pytest.raises(Exception, match="stop"):
-        numbers.merge(spark.range(10), lambda old, new: failing_midway(new))
-    assert rows(numbers.read()) == [(1,), (11,)]
-
-    add(2, batch=7)
-    add(2, batch=7)
-    assert rows(numbers.read()) == [(1,), (2,), (11,)]
-    assert untouched and untouched < set(numbers.read().inputFiles())
-    assert len(numbers.superseded_folders()) == 1
+        numbers.merge(spark.range(10), lambda offered: failing_midway(counted(offered)))
+    assert rows(numbers.read()) == [(1, 1), (11, 1)]
+
+    add(1, 2, batch=7)
+    add(1, 2, batch=7)
+    assert rows(numbers.read()) == [(1, 2), (2, 1), (11, 1)]
+    assert untouched < set(numbers.read().inputFiles())
+    assert rows_written(tmp_path) == 4
+
+
+def test_compaction_keeps_the_newest_rows_and_the_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SEGMENTS_PER_LEVEL", 2)
+    window = MergedTable(spark, tmp_path, "id bigint, step int", ["id"])
+    for step in range(7):
+        window.replace(window.read(), spark.range(step, step + 3).withColumn("step", F.lit(step // 2)))
+        assert rows(window.read()) == [(n, step // 2) for n in range(step, step + 3)]
+    in_use = {Path(path).parent.name for path in window.read().inputFiles()}
+    assert len(in_use) == 3
+    assert {Path(path).name for path in window.superseded_folders()} == (
+        {path.name for path in (tmp_path / "data").iterdir()} - in_use
+    )
 
 
 def test_an_appended_key_is_new_only_in_its_first_batch(spark, tmp_path):
@@ -118,7 +135,7 @@ def test_a_registered_statement_is_not_analysed_again(spark, tmp_path):
     raw = Source(spark, write_source(tmp_path / "source", query_log=log)).read("query_log")
     registry = incremental.statement_registry(spark, tmp_path / "registry")
     incremental.register_statements(registry, raw.where("batch_id = 1"))
-    registry.merge(raw, lambda stored, _: stored.withColumn("tables_read", F.lit(["marker"])))
+    registry.replace(registry.read(), registry.read().withColumn("tables_read", F.lit(["marker"])))
     incremental.register_statements(registry, raw.where("batch_id = 2"))
     assert rows(registry.read(), "first_batch_id", "last_batch_id", "tables_read") == [
         (1, 2, ["marker"]),
@@ -173,6 +190,17 @@ def test_a_database_returns_exactly_what_was_loaded(spark, tmp_path):
             assert rows(Source(spark, database.url).read(name)) == rows(files.read(name))
 
 
+def test_one_snapshot_is_read_over_several_connections(spark, tmp_path):
+    names = [*(f"t{n}" for n in range(200)), "", "it's", "Ünï", "ZZ"]
+    files = Source(spark, write_source(tmp_path, catalog_tables=list(map(table, names))))
+    with embedded_database(spark) as database:
+        database.write("catalog_tables", files.read("catalog_tables"))
+        read = Database(spark, database.url, max_connections=4).read("catalog_tables")
+        shares = rows(read.groupBy(F.spark_partition_id()).count(), "count")
+        assert len(shares) == 4 and all(45 <= count <= 60 for (count,) in shares)
+        assert rows(read, "table_name") == sorted(zip(names))
+
+
 def test_a_load_that_doubles_rows_is_repeated_and_then_refused(spark, tmp_path):
     files = Source(spark, write_source(tmp_path, query_log=[job(1)]))
     with embedded_database(spark) as database:
