@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanwise.functions.times import instant
 from scanwise.operators.unify import extract_ids
 from scanwise.schemas import EXTRACT_KEYS, conform, schema_of
 from scanwise.session import concurrently
 from scanwise.sources.database import Database
 from scanwise.sources.landing import Landing
 from scanwise.sources.location import Location
+from scanwise.sources.scope import Scope
 from scanwise.sources.scratch import materialize
-from scanwise.sources.tables import TableStore
+from scanwise.sources.tables import Progress, TableStore
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Source:
         spark: The session to read with.
         address: A JDBC URL, or a folder of exports in which each table is a Parquet file or folder
             called ``<table>.parquet``.
-        jdbc_options: Spark's JDBC options, such as ``user`` and ``password``.
+        jdbc_options: Spark's JDBC options, such as ``user``, ``password`` and ``numPartitions``.
         analysed: The tables of a finished advisor run over this source. Reports then start from its
             unified and analysed log instead of working through the raw one again.
     """
@@ -36,6 +36,10 @@ class Source:
     jdbc_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     analysed: TableStore | None = None
 
+    def __post_init__(self):
+        if self.analysed:
+            self.analysed.require(Progress.COMPLETE)
+
     @property
     def is_database(self) -> bool:
         """Whether the address is a JDBC URL."""
@@ -100,9 +104,7 @@ def extract_catalog(
 
     def land(table: str, rows: DataFrame, identifier: str) -> None:
         rows = rows.withColumns({n: F.lower(n) for n in ("dataset", "table_name", identifier)})
-        if datasets is not None:
-            rows = rows.where(F.col("dataset").isin([name.lower() for name in datasets]))
-        landing.replace(table, snapshot_id, rows)
+        landing.replace(table, snapshot_id, rows, Scope(datasets=None if datasets is None else tuple(datasets)))
 
     tables = tables.withColumn("cluster_columns", F.transform("cluster_columns", F.lower))
     concurrently(
@@ -126,17 +128,13 @@ def extract_query_log(
     again, so a batch that spans two adjoining windows keeps the rows of both. With ``batch_id`` only
     that batch is extracted, and it is replaced whole, even if no row is left for it.
     """
-    in_window = F.lit(True)
-    if start is not None:
-        in_window &= F.col("start_ts") >= instant(start)
-    if end is not None:
-        in_window &= F.col("start_ts") < instant(end)
-    rows = source.read("query_log").where(in_window)
+    window = Scope(start, end)
+    rows = source.read("query_log").where(window.holds())
     if batch_id is not None:
-        landing.replace("query_log", batch_id, rows)
+        landing.replace("query_log", batch_id, rows, window)
         return
     if (start or end) and landing.has("query_log"):
         of_same_batches = F.col("batch_id").isin(extract_ids(rows, "batch_id"))
-        kept = landing.load("query_log").drop("source_file").where(of_same_batches & ~in_window)
+        kept = landing.load("query_log").drop("source_file").where(of_same_batches & ~window.holds())
         rows = rows.unionByName(materialize(kept))
-    landing.land("query_log", rows)
+    landing.land("query_log", rows, window)

@@ -73,7 +73,7 @@ def test_a_report_without_texts_does_not_read_them(spark, sample):
 
 def test_the_extract_window_reaches_the_scan(spark, sample, tmp_path):
     class Recorder(Landing):
-        def land(self, _, rows):
+        def land(self, _table, rows, _scope):
             self.plan = physical_plan(rows)
 
     landing = Recorder(spark, tmp_path)
