@@ -55,7 +55,6 @@ _COMPARISON = (
 )
 _EQUALITY = rf" (?=({NAME} = {NAME}))"
 _SELECT_STAR = r"select (?<!\wselect )(?:distinct )?(?:\w++\.)?\*"
-_DATE_BOUND = r"(?<!\w)(\w++\s*+(?:>=|>|=|\bbetween)\s*+(?:date|timestamp)?\s*+'\d{4}-\d\d-\d\d)"
 _TRIPLE = r" (?=([^ ]++ [^ ]++ [^ ]++))"
 
 
@@ -64,12 +63,12 @@ def template(text: str) -> Column:
 
     An IN list of any length becomes ``in ( ? )``, so runs of one query shape share a template.
     """
-    return F.trim(F.expr(_replaced(f"lower({text})", _MASKING_RULES + _LAYOUT_RULES)))
+    return F.trim(F.expr(_replaced(_lowered(text), _MASKING_RULES + _LAYOUT_RULES)))
 
 
 def mask(text: str) -> Column:
     """The first half of ``template``: lower case, no comments, and ``?`` for each literal."""
-    return F.expr(_replaced(f"lower({text})", _MASKING_RULES))
+    return F.expr(_replaced(_lowered(text), _MASKING_RULES))
 
 
 def lay_out(masked: str) -> Column:
@@ -77,6 +76,17 @@ def lay_out(masked: str) -> Column:
     return F.trim(F.expr(_replaced(masked, _LAYOUT_RULES)))
 
 
+def dated_template(text: str) -> Column:
+    """Like ``template``, but numbers stay, and a string becomes ``'`` and the date it starts with, if any."""
+    dated = rf"(?=['/-])(?:(?='(\d{{4}}-\d\d-\d\d)?){STRING}|{COMMENT})"
+    return F.trim(F.expr(_replaced(_lowered(text), [(dated, " $2$1 "), *_LAYOUT_RULES])))
+
+
+def has_open_comment(text: str) -> Column:
+    """Whether a ``/*`` follows the last ``*/``. Matching ``COMMENT`` in such a text takes quadratic time."""
+    return F.substring_index(text, "*/", -1).contains("/*")
+
+
 def opening(text: str) -> Column:
     """A stand-in for the template that has the same ``keyword`` and ``kind``.
 
@@ -139,13 +149,6 @@ def equalities(template: str = "template") -> Column:
     return _each_pair(template, _EQUALITY, one=_column_at(1), other=_column_at(-1))
 
 
-def earliest_date(text: str, column_name: str) -> Column:
-    """The earliest date literal that a raw text sets as a lower bound on the column ``column_name`` holds."""
-    uncommented = _replaced(f"lower({text})", [(f"({STRING})|{COMMENT}", "$1 ")])
-    on_column = f"filter({_all(uncommented, _DATE_BOUND)}, b -> regexp_substr(b, r'\\w+') = {column_name})"
-    return F.expr(f"array_min(transform({on_column}, b -> try_cast(right(b, 10) AS date)))")
-
-
 def column_names(template: str = "template") -> Column:
     """The last segment of every name in a template: all that could be a column."""
     return F.expr(_each(template, f" ({NAME})", "substring_index(found, '.', -1)"))
@@ -197,6 +200,16 @@ def subqueries(template: str = "template") -> Column:
     return F.expr(f"if(contains({template}, '( select '), array_distinct({found}), array())")
 
 
+def _lowered(text: str) -> str:
+    """SQL for the text in lower case, in which no ``/*`` that never closes can start a search for its end.
+
+    Each gets a semicolon in the middle, which the layout rules take out again.
+    """
+    tail = f"substring_index({text}, '*/', -1)"
+    defused = f"concat(left({text}, length({text}) - length({tail})), replace({tail}, '/*', '/;*'))"
+    return f"lower(if(contains({text}, '/*') AND contains({tail}, '/*'), {defused}, {text}))"
+
+
 def _replaced(text: str, rules: Sequence[tuple[str, str]]) -> str:
     for pattern, replacement in rules:
         text = f"regexp_replace({text}, {_quoted(pattern)}, {_quoted(replacement)})"

@@ -5,6 +5,7 @@ The malformed statements are made up for these tests.
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,3 +199,15 @@ def test_patterns_agree_with_a_token_walk_on_random_texts(read, finding, by_toke
         assert sorted(read[text][finding]) == expected, text
         hits += len(expected)
     assert hits > 50
+
+
+def test_comments_that_never_close_take_no_longer_than_plain_text(spark):
+    def timed(text):
+        began = time.monotonic()
+        (template,) = frame(spark, [(text,)], "text string").select(sql_text.template("text")).first()
+        return template, time.monotonic() - began
+
+    _, plain_seconds = timed("ab " * 70_000)
+    template, seconds = timed("a /* b */ " + "/* " * 70_000 + "'c' -- d")
+    assert template == "a " + "/* " * 70_000 + "?"
+    assert seconds < plain_seconds + 2
