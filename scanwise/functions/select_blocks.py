@@ -1,4 +1,4 @@
-"""Cutting a writing statement's template into flat SELECT blocks, for column lineage.
+"""Cutting a statement's template into flat SELECT blocks.
 
 In a block, a subquery is replaced by ``#n``, the number of its own block. Within other parentheses
 the spaces become tabs, and line feeds further in. A space therefore only ever separates tokens of
@@ -12,33 +12,45 @@ from scanwise.functions.common import last_segment, let, matches
 from scanwise.functions.sql_text import NAME, WRITE_OPENING
 
 # Words that can stand in an expression without naming a column.
-_EXPRESSION_WORDS = (
+EXPRESSION_WORDS = (
     "all|and|as|asc|between|by|case|current|current_date|current_timestamp|desc|distinct|else|end"
     "|false|following|from|in|interval|is|like|not|null|or|order|partition|preceding|range|row|rows"
     "|then|true|unbounded|when"
 )
 # Words that can follow a table without being its alias.
-_JOIN_WORDS = "cross|full|inner|join|left|natural|on|right|using"
-_CLAUSE_END = r"(?= (?:where|group by|having|qualify|window|order by|limit) | *$)"
+JOIN_WORDS = "cross|full|inner|join|left|natural|on|right|using"
+# What date functions take as a unit, though a column may be called the same.
+_DATE_PARTS = "(?:micro|milli)?second|minute|hour|day|dayofweek|dayofyear|(?:iso)?week|month|quarter|(?:iso)?year"
+_DATE_FUNCTION = r"\b(?:(?:date|datetime|time|timestamp)_?(?:add|diff|part|sub|trunc)|last_day)\s\("
+CLAUSE_END = r"(?= (?:where|group by|having|qualify|window|order by|limit) | *$)"
 
 _REFERENCE = r"[a-z_][a-z0-9_.]*+|#\d++"
 _USED = (
-    rf"(?<!\S)(?<!\sas\s)(?<!extract\s\(\s)(?<!interval\s\?\s)(?!(?:{_EXPRESSION_WORDS})(?!\S))"
+    rf"(?<!\S)(?<!\sas\s)(?<!extract\s\(\s)(?<!interval\s\?\s)(?!(?:{EXPRESSION_WORDS})(?!\S))"
     rf"({_REFERENCE})(?!\S)(?!\s[(?])"
 )
 _ALIAS = (
-    rf"(?: as|(?<=[\w)?])(?<!\b(?:{_EXPRESSION_WORDS})(?<!end|null))(?<!interval \?))"
-    rf" (?!(?:{_EXPRESSION_WORDS})$)([^\s\d()?*+/|.#-][^\s().]*)$"
+    rf"(?: as|(?<=[\w)?])(?<!\b(?:{EXPRESSION_WORDS})(?<!end|null))(?<!interval \?))"
+    rf" (?!(?:{EXPRESSION_WORDS})$)([^\s\d()?*+/|.#-][^\s().]*)$"
 )
-_INPUT = rf"(?:^|(?<= ,) |(?<= join) )((?:{NAME}|#\d+)(?! \()(?: as)?(?: (?!(?:{_JOIN_WORDS}) ){NAME})?)"
-_WITH_ENTRY = rf" (?:with(?: recursive)?|,) ({NAME}) as (#\d+)"
+_LIST = r" \(\t[^ ]*\t\)"
+_INPUT = (
+    rf"^({NAME}(?! \()|#\d++)(?: as)?(?: (?!(?:{JOIN_WORDS})(?![^ ]))({NAME})({_LIST})?)?(?: using({_LIST}))?"
+)
+_WITH_ENTRY = rf" (?:with(?: recursive)?|,) ({NAME})({_LIST})? as (#\d+)"
+_INSERT = rf" insert({_LIST})? values \(\t([^ ]*)\t\)"
+_STAR = rf"^((?:[\w.]+\.)?\*)(?: (?:except|exclude)({_LIST}))?$"
 
+# In a join's list of shared columns: all that both sides have.
+NATURAL = "*"
+# Before a number, the name of a value that a statement gives by its position.
+POSITION = "@"
 
-def blocks(template: Column) -> Column:
+
+def flat_blocks(template: Column) -> Column:
     """The statement's blocks in the order in which they end, so the outermost is last.
 
-    An UPDATE or MERGE is restated as the SELECT of the values it assigns. Null if a parenthesis is
-    left open.
+    Null if a parenthesis is left open.
     """
 
     def step(state: Column, piece: Column) -> Column:
@@ -60,114 +72,142 @@ def blocks(template: Column) -> Column:
     def finish(state: Column) -> Column:
         outermost = F.get(state["open"], 0)
         is_closed = (F.size(state["open"]) == 1) & outermost.isNotNull()
-        return F.when(is_closed, F.array_append(state["done"], _as_select(outermost)))
+        return F.when(is_closed, F.array_append(state["done"], outermost))
 
-    pieces = matches(F.concat(F.lit("("), template), r"[()][^()]*", 0)
+    compared = F.regexp_replace(template, " is (?:not )?distinct from ", " <> ")
+    pieces = matches(F.concat(F.lit("("), compared), r"[()][^()]*", 0)
     start = F.expr("struct(array()::array<string> AS open, array()::array<string> AS done)")
     return F.aggregate(pieces, start, step, finish)
 
 
-def block_names(blocks: Column) -> Column:
-    """The name that a WITH clause gives each block, or its ``#n``."""
+def blocks(template: Column) -> Column:
+    """``flat_blocks`` of a writing statement; an UPDATE or MERGE becomes the SELECT of what it assigns."""
 
-    def name_in(text: Column, index: Column) -> Column:
-        number = F.concat(F.lit("#"), (index + 1).cast("string"))
-        place = F.array_position(matches(text, _WITH_ENTRY, 2), number).cast("int")
-        return F.coalesce(F.get(matches(text, _WITH_ENTRY), place - 1), number)
+    def restated(found: Column) -> Column:
+        return F.array_append(F.slice(found, 1, F.size(found) - 1), _as_select(F.element_at(found, -1)))
 
-    return let(
-        F.array_join(blocks, " "), lambda text: F.transform(blocks, lambda _, i: name_in(text, i))
-    )
+    return let(flat_blocks(template), restated)
 
 
-def levels(blocks: Column, names: Column) -> Column:
-    """For each block, 1 more than the highest level among the earlier blocks that it mentions."""
+def block_names(blocks: Column) -> Column:
+    """``(name, renames)`` for each block: what a WITH clause calls it and its columns, or else ``#n``."""
+
+    def entry(text: Column, index: Column) -> Column:
+        number = F.concat(F.lit("#"), (index + 1).cast("string"))
+        found = F.get(F.filter(text, lambda one: one.endswith(number)), 0)
+        name = F.coalesce(F.regexp_extract(found, _WITH_ENTRY, 1), number)
+        return F.struct(name.alias("name"), _names(F.regexp_extract(found, _WITH_ENTRY, 2)).alias("renames"))
 
-    def step(found: Column, block: Column) -> Column:
-        def mentioned(_: Column, index: Column) -> Column:
-            spellings = F.array(F.get(names, index), F.concat(F.lit("#"), (index + 1).cast("string")))
-            return F.arrays_overlap(F.split(block, r"\s"), spellings)
+    entries = matches(F.concat(F.lit(" "), F.array_join(blocks, " ")), _WITH_ENTRY, 0)
+    return let(entries, lambda text: F.transform(blocks, lambda _, index: entry(text, index)))
 
-        return F.array_append(found, F.coalesce(F.array_max(F.filter(found, mentioned)), F.lit(0)) + 1)
 
-    return F.aggregate(blocks, F.expr("array()::array<int>"), step)
+def set_operands(block: Column) -> Column:
+    """A block without its WITH clause, cut before each UNION, INTERSECT and EXCEPT."""
+    body = F.regexp_replace(block, _WITH_ENTRY, "")
+    return F.split(body, r"(?= (?:union|intersect|except)(?: all| distinct)? (?:select |#))")
 
 
 def branches(block: Column) -> Column:
     """The SELECTs whose rows a block returns; what follows EXCEPT only removes rows."""
-    body = F.regexp_replace(block, _WITH_ENTRY, "")
-    parts = F.split(body, r"(?= (?:union|intersect|except)(?: all| distinct)? (?:select |#))")
 
     def as_select(part: Column) -> Column:
         lone_block = F.concat(F.lit("select * from "), F.regexp_substr(part, F.lit(r"(?<= )#\d+")))
         select = F.when(part.contains(" select "), F.regexp_extract(part, r"(?s) (select .*)", 1))
         return F.when(~part.startswith(" except "), F.coalesce(select, lone_block))
 
-    return F.filter(F.transform(parts, as_select), lambda select: select.isNotNull())
+    return F.filter(F.transform(set_operands(block), as_select), lambda select: select.isNotNull())
 
 
 def items(select: Column) -> Column:
-    """The select list as ``(star, name, uses, computed)``.
+    """The select list as ``(star, excluded, name, uses, units, computed)``.
 
-    ``star`` is the item if it is ``*`` or ``a.*``. Otherwise ``uses`` has its column references and
-    scalar subqueries, and ``computed`` says whether it is more than one bare reference.
+    ``star`` is ``*`` or ``a.*``, without the ``excluded`` columns. Otherwise ``uses`` has the item's column
+    references and scalar subqueries, of which the ``units`` may be mere date parts, and ``computed`` says
+    whether it is more than one bare reference. A star with other modifiers is an item called ``*``.
     """
 
     def described(item: Column) -> Column:
         alias = F.regexp_extract(item, _ALIAS, 1)
         expression = F.regexp_replace(item, _ALIAS, "")
         is_bare = expression.rlike(rf"^(?:{_REFERENCE})$")
+        odd_star = item.rlike(r"^(?:[\w.]+\.)?\* ")
         return F.struct(
-            F.when(item.rlike(r"^(?:[\w.]+\.)?\*$"), item).alias("star"),
-            F.when(alias != "", alias).when(is_bare, last_segment(expression)).alias("name"),
-            F.array_distinct(matches(expression, _USED)).alias("uses"),
+            F.nullif(F.regexp_extract(item, _STAR, 1), F.lit("")).alias("star"),
+            _names(F.regexp_extract(item, _STAR, 2)).alias("excluded"),
+            F.when(odd_star, "*").when(alias != "", alias).when(is_bare, last_segment(expression)).alias("name"),
+            F.when(odd_star, F.lit(["*.*"])).otherwise(F.array_distinct(matches(expression, _USED))).alias("uses"),
+            matches(F.when(item.rlike(_DATE_FUNCTION), item).otherwise(""), rf"\b({_DATE_PARTS})\b").alias("units"),
             (~is_bare).alias("computed"),
         )
 
-    listed = F.regexp_extract(select, rf"(?s)^select (?:distinct |all )?(.*?)(?: from |{_CLAUSE_END})", 1)
+    listed = F.regexp_extract(select, rf"(?s)^select (?:distinct |all )?(.*?)(?: from |{CLAUSE_END})", 1)
     return F.transform(F.split(listed, " , "), described)
 
 
 def inputs(select: Column) -> Column:
-    """``(name, alias)`` for each table or block after FROM, and with no alias for scalar subqueries."""
+    """``(name, alias, renames, shared)`` for each entry after FROM, and with no alias for scalar subqueries.
+
+    ``renames`` is the alias's column list, and ``shared`` the columns of a USING or ``NATURAL`` join. The
+    name is empty for what is neither a table nor a block, such as a table function.
+    """
+
+    def described(entry: Column, before: Column, is_scalar: bool = False) -> Column:
+        name, alias, renames, using = (F.regexp_extract(entry, _INPUT, group) for group in (1, 2, 3, 4))
+        is_natural = before.rlike(r" natural(?: inner| left| right| full)?(?: outer)?$")
+        return F.struct(
+            name.alias("name"),
+            F.when(F.lit(not is_scalar), last_segment(F.when(alias != "", alias).otherwise(name))).alias("alias"),
+            _names(renames).alias("renames"),
+            F.when(is_natural, F.lit([NATURAL])).otherwise(_names(using)).alias("shared"),
+        )
 
-    def described(name: Column, alias: Column) -> Column:
-        return F.struct(name.alias("name"), alias.alias("alias"))
+    def listed(entries: Column) -> Column:
+        return F.transform(entries, lambda entry, index: described(entry, F.get(entries, index - 1)))
 
-    clause = F.regexp_extract(select, rf"(?s) from (.*?){_CLAUSE_END}", 1)
     scalars = matches(F.substring_index(select, " from ", 1), r"#\d+", 0)
     return F.concat(
-        F.transform(
-            matches(clause, _INPUT),
-            lambda found: described(
-                F.substring_index(found, " ", 1), last_segment(F.substring_index(found, " ", -1))
-            ),
-        ),
-        F.transform(scalars, lambda name: described(name, F.lit(None).cast("string"))),
+        let(F.array_remove(F.split(from_clause(select), " (?:,|join) "), ""), listed),
+        F.transform(scalars, lambda name: described(name, F.lit(""), is_scalar=True)),
     )
 
 
+def from_clause(select: Column) -> Column:
+    """What follows FROM, joins and their conditions included."""
+    return F.regexp_extract(select, rf"(?s) from (.*?){CLAUSE_END}", 1)
+
+
 def target_columns(template: Column) -> Column:
     """The column names listed after the written table's name; empty if there is no such list."""
     pattern = rf"{WRITE_OPENING} {NAME} \(( {NAME}(?: , {NAME})*+) \)"
     return matches(F.regexp_extract(template, pattern, 1), r"[^ ,]+", 0)
 
 
+def _names(column_list: Column) -> Column:
+    return matches(column_list, r"[^\s(),]+", 0)
+
+
 def _as_select(statement: Column) -> Column:
     """The outermost block without its opening. Assignments become ``value as column``."""
     set_lists = matches(statement, r"(?s) set (.*?)(?= (?:from|where|when (?:not )?matched) |$)")
     assigned = F.transform(
         F.flatten(F.transform(set_lists, lambda found: F.split(found, " , "))),
-        lambda pair: F.regexp_replace(pair, r"(?s)^(?:\S*\.)?(\S+) = (.*)", "$2 as $1"),
+        lambda pair: F.when(pair == "*", "* row").otherwise(
+            F.regexp_replace(pair, r"(?s)^(?:\S*\.)?(\S+) = (.*)", "$2 as $1")
+        ),
     )
 
-    def inserted(group: int) -> Column:
-        lists = matches(statement, r" insert \(\t([^ ]*)\t\) values \(\t([^ ]*)\t\)", group)
-        return F.flatten(F.transform(lists, lambda found: F.split(found, "\t,\t")))
+    def inserted(clause: Column) -> Column:
+        names, values = (F.regexp_extract(clause, _INSERT, group) for group in (1, 2))
 
-    values = F.concat(
-        assigned, F.zip_with(inserted(2), inserted(1), lambda v, c: F.concat(v, F.lit(" as "), c))
-    )
+        def named(value: Column, index: Column) -> Column:
+            by_position = F.concat(F.lit(POSITION), index.cast("string"))
+            return F.concat(value, F.lit(" as "), F.coalesce(F.get(_names(names), index), by_position))
+
+        return F.transform(F.split(values, "\t,\t"), named)
+
+    whole_rows = F.transform(matches(statement, r" insert (row|\*)(?![^ ])"), lambda _: F.lit("* row"))
+    values = F.concat(assigned, F.flatten(F.transform(matches(statement, _INSERT, 0), inserted)), whole_rows)
     relations = matches(
         statement, r"(?s)(?:^update|^merge into| using| from) (.*?)(?= (?:set|using|on|where) |$)"
     )

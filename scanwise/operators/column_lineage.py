@@ -1,23 +1,28 @@
 """Tracing each written column back to the table columns that its values come from.
 
 A statement is cut into SELECT blocks, and a block into the branches of its UNION. Blocks are then
-resolved level by level, innermost first: a join brings each branch the columns of its inputs, from
-the catalog or from an earlier level. Last, sources that are views are followed down to tables.
+resolved in passes, innermost first: a join brings each branch the columns of its inputs, from the catalog
+or from the pass before. Last, sources that are views are followed down to tables.
 
-Columns that only filter, join or sort rows are not sources. Cut-off texts are left out.
+Columns that only filter, join or sort rows are not sources. A source is never guessed.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanwise.functions import select_blocks, sql_text
-from scanwise.functions.common import computed_once, last_segment, let
+from scanwise.functions.column_origins import COLUMNS, block_columns, table_column
+from scanwise.functions.common import computed_once
 from scanwise.operators.graph import distances
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import with_table_written
 from scanwise.sources.scratch import materialize
 
 _EDGE = ["target_table", "target_column", "source_table", "source_column"]
+_BLOCK = ["block", "view_id", "block_renames"]
+_ASSIGNS_VALUES = r"^(?!delete ).* (?:select|set|clone|copy) "
 
 
 def trace_columns(statements: DataFrame, catalog: DataFrame, views: DataFrame) -> DataFrame:
@@ -25,8 +30,9 @@ def trace_columns(statements: DataFrame, catalog: DataFrame, views: DataFrame) -
 
     ``computed`` is false if the value is always copied unchanged. ``views_crossed`` is the fewest
     views between the two, and ``jobs`` counts the jobs that make the link. A star over a table whose
-    columns the catalog lacks shows as the column ``*``. ``catalog`` is a stored table and ``views``
-    is ``lineage.view_definitions``.
+    columns the catalog lacks shows as the column ``*``. What cannot be traced, such as a cut-off text,
+    gives a row that is not ``resolved``, with nulls for what is unknown. ``catalog`` is a stored table and
+    ``views`` is ``lineage.view_definitions``.
     """
     writers = (
         with_table_written(statements.where(F.col("jobs") > 0))
@@ -44,14 +50,15 @@ def trace_columns(statements: DataFrame, catalog: DataFrame, views: DataFrame) -
         "jobs",
         "target_table",
         "target_column",
-        F.coalesce("origin.table_id", "source_table").alias("source_table"),
-        F.coalesce("origin.column_name", "source_column").alias("source_column"),
+        F.expr("if(hops IS NULL, source_table, origin.table_id) AS source_table"),
+        F.expr("if(hops IS NULL, source_column, origin.column_name) AS source_column"),
         F.expr("computed OR view_computed IS true").alias("computed"),
         F.zeroifnull("hops").alias("views_crossed"),
     )
     summary = (F.bool_or("computed").alias("computed"), F.min("views_crossed").alias("views_crossed"))
     once_per_statement = traced.groupBy(*_EDGE, "definition", "jobs").agg(*summary)
-    return once_per_statement.groupBy(*_EDGE).agg(*summary, F.sum("jobs").alias("jobs"))
+    linked = once_per_statement.groupBy(*_EDGE).agg(*summary, F.sum("jobs").alias("jobs"))
+    return linked.withColumn("resolved", F.isnotnull("target_column") & F.isnotnull("source_table"))
 
 
 def _direct_edges(definitions: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -62,160 +69,131 @@ def _direct_edges(definitions: DataFrame, catalog: DataFrame) -> DataFrame:
             "*",
             select_blocks.blocks(F.col("template")).alias("blocks"),
         )
-    ).where(F.col("blocks").isNotNull())
-    resolved = _resolve_blocks(materialize(_branches(cut)), catalog)
-
-    complete = F.size("columns") == F.array_max("columns.ordinal")
-    listed = catalog.where(complete).selectExpr(
-        "table_id AS target_table", "columns.column_name AS listed_names"
     )
+    listed = materialize(_listed_columns(catalog))
     roots = cut.select(
-        _block_id(F.size("blocks")).alias("relation"),
+        _block_id(F.array_size("blocks")).alias("block"),
         "definition",
         "jobs",
         "target_table",
         F.col("template").startswith("insert ").alias("by_position"),
+        F.col("template").rlike(_ASSIGNS_VALUES).alias("assigns_values"),
         select_blocks.target_columns(F.col("template")).alias("given_names"),
-    ).join(resolved, "relation")
+    ).join(_resolve_blocks(_inputs(cut, listed)), "block", "left")
+
     own_name, place = F.col("column.name"), F.col("place")
-    name = F.when(own_name == "*", own_name).otherwise(
-        F.coalesce(
-            F.get("given_names", place),
-            F.when(F.col("by_position"), F.get("listed_names", place)),
-            own_name,
-        )
-    )
-    return (
-        lookup(roots, listed, ["target_table"], "left")
+    is_placed = ~F.array_contains(F.array_compact(F.slice("columns.name", 1, place)), "*")
+    name = (
+        F.when(own_name == "*", own_name)
+        .when(own_name.startswith(select_blocks.POSITION), F.get("names", F.substr(own_name, F.lit(2)).try_cast("int")))
+        .when(F.size("given_names") > 0, F.when(is_placed, F.get("given_names", place)))
+        .when(F.col("by_position"), F.when(is_placed, F.get("names", place)))
+        .otherwise(own_name)
+    )
+    edge = ["definition", "jobs", "target_table"]
+    traced = (
+        lookup(roots, listed.withColumnRenamed("relation", "target_table"), ["target_table"], "left")
         .select("*", F.posexplode("columns").alias("place", "column"))
-        .select(
-            "definition",
-            "jobs",
-            "target_table",
-            name.alias("target_column"),
-            F.inline("column.origins").alias("source_table", "source_column", "computed"),
-        )
-        .where(F.col("target_column").isNotNull())
+        .select(*edge, name.alias("target_column"), F.inline("column.origins").alias(*_EDGE[2:], "computed"))
     )
+    unreadable = roots.where("block IS NULL OR (columns IS NULL AND assigns_values)")
+    return traced.unionByName(unreadable.selectExpr(*edge, "false AS computed"), allowMissingColumns=True)
 
 
-def _branches(cut: DataFrame) -> DataFrame:
-    """One row per SELECT: its block, level, place in the UNION, select items and inputs."""
-    named = cut.withColumn("names", computed_once(select_blocks.block_names(F.col("blocks"))))
-    levelled = named.withColumn(
-        "levels", computed_once(select_blocks.levels(F.col("blocks"), F.col("names")))
-    )
-    selects = levelled.select("*", F.posexplode("blocks").alias("index", "text")).select(
+def _listed_columns(catalog: DataFrame) -> DataFrame:
+    """Each described table's column ``names`` by position, with a null where the listing has a gap."""
+    names = """
+        transform(sequence(1, greatest(array_max(columns.ordinal), 1)), n ->
+            get(columns.column_name, int(array_position(columns.ordinal, n)) - 1))"""
+    return catalog.where(F.size("columns") > 0).selectExpr("table_id AS relation", f"{names} AS names")
+
+
+def _inputs(cut: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per SELECT and input. The input's ``columns`` are null if they must come from another block."""
+    named = cut.withColumn("entries", computed_once(select_blocks.block_names(F.col("blocks"))))
+    selects = named.select("*", F.posexplode("blocks").alias("index", "text")).select(
         "*", F.posexplode(select_blocks.branches(F.col("text"))).alias("branch", "select")
     )
-
-    def identified(source: Column) -> Column:
-        """A WITH name means a block only after that block has ended; before, it means a table."""
-        name = source["name"]
-        number = F.array_position(F.slice("names", 1, F.col("index")), name)
-        relation = (
-            F.when(name.startswith("#"), F.concat("definition", name))
-            .when(number > 0, _block_id(number))
-            .otherwise(sql_text.qualify(name))
+    index, name = F.col("index"), F.col("input.name")
+    # A WITH name means a block only after that block has ended; before, it means a table.
+    number = F.array_position(F.slice("entries.name", 1, index), name)
+    is_recursive = F.col("template").contains("with recursive ") & F.array_contains("entries.name", name)
+    relation = (
+        F.when(name.startswith("#"), F.concat("definition", name))
+        .when(number > 0, _block_id(number))
+        .when((name != "") & ~is_recursive, sql_text.qualify(name))
+    )
+    is_view = F.isnull("jobs") & (index == F.size("blocks") - 1)
+    inputs = (
+        selects.withColumn("items", computed_once(select_blocks.items(F.col("select"))))
+        .select("*", F.posexplode_outer(select_blocks.inputs(F.col("select"))).alias("place", "input"))
+        .select(
+            _block_id(index + 1).alias("block"),
+            F.when(is_view, F.col("target_table")).alias("view_id"),
+            F.get("entries", index)["renames"].alias("block_renames"),
+            "branch",
+            "items",
+            "place",
+            relation.alias("relation"),
+            "input.alias",
+            "input.renames",
+            "input.shared",
         )
-        return F.struct(relation.alias("relation"), source["alias"].alias("alias"))
-
-    return selects.select(
-        _block_id(F.col("index") + 1).alias("block"),
-        F.get("levels", F.col("index")).alias("level"),
-        "branch",
-        select_blocks.items(F.col("select")).alias("items"),
-        F.transform(select_blocks.inputs(F.col("select")), identified).alias("inputs"),
     )
-
-
-def _resolve_blocks(branches: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``(relation, columns)`` for every table and block; each column has a name and origins."""
-    known = catalog.where(F.size("columns") > 0).select(
-        F.col("table_id").alias("relation"),
-        F.transform(
-            "columns.column_name", lambda name: _table_column(F.col("table_id"), name)
-        ).alias("columns"),
+    views = cut.where("jobs IS NULL").selectExpr("target_table AS relation", "true AS is_view").distinct()
+    known = materialize(listed.join(views, "relation", "full"))
+    awaited = F.col("relation").contains("#") | F.col("is_view")
+    columns = (
+        F.when(F.isnotnull("names"), F.transform("names", lambda one: table_column(F.col("relation"), one)))
+        .when(awaited, F.lit(None))
+        .otherwise(_undescribed())
     )
-    deepest = branches.agg(F.max("level")).first()[0] or 0
-    for level in range(1, deepest + 1):
-        inputs = branches.where(F.col("level") == level).select(
-            "block", "branch", "items", F.posexplode_outer("inputs").alias("place", "input")
-        )
-        described = F.struct("place", "alias", "relation", "columns")
-        selected = (
-            lookup(inputs.select("*", "input.*"), known, ["relation"], "left")
-            .repartition("block")
-            .groupBy("block", "branch", "items")
-            .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("place"), described))).alias("inputs"))
-            .select("block", "branch", F.posexplode(F.flatten(F.transform("items", _item_columns))))
-        )
-        united = selected.groupBy("block", "pos").agg(
-            F.struct(
-                F.min_by("col.name", "branch").alias("name"),
-                F.array_distinct(F.flatten(F.collect_list("col.origins"))).alias("origins"),
-            ).alias("column")
-        )
-        blocks = united.groupBy(F.col("block").alias("relation")).agg(
-            F.sort_array(F.collect_list(F.struct("pos", "column")))["column"].alias("columns")
-        )
-        known = known.unionByName(materialize(blocks))
-    return known
-
-
-def _item_columns(item: Column) -> Column:
-    """The output columns of one select item, given the branch's ``inputs``."""
+    return lookup(inputs, known, ["relation"], "left").select(*inputs.columns, columns.alias("columns"))
 
-    def all_columns(source: Column) -> Column:
-        return F.coalesce(source["columns"], F.array(_table_column(source["relation"], F.lit("*"))))
 
-    def mark(origin: Column) -> Column:
-        return origin.withField("computed", origin["computed"] | item["computed"])
+def _resolve_blocks(inputs: DataFrame) -> DataFrame:
+    """``(block, columns)``. Each pass resolves the blocks whose inputs all have their columns.
 
-    origins = F.transform(F.flatten(F.transform(item["uses"], _origins)), mark)
-    return F.when(
-        item["star"].isNotNull(), F.flatten(F.transform(_inputs_meant(item["star"]), all_columns))
-    ).otherwise(F.array(F.struct(item["name"].alias("name"), origins.alias("origins"))))
-
-
-def _origins(reference: Column) -> Column:
-    """The origins of a column reference or scalar subquery.
-
-    A column that no input lists is put down to the only input that could hold it unlisted.
+    If a pass resolves none, as in a loop of views, the awaited views count as undescribed tables. If the
+    next resolves none either, the awaited blocks count as unknown.
     """
-    name = last_segment(reference)
-
-    def among(meant: Column) -> Column:
-        columns = F.flatten(F.array_compact(meant["columns"]))
-        matching = F.filter(columns, lambda c: reference.startswith("#") | (c["name"] == name))
-        unlisted = F.filter(meant, lambda source: source["columns"].isNull())
-        is_one_table = (F.size(meant) == 1) & ~F.get(meant, 0)["relation"].contains("#")
-        return (
-            F.when(F.size(matching) > 0, F.flatten(matching["origins"]))
-            .when(F.size(unlisted) == 1, _table_column(unlisted[0]["relation"], name)["origins"])
-            .when(is_one_table, _table_column(meant[0]["relation"], name)["origins"])
-            .otherwise(F.array())
+    source = F.struct("place", "relation", "alias", "renames", "shared", "columns")
+    is_ready = F.forall(F.flatten("branches.inputs"), lambda one: one["columns"].isNotNull())
+    columns = F.when(is_ready, block_columns(F.col("branches"), F.col("block_renames"))).cast(COLUMNS)
+    as_view = F.transform("columns.name", lambda name: table_column(F.col("view_id"), name))
+    passes, stalled = [], 0
+    while True:
+        blocks = materialize(
+            inputs.repartition("block")
+            .groupBy(*_BLOCK, "branch", "items")
+            .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("place"), source))).alias("inputs"))
+            .groupBy(*_BLOCK)
+            .agg(F.sort_array(F.collect_list(F.struct("branch", "items", "inputs"))).alias("branches"))
+            .withColumn("columns", columns)
+        )
+        done = blocks.where(F.isnotnull("columns"))
+        passes.append(done.select("block", "columns"))
+        resolved, attempted = blocks.agg(F.count("columns"), F.count("*")).first()
+        if resolved == attempted:
+            return reduce(DataFrame.unionByName, passes)
+        stalled = 0 if resolved else stalled + 1
+        given_up = F.lit(stalled) > F.col("relation").contains("#").cast("int")
+        offered = done.groupBy(F.coalesce("view_id", "block").alias("relation")).agg(
+            F.max(F.when(F.isnull("view_id"), F.col("columns")).otherwise(as_view)).alias("offered")
+        )
+        waiting = (
+            blocks.where(F.isnull("columns"))
+            .select(*_BLOCK, F.inline("branches"))
+            .select(*_BLOCK, "branch", "items", F.inline_outer("inputs"))
+        )
+        inputs = lookup(waiting, offered, ["relation"], "left", stored=True).withColumn(
+            "columns", F.coalesce("columns", "offered", F.when(given_up, _undescribed()))
         )
-
-    return let(_inputs_meant(reference), among)
-
-
-def _inputs_meant(reference: Column) -> Column:
-    """The inputs that ``a.name``, ``name``, ``a.*``, ``*`` or a scalar subquery ``#n`` can mean."""
-    qualifier = F.substring_index(F.substring_index(reference, ".", -2), ".", 1)
-    return F.filter(
-        "inputs",
-        lambda source: F.when(reference.startswith("#"), source["relation"].endswith(reference))
-        .when(reference.contains("."), source["alias"] == qualifier)
-        .otherwise(source["alias"].isNotNull()),
-    )
 
 
-def _table_column(table_id: Column, name: Column) -> Column:
-    origin = F.struct(
-        table_id.alias("table_id"), name.alias("column_name"), F.lit(False).alias("computed")
-    )
-    return F.struct(name.alias("name"), F.array(origin).alias("origins"))
+def _undescribed() -> Column:
+    relation = F.col("relation")
+    return F.array(table_column(F.when(~relation.contains("#"), relation), F.lit("*")))
 
 
 def _block_id(number: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanwise.operators import lineage
+from scanwise.operators import lineage, unify
 from scanwise.operators.column_lineage import trace_columns
 from scanwise.operators.statements import summarise
 from scanwise.plans.workload import Workload
@@ -22,6 +22,15 @@ def column_lineage(spark: SparkSession, source: SourceLike) -> DataFrame:
     return trace_columns(summarise(workload.possible_writers), catalog, workload.views)
 
 
+def transform_column_lineage(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """``column_lineage`` for the jobs of a modelling tool, through its own views and the catalog's."""
+    workload = Workload(spark, source)
+    jobs = unify.current_jobs(workload.source.read("transform_log"))
+    own_views = unify.in_newest_snapshot(workload.source.read("transform_views"), workload.catalog_tables)
+    views = workload.views.unionByName(lineage.view_definitions(own_views))
+    return trace_columns(summarise(jobs), materialize(workload.catalog), views)
+
+
 def lineage_impact(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every table that a change to a table would reach downstream, and how far away it is."""
     return lineage.impact(table_lineage(spark, source))

@@ -1,12 +1,13 @@
 """Column lineage against hand-traced answers.
 
 An answer lists ``column=table.column`` for a copy and ``column~table.column`` for a computed value,
-with ``@n`` after it for the views crossed. ``{}`` in a statement is its own target table.
+with ``@n`` after it for the views crossed. ``?`` is what could not be resolved, and ``{}`` in a
+statement is its own target table.
 """
 
 import pytest
 
-from scanwise.plans.flows import column_lineage
+from scanwise.plans.flows import column_lineage, transform_column_lineage
 from scanwise.plans.sql import with_definitions
 from tests.support import columns, duck, job, rows, table, view, write_source
 
@@ -48,8 +49,30 @@ CASES = {
         "first=a.id second~a.x third~a.id third~a.x"
     ),
     "delete from {} where first in (select id from a)": "",
-    "insert into {} (p) select x from (select x from a": "",
-    "insert into {} (p) select x) from a": "",
+    "insert into {} (p) select x from (select x from a": "?=?",
+    "insert into {} (p) select x) from a": "?=?",
+    "create table {} as with w (p, q) as (select x, y from a) select p from w": "p=a.x",
+    "create table {} as select q from (select x, y from a) as s (p, q)": "q=a.y",
+    "insert into {} select * from b join c using (id)": "first=b.id first=c.id second=b.z third=c.w",
+    "insert into {} select * from c natural join b": "first=b.id first=c.id second=c.w third=b.z",
+    "create table {} as select date_trunc(x, month) as m from a": "m~a.x",
+    "create table {} as select date_diff(k, j, day) as m from unlisted": "m~unlisted.j m~unlisted.k",
+    "create table {} as select * from outer_view": "doubled~a.x@2 id=a.id@2",
+    "insert into {} select * from star_view": "first~a.x@3 second=a.id@3",
+    "create table {} as select k from (select * from unlisted) s": "k=unlisted.k",
+    "create table {} as select * except (x) from a": "id=a.id y=a.y",
+    "create table {} as select x is distinct from y as f, id from a": "f~a.x f~a.y id=a.id",
+    "create table {} as select x.f as g, a.y.f.g as h from a": "g~a.x h~a.y",
+    "merge into {} t using a on t.first = a.id when not matched then insert values (a.id, 1, a.x + 1)": (
+        "first=a.id third~a.x"
+    ),
+    "create table {} as select gone, x from a": "gone=? x=a.x",
+    "create table {} as select k from unlisted, also_unlisted": "k=?",
+    "insert into {} (p, q) select u.*, x from unlisted u, a": "*=unlisted.* ?=a.x",
+    "create table {} as select * replace (x + 1 as x) from a": "*~?",
+    "create table {} as select e from a, unnest(x) e": "e=?",
+    "create table {} as with recursive r as (select x from a union all select x from r) select x from r": "x=? x=a.x",
+    "create table {} clone a": "?=?",
 }
 
 
@@ -58,7 +81,7 @@ def traced(spark, tmp_path_factory):
     targets = [f"target{n}" for n in range(len(CASES))]
     log = [job(n, text.format(targets[n])) for n, text in enumerate(CASES)]
     log += [log[0] | {"job_id": 100}, job(101, "insert into failed select x from a", status="FAILED")]
-    described = {"a": "id, x, y", "b": "id, z", "inner_view": "id, twice"}
+    described = {"a": "id, x, y", "b": "id, z", "c": "w, id", "inner_view": "id, twice"}
     described |= dict.fromkeys(targets, "first, second, third")
     source = write_source(
         tmp_path_factory.mktemp("source"),
@@ -68,6 +91,7 @@ def traced(spark, tmp_path_factory):
         catalog_views=[
             view("inner_view", "SELECT id, x * 2 AS twice FROM a -- from b"),
             view("outer_view", "select v.twice doubled, v.id from inner_view v"),
+            view("star_view", "select * from outer_view"),
             view("hidden_view", None),
             view("loop_view", "select c from loop_view"),
         ],
@@ -78,7 +102,8 @@ def traced(spark, tmp_path_factory):
 @pytest.mark.parametrize("number, text", list(enumerate(CASES)))
 def test_sources(traced, number, text):
     found = sorted(
-        f"{row.target_column}{'~' if row.computed else '='}{row.source_table[2:]}.{row.source_column}"
+        f"{row.target_column or '?'}{'~' if row.computed else '='}"
+        + (f"{row.source_table[2:]}.{row.source_column}" if row.source_table else "?")
         + (f"@{row.views_crossed}" if row.views_crossed else "")
         for row in traced
         if row.target_table == f"d.target{number}"
@@ -99,7 +124,16 @@ def test_sample_column_links_agree_with_its_table_links(spark, sample):
     beneath_views = pairs("""
         SELECT base_table, target_table FROM table_lineage JOIN view_base_tables ON view_id = source_table
         UNION SELECT base_table, view_id FROM view_base_tables""")
-    found = rows(column_lineage(spark, sample), "source_table", "target_table", "views_crossed")
+    traced = rows(column_lineage(spark, sample), "source_table", "target_table", "views_crossed")
+    found = [link for link in traced if link[0]]
     assert {(source, target) for source, target, views in found if not views and source != target} <= links
     assert {(source, target) for source, target, views in found if views} <= beneath_views
-    assert {target for _, target in links} <= {target for _, target, _ in found}
+    assert {target for _, target in links} <= {target for _, target, _ in traced}
+
+
+def test_the_modelling_tools_statements_resolve_to_listed_columns(spark, sample):
+    listed = set(duck(sample).sql(with_definitions("SELECT table_id, column_name FROM current_columns")).fetchall())
+    traced = rows(transform_column_lineage(spark, sample), "source_table", "source_column")
+    sources = [source for source in traced if source[0]]
+    assert len(sources) > 0.85 * len(traced)
+    assert {source for source in sources if source[0] in dict(listed)} <= listed
