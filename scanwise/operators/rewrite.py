@@ -1,21 +1,23 @@
 """Proposing a cheaper text for wasteful statements.
 
 Each statement's first successful job supplies a real text, literals included, so a proposal can be
-run as it stands. While a text is edited its strings are hex-encoded, which hides them from the
-patterns.
+run as it stands. While a text is edited, all that is quoted and no mere name is hex-encoded, which hides
+it from the patterns. An edit that is not certain to be safe is not made.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanwise.functions import sql_text
-from scanwise.functions.common import computed_once, matches, names_that_hold, succeeded, total
+from scanwise.functions import select_blocks, sql_text
+from scanwise.functions.common import computed_once, let, matches, names_that_hold, succeeded, total
 from scanwise.operators.recommend import is_temporal
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import named_columns, statement_id, with_shapes, with_tables_read
 from scanwise.sources.scratch import materialize, materialize_all
 
-_STRING_OR_COMMENT = f"{sql_text.STRING}|{sql_text.COMMENT}"
+_QUOTED_OR_COMMENT = f"""{sql_text.STRING}|"[^"]*+"|`[^`]*+`|{sql_text.COMMENT}"""
+_QUOTED_NAME = r"""^["`][\w.]++["`]\z"""
+_KEYWORDS = f"{select_blocks.EXPRESSION_WORDS}|{select_blocks.JOIN_WORDS}|select|where|group|having|limit"
 
 # In a template: a star of any sort in a select list, and a lone one over a single named table.
 _ANY_STAR = r"(?:\bselect|\bdistinct|,) (?:\w+\.)?\*"
@@ -32,17 +34,27 @@ _NEEDS_EVERY_COLUMN = (
     r"|^select (?:\w+\.)?\* .* (?:group|order) by (?:[^()]* , )?\?"
 )
 _DANGLING_END = r"(?:[,.=<>]| (?:select|from|join|on|where|and|or|not|in|like|between|group|order|by|as))$"
+_COLUMN_LIST = (
+    rf" (?!(?:{_KEYWORDS}) )\w++ \( \w++(?: , \w++)*+ \) as \("
+    rf"|(?:\)| (?:from|join) [\w.]++)(?: as)? (?!(?:{_KEYWORDS}|over|values) )\w++ \( \w++(?: , \w++)*+ \)"
+)
+
+# In a text: a plain list of sort keys, and what stands before and after a whole condition.
+_SORT_KEY = r"""[\w.`"]++(?:\s++(?:asc|desc)\b)?+(?:\s++nulls\s++(?:first|last))?+"""
+_FINAL_SORT = rf"(?i)(?<!\s)\s++order\s++by\s++{_SORT_KEY}(?:\s*+,\s*+{_SORT_KEY})*+\z"
+_CONDITION_START = r"(?i)(\b(?:where|on|and|or|not)[\s(]++)"
+_CONDITION_END = r"(?=\s*+(?:\z|\)|(?:and|or|group|having|order|limit|union|intersect|except|when|then|where)\b))"
 
-# In a text: a date literal, and what takes the place of ``DATE(column) <op> literal``.
-_DAY = r"(?:date\s*)?('[0-9A-F]*')(?!\s*[-+|:])"
+# An encoded date literal, and what takes the place of ``DATE(column) <op> literal``.
+_DAY = r"(?:date\s*)?('27(?:3\d){4}2D3\d3\d2D3\d3\d27')"
 _NEXT_DAY = " + INTERVAL '273127' DAY"  # '1', encoded like every other string
 _DAY_FILTERS = (
-    (rf"between\s+{_DAY}\s+and\s+{_DAY}", f"($1 >= DATE $2 AND $1 < DATE $3{_NEXT_DAY})"),
-    (rf"=\s*{_DAY}", f"($1 >= DATE $2 AND $1 < DATE $2{_NEXT_DAY})"),
-    (rf">=\s*{_DAY}", "$1 >= DATE $2"),
-    (rf">\s*{_DAY}", f"$1 >= DATE $2{_NEXT_DAY}"),
-    (rf"<=\s*{_DAY}", f"$1 < DATE $2{_NEXT_DAY}"),
-    (rf"<\s*{_DAY}", "$1 < DATE $2"),
+    (rf"between\s+{_DAY}\s+and\s+{_DAY}", f"($2 >= DATE $3 AND $2 < DATE $4{_NEXT_DAY})"),
+    (rf"=\s*{_DAY}", f"($2 >= DATE $3 AND $2 < DATE $3{_NEXT_DAY})"),
+    (rf">=\s*{_DAY}", "$2 >= DATE $3"),
+    (rf">\s*{_DAY}", f"$2 >= DATE $3{_NEXT_DAY}"),
+    (rf"<=\s*{_DAY}", f"$2 < DATE $3{_NEXT_DAY}"),
+    (rf"<\s*{_DAY}", "$2 < DATE $3"),
 )
 
 
@@ -71,10 +83,11 @@ def rewrite_statements(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     examples, catalog = materialize_all(with_tables_read(statements), catalog)
     edited = (
-        examples.where(_may_improve())
+        examples.where(_may_improve() & ~sql_text.has_open_comment("original_text"))
         .join(_table_facts(examples, catalog), "statement_id", "left")
         .withColumn("hidden", computed_once(_hide_strings(F.col("original_text"))))
-        .where(_is_whole(F.col("hidden")))
+        .withColumn("template", computed_once(sql_text.template("hidden")))
+        .where(_is_one_whole_statement(F.col("hidden")))
         .withColumn("star_columns", computed_once(_star_columns()))
         .withColumn("named", computed_once(_name_columns(F.col("hidden"))))
         .withColumn("filtered", computed_once(_free_partition_columns(F.col("named"))))
@@ -112,7 +125,7 @@ def _may_improve() -> Column:
 
 
 def _table_facts(examples: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per statement, the ``columns`` of the tables it reads, and which of them any query names."""
+    """Per statement, the ``columns`` of the tables it reads, and how many of those tables are ``described``."""
     reads = examples.withColumn("table_id", F.explode("tables_read"))
     named = named_columns(examples.where("kind = 'QUERY'"), catalog).withColumn("is_named", F.lit(True))
     column = F.struct(
@@ -132,19 +145,23 @@ def _table_facts(examples: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         lookup(wanted, materialize(tables), ["table_id"])
         .groupBy("statement_id")
-        .agg(F.flatten(F.collect_list("columns")).alias("columns"))
+        .agg(
+            F.flatten(F.collect_list("columns")).alias("columns"),
+            F.count_if(F.size("columns") == F.array_max("columns.ordinal")).alias("described"),
+        )
     )
 
 
 def _hide_strings(text: Column) -> Column:
-    """The text with its strings hex-encoded, and without comments or a closing semicolon."""
+    """The text with its quoted parts hex-encoded, and without comments or a closing semicolon."""
 
     def joined(code: Column, found: Column) -> Column:
         hidden = F.concat(F.lit("'"), F.hex(found), F.lit("'"))
-        return F.concat(code, F.when(found.startswith("'"), hidden).otherwise(" "))
+        is_name, is_quoted = found.rlike(_QUOTED_NAME), found.rlike("^['\"`]")
+        return F.concat(code, F.when(is_name, found).when(is_quoted, hidden).otherwise(" "))
 
     pieces = F.zip_with(
-        F.split(text, _STRING_OR_COMMENT), matches(text, _STRING_OR_COMMENT, 0), joined
+        F.split(text, _QUOTED_OR_COMMENT), matches(text, _QUOTED_OR_COMMENT, 0), joined
     )
     return F.btrim(F.array_join(pieces, ""), F.lit(" \t\r\n;"))
 
@@ -156,8 +173,8 @@ def _show_strings(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, "'"), shown), "")
 
 
-def _is_whole(hidden: Column) -> Column:
-    """False for a text that the log visibly cut off."""
+def _is_one_whole_statement(hidden: Column) -> Column:
+    """False for a text that is visibly cut off, has several statements, or that dialects read differently."""
 
     def occurrences(pattern: str) -> Column:
         return F.regexp_count(hidden, F.lit(pattern))
@@ -166,7 +183,9 @@ def _is_whole(hidden: Column) -> Column:
         (occurrences("'") % 2 == 0)
         & (occurrences("`") % 2 == 0)
         & (occurrences(r"\(") == occurrences(r"\)"))
-        & ~hidden.contains("/*")
+        & (occurrences('"') % 2 == 0)
+        & ~hidden.rlike(r"/\*|[;#$]")
+        & ~F.col("original_text").rlike(r"""\\['"]""")
         & ~F.col("template").rlike(_DANGLING_END)
     )
 
@@ -183,7 +202,8 @@ def _star_columns() -> Column:
     )
     every = F.col("columns.column_name")
     needed = (
-        F.when(template.rlike(_NEEDS_EVERY_COLUMN), every)
+        F.when(template.rlike(f"{_NEEDS_EVERY_COLUMN}|{_COLUMN_LIST}"), every)
+        .when(template.rlike(_INNER_STAR) & let(select_blocks.flat_blocks(template), _is_used_as_row), every)
         .when(template.rlike(_INNER_STAR), F.array_intersect(every, sql_text.column_names()))
         .when(template.rlike(_OUTER_STAR), F.filter("columns", lambda c: c["is_named"])["column_name"])
         .otherwise(every)
@@ -191,33 +211,68 @@ def _star_columns() -> Column:
     return F.when(is_replaceable, F.when(F.size(needed) > 0, needed).otherwise(every))
 
 
+def _is_used_as_row(blocks: Column) -> Column:
+    """Whether the starred subquery's name or alias stands anywhere but where it is bound, as in ``to_json(s)``."""
+    index = F.array_position(F.transform(blocks, lambda block: block.rlike(_ANY_STAR)), True).cast("int") - 1
+    name = F.get(select_blocks.block_names(blocks), index)["name"]
+    binding = F.concat(
+        F.lit(r"(?<!\S)(?:(?:from|join) \Q"),
+        name,
+        F.lit(rf"\E(?!\S)(?: as)?(?: (?!(?:{_KEYWORDS}) )(\w++))?|\Q"),
+        name,
+        F.lit(r"\E as #)"),
+    )
+    text = F.array_join(blocks, " ; ")
+    names = F.array_append(F.array_remove(F.regexp_extract_all(text, binding, 1), ""), name)
+    return F.coalesce(F.arrays_overlap(names, F.split(F.regexp_replace(text, binding, F.lit("")), r"\s")), F.lit(True))
+
+
 def _name_columns(text: Column) -> Column:
     listed = F.concat(F.lit("$1 "), F.array_join("star_columns", ", "))
     star = r"(?i)\b(select(?:\s+distinct)?)\s+(?:[\w`]+\.)?\*"
     return F.coalesce(F.regexp_replace(text, F.lit(star), listed), text)
 
 
+def _means_one_column(name: Column) -> Column:
+    """Whether ``name``, however qualified, can only be the column of the one table known to have it."""
+    template = F.col("template")
+    defined = F.concat(F.lit(rf"(?:[)?]| as| end| null| (?!(?:{_KEYWORDS}) )[\w.]++) "), name, F.lit("(?![^ ])"))
+    qualifiers = F.regexp_extract_all(template, F.concat(F.lit(r"(\w+)\."), name, F.lit("(?![^ ])")), 1)
+    return (
+        ((F.size("tables_read") == 1) | (F.col("described") == F.size("tables_read")))
+        & (F.size(F.filter("columns.column_name", lambda listed: listed == name)) == 1)
+        & ~F.arrays_overlap(qualifiers, F.col("columns.column_name"))
+        & ~F.rlike(template, defined)
+        & ~template.rlike(_COLUMN_LIST)
+    )
+
+
 def _free_partition_columns(text: Column) -> Column:
-    def free(edited: Column, name: Column) -> Column:
-        wrapped = F.concat(F.lit(r"(?i)\bdate\s*\(\s*((?:[\w`]+\.)*`?"), name, F.lit(r"`?)\s*\)"))
+    def free(edited: Column, column: Column) -> Column:
+        name = column["column_name"]
+        call = F.concat(F.lit(r"(?i)\bdate\s*\(\s*((?:[\w`]+\.)*`?"), name, F.lit(r"`?)\s*\)"))
+        wrapped = F.concat(F.lit(_CONDITION_START), call)
         as_ranges = edited
         for comparison, replacement in _DAY_FILTERS:
-            pattern = F.concat(wrapped, F.lit(rf"\s*{comparison}"))
-            as_ranges = F.regexp_replace(as_ranges, pattern, F.lit(replacement))
-        is_date = F.forall(
-            "columns", lambda c: (c["column_name"] != name) | (c["data_type"] == "date")
-        )
-        return F.when(is_date, F.regexp_replace(edited, wrapped, F.lit("$1"))).otherwise(as_ranges)
+            pattern = F.concat(wrapped, F.lit(rf"\s*{comparison}{_CONDITION_END}"))
+            as_ranges = F.regexp_replace(as_ranges, pattern, F.lit(f"$1{replacement}"))
+        bare = F.regexp_replace(edited, wrapped, F.lit("$1$2"))
+
+        def if_safe(freed: Column) -> Column:
+            # Where the statement groups by the call, a condition on the bare column may not be allowed.
+            groups_by_call = F.col("template").contains(" group by ") & F.rlike(freed, call)
+            return F.when(_means_one_column(name) & ~groups_by_call, freed).otherwise(edited)
+
+        return let(F.when(column["data_type"] == "date", bare).otherwise(as_ranges), if_safe)
 
     partitions = F.filter(
         "columns",
         lambda c: c["is_partition"] & is_temporal(c["data_type"]) & c["column_name"].rlike(r"^\w+$"),
     )
-    freed = F.aggregate(partitions["column_name"], text, free)
+    freed = F.aggregate(partitions, text, free)
     return F.coalesce(F.when(F.col("template").contains("date ( "), freed), text)
 
 
 def _drop_final_sort(text: Column) -> Column:
-    picks_rows = F.col("template").rlike(" (?:limit|offset|fetch|top) ")
-    unsorted = F.regexp_replace(text, r"(?i)\s+order\s+by\s[^()]*\z", "")
-    return F.when(picks_rows, text).otherwise(unsorted)
+    picks_rows = F.col("template").rlike(" (?:limit|offset|fetch|top|distinct on) |^(?:update|delete) ")
+    return F.when(picks_rows, text).otherwise(F.regexp_replace(text, _FINAL_SORT, ""))

@@ -49,6 +49,22 @@ PROPOSALS = {
         f"select b from u where day in ({DAY})",
         "SAME_RESULT",
     ),
+    "select to_json(s) from (select * from t) s where a = 1": (
+        "select to_json(s) from (select a, note, ts, spare from t) s where a = 1",
+        "SAME_RESULT",
+    ),
+    "with w as (select * from t) select a, to_json(r) from w as r": (
+        "with w as (select a, note, ts, spare from t) select a, to_json(r) from w as r",
+        "SAME_RESULT",
+    ),
+    "select q from (select * from t where a > 0) s(p, q)": (
+        "select q from (select a, note, ts, spare from t where a > 0) s(p, q)",
+        "SAME_RESULT",
+    ),
+    '''select a as "it's order by y" from t order by "a" desc nulls last, 1''': (
+        '''select a as "it's order by y" from t''',
+        "SAME_ROWS",
+    ),
 }
 
 # The last three are made-up examples of texts that a log cut off.
@@ -58,6 +74,16 @@ LEFT_ALONE = [
     "select * from t join u on a = b",
     "select * from unlisted",
     f"select a from t where date(note) = {DAY}",
+    f"select b from u, events e where date(e.day) = {DAY}",
+    f"select b from u, (select ts day from t) e where date(e.day) = {DAY}",
+    f"select b from u, (select ts from t) e(day) where date(e.day) = {DAY}",
+    f"select a from t where 1 + date(ts) = {DAY}",
+    f"select a from t where date(ts) = {DAY} - 1",
+    f"select date(ts) from t group by 1 having count(*) > 0 and date(ts) = {DAY}",
+    'select a from t where note = "x order by y"',
+    "select a from t order by a; delete from t where a = 1",
+    "select a from t order by a for update",
+    "select distinct on (note) a from t order by note, a",
     "select * from t where note = 'cut",
     "select * from t where a in (1, 2",
     "select * from t where",
