@@ -98,15 +98,18 @@ def stale_tables(statements: DataFrame, min_lag_hours: int = 24) -> DataFrame:
     """Tables that are still queried although a table that feeds them has long since moved on.
 
     One row per table and source whose last write came at least ``min_lag_hours`` after the table's
-    own, if a query read the table later still. ``statements`` is a stored table.
+    own, if a query read the table later still. A view cannot fall behind, so what was last written by
+    CREATE VIEW is left out. ``statements`` is a stored table.
     """
     is_read, last = F.col("access") == READ, F.col("last_ts")
+    defines_view = F.col("template").rlike("^create (?:or replace )?view ")
     times = materialize(
         with_tables(statements)
-        .select("kind", "last_ts", F.inline(accesses()))
+        .select("kind", "last_ts", defines_view.alias("defines_view"), F.inline(accesses()))
         .groupBy("table_id")
         .agg(
             F.max(F.when(~is_read, last)).alias("last_write_ts"),
+            F.max(F.when(~is_read & F.col("defines_view"), last)).alias("last_defined_ts"),
             F.max(F.when(is_read & (F.col("kind") == "QUERY"), last)).alias("last_query_ts"),
         )
     )
@@ -117,6 +120,7 @@ def stale_tables(statements: DataFrame, min_lag_hours: int = 24) -> DataFrame:
         lookup(lookup(links, source_times, ["source_table"]), times, ["table_id"])
         .where(micros_between(F.col("last_write_ts"), moved_on) >= min_lag_hours * HOUR)
         .where(F.col("last_query_ts") > moved_on)
+        .where("NOT last_defined_ts <=> last_write_ts")
         .select("table_id", "source_table", "last_write_ts", "source_write_ts", "last_query_ts")
     )
 

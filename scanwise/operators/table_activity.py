@@ -5,9 +5,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanwise.functions import sql_text
-from scanwise.functions.common import failed, succeeded, total
-from scanwise.functions.times import DAY, plus_micros
+from scanwise.functions import date_bounds, sql_text
+from scanwise.functions.common import computed_once, failed, succeeded, table_id, total
+from scanwise.functions.times import DAY, instant, plus_micros, within
 from scanwise.operators.catalog_changes import snapshot_times
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import (
@@ -20,6 +20,7 @@ from scanwise.operators.statements import (
     with_tables_read,
 )
 from scanwise.operators.unify import cluster_list
+from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.scratch import materialize
 
 
@@ -76,7 +77,7 @@ def broken_references(jobs: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def dropped_column_usage(jobs: DataFrame, columns: DataFrame, batches: DataFrame) -> DataFrame:
-    """For each column that a table still in use has lost: its reads since, and those that name the column.
+    """For each column that a table has lost: its reads since, and those that name the column.
 
     ``columns`` are ``unify.column_listings``. ``missing_since`` dates the table's first listing without
     the column. A job names it even if another table that the job reads has a column of that name.
@@ -90,17 +91,20 @@ def dropped_column_usage(jobs: DataFrame, columns: DataFrame, batches: DataFrame
         .select("table_id", "column_name", first_without.alias("snapshot_id"))
         .dropna()
     )
-    dated = materialize(lookup(dropped, snapshot_times(batches), ["snapshot_id"]))
-    reads = with_tables_read(jobs).select(
-        F.explode("tables_read").alias("table_id"), "job_id", "start_ts", "status", "template"
+    dated = materialize(lookup(dropped, snapshot_times(batches), ["snapshot_id"], "left"))
+    reads = (
+        with_tables_read(jobs)
+        .withColumn("names", computed_once(sql_text.column_names()))
+        .select(F.explode("tables_read").alias("table_id"), "job_id", "start_ts", "status", "names")
     )
     return (
         lookup(reads, dated, ["table_id"])
         .where(F.col("start_ts") >= F.col("extracted_at"))
-        .withColumn("names_it", F.array_contains(sql_text.column_names(), F.col("column_name")))
+        .withColumn("names_it", F.array_contains("names", F.col("column_name")))
+        .unionByName(dated, allowMissingColumns=True)
         .groupBy("table_id", "column_name", F.col("extracted_at").alias("missing_since"))
         .agg(
-            F.count("*").alias("reads"),
+            F.count("job_id").alias("reads"),
             F.count_if("names_it").alias("naming_jobs"),
             F.count_if(F.col("names_it") & failed()).alias("failed_jobs"),
             F.min(F.when(F.col("names_it"), F.col("job_id"))).alias("example_job_id"),
@@ -111,26 +115,84 @@ def dropped_column_usage(jobs: DataFrame, columns: DataFrame, batches: DataFrame
 def partition_lookback(jobs: DataFrame, tables: DataFrame) -> DataFrame:
     """How far back the successful readers of each partitioned table reach.
 
-    A read is bounded if it compares the partition column with a date literal by ``=``, ``>``, ``>=`` or
-    BETWEEN. Where all are, partitions older than ``max_lookback_days`` could expire or go to cold storage.
+    A job's read is bounded if ``date_bounds`` finds a lower bound on the partition column at every place
+    where it reads the table. Where all are, partitions older than ``max_lookback_days`` could expire or go
+    to cold storage. Reads through views are not seen; ``reconcile_table_scans`` shows whether there are any.
     """
-    partitioned = materialize(tables.select("table_id", "partition_column").dropna())
-    reads = with_tables_read(jobs.where(succeeded())).select(
-        F.explode("tables_read").alias("table_id"), "job_id", "day", "query_text"
+    dated = F.col("template")
+    runs = (
+        jobs.where(succeeded() & F.col("query_text").isNotNull())
+        .groupBy("default_dataset", "query_text", "day")
+        .agg(F.count("*").alias("jobs"), F.min("job_id").alias("job_id"))
     )
-    lookback = F.datediff("day", sql_text.earliest_date("query_text", "partition_column"))
+    places = F.when(date_bounds.has_plain_quoting("query_text"), date_bounds.reads_with_bounds(dated))
+    own = F.filter("places", lambda place: place["table_id"] == F.col("table_id"))["bounds"]
+    mentioned = F.size(F.filter("mentions", lambda one: one == F.col("table_id")))
+    reads = (
+        with_tables_read(runs)
+        .withColumn("template", computed_once(sql_text.dated_template("query_text")))
+        .withColumns({"places": places, "mentions": date_bounds.mentions(dated)})
+        .withColumn("table_id", F.explode("tables_read"))
+        .select("table_id", "job_id", "day", "jobs", F.when(F.size(own) == mentioned, own).alias("places"))
+    )
+
+    def tightest(bounds: Column) -> Column:
+        return F.array_max(F.filter(bounds, lambda b: b["column_name"] == F.col("partition_column"))["since"])
+
+    # A place without a bound is null, which sorts first.
+    earliest = F.get(F.sort_array(F.transform("places", tightest)), 0)
     return (
-        lookup(reads, partitioned, ["table_id"])
-        .withColumn("lookback", lookback)
+        lookup(reads, materialize(tables.select("table_id", "partition_column").dropna()), ["table_id"])
+        .withColumn("lookback", F.datediff("day", earliest))
         .groupBy("table_id", "partition_column")
         .agg(
-            F.count("*").alias("reads"),
-            F.count("lookback").alias("bounded_reads"),
+            F.sum("jobs").alias("reads"),
+            total("jobs", F.isnotnull("lookback")).alias("bounded_reads"),
             F.max("lookback").alias("max_lookback_days"),
         )
     )
 
 
+def reconcile_scans(
+    jobs: DataFrame, scans: DataFrame, tables: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per catalog table, the recent successful jobs whose text names it, that scanned it, or both.
+
+    A job is hidden if only the warehouse's ``scans`` show its read, as through a view. A table is
+    ``wrongly_unused`` if it has such jobs although ``recommend.unused_tables`` lists it.
+    """
+    recent = jobs.where(succeeded() & within("start_ts", settings.recent_since, settings.as_of))
+    scanned = (
+        scans.repartition("job_id")
+        .groupBy("job_id", table_id().alias("table_id"))
+        .agg(F.zeroifnull(F.max("table_bytes")).alias("bytes"))
+        .groupBy("job_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("table_id", "bytes"))).alias("scanned"))
+    )
+    table = F.col("table_id")
+    is_named, scanned_bytes = F.array_contains("tables_read", table), F.try_element_at("scanned", table)
+    compared = (
+        with_tables_read(recent)
+        .select("job_id", "tables_read")
+        .join(scanned, "job_id", "left")
+        .withColumn("table_id", F.explode(F.array_union("tables_read", F.coalesce(F.map_keys("scanned"), F.array()))))
+        .groupBy("table_id")
+        .agg(
+            F.count_if(is_named & scanned_bytes.isNotNull()).alias("confirmed_jobs"),
+            F.count_if(scanned_bytes.isNull()).alias("unconfirmed_jobs"),
+            F.count_if(~is_named).alias("hidden_jobs"),
+            total(scanned_bytes, ~is_named).alias("hidden_bytes"),
+        )
+    )
+    is_old = F.col("created_at") < instant(settings.recent_since)
+    called_unused = is_old & F.expr("confirmed_jobs + unconfirmed_jobs = 0")
+    return (
+        tables.join(compared, "table_id", "left")
+        .fillna(0)
+        .select(*compared.columns, (called_unused & (F.col("hidden_jobs") > 0)).alias("wrongly_unused"))
+    )
+
+
 def hot_join_keys(by_user: DataFrame, statements: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each pair of columns on which jobs join, with its users, shapes and cost.
 

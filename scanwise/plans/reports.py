@@ -59,6 +59,13 @@ def partition_lookback(spark: SparkSession, source: SourceLike) -> DataFrame:
     return table_activity.partition_lookback(workload.unified_log, workload.tables)
 
 
+def reconcile_table_scans(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
+    """The reads found in statement texts against the warehouse's own scans, to catch tables wrongly called unused."""
+    workload = Workload(spark, source)
+    scans = workload.source.read("job_table_scans")
+    return table_activity.reconcile_scans(workload.jobs, scans, workload.tables, settings)
+
+
 def hot_join_keys(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The joins that the workload really makes: candidates for keys or pre-joined tables."""
     workload = Workload(spark, source)

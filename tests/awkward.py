@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from scanwise.settings import GIB
-from tests.support import columns, job, table, view, write_source
+from tests.support import columns, job, scan, table, view, write_source
 
 _HOT_TEXT = "SELECT k, count(*) FROM t0 WHERE day0 >= DATE '2024-01-01' GROUP BY k"
 _TEXTS = (
@@ -84,6 +84,10 @@ def awkward_source(folder: Path, seed: int = 1) -> str:
             for n, at in ((1, 1), (3, 3), (4, 4), (5, 4))
         ],
         run_log_lines=_run_logs(draw),
+        job_table_scans=[
+            scan(draw.randrange(950), f"{draw.choice('tT')}{draw.randrange(11)}", draw.choice([None, 0, 5, GIB]))
+            for _ in range(3000)
+        ],
     )
 
 

@@ -155,8 +155,9 @@ def test_only_jobs_after_a_drop_count_against_it(run):
     ]
     batches = [{"batch_id": 2, "window_start": NOON, "window_end": NOON, "extracted_at": at(10)}]
     listed = columns("t", "kept, old") + columns("t", "kept", snapshot_id=2)
+    listed += columns("unread", "kept, old") + columns("unread", "kept", snapshot_id=2)
     found = run(reports.dropped_column_usage, query_log=log, catalog_columns=listed, extract_batches=batches)
-    assert found == [("d.t", "old", at(10), 2, 1, 1, 10)]
+    assert found == [("d.t", "old", at(10), 2, 1, 1, 10), ("d.unread", "old", at(10), 0, 0, 0, None)]
 
 
 def test_lookback_is_the_earliest_lower_bound_on_the_partition_column(run):
