@@ -10,12 +10,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanwise.functions.common import total
 from scanwise.operators.recommend import KEY, unranked
 from scanwise.operators.scale.joins import lookup
-from scanwise.operators.scale.ordered import with_running
+from scanwise.operators.scale.ordered import first_per_key, with_running
 from scanwise.operators.statements import statement_id
-from scanwise.sources.scratch import materialize
+from scanwise.sources.scratch import iterate, materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -40,6 +39,9 @@ class SavingShares:
 
 DEFAULT_SHARES = SavingShares()
 
+# A statement's jobs in two parts: the repeats, which a stored result would save, and the others.
+_RUNS = ["statement_id", "are_repeats"]
+
 
 def estimate_savings(
     rule_tables: dict[str, DataFrame],
@@ -50,41 +52,74 @@ def estimate_savings(
 ) -> DataFrame:
     """Every recommendation with the scanned bytes it would have saved over the logged period.
 
-    ``standalone_bytes`` is the saving if nothing else is changed. For ``credited_bytes`` each job
-    counts only towards the one recommendation that helps it most, so this column can be added up.
-    ``priority`` orders all rows by it, and ``chosen`` marks the shortest run from the top that
-    brings ``coverage`` of the total. All inputs are stored tables.
+    A job saves only what its best recommendation saves. ``standalone_bytes`` is the saving if nothing else
+    is changed. ``priority`` is the greedy order, in which each row adds the most, ``marginal_bytes``, to
+    those above it. ``chosen`` marks the shortest run from the top that brings ``coverage`` of all that can
+    be saved, and ``credited_bytes`` gives each job to the chosen row that helps it most. Both of these
+    measures can be added up. All inputs are stored tables.
     """
-    active = statements.where(F.col("evidence_bytes") > 0)
-    offers = reduce(
-        DataFrame.unionByName,
-        (
-            *_layout_offers(rule_tables, active, catalog, shares),
-            *_statement_offers(rule_tables, active, shares),
-        ),
-    ).where(F.col("saving") > 0)
-    best_first = Window.partitionBy("statement_id").orderBy(F.desc("saving"), *KEY)
-    savings = (
-        offers.withColumn("is_best", F.row_number().over(best_first) == 1)
-        .groupBy(*KEY)
-        .agg(
-            F.sum("saving").alias("standalone_bytes"),
-            total("saving", F.col("is_best")).alias("credited_bytes"),
-        )
+    runs = materialize(_split_runs(statements, rule_tables["rec_materialization"]))
+    offered = (*_layout_offers(rule_tables, runs, catalog, shares), *_statement_offers(rule_tables, runs, shares))
+    offers = materialize(reduce(DataFrame.unionByName, offered).where(F.col("saving") > 0))
+    estimated = (
+        unranked(rule_tables)
+        .join(_summed(offers, "standalone_bytes"), KEY, "left")
+        .join(_marginal_gains(offers), KEY, "left")
+        .fillna(0)
     )
-    estimated = unranked(rule_tables).join(savings, KEY, "left").fillna(0)
 
-    credited = F.col("credited_bytes")
+    gain = F.col("marginal_bytes")
     placed = with_running(
-        estimated.withColumns({"scope": F.lit("all"), "descending": -credited}),
+        estimated.withColumns({"scope": F.lit("all"), "descending": -gain}),
         ["scope"],
         ["descending", *KEY],
-        sum_before={"rows_above": F.lit(1), "bytes_above": credited},
-        group_total={"all_bytes": credited},
+        sum_before={"rows_above": F.lit(1), "bytes_above": gain},
+        group_total={"all_bytes": gain},
     )
-    chosen = (credited > 0) & (F.col("bytes_above") < F.col("all_bytes") * coverage)
+    chosen = (gain > 0) & (F.col("bytes_above") < F.col("all_bytes") * coverage)
     priority = F.col("rows_above") + 1
-    return placed.select(*estimated.columns, priority.alias("priority"), chosen.alias("chosen"))
+    ordered = materialize(placed.select(*estimated.columns, priority.alias("priority"), chosen.alias("chosen")))
+
+    taken = lookup(offers, ordered.where("chosen").select(*KEY), KEY, stored=True)
+    credits = _summed(first_per_key(taken, _RUNS, F.desc("saving"), *KEY), "credited_bytes")
+    credited = ordered.join(credits, KEY, "left").fillna(0)
+    return credited.select(*estimated.columns, "credited_bytes", "priority", "chosen")
+
+
+def _split_runs(statements: DataFrame, materializations: DataFrame) -> DataFrame:
+    """Each statement's rows by ``are_repeats``, with that part's ``evidence_bytes``."""
+    repeats = materializations.select(statement_id(), F.col("evidence_bytes").alias("repeated"))
+    parts = "stack(2, true, repeated, false, evidence_bytes - zeroifnull(repeated)) AS (are_repeats, evidence_bytes)"
+    described = ("fingerprint", "default_dataset", "tables_read", "table_written", "predicates", "patterns")
+    split = statements.join(repeats, "statement_id", "left").selectExpr("statement_id", *described, parts)
+    return split.where(F.col("evidence_bytes") > 0)
+
+
+def _marginal_gains(offers: DataFrame) -> DataFrame:
+    """What each recommendation adds when its turn comes in the greedy order.
+
+    One whose gain beats that of all its rivals for the same jobs keeps this gain until its turn. Each pass
+    therefore settles all such recommendations at once, and takes what they save off their rivals' offers.
+    """
+    settled = []
+    same_runs = Window.partitionBy(*_RUNS)
+    leads = F.row_number().over(same_runs.orderBy(F.desc("marginal_bytes"), *KEY)) == 1
+    saved = F.zeroifnull(F.max(F.when(F.isnotnull("marginal_bytes"), F.col("saving"))).over(same_runs))
+
+    def settle_leaders(remaining: DataFrame) -> DataFrame:
+        with materialized(_summed(remaining, "marginal_bytes")) as gains:
+            compared = lookup(remaining, gains, KEY, stored=True).withColumn("leads", leads)
+            unbeaten = compared.groupBy(*gains.columns).agg(F.bool_and("leads").alias("leads")).where("leads")
+            settled.append(materialize(unbeaten.drop("leads")))
+        marked = lookup(remaining, settled[-1], KEY, "left", stored=True)
+        return marked.withColumn("saving", F.col("saving") - saved).where("saving > 0").drop("marginal_bytes")
+
+    iterate(offers, settle_leaders, F.lit(True))
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _summed(offers: DataFrame, name: str) -> DataFrame:
+    return offers.groupBy(*KEY).agg(F.sum("saving").alias(name))
 
 
 def _layout_offers(
@@ -92,10 +127,10 @@ def _layout_offers(
 ) -> list[DataFrame]:
     """What partitioning or clustering saves a statement, on that table's part of its scan."""
     reads = statements.where(F.size("predicates") > 0).select(
-        "statement_id", "evidence_bytes", "predicates", F.explode("tables_read").alias("table_id")
+        *_RUNS, "evidence_bytes", "predicates", F.explode("tables_read").alias("table_id")
     )
     size = F.greatest("size_bytes", F.lit(1))
-    part = size / F.sum(size).over(Window.partitionBy("statement_id"))
+    part = size / F.sum(size).over(Window.partitionBy(*_RUNS))
     scans = materialize(
         lookup(reads, catalog.select("table_id", "size_bytes"), ["table_id"], "left").withColumn(
             "table_bytes", F.col("evidence_bytes") * part
@@ -110,7 +145,7 @@ def _layout_offers(
             return F.when(usable & (place > 0), full * F.pow(0.5, place - 1))
 
         saving = F.col("table_bytes") * F.array_max(F.transform("predicates", share))
-        return _offers(lookup(scans, advice, ["table_id"]), rule, "table_id", "detail", saving)
+        return _offers(lookup(scans, advice, ["table_id"], stored=True), rule, "table_id", "detail", saving)
 
     partitions = rule_tables["rec_partitioning"].selectExpr("table_id", "column_name AS detail")
     clusters = rule_tables["rec_clustering"].selectExpr("table_id", "cluster_by AS detail")
@@ -125,10 +160,10 @@ def _statement_offers(
 ) -> list[DataFrame]:
     """Stored results save the repeats, named columns a share, and a retired table its refreshes."""
     scanned = F.col("evidence_bytes")
-    repeated = rule_tables["rec_materialization"].select("*", statement_id())
+    repeated = statements.where("are_repeats")
     starred = statements.where(F.array_contains("patterns", "SELECT_STAR"))
     refreshing = lookup(
-        statements.selectExpr("statement_id", "evidence_bytes", "table_written AS table_id"),
+        statements.selectExpr(*_RUNS, "evidence_bytes", "table_written AS table_id"),
         rule_tables["rec_unused_tables"].where("write_only").select("table_id"),
         ["table_id"],
     )
@@ -141,7 +176,7 @@ def _statement_offers(
 
 def _offers(rows: DataFrame, rule: str, target: str, detail_sql: str, saving: Column) -> DataFrame:
     return rows.select(
-        "statement_id",
+        *_RUNS,
         F.lit(rule).alias("rule"),
         F.col(target).alias("target"),
         F.expr(detail_sql).alias("detail"),

@@ -19,13 +19,25 @@ def test_each_job_is_credited_to_its_best_recommendation_only(spark, tmp_path):
         catalog_tables=[table("big", size_bytes=3 * GIB), table("side", size_bytes=GIB), table("idle")],
         catalog_columns=columns("big", "day date, k"),
     )
-    shown = ["priority", "rule", "standalone_bytes", "credited_bytes", "chosen"]
+    shown = ["priority", "rule", "standalone_bytes", "marginal_bytes", "credited_bytes", "chosen"]
     assert rows(rec_savings_estimate(spark, source), *shown) == [
-        # 95% of the three quarters of job 5 that fall on "big", and alone also 70% of the board.
-        (1, "PARTITION", 5700 + 2800, 5700, True),
-        # Three of the board's four runs, which beats both layouts.
-        (2, "MATERIALIZE", 3000, 3000, True),
-        (3, "UNUSED_TABLE", 10, 10, False),
-        (4, "CLUSTER", 2400, 0, False),
-        (5, "REWRITE", 4000, 0, False),
+        # 95% of the three quarters of job 5 that fall on "big", and 70% of the board's runs. In the end it
+        # keeps only the board's first run, which is no repeat.
+        (1, "PARTITION", 5700 + 2800, 8500, 6400, True),
+        # Three of the board's four runs, of which the partitioning already saves 70%.
+        (2, "MATERIALIZE", 3000, 900, 3000, True),
+        (3, "UNUSED_TABLE", 10, 10, 0, False),
+        (4, "CLUSTER", 2400, 0, 0, False),
+        (5, "REWRITE", 4000, 0, 0, False),
     ]
+
+
+def test_one_broad_change_is_chosen_over_many_narrow_ones_that_are_each_a_little_better(spark, tmp_path):
+    # Storing a result saves 24 of a statement's 25 runs, 96%; partitioning saves 95% of all 100 statements.
+    log = [job(n, f"select c{n % 100} from big where day = '1' group by 1") for n in range(2500)]
+    source = write_source(
+        tmp_path, query_log=log, catalog_tables=[table("big")], catalog_columns=columns("big", "day date")
+    )
+    estimate = rec_savings_estimate(spark, source)
+    assert rows(estimate.where("chosen"), "priority", "rule", "credited_bytes") == [(1, "PARTITION", 237_500)]
+    assert rows(estimate.where("rule = 'MATERIALIZE'"), "standalone_bytes", "marginal_bytes") == [(2400, 120)] * 100
