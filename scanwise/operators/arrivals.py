@@ -11,8 +11,12 @@ from scanwise.functions.common import total
 from scanwise.operators.statements import pre_aggregate
 from scanwise.sources.scratch import materialize
 
-_WEEKDAY_HISTORY_WEEKS = 8
-_LEVEL_HISTORY_WEEKS = 3
+# The age in days at which a day of history counts half, for each of the two medians.
+_WEEKDAY_HALF_LIFE = 56
+_LEVEL_HALF_LIFE = 10
+_FULL_WEIGHT = 2**40
+
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def forecast_daily_load(
@@ -21,12 +25,13 @@ def forecast_daily_load(
     """Forecast each active dataset's jobs on ``days`` days from ``first_day``, from earlier days only.
 
     The forecast is the mean of two medians, which holidays and bursts hardly move: one over the same
-    weekday in past weeks, which knows weekly schedules, and one over the most recent working days or
-    weekend days, which knows the current level. ``actual_jobs`` is what the log holds for the day.
+    weekday, which knows weekly schedules, and one over the working days or weekend days, which knows the
+    current level. Both cover all of the history, and weigh a day less the older it is. ``actual_jobs`` is
+    what the log holds for the day.
     """
     daily = materialize(jobs.groupBy("default_dataset", "day").agg(F.count("*").alias("jobs")))
     log_begins = daily.agg(F.min("day")).first()[0] or first_day
-    since = min(max(log_begins, first_day - timedelta(weeks=_WEEKDAY_HISTORY_WEEKS)), first_day)
+    since = min(log_begins, first_day)
     last_day = first_day + timedelta(days=days - 1)
 
     day, target = F.col("day"), F.col("target")
@@ -41,18 +46,19 @@ def forecast_daily_load(
         .fillna(0)
     )
 
-    def median_where(condition: Column) -> Column:
-        return F.median(F.when(is_past & condition, F.col("jobs")))
+    def median_where(condition: Column, half_life: int) -> Column:
+        weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, F.abs(F.datediff(F.lit(first_day), day)) / half_life))
+        return F.percentile(F.when(is_past & condition, F.col("jobs")), 0.5, weight)
 
-    is_recent = day >= first_day - timedelta(weeks=_LEVEL_HISTORY_WEEKS)
-    weekly = median_where(F.weekday(day) == F.weekday(target))
-    level = median_where(is_recent & (_is_weekend(day) == _is_weekend(target)))
+    weekly = median_where(F.weekday(day) == F.weekday(target), _WEEKDAY_HALF_LIFE)
+    level = median_where(_is_weekend(day) == _is_weekend(target), _LEVEL_HALF_LIFE)
+    any_day = median_where(F.lit(True), _LEVEL_HALF_LIFE)
     return (
         calendar.withColumn("target", F.explode(_days(first_day, last_day)))
         .groupBy("default_dataset", "target")
         .agg(
             total("jobs", day == target).alias("actual_jobs"),
-            F.coalesce((weekly + level) / 2, level, median_where(is_recent)).alias("predicted_jobs"),
+            F.coalesce((weekly + level) / 2, level, any_day).alias("predicted_jobs"),
         )
         .withColumnRenamed("target", "day")
     )
@@ -88,7 +94,7 @@ def cluster_by_arrival(
         return profiles.drop("profile").withColumn("cluster", F.lit(0))
     # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
     k_means = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=seed, solver="row")
-    return k_means.fit(profiles).transform(profiles).drop("profile")
+    return k_means.setMaxIter(_NO_ITERATION_LIMIT).fit(profiles).transform(profiles).drop("profile")
 
 
 def _days(first: date, last: date) -> Column:

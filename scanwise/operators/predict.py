@@ -18,9 +18,12 @@ from scanwise.operators.scale.joins import lookup
 from scanwise.operators.statements import statement_id, with_shapes, with_tables_read
 from scanwise.sources.scratch import materialize, materialize_all
 
-# The model has a few hash buckets per statement, within these bounds.
-_MIN_BUCKETS, _MAX_BUCKETS = 2**14, 2**22
-_MAX_ITERATIONS = 20
+# The number of weights in a model. Give a warehouse a few per distinct statement, table set and user.
+HASH_BUCKETS = 2**16
+
+# A fit goes on until the loss has stopped falling by this share, however many iterations that takes.
+_TOLERANCE = 1e-4
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 _OUTCOME = ("job_id", "start_ts", "status", "duration_ms")
 _CATEGORIES = (
@@ -34,7 +37,7 @@ _CATEGORIES = (
     "habits",
     "size_class",
 )
-_NUMBERS = ("log_size", "tables", "unlisted_tables", "pruned_tables")
+_NUMBERS = ("log_size", "log_tables", "log_unlisted", "log_pruned")
 
 
 def job_features(jobs: DataFrame, tables: DataFrame) -> DataFrame:
@@ -63,9 +66,9 @@ def job_features(jobs: DataFrame, tables: DataFrame) -> DataFrame:
         .agg(
             F.bit_xor(F.xxhash64("table_id")).alias("table_set"),
             F.log1p(F.sum(F.greatest("size_bytes", F.lit(0)))).alias("log_size"),
-            F.count("*").alias("tables"),
-            F.count_if(F.col("listed").isNull()).alias("unlisted_tables"),
-            F.count_if(pruned).alias("pruned_tables"),
+            F.log1p(F.count("*")).alias("log_tables"),
+            F.log1p(F.count_if(F.col("listed").isNull())).alias("log_unlisted"),
+            F.log1p(F.count_if(pruned)).alias("log_pruned"),
         )
     )
     return (
@@ -89,16 +92,16 @@ def has_outcome() -> Column:
     return succeeded() | failed()
 
 
-def train_duration_model(features: DataFrame) -> PipelineModel:
+def train_duration_model(features: DataFrame, hash_buckets: int = HASH_BUCKETS) -> PipelineModel:
     """A ridge regression of the logarithm of the run time."""
     examples = features.where(has_duration()).withColumn("label", F.log("duration_ms"))
-    return _fit(LinearRegression(solver="l-bfgs"), examples)
+    return _fit(LinearRegression(solver="l-bfgs"), examples, hash_buckets)
 
 
-def train_failure_model(features: DataFrame) -> PipelineModel:
+def train_failure_model(features: DataFrame, hash_buckets: int = HASH_BUCKETS) -> PipelineModel:
     """A logistic regression of failure."""
     examples = features.where(has_outcome()).withColumn("label", failed().cast("double"))
-    return _fit(LogisticRegression(family="binomial"), examples)
+    return _fit(LogisticRegression(family="binomial"), examples, hash_buckets)
 
 
 def predict_duration(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ def predict_failure(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select(*features.columns, risk.alias("risk"))
 
 
-def _fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
+def _fit(learner: Estimator, examples: DataFrame, hash_buckets: int) -> PipelineModel:
     # Jobs with equal features make one weighted example, which leaves the optimum where it was.
     alike = ["label"] if isinstance(learner, LogisticRegression) else []
     weighted = materialize(
@@ -122,12 +125,11 @@ def _fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
             F.avg("label").alias("target"), F.count("*").alias("weight")
         )
     )
-    jobs, statements = weighted.agg(F.sum("weight"), F.approx_count_distinct("statement_id")).first()
+    jobs = weighted.agg(F.sum("weight")).first()[0]
     if not jobs:
         raise ValueError("there are no finished jobs to learn from")
-    buckets = min(max(2 ** (2 * statements).bit_length(), _MIN_BUCKETS), _MAX_BUCKETS)
-    hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=buckets)
-    learner.setParams(labelCol="target", weightCol="weight", maxIter=_MAX_ITERATIONS)
+    hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=hash_buckets)
+    learner.setParams(labelCol="target", weightCol="weight", tol=_TOLERANCE, maxIter=_NO_ITERATION_LIMIT)
     # The penalty weighs as much as one job, so it holds back only values that were seen rarely.
     learner.setParams(regParam=1 / jobs, standardization=False)
     return Pipeline(stages=[hasher, learner]).fit(weighted)

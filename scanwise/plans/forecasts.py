@@ -40,23 +40,31 @@ def workload_sample(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def predict_job_duration(
-    spark: SparkSession, source: SourceLike, work_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: SourceLike,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    hash_buckets: int = predict.HASH_BUCKETS,
 ) -> DataFrame:
     """Train and store a run-time model; return its predictions for the held-out jobs."""
     past, held_out = _split_features(Workload(spark, source), settings)
     path = f"{work_folder(spark, work_dir)}/models/duration"
-    predict.train_duration_model(past).write().overwrite().save(path)
+    predict.train_duration_model(past, hash_buckets).write().overwrite().save(path)
     scored = predict.predict_duration(PipelineModel.load(path), held_out.where(predict.has_duration()))
     return scored.selectExpr("job_id", "duration_ms AS actual_ms", "predicted_ms")
 
 
 def predict_job_failure(
-    spark: SparkSession, source: SourceLike, work_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: SourceLike,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    hash_buckets: int = predict.HASH_BUCKETS,
 ) -> DataFrame:
     """Train and store a failure model; return the risk it gives each held-out job."""
     past, held_out = _split_features(Workload(spark, source), settings)
     path = f"{work_folder(spark, work_dir)}/models/failure"
-    predict.train_failure_model(past).write().overwrite().save(path)
+    predict.train_failure_model(past, hash_buckets).write().overwrite().save(path)
     scored = predict.predict_failure(PipelineModel.load(path), held_out.where(predict.has_outcome()))
     return scored.select("job_id", failed().alias("failed"), "risk")
 

@@ -27,6 +27,7 @@ def scores(spark, tmp_path_factory):
         job(1001, "select a from small"),
         job(1002, "select b from never_seen", user_name="stranger", default_dataset="elsewhere"),
         job(1003, None, default_dataset=None, labels_json="not json"),
+        job(1004, " union all ".join(f"select a from part{n}" for n in range(20_000))),
     ]
 
     def run(plan, **outcome):
@@ -51,12 +52,12 @@ def scores(spark, tmp_path_factory):
 def test_durations_follow_the_statement(scores):
     slow, quick, *unknown = scores["duration"].result()
     assert (slow, quick) == pytest.approx((100_000, 10), rel=0.2)
-    assert all(0 < value < float("inf") for value in unknown)
+    assert all(0.1 < value < 1e9 for value in unknown)
 
 
 def test_an_unlisted_table_is_risky_even_if_never_seen(scores):
-    slow, quick, unlisted, no_text = scores["failure"].result()
-    assert max(slow, quick) < 0.1 and unlisted > 0.6 and 0 <= no_text <= 1
+    slow, quick, unlisted, no_text, huge = scores["failure"].result()
+    assert max(slow, quick) < 0.1 and unlisted > 0.6 and 0 <= no_text <= 1 and unlisted <= huge <= 1
 
 
 @pytest.mark.parametrize("model", ["duration", "failure"])
@@ -75,6 +76,19 @@ def test_a_weekly_rhythm_is_forecast_and_idle_datasets_are_not(spark, tmp_path):
     ]
 
 
+def test_history_of_twenty_weeks_ago_reaches_the_forecast(spark, tmp_path):
+    def history(dataset, in_old_weeks):
+        """Jobs on Wednesdays: in the last eight weeks 3 and 5 by turns, and before that a steady number."""
+        counts = [*[3, 5] * 4, *[in_old_weeks] * 12]
+        days = [datetime(2024, 1, 17) - timedelta(weeks=age) for age, n in enumerate(counts) for _ in range(n)]
+        return [{"default_dataset": dataset, "start_ts": day} for day in days]
+
+    log = [job(n, **row) for n, row in enumerate(history("rising", 1) + history("falling", 9))]
+    forecast = forecasts.forecast_daily_load(spark, write_source(tmp_path, query_log=log))
+    (_, falling), (_, rising) = rows(forecast.where("day = '2024-01-24'"), "default_dataset", "predicted_jobs")
+    assert falling > rising
+
+
 def test_equal_profiles_share_a_cluster_even_with_fewer_shapes_than_clusters(spark, tmp_path):
     hours = {"night": [2] * 20, "also_night": [2] * 30, "office": [14, 9] * 20, "rare": [2] * 19}
     runs = [(text, hour) for text, listed in (hours | {None: [5] * 25}).items() for hour in listed]
