@@ -91,20 +91,16 @@ def workload_sample(jobs: DataFrame, one_in: int = 20, seed: int = 0) -> DataFra
     The jobs with the lowest hashes of their ids are drawn. ``weight`` is how many jobs each stands for.
     """
     stratum = ["default_dataset", "kind"]
-    eligible = materialize(
-        with_kinds(jobs.where(succeeded() & F.col("query_text").isNotNull())).select(
-            "job_id", *stratum, "start_ts", "query_text"
-        )
-    )
+    eligible = jobs.where(succeeded() & F.col("query_text").isNotNull())
+    draw = F.xxhash64("job_id", F.lit(seed)).alias("draw")
     placed = with_running(
-        eligible.select("job_id", *stratum, F.xxhash64("job_id", F.lit(seed)).alias("draw")),
+        materialize(with_kinds(eligible).select("job_id", *stratum, draw)),
         stratum,
         ["draw", "job_id"],
         sum_before={"place": F.lit(1)},
         group_total={"population": F.lit(1)},
     )
     quota = divide_up(F.col("population"), one_in)
-    drawn = placed.where(F.col("place") < quota).select(
-        "job_id", (F.col("population") / quota).alias("weight")
-    )
-    return eligible.join(drawn, "job_id")
+    drawn = placed.where(F.col("place") < quota).withColumn("weight", F.col("population") / quota)
+    fetched = eligible.select("job_id", "start_ts", "query_text").join(drawn, "job_id")
+    return fetched.select("job_id", *stratum, "start_ts", "query_text", "weight")

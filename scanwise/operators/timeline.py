@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanwise.functions.common import failed, succeeded, total
 from scanwise.functions.times import HOUR, MINUTE, SECOND, floor_time, micros_between, plus_micros
+from scanwise.operators.scale.joins import lookup
 from scanwise.operators.scale.ordered import with_running
 from scanwise.operators.scale.sessions import cell_of, with_session_start
 from scanwise.operators.statements import with_shapes, with_table_written
@@ -131,8 +132,10 @@ def retry_chains(jobs: DataFrame, within_seconds: int = 600) -> DataFrame:
         "status",
         F.when(failed(), F.col("bytes_scanned")).alias("wasted"),
     )
+    attempts = materialize(attempts)
+    failing = materialize(attempts.where(failed()).select(*keys).distinct())
     placed = with_running(
-        materialize(attempts),
+        lookup(attempts, failing, keys, stored=True),
         keys,
         ["start_ts", "job_id"],
         sum_before={"place": F.lit(1)},
