@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import datetime, time, timezone
@@ -25,23 +26,28 @@ from scanwise.plans import (
 from scanwise.plans.advisor import Advisor, StepFailedError
 from scanwise.session import build_session
 from scanwise.settings import Settings
+from scanwise.sources.database import Database
 from scanwise.sources.extract import Source, extract_catalog, extract_query_log
 from scanwise.sources.landing import AVRO, PARQUET, Landing
+from scanwise.sources.publish import load_database, publish
+from scanwise.sources.tables import Progress, UnfinishedRunError
 
+_LOGGER = logging.getLogger("scanwise")
 _FORMATS = {"parquet": PARQUET, "avro": AVRO}
 _JOB_MODULES = (ingest, analysis, reports, advice, catalog, flows, forecasts, runs, scripts, streams)
 
 # Per command: what it does, and the options it takes.
 _COMMANDS = {
-    "run": ("run every step, from archiving to advice", "source work datasets window settings"),
+    "run": ("run every step, from archiving to advice", "source work datasets window sql settings"),
     "archive": ("move the landing folder's contents to the archive", "work"),
     "extract-catalog": ("land the newest catalog snapshot", "source work datasets"),
     "extract-log": ("land the query history of a time window", "source work window batch"),
     "load": ("store the landed files as one typed table each", "work exports"),
-    "load-database": ("load a source into a JDBC database", "source url"),
+    "load-database": ("load a source into a JDBC database", "source database"),
     "unify": ("build the unified log and catalog from the landed files", "work exports"),
     "analyse": ("analyse the text of every statement", "work"),
     "recommend": ("build the recommendation tables", "work settings"),
+    "publish": ("copy a finished run's results to a JDBC database", "work database"),
     "sql": ("run your own SQL scripts over the stored tables", "scripts work settings"),
     "job": ("run one job by name and show or write its result", "job source settings"),
     "jobs": ("list the jobs", ""),
@@ -56,11 +62,11 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("scanwise").setLevel(logging.INFO)
+    _LOGGER.setLevel(logging.INFO)
     try:
         return _execute(SparkSession.getActiveSession() or build_session(), args)
-    except StepFailedError:
-        logging.getLogger("scanwise").exception("The run stopped")
+    except (StepFailedError, UnfinishedRunError):
+        _LOGGER.exception("The command stopped")
         return 1
 
 
@@ -77,12 +83,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _execute(spark: SparkSession, args: argparse.Namespace) -> int:
-    source = Source(spark, args.source) if "source" in args else None
+    source = _source(spark, args) if "source" in args else None
     advisor = Advisor(spark, args.work_dir) if getattr(args, "work_dir", None) else None
     settings = Settings(**{f.name: getattr(args, f.name) for f in fields(Settings) if f.name in args})
     match args.command:
         case "run":
-            advisor.run(source, settings, args.datasets, args.start, args.end)
+            advisor.run(source, settings, args.datasets, args.start, args.end, args.input_sql, args.output_sql)
         case "archive":
             advisor.archive.take_from(advisor.landing)
         case "extract-catalog":
@@ -92,21 +98,44 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> int:
         case "load":
             advisor.tables.write_all(_loaded(advisor, args))
         case "load-database":
-            ingest.load_database_tables(spark, args.source, args.url).show(truncate=False)
+            load_database(source, _database(spark, args)).show(truncate=False)
+        case "publish":
+            publish(advisor.tables, _database(spark, args)).show(truncate=False)
         case "unify":
             stages.unify_tables(_loaded(advisor, args), advisor.tables)
         case "analyse":
             stages.analyse(advisor.tables)
         case "recommend":
-            stages.give_advice(advisor.tables, settings)
+            advisor.recommend(settings, _LOGGER.warning)
+            advisor.tables.mark(Progress.COMPLETE)
         case "sql":
             return _run_sql(spark, args, settings)
         case "job":
-            _run_job(spark, args, settings)
+            _run_job(source, args, settings)
     return 0
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    analysed = Advisor(spark, args.reuse).tables if getattr(args, "reuse", None) else None
+    return Source(spark, args.source, _jdbc_options(args, "source_"), analysed)
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    return Database(spark, args.url, **_jdbc_options(args, ""))
+
+
+def _jdbc_options(args: argparse.Namespace, prefix: str) -> dict[str, str]:
+    user, password_env, connections, others = (
+        getattr(args, prefix + name) for name in ("user", "password_env", "connections", "jdbc_option")
+    )
+    named = {"user": user, "password": password_env and os.environ[password_env], "numPartitions": connections}
+    given = {key: str(value) for key, value in named.items() if value is not None}
+    return given | dict(option.split("=", 1) for option in others)
+
+
 def _loaded(advisor: Advisor, args: argparse.Namespace) -> dict[str, DataFrame]:
+    if not args.landing and args.format == "parquet":
+        return advisor.load()
     folder = args.landing or advisor.landing.root.uri
     return stages.load(Landing(advisor.spark, folder, _FORMATS[args.format]))
 
@@ -115,18 +144,17 @@ def _run_sql(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     def open_tables(session: SparkSession) -> dict[str, DataFrame]:
         return Advisor(session, args.work_dir).all_tables()
 
-    texts = scripts.scripts_in_folder(spark, args.scripts, args.mode)
+    texts = scripts.scripts_in_folder(spark, f"{args.scripts}/{args.mode}", args.mode)
     report = scripts.run_scripts(spark, args.mode, texts, open_tables, args.work_dir, settings)
     report.show(len(texts) or 1, truncate=False)
     return 0 if report.where("status != 'OK'").isEmpty() else 1
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+def _run_job(source: Source, args: argparse.Namespace, settings: Settings) -> None:
     job = jobs()[args.name]
     offered = {"work_dir": args.work_dir, "settings": settings}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    analysed = Advisor(spark, args.reuse).tables if args.reuse else None
-    result = job(spark, Source(spark, args.source, analysed=analysed), **taken)
+    result = job(source.spark, source, **taken)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -147,6 +175,7 @@ def _add_option(add: Callable[..., object], option: str) -> None:
     match option:
         case "source":
             add("--source", required=True, help="folder of Parquet exports, or JDBC URL")
+            _add_connection_options(add, "--source-")
         case "work":
             add("--work-dir", required=True, help="shared folder for extracts, tables and logs")
         case "datasets":
@@ -159,8 +188,12 @@ def _add_option(add: Callable[..., object], option: str) -> None:
         case "exports":
             add("--landing", help="load this folder instead of the work folder's own")
             add("--format", choices=_FORMATS, default="parquet", help="default: %(default)s")
-        case "url":
+        case "database":
             add("--url", required=True, help="JDBC URL of the target database")
+            _add_connection_options(add, "--")
+        case "sql":
+            add("--input-sql", metavar="FOLDER", help="scripts to run before the analysis")
+            add("--output-sql", metavar="FOLDER", help="scripts to run after the recommendations")
         case "scripts":
             add("mode", choices=scripts.MODES)
             add("--scripts", required=True, help="folder that holds input/ and output/")
@@ -174,3 +207,10 @@ def _add_option(add: Callable[..., object], option: str) -> None:
             for name, default in asdict(Settings(as_of=today)).items():
                 parse = datetime.fromisoformat if name == "as_of" else int
                 add("--" + name.replace("_", "-"), type=parse, default=default, help="default: %(default)s")
+
+
+def _add_connection_options(add: Callable[..., object], prefix: str) -> None:
+    add(f"{prefix}user", help="database user")
+    add(f"{prefix}password-env", metavar="VARIABLE", help="environment variable that holds the password")
+    add(f"{prefix}connections", type=int, help="most connections at a time; default: 8")
+    add(f"{prefix}jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="any Spark JDBC option")

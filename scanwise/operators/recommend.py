@@ -15,7 +15,7 @@ from scanwise.functions.times import instant, within
 from scanwise.operators.scale.joins import lookup
 from scanwise.operators.scale.ordered import first_per_key, with_rank
 from scanwise.operators.scale.sessions import cell_of, with_session_start
-from scanwise.operators.statements import READ, accesses, summarise, with_shapes, with_tables
+from scanwise.operators.statements import READ, accesses, statement_id, summarise, with_shapes, with_tables
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.scratch import materialize
 
@@ -31,19 +31,26 @@ _IN_UNION = {
 }
 
 
-def recent_statements(jobs: DataFrame, settings: Settings) -> DataFrame:
-    """The statements that succeeded in the recent period, with the tables they read and write."""
-    recent = within("start_ts", settings.recent_since, settings.as_of)
-    return with_tables(summarise(jobs.where(succeeded() & recent)))
+def recent_statements(jobs: DataFrame, settings: Settings, parsed: DataFrame | None = None) -> DataFrame:
+    """The statements that succeeded in the recent period, with the tables they read and write.
+
+    If the jobs' statements are at hand already ``parsed``, no text is read again.
+    """
+    recent = jobs.where(succeeded() & within("start_ts", settings.recent_since, settings.as_of))
+    if parsed is None:
+        return with_tables(summarise(recent))
+    return parsed.join(recent.select(statement_id()).distinct(), "statement_id", "left_semi")
 
 
-def unused_tables(jobs: DataFrame, tables: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def unused_tables(
+    jobs: DataFrame, tables: DataFrame, settings: Settings = DEFAULTS, parsed: DataFrame | None = None
+) -> DataFrame:
     """Tables older than the recent period that no job read in it; ``write_only`` if still written.
 
     Reads through views are not seen, so these are candidates for review, not for dropping.
     """
     touched = (
-        recent_statements(jobs, settings)
+        recent_statements(jobs, settings, parsed)
         .select(F.inline(accesses()))
         .groupBy("table_id")
         .agg(F.bool_and(F.col("access") != READ).alias("write_only"))

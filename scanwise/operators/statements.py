@@ -17,6 +17,8 @@ from scanwise.operators.scale.joins import lookup
 READ = "READ"
 WRITE = "WRITE"
 
+_JOB_RANGE_BITS = 18
+
 _SOLE_OWNERS = """
     map_from_entries(transform(
         filter(owned, one -> size(array_remove(owned.name, one.name)) = size(owned) - 1),
@@ -158,11 +160,23 @@ def resolve(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def per_job(jobs: DataFrame, statements: DataFrame, finding: str) -> DataFrame:
+def with_findings(jobs: DataFrame, statements: DataFrame, *findings: str) -> DataFrame:
+    """Each ``job_id`` with some columns of its resolved statement. Both are stored tables."""
+    wanted = statements.select("statement_id", *findings)
+    return lookup(jobs.select("job_id", statement_id()), wanted, ["statement_id"], stored=True)
+
+
+def job_lists(jobs: DataFrame) -> DataFrame:
+    """Rows with a statement's shape and ``job_ids``. A row holds one range of ids, which bounds its size."""
+    id_range = F.shiftright("job_id", _JOB_RANGE_BITS).alias("id_range")
+    return pre_aggregate(jobs, ["default_dataset", id_range], F.collect_list("job_id").alias("job_ids"))
+
+
+def per_job(job_lists: DataFrame, statements: DataFrame, finding: str) -> DataFrame:
     """One row per job and entry of ``refs``, ``predicates`` or ``joins``. Both are stored tables."""
     having = statements.where(F.size(finding) > 0).select("statement_id", finding)
-    found = lookup(jobs.select("job_id", statement_id()), having, ["statement_id"], stored=True)
-    return found.select("job_id", F.inline(finding))
+    found = lookup(job_lists.select("job_ids", statement_id()), having, ["statement_id"], stored=True)
+    return found.withColumn("job_id", F.explode("job_ids")).select("job_id", F.inline(finding))
 
 
 def table_refs(jobs: DataFrame, tables: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from scanwise.plans.workload import Workload, table_store
 from scanwise.session import concurrently
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.extract import SourceLike
-from scanwise.sources.tables import TableStore
+from scanwise.sources.tables import Progress, TableStore
 
 
 def rec_unused_tables(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,13 +83,14 @@ def recommendation_stage(
     spark: SparkSession, source: SourceLike, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store one table per core rule and their ranked union; return the union."""
-    return stages.give_advice(_analysed_store(Workload(spark, source), work_dir), settings)
+    analysis = _analysed_store(Workload(spark, source), work_dir)
+    return stages.give_advice(table_store(spark, work_dir), settings, analysis)
 
 
 def rec_savings_estimate(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """What each core recommendation would save, and the set that brings nearly all of it."""
     store = _analysed_store(Workload(spark, source))
-    rule_tables = stages.apply_rules(store, settings)
+    rule_tables = stages.apply_rules(table_store(spark, None), settings, store)
     return savings.estimate_savings(rule_tables, store.read("statements"), store.read("unified_catalog"))
 
 
@@ -101,7 +102,7 @@ def recommendation_changes(
     snapshot_ids = unify.extract_ids(workload.catalog_tables, "snapshot_id")
 
     def current() -> DataFrame:
-        return stages.give_advice(_analysed_store(workload), settings)
+        return recommendation_stage(spark, source, settings=settings)
 
     def previous() -> DataFrame:
         then = replace(settings, as_of=settings.as_of - timedelta(days=days_between_runs))
@@ -114,8 +115,11 @@ def recommendation_changes(
 
 
 def _analysed_store(workload: Workload, work_dir: str | None = None) -> TableStore:
-    """A store with just the tables that the rules read, built from the source's raw rows."""
+    """A store with the tables that the rules read: a finished run's, or one built from the raw rows."""
+    if workload.analysed:
+        return workload.analysed
     store = table_store(workload.spark, work_dir)
+    store.mark(Progress.NONE)
     jobs = analysed_jobs(unify.current_jobs(workload.log))
     store.write_all({"analysed_jobs": jobs, "unified_catalog": workload.catalog})
     stages.resolve_statements(store)

@@ -82,7 +82,5 @@ def frequent_table_sets(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def _findings_per_job(workload: Workload, finding: str) -> DataFrame:
-    shaped = statements.with_shapes(workload.jobs)
-    shapes = shaped.select("job_id", "default_dataset", "template", "fingerprint")
-    jobs, resolved, _ = workload.with_statements(shapes)
-    return statements.per_job(jobs, resolved, finding)
+    job_lists, resolved, _ = workload.with_statements(statements.job_lists(workload.jobs))
+    return statements.per_job(job_lists, resolved, finding)

@@ -1,7 +1,7 @@
 """Jobs that extract, check, load and unify the source's tables."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources import extract
 from scanwise.sources.database import Database, embedded_database
 from scanwise.sources.extract import SourceLike, as_source
-from scanwise.sources.publish import load_database
+from scanwise.sources.publish import load_database, publish
 
-JDBC_URL_SETTING = "spark.scanwise.jdbc.url"
+JDBC_SETTINGS = "spark.scanwise.jdbc."
 
 
 def extract_catalog(
@@ -74,15 +74,33 @@ def archive_snapshots(spark: SparkSession, source: SourceLike, work_dir: str | N
     return landed.unionByName(archived).select("place", "snapshot_id", *described, unify.cluster_list())
 
 
-def load_database_tables(spark: SparkSession, source: SourceLike, url: str | None = None) -> DataFrame:
+def load_database_tables(spark: SparkSession, source: SourceLike, database: Database | None = None) -> DataFrame:
     """Load the log and catalog into a database, and return control totals read back from it.
 
-    The address is ``url`` or else the setting ``spark.scanwise.jdbc.url``. With neither, a local
-    session rehearses the load in a throwaway embedded database.
+    Without ``database``, its address and options are the settings ``spark.scanwise.jdbc.url``, ``.user``
+    and so on. Without those, a local session rehearses the load in a throwaway embedded database.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
-        return load_database(as_source(spark, source), database)
+    with _target(spark, database) as target:
+        return load_database(as_source(spark, source), target)
+
+
+def publish_results(
+    spark: SparkSession,
+    source: SourceLike,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    database: Database | None = None,
+) -> DataFrame:
+    """Publish the unified tables and the recommendations to a database, and return totals read back from it.
+
+    The advisor runs first unless the source names a finished run. The database is found as in
+    ``load_database_tables``.
+    """
+    source, advisor = as_source(spark, source), Advisor(spark, work_dir)
+    with _target(spark, database) as target:
+        if not source.analysed:
+            advisor.run(source, settings)
+        return publish(source.analysed or advisor.tables, target)
 
 
 def validate_query_log(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:
@@ -139,3 +157,11 @@ def merge_log_batches(spark: SparkSession, source: SourceLike, work_dir: str | N
         incremental.merge_log_batch(table, batch)
     outcome = ["start_ts", "status", "duration_ms", "bytes_scanned", "revisions"]
     return table.read().select("job_id", "batch_id", "first_batch_id", *outcome)
+
+
+def _target(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
+    settings = spark.conf.getAll.items()
+    options = {key.removeprefix(JDBC_SETTINGS): value for key, value in settings if key.startswith(JDBC_SETTINGS)}
+    if database or "url" in options:
+        return nullcontext(database or Database(spark, **options))
+    return embedded_database(spark)

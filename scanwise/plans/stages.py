@@ -1,16 +1,21 @@
-"""The advisor's stages. Each reads files and replaces its own tables, so each can run on its own."""
+"""The advisor's stages. Each reads files and replaces its own tables, so each can run on its own.
+
+The store's progress mark is set back before a stage writes and moved on after it, so a stage never starts from
+a mix of two runs' tables.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scanwise.operators import lineage, recommend, statements, unify
 from scanwise.schemas import EXTRACT_KEYS
-from scanwise.session import concurrently
+from scanwise.session import concurrently, literal_rows
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.landing import Landing
 from scanwise.sources.scratch import materialize
-from scanwise.sources.tables import TableStore
+from scanwise.sources.tables import Progress, TableStore
 
 
 def load(landing: Landing) -> dict[str, DataFrame]:
@@ -25,22 +30,27 @@ def unify_tables(loaded: dict[str, DataFrame], store: TableStore) -> None:
     """From the loaded tables, store ``unified_log`` and the newest snapshot's ``unified_catalog``."""
     jobs = unify.current_jobs(loaded["query_log"])
     catalog = unify.unified_catalog(loaded["catalog_tables"], loaded["catalog_columns"])
+    store.mark(Progress.NONE)
     store.write_all({"unified_log": jobs, "unified_catalog": catalog})
+    store.mark(Progress.UNIFIED)
 
 
 def analyse(store: TableStore) -> None:
     """From the unified tables, store the statement analysis, its per-job tables and the lineage."""
+    store.require(Progress.UNIFIED)
+    store.mark(Progress.UNIFIED)
     jobs = store.write("analysed_jobs", statements.analysed_jobs(store.read("unified_log")))
     resolved = resolve_statements(store)
+    findings = {"table_refs": "refs", "predicate_columns": "predicates", "join_pairs": "joins"}
+    found = statements.with_findings(jobs, resolved, *findings.values(), "patterns", "fingerprint")
     store.write_all(
         {
-            "table_refs": statements.per_job(jobs, resolved, "refs"),
-            "predicate_columns": statements.per_job(jobs, resolved, "predicates"),
-            "join_pairs": statements.per_job(jobs, resolved, "joins"),
-            "anti_patterns": statements.anti_patterns(jobs),
+            **{name: found.select("job_id", F.inline(finding)) for name, finding in findings.items()},
+            "anti_patterns": found.select("job_id", F.explode("patterns").alias("pattern"), "fingerprint"),
             "table_lineage": lineage.table_lineage(resolved),
         }
     )
+    store.mark(Progress.ANALYSED)
 
 
 def resolve_statements(store: TableStore) -> DataFrame:
@@ -49,11 +59,13 @@ def resolve_statements(store: TableStore) -> DataFrame:
     return store.write("statements", statements.resolve(parsed, store.read("unified_catalog")))
 
 
-def apply_rules(store: TableStore, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """From the analysis, store one table per recommendation rule; return them by name."""
-    jobs, resolved, catalog = map(store.read, ("analysed_jobs", "statements", "unified_catalog"))
+def apply_rules(
+    store: TableStore, settings: Settings = DEFAULTS, analysis: TableStore | None = None
+) -> dict[str, DataFrame]:
+    """Store one table per recommendation rule, from the store's own or another ``analysis``; return them."""
+    jobs, resolved, catalog = map((analysis or store).read, ("analysed_jobs", "statements", "unified_catalog"))
     rules = {
-        "rec_unused_tables": lambda: recommend.unused_tables(jobs, catalog, settings),
+        "rec_unused_tables": lambda: recommend.unused_tables(jobs, catalog, settings, resolved),
         "rec_partitioning": lambda: recommend.partitioning(resolved, catalog, settings),
         "rec_clustering": lambda: recommend.clustering(resolved, catalog, settings),
         "rec_materialization": lambda: recommend.materialization(jobs, settings),
@@ -66,6 +78,15 @@ def apply_rules(store: TableStore, settings: Settings = DEFAULTS) -> dict[str, D
     return dict(concurrently(store.spark, *(partial(write, name) for name in rules)))
 
 
-def give_advice(store: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the rules' tables and their ranked union, ``recommendations``; return the union."""
-    return store.write("recommendations", recommend.ranked(apply_rules(store, settings)))
+def give_advice(
+    store: TableStore, settings: Settings = DEFAULTS, analysis: TableStore | None = None, knows_reads: bool = True
+) -> DataFrame:
+    """Store the rules' tables and their ranked union, ``recommendations``; return the union.
+
+    Unless the log ``knows_reads`` of the whole recent period, no table is called unused.
+    """
+    rule_tables = apply_rules(store, settings, analysis)
+    if not knows_reads:
+        nothing = literal_rows(store.spark, [], rule_tables["rec_unused_tables"].schema)
+        rule_tables["rec_unused_tables"] = store.write("rec_unused_tables", nothing)
+    return store.write("recommendations", recommend.ranked(rule_tables))

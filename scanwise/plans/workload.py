@@ -23,7 +23,7 @@ class Workload:
         self.spark = spark
         self.source = as_source(spark, source)
         self.up_to_extract = up_to_extract
-        self._analysed = self.source.analysed if up_to_extract is None else None
+        self.analysed = self.source.analysed if up_to_extract is None else None
 
     @cached_property
     def log(self) -> DataFrame:
@@ -33,17 +33,17 @@ class Workload:
     @cached_property
     def unified_log(self) -> DataFrame:
         """One current row per job, with its text and labels."""
-        return self._analysed.read("unified_log") if self._analysed else unify.current_jobs(self.log)
+        return self.analysed.read("unified_log") if self.analysed else unify.current_jobs(self.log)
 
     @cached_property
     def jobs(self) -> DataFrame:
         """The same jobs for reports that need no more of a text than its shape, and no labels."""
-        return self._analysed.read("analysed_jobs") if self._analysed else self.unified_log
+        return self.analysed.read("analysed_jobs") if self.analysed else self.unified_log
 
     @cached_property
     def possible_writers(self) -> DataFrame:
         """The jobs for reports on writes alone, spared the analysis of what plainly is a query."""
-        return self.jobs if self._analysed else self.jobs.where(may_write("query_text"))
+        return self.jobs if self.analysed else self.jobs.where(may_write("query_text"))
 
     @cached_property
     def successful_statements(self) -> DataFrame:

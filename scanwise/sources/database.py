@@ -1,5 +1,6 @@
 """Parallel reads from and writes to a relational database, over JDBC."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,15 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-# The numeric column whose ranges divide the read of a table among connections.
-_SPLIT_COLUMNS = {
-    "query_log": "job_id",
-    "catalog_tables": "snapshot_id",
-    "catalog_columns": "snapshot_id",
-    "catalog_views": "snapshot_id",
-    "run_log_lines": "line_no",
+# The column whose ranges divide the read of a table among connections: a number, or a name.
+_SPLIT_NUMBERS = dict.fromkeys(("query_log", "transform_log", "job_table_scans", "unified_log"), "job_id")
+_SPLIT_NAMES = {
+    "catalog_tables": "table_name",
+    "catalog_columns": "table_name",
+    "catalog_views": "table_name",
+    "transform_views": "table_name",
+    "run_log_lines": "run_id",
+    "unified_catalog": "table_id",
+    "recommendations": "target",
 }
 
+# The bounds of the name ranges come from a sample of this many names per connection.
+_SAMPLE_PER_CONNECTION = 64
+
+# These databases keep Spark's strings in large objects, which they cannot compare.
+_NEED_VARCHAR = ("jdbc:db2:", "jdbc:derby:", "jdbc:h2:")
+
 # Derby reports a database dropped as asked by an exception with this SQL state.
 _DERBY_DROPPED = "08006"
 
@@ -41,21 +51,35 @@ class Database:
         writer = nested_as_json(rows).write.format("jdbc").mode(mode)
         writer.options(dbtable=table, **self.options).save()
 
-    def read(self, table: str, split_column: str | None = None) -> DataFrame:
-        """A database table, read over several connections by ranges of a numeric column."""
-        split_column = split_column or _SPLIT_COLUMNS.get(table)
-        low, high = self._bounds(table, split_column) if split_column else (None, None)
-        if low == high:
-            return self._scan(dbtable=table)
-        return self._scan(
-            dbtable=table, partitionColumn=split_column, lowerBound=low, upperBound=high
-        )
-
-    def _bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(column)
-        query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}"
-        return tuple(self._scan(query=query).first())
+    def read(self, table: str) -> DataFrame:
+        """A database table, read over several connections by ranges of one column."""
+        if table in _SPLIT_NAMES:
+            ranges = self._name_ranges(table, self._quoted(_SPLIT_NAMES[table]))
+            return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self.options)
+        if column := _SPLIT_NUMBERS.get(table):
+            quoted = self._quoted(column)
+            low, high = self._scan(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}").first()
+            if low != high:
+                return self._scan(dbtable=table, partitionColumn=column, lowerBound=low, upperBound=high)
+        return self._scan(dbtable=table)
+
+    def _name_ranges(self, table: str, column: str) -> list[str]:
+        """One condition per connection. Each row meets exactly one, however the database sorts names."""
+        connections = int(self.options["numPartitions"])
+        name = f"CAST({column} AS VARCHAR(256))" if self.url.startswith(_NEED_VARCHAR) else column
+        counted = f"SELECT part, COUNT(*) AS n FROM (SELECT {name} AS part FROM {table}) parts GROUP BY part"
+        draw = -F.log(F.pmod(F.xxhash64("name"), F.lit(2**32)) / 2**32) / F.col("rows")
+        by_chance = self._scan(query=counted).toDF("name", "rows").orderBy(draw)
+        sample = by_chance.limit(connections * _SAMPLE_PER_CONNECTION)
+        # Only a name's plain beginning goes into SQL, so nothing needs escaping.
+        names = sorted(re.match(r"[A-Za-z0-9_.]*", row.name or "")[0] for row in sample.collect())
+        bounds = sorted({names[n * len(names) // connections] for n in range(1, connections) if names})
+        cases = " ".join(f"WHEN {name} < '{bound}' THEN {n}" for n, bound in enumerate(bounds))
+        number = f"CASE {cases} ELSE {len(bounds)} END" if bounds else "0"
+        return [f"{number} = {n}" for n in range(len(bounds) + 1)]
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def _scan(self, **options) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options, **options).load()
