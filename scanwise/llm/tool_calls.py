@@ -100,9 +100,8 @@ def _normalised(turns: DataFrame) -> DataFrame:
 
 def _link(call_id: str) -> Column:
     """The join key of a call. Rows without an id get keys of their own, so that they spread out."""
-    return F.struct("conv_id", F.col(call_id).alias("id"), F.when(F.isnull(call_id), F.col("at")).alias("at")).alias(
-        "link"
-    )
+    own_key = F.when(F.isnull(call_id), F.col("at"))
+    return F.struct("conv_id", F.col(call_id).alias("id"), own_key.alias("at")).alias("link")
 
 
 def _call_list() -> Column:
@@ -223,7 +222,8 @@ def _result_messages(results: DataFrame, links: DataFrame) -> DataFrame:
         "duplicate_result": F.col("answered_again"),
     }
     linked = lookup(results, links, ["link"], "left", stored=True)
-    return _messages(linked, F.coalesce("first_call.at", "at"), F.zeroifnull("first_call.step"), True, message, problems)
+    turn, step = F.coalesce("first_call.at", "at"), F.zeroifnull("first_call.step")
+    return _messages(linked, turn, step, True, message, problems)
 
 
 def _messages(

@@ -28,7 +28,9 @@ def test_expressions(text, expression, restriction):
     assert (terms.expression, terms.restriction) == (expression, pytest.approx(restriction))
 
 
-@pytest.mark.parametrize("text", ["", "or mit", "mit and", "(mit", "()", "(mit or )", "(a or b) with c", "a with b with c"])
+@pytest.mark.parametrize(
+    "text", ["", "or mit", "mit and", "(mit", "()", "(mit or )", "(a or b) with c", "a with b with c"]
+)
 def test_malformed_expressions(text):
     assert evaluate(text) is None
 

@@ -51,10 +51,11 @@ PROBLEMS = {
     22: ([(22, 0, "assistant", "", "[1, null]", None), calling(22, 1)], ["unanswered", "unknown_tool"]),
     None: (answered(None, call("x")), []),
 }
+NESTED_CALL = {"id": "a", "function": {"name": "add", "arguments": '{"z": {"y": 1, "x": null}, "a": 2}'}}
 TURNS = [
     (1, None, "user", "é" * 200_000, None, None),
     (1, 0, "user", 'Say "1"\n', None, None),
-    calling(1, 1, call("b", "a"), {"id": "a", "function": {"name": "add", "arguments": '{"z": {"y": 1, "x": null}, "a": 2}'}}),
+    calling(1, 1, call("b", "a"), NESTED_CALL),
     result(1, 2, "b", "second"),
     (1, 3, "assistant", "Wait.", None, None),
     result(1, 4, "a", "first"),
