@@ -51,6 +51,15 @@ class Tokenizer:
         ids = F.coalesce("token_ids", F.array().cast("array<int>"))
         return with_computed(rows, ids, partial(_decode, _WorkerVocabulary(self._definition)), "decoded string")
 
+    def round_trip(self, rows: DataFrame, packed: bool = False) -> DataFrame:
+        """``encode`` and then ``decode``, in one visit to the Python workers.
+
+        If ``packed``, ``token_ids`` is binary: little-endian 32-bit integers, as training loaders read them.
+        """
+        fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+        both = partial(_round_trip, _WorkerVocabulary(self._definition), packed)
+        return with_computed(rows, text_or_empty(), both, fields)
+
 
 class _WorkerVocabulary:
     """Travels with a task, and finds its worker's compiled vocabulary when the first row needs it."""
@@ -72,6 +81,11 @@ def _decode(vocabulary: _WorkerVocabulary, ids: np.ndarray) -> tuple[str]:
     return ("".join(_streamed(StreamDecoder(vocabulary.value), memoryview(ids))),)
 
 
+def _round_trip(vocabulary: _WorkerVocabulary, packed: bool, text: str) -> tuple[np.ndarray | bytes, str]:
+    (ids,) = _encode(vocabulary, text)
+    return ids.astype("<u4").tobytes() if packed else ids, *_decode(vocabulary, ids)
+
+
 def _streamed(machine: StreamEncoder | StreamDecoder, items: Sequence) -> Iterator:
     for start in range(0, len(items), _CHUNK):
         yield machine.feed(items[start : start + _CHUNK], last=start + _CHUNK >= len(items))

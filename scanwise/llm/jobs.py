@@ -5,10 +5,8 @@
 ``pages(page_id, url, html)`` and ``conversations(conv_id, turn, role, text)``.
 """
 
-import hashlib
 import os
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from scanwise.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
 from scanwise.llm.simhash import near_duplicate_groups
 from scanwise.llm.substrings import remove_repeats
 from scanwise.llm.toxicity import fit_lexicon, score_toxicity
-from scanwise.llm.workers import with_computed
 from scanwise.sources.location import Location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -98,10 +95,11 @@ def license_report(spark: SparkSession, corpus: str) -> DataFrame:
 def token_report(spark: SparkSession, corpus: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = default_tokenizer(spark, tokenizer_folder)
-    decoded = tokenizer.decode(tokenizer.encode(read_table(spark, corpus, "documents")))
-    digested = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return with_computed(digested, F.col("token_ids"), _ids_digest, "ids_sha256 string").select(
-        "doc_id", _count("token_ids").alias("n_tokens"), "ids_sha256", "decoded_sha256"
+    return tokenizer.round_trip(read_table(spark, corpus, "documents"), packed=True).selectExpr(
+        "doc_id",
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -136,7 +134,3 @@ def toxicity_report(spark: SparkSession, corpus: str) -> DataFrame:
 
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
-
-
-def _ids_digest(ids: np.ndarray) -> tuple[str]:
-    return (hashlib.sha256(ids.astype("<u4")).hexdigest(),)
