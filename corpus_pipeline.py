@@ -40,8 +40,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, round_trip)`` for each row; a null text is encoded as the empty one."""
-    tokenizer = default_tokenizer(spark)
-    return tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text"))).select(
+    return default_tokenizer(spark).round_trip(docs).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
