@@ -23,7 +23,7 @@ from scanwise.llm.workers import with_computed
 PRIOR_WEIGHTS = {
     "constant": -1.0,
     "length": 4.0,
-    "sentence_end": 1.5,
+    "whole_sentence": 1.5,
     "symbols": -14.0,
     "exclamations": -4.0,
     "capitals": -6.0,
@@ -90,12 +90,18 @@ class Lines:
         self.chars = counts.sum(axis=1) - self.sorts["uncounted"]
 
     def features(self) -> np.ndarray:
-        """One row per line, with the columns of ``PRIOR_WEIGHTS``."""
+        """One row per line, with the columns of ``PRIOR_WEIGHTS``.
+
+        A row is scaled by the root of its line's length: a long line speaks for itself, and a short one
+        follows its neighbours.
+        """
         chars = np.maximum(self.chars, 1)
         measured = {
             "constant": np.ones(len(chars)),
             "length": self.words / _FULL_LINE_WORDS,
-            "sentence_end": [words[-1].endswith(_SENTENCE_ENDS) for words in self._words],
+            "whole_sentence": [
+                len(words) >= _FULL_LINE_WORDS or words[-1].endswith(_SENTENCE_ENDS) for words in self._words
+            ],
             "symbols": self.sorts["symbols"] / self.words,
             "exclamations": self.sorts["exclamations"] / self.words,
             "capitals": self.sorts["capitals"] / chars,
@@ -107,7 +113,8 @@ class Lines:
                 for line, words in zip(self._lines, self._words, strict=True)
             ],
         }
-        return np.minimum(np.array([measured[name] for name in PRIOR_WEIGHTS], float).T, 1)
+        bounded = np.minimum(np.array([measured[name] for name in PRIOR_WEIGHTS], float), 1)
+        return (bounded * np.sqrt(measured["length"])).T
 
 
 def assess_quality(docs: DataFrame, model: ChainCrf = PRIOR_MODEL, min_content_share: float = 0.5) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import pairwise, product
+from textwrap import fill
 
 import numpy as np
 import pytest
@@ -85,6 +86,9 @@ def test_a_trained_model_agrees_with_held_out_labels(spark, sample):
     model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
     judged = assess_quality(docs, model).where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
     assert model != PRIOR_MODEL
+    paragraph = " ".join(prose(1, 120).replace(".", "").split())
+    unusual = [paragraph, fill(prose(2, 300), 72), f"{MENU}\n{paragraph}\n{MENU}"]
+    assert drop_low_quality(documents(spark, list(enumerate(unusual))), model).count() == 3
     assert judged.agg(F.avg(F.expr("int(kept = (quality = 1))"))).first()[0] >= 0.98
 
 
