@@ -21,9 +21,9 @@ def reversed_links(links: DataFrame) -> DataFrame:
 
 
 def with_end_values(links: DataFrame, values: DataFrame) -> DataFrame:
-    """Links with ``source_value`` and ``target_value`` from a stored ``(node, value)`` table."""
+    """Stored links with ``source_value`` and ``target_value`` from a stored ``(node, value)`` table."""
     for end in ("source", "target"):
-        links = lookup(links, values.toDF(end, f"{end}_value"), [end])
+        links = lookup(links, values.toDF(end, f"{end}_value"), [end], stored=end == "source")
     return links
 
 

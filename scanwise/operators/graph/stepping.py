@@ -6,9 +6,10 @@ shared scratch folder every few steps, and the table before it is then deleted.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanwise.operators.graph.links import contract, ends_of, nodes_of, reversed_links, with_end_values
@@ -17,6 +18,9 @@ from scanwise.sources.scratch import iterate, materialize, materialized, release
 
 _STEPS_PER_WRITE = 6
 
+# A graph that shrinks from pass to pass gets fewer tasks, and so fewer files.
+_LINKS_PER_TASK = 250_000
+
 # Random labels that help to tell cycles apart; more of them mean fewer passes.
 _RANDOM_LABELS = 8
 
@@ -42,28 +46,26 @@ def longest_paths(links: DataFrame) -> DataFrame:
 def weak_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every linked node, ignoring direction.
 
-    ``component`` is one of the members. Each pass gathers nodes around the nearby node of lowest random
-    priority and contracts those clusters, so even a long chain takes few passes.
+    ``component`` is one of the members. In each pass every node joins the neighbour of lowest random
+    priority, itself included, and those clusters are contracted. That shrinks even a long chain by a
+    constant factor, so there are few passes and each is cheaper than the last.
     """
-    members = nodes_of(links).withColumn("component", F.col("node"))
-    for level in count():
-        if links.isEmpty():
-            break
-        nodes = nodes_of(links)
-        priority = F.struct(F.xxhash64("node", F.lit(level)).alias("draw"), "node")
-        state = nodes.select("node", priority.alias("leader"), F.lit(True).alias("changed"))
-        with _join_with_stays(links.unionByName(reversed_links(links)), nodes) as join:
-            gathered = _take_steps(state, join, ["leader"], 0)
-            clusters = materialize(gathered.selectExpr("node", "leader.node AS component"))
-        spent, links = links, materialize(contract(links, clusters))
-        if level == 0:
-            members = clusters
-            continue
-        moved = lookup(members, clusters.toDF("component", "cluster"), ["component"], "left", stored=True)
-        regrouped = materialize(moved.select("node", F.coalesce("cluster", "component").alias("component")))
-        release(spent, clusters, members)
-        members = regrouped
-    return members
+    passes: list[DataFrame] = []
+
+    def priority(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(len(passes))).alias("draw"), F.col(node).alias("node"))
+
+    while (remaining := links.count()) or not passes:
+        tasks = remaining // _LINKS_PER_TASK + 1
+        leader = F.least(priority("source"), priority("target")).alias("leader")
+        offered = links.select(F.explode(F.array("source", "target")).alias("node"), leader)
+        clusters = offered.groupBy("node").agg(F.min("leader")["node"].alias("component"))
+        passes.append(materialize(clusters.coalesce(tasks)))
+        spent, links = links, materialize(contract(links, passes[-1]).coalesce(tasks))
+        if passes[1:]:
+            release(spent)
+    release(links)
+    return reduce(_through_later_passes, reversed(passes))
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -112,6 +114,13 @@ def damped_scores(amounts: DataFrame, links: DataFrame, tolerance: float = 1e-12
         return iterate(start, pass_on, F.col("arrived") > F.col("score") * tolerance).select("node", "score")
 
 
+def _through_later_passes(later: DataFrame, clusters: DataFrame) -> DataFrame:
+    moved = lookup(clusters, later.toDF("component", "final"), ["component"], "left", stored=True)
+    combined = materialize(moved.select("node", F.coalesce("final", "component").alias("component")))
+    release(later, clusters)
+    return combined
+
+
 def _spread_least(seeds: DataFrame, links: DataFrame, values: Sequence[str], cost: int = 0) -> DataFrame:
     """Pass ``values`` along the links, adding ``cost`` per link, until none can get smaller.
 
