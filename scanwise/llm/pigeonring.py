@@ -76,7 +76,6 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket: int)
         .repartition(*_BUCKET)
         .sortWithinPartitions(*_BUCKET, "fingerprint")
         .mapInArrow(partial(_link_buckets, ring), "source long, target long")
-        .distinct()
     )
 
 

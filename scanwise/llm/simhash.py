@@ -16,8 +16,8 @@ from scanwise.llm.pigeonring import BITS, spanning_links
 from scanwise.llm.rows import identity, text_or_empty, unused_name
 from scanwise.llm.workers import with_computed
 from scanwise.operators.graph import weak_components
-from scanwise.operators.scale.joins import lookup
-from scanwise.sources.scratch import materialize
+from scanwise.operators.scale.joins import salted_join
+from scanwise.sources.scratch import materialize, materialized
 
 HASH_SEED = 42
 
@@ -48,7 +48,7 @@ def near_duplicate_groups(
     only where all members' ids are. Other columns are ignored, and no rows give no rows.
     """
     members, leaders = _members_and_leaders(docs, shingle_words, max_distance, max_bucket)
-    return lookup(members, leaders, ["fingerprint"], stored=True).selectExpr(
+    return salted_join(members, ["fingerprint"], "inner")(leaders).selectExpr(
         "doc.id AS doc_id", "fingerprint", "leader.id AS component_id"
     )
 
@@ -76,20 +76,20 @@ def drop_near_duplicates(
 def _members_and_leaders(
     docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Stored tables ``(doc, fingerprint)`` by row and ``(fingerprint, leader)`` by distinct fingerprint."""
+    """The stored table ``(doc, fingerprint)`` by row, and ``(fingerprint, leader)`` by distinct fingerprint."""
     if shingle_words < 1 or not 0 <= max_distance < BITS // 2:
         raise ValueError(f"shingle_words must be positive and max_distance below {BITS // 2}")
     texts = docs.select(identity().alias("doc"), text_or_empty().cast("binary").alias("text"))
     hashed = with_computed(texts, F.col("text"), partial(_fingerprint_row, shingle_words), "fingerprint long")
     members = materialize(hashed.drop("text"))
-    first = F.min(F.struct(F.isnull("doc.id"), "doc"))["doc"]
-    distinct = materialize(members.groupBy("fingerprint").agg(first.alias("doc")))
-    links = materialize(spanning_links(distinct, max_distance, max_bucket))
-    linked = materialize(distinct.join(weak_components(links).toDF("fingerprint", "component"), "fingerprint"))
-    firsts = materialize(linked.groupBy("component").agg(first.alias("leader")))
-    led = lookup(linked, firsts, ["component"], stored=True).select("fingerprint", "leader")
+    first = F.min(F.struct(F.isnull("doc.id"), "doc"))["doc"].alias("doc")
+    distinct = materialize(members.groupBy("fingerprint").agg(first))
+    with materialized(spanning_links(distinct, max_distance, max_bucket)) as links:
+        components = weak_components(links).toDF("fingerprint", "component")
+    firsts = distinct.join(components, "fingerprint").groupBy("component").agg(first)
+    led = salted_join(components, ["component"], "inner")(firsts).selectExpr("fingerprint", "doc AS leader")
     leaders = distinct.join(led, "fingerprint", "left")
-    return members, materialize(leaders.select("fingerprint", F.coalesce("leader", "doc").alias("leader")))
+    return members, leaders.select("fingerprint", F.coalesce("leader", "doc").alias("leader"))
 
 
 def _fingerprint_row(shingle_words: int, text: bytes) -> tuple[int]:
