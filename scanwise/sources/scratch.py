@@ -46,7 +46,7 @@ def release(*tables: DataFrame) -> None:
 def iterate(
     state: DataFrame, advance: Callable[[DataFrame], DataFrame], unsettled: Column | str
 ) -> DataFrame:
-    """Advance and store ``state`` until no row is ``unsettled``. Each round's table replaces the last."""
+    """Advance and store ``state`` until no row is ``unsettled``. Each pass's table replaces the last."""
     state = materialize(advance(state))
     while not state.where(unsettled).isEmpty():
         previous, state = state, materialize(advance(state))
