@@ -78,7 +78,7 @@ def _encode(vocabulary: _WorkerVocabulary, text: str) -> tuple[np.ndarray]:
 
 
 def _decode(vocabulary: _WorkerVocabulary, ids: np.ndarray) -> tuple[str]:
-    return ("".join(_streamed(StreamDecoder(vocabulary.value), memoryview(ids))),)
+    return ("".join(_streamed(StreamDecoder(vocabulary.value), ids)),)
 
 
 def _round_trip(vocabulary: _WorkerVocabulary, packed: bool, text: str) -> tuple[np.ndarray | bytes, str]:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import codecs
 import json
-import math
 import re
 from array import array
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import repeat
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import regex
 
 # How byte-level tokenizers cut a text into pieces; no token spans two pieces.
@@ -24,7 +25,6 @@ _PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNSPELL = {256 + n: byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
-_NO_MERGE = (math.inf, -1)
 _CACHED_PIECES = 1 << 19
 _CACHED_PIECE_LENGTH = 32
 
@@ -58,12 +58,20 @@ class Vocabulary:
             raise ValueError("a special token lies inside another")
         self.lookahead = sufficient_lookahead(merges)
         self.window = 2 * (self.lookahead + max(map(len, ids)))
-        self.spellings = {n: token for token, n in ids.items()} | {n: s.encode() for s, n in special.items()}
+        spelled = {n: token for token, n in ids.items()} | {n: token.encode() for token, n in special.items()}
+        # One more id, which spells nothing and merges with nothing, stands for unknown ids and a piece's edges.
+        self.no_token = max(spelled) + 1
+        spellings = [spelled.get(n, b"") for n in range(self.no_token + 1)]
+        self.spellings = pa.array(spellings, pa.binary())
         self.special = {token: array(ID_TYPE, [n]).tobytes() for token, n in special.items()}
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
         self.pieces = _PieceCache(self)
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
+        self._lengths = list(map(len, spellings))
+        self._merged = [ids[left + right] for left, right in merges]
+        self._ranks: list[dict[int, int]] = [{} for _ in spellings]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
 
     @classmethod
     def from_json(cls, definition: str) -> Vocabulary:
@@ -88,18 +96,16 @@ class Vocabulary:
 
     def merge(self, data: bytes) -> list[int]:
         """The tokens of a few bytes: the best-ranked pair merges first, the leftmost among equals."""
-        find = self._merges.get
-        tokens = [self._byte_ids[byte] for byte in data]
-        pairs = list(map(find, zip(tokens, tokens[1:]), repeat(_NO_MERGE)))
-        while (best := min(pairs, default=_NO_MERGE)) is not _NO_MERGE:
+        ranks, merged, unranked = self._ranks, self._merged, len(self._merged)
+        tokens = [self.no_token, *map(self._byte_ids.__getitem__, data), self.no_token]
+        pairs = [ranks[left].get(right, unranked) for left, right in pairwise(tokens)]
+        while (best := min(pairs)) != unranked:
             at = pairs.index(best)
-            tokens[at : at + 2] = [best[1]]
-            del pairs[at]
-            if at > 0:
-                pairs[at - 1] = find((tokens[at - 1], best[1]), _NO_MERGE)
-            if at < len(pairs):
-                pairs[at] = find((best[1], tokens[at + 1]), _NO_MERGE)
-        return tokens
+            token = tokens[at] = merged[best]
+            del tokens[at + 1], pairs[at]
+            pairs[at - 1] = ranks[tokens[at - 1]].get(token, unranked)
+            pairs[at] = ranks[token].get(tokens[at + 1], unranked)
+        return tokens[1:-1]
 
     def stable_head(self, data: bytes) -> tuple[bytes, bytes]:
         """The packed ids that no continuation of a piece can change, and the rest, at most a window."""
@@ -107,10 +113,10 @@ class Vocabulary:
         while len(data) - done > self.window:
             limit = done + self.window - self.lookahead
             for token in self.merge(data[done : done + self.window]):
-                if done + len(self.spellings[token]) > limit:
+                if done + self._lengths[token] > limit:
                     break
                 stable.append(token)
-                done += len(self.spellings[token])
+                done += self._lengths[token]
         return stable.tobytes(), data[done:]
 
     def whole_piece(self, data: bytes) -> bytes:
@@ -119,6 +125,11 @@ class Vocabulary:
         return head + array(ID_TYPE, self.merge(rest)).tobytes()
 
 
+def _pieces(text: str) -> list[str]:
+    # Releasing the interpreter lock around every match would double the time.
+    return _PIECE.findall(text, concurrent=False)
+
+
 class _PieceCache(dict):
     """Packed ids by piece, computed on demand. It starts afresh when it is full."""
 
@@ -152,18 +163,18 @@ class StreamEncoder:
         """Read more text and return the tokens that have become stable; all that are left if ``last``."""
         *closed, tail = self._vocabulary.special_pattern.split(self._held + chunk)
         packed = b"".join(
-            self._emit(_PIECE.findall(text)) + self._vocabulary.special[token]
+            self._emit(_pieces(text)) + self._vocabulary.special[token]
             for text, token in zip(closed[::2], closed[1::2], strict=True)
         )
         if last:
             self._held = ""
-            return packed + self._emit(_PIECE.findall(tail))
+            return packed + self._emit(_pieces(tail))
         return packed + self._emit_settled(tail)
 
     def _emit_settled(self, text: str) -> bytes:
         # The end may begin a special token, the piece before it may grow, and 'l may become 'll.
         cut = max(len(text) - self._guard, 0)
-        *pieces, growing = _PIECE.findall(text[:cut]) or [""]
+        *pieces, growing = _pieces(text[:cut]) or [""]
         if pieces[-1:] == ["'"] and len(growing) == 1:
             growing = pieces.pop() + growing
         packed = self._emit(pieces)
@@ -189,9 +200,11 @@ class StreamDecoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._spellings = vocabulary.spellings
+        self._vocabulary = vocabulary
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, ids: Iterable[int], last: bool = False) -> str:
+    def feed(self, ids: Sequence[int], last: bool = False) -> str:
         """Read more tokens and return the characters that they complete."""
-        return self._characters.decode(b"".join(map(self._spellings.get, ids, repeat(b""))), last)
+        known = np.minimum(np.asarray(ids, ID_TYPE).view(np.uint32), self._vocabulary.no_token)
+        # The values of a binary array lie end to end in its last buffer.
+        return self._characters.decode(self._vocabulary.spellings.take(known).buffers()[-1].to_pybytes(), last)
