@@ -41,7 +41,7 @@ def mentions(dated_template: Column) -> Column:
 
 def has_plain_quoting(text: str) -> Column:
     """False if an escaped quote, or quoted text that is no mere name, could be mistaken for SQL."""
-    skipped = rf"""{sql_text.STRING}|--[^\n]*+|"[\w.]*+"|`[\w.]*+`"""
+    skipped = rf"""{sql_text.STRING}|--[^\n]*+|(?U:"[\w.]*+"|`[\w.]*+`)"""
     return ~F.col(text).contains("\\'") & ~F.regexp_replace(text, skipped, "").rlike('["`]')
 
 

@@ -2,8 +2,9 @@
 
 import pytest
 
+from scanwise.plans import sql
 from scanwise.plans.reports import partition_lookback
-from tests.support import job, rows, table, write_source
+from tests.support import duck, job, rows, table, write_source
 
 X, OLDER = "'2024-01-09'", "date '2024-01-01'"
 
@@ -14,6 +15,7 @@ LOOKBACK = {
     f"select a from u join {{0}} t on t.k = u.k and t.day >= {X}": 1,
     "with w as (select a from {0} where day > timestamp '2024-01-09 12:00:00') select a from w": 1,
     f"select a from {{0}} where day >= {X} union all select a from {{0}} where day >= {OLDER}": 9,
+    f'''select a as "Größe" from {{0}} where day >= {X}''': 1,
     f"delete from {{0}} where day = {X}": 1,
     f"select a from {{0}} where day >= {X} or a = 1": None,
     f"select a from {{0}} where a = 1 or b = 2 and day >= {X}": None,
@@ -45,3 +47,12 @@ def found(spark, tmp_path_factory):
 @pytest.mark.parametrize("number, text", list(enumerate(LOOKBACK)))
 def test_lookback(found, number, text):
     assert found[f"d.t{number}"] == (1, int(LOOKBACK[text] is not None), LOOKBACK[text])
+
+
+def test_most_date_filters_of_the_sample_are_bounds_and_nothing_else_is(spark, sample):
+    found = rows(partition_lookback(spark, sample))
+    filtered = sorted(duck(sample).sql(sql.statement("date_filters_anywhere")).fetchall())
+    assert [row[:3] for row in found] == [row[:3] for row in filtered]
+    assert all(row[3] < upper[3] or row == upper for row, upper in zip(found, filtered, strict=True))
+    # About one filter in fifteen stands beside an OR.
+    assert sum(row[3] for row in found) >= 0.9 * sum(row[3] for row in filtered)

@@ -63,7 +63,7 @@ def test_no_plan_has_a_cross_join_a_python_udf_or_a_global_window(on_empty_sourc
 
 
 def test_filters_on_the_template_do_not_compute_it_again(spark, sample):
-    assert physical_plan(advice.rec_materialization(spark, sample)).count("lower(query_text") == 1
+    assert physical_plan(advice.rec_materialization(spark, sample)).count("lower(if ((Contains(query_text") == 1
 
 
 def test_a_report_without_texts_does_not_read_them(spark, sample):
