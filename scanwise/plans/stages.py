@@ -60,12 +60,16 @@ def resolve_statements(store: TableStore) -> DataFrame:
 
 
 def apply_rules(
-    store: TableStore, settings: Settings = DEFAULTS, analysis: TableStore | None = None
+    store: TableStore, settings: Settings = DEFAULTS, analysis: TableStore | None = None, knows_reads: bool = True
 ) -> dict[str, DataFrame]:
-    """Store one table per recommendation rule, from the store's own or another ``analysis``; return them."""
+    """Store one table per recommendation rule, from the store's own or another ``analysis``; return them.
+
+    Unless the log ``knows_reads`` of the whole recent period, no table is called unused.
+    """
     jobs, resolved, catalog = map((analysis or store).read, ("analysed_jobs", "statements", "unified_catalog"))
+    observed = catalog if knows_reads else catalog.limit(0)
     rules = {
-        "rec_unused_tables": lambda: recommend.unused_tables(jobs, catalog, settings, resolved),
+        "rec_unused_tables": lambda: recommend.unused_tables(jobs, observed, settings, resolved),
         "rec_partitioning": lambda: recommend.partitioning(resolved, catalog, settings),
         "rec_clustering": lambda: recommend.clustering(resolved, catalog, settings),
         "rec_materialization": lambda: recommend.materialization(jobs, settings),
@@ -81,12 +85,5 @@ def apply_rules(
 def give_advice(
     store: TableStore, settings: Settings = DEFAULTS, analysis: TableStore | None = None, knows_reads: bool = True
 ) -> DataFrame:
-    """Store the rules' tables and their ranked union, ``recommendations``; return the union.
-
-    Unless the log ``knows_reads`` of the whole recent period, no table is called unused.
-    """
-    rule_tables = apply_rules(store, settings, analysis)
-    if not knows_reads:
-        nothing = literal_rows(store.spark, [], rule_tables["rec_unused_tables"].schema)
-        rule_tables["rec_unused_tables"] = store.write("rec_unused_tables", nothing)
-    return store.write("recommendations", recommend.ranked(rule_tables))
+    """``apply_rules``, then store and return the ranked union of their tables, ``recommendations``."""
+    return store.write("recommendations", recommend.ranked(apply_rules(store, settings, analysis, knows_reads)))
