@@ -64,8 +64,10 @@ def drop_near_duplicates(
     _, leaders = _members_and_leaders(docs, shingle_words, max_distance, max_bucket)
     doc, place = unused_name(docs, "doc"), unused_name(docs, "place")
     others = F.to_json(F.struct("*").dropFields("text"))
+    # With the leaders' exact type, the join reuses the window's shuffle of the texts.
+    key = identity().cast(leaders.schema["leader"].dataType)
     return (
-        docs.withColumns({place: others, doc: identity()})
+        docs.withColumns({place: others, doc: key})
         .withColumn(place, F.row_number().over(Window.partitionBy(doc).orderBy(place)))
         .where(F.col(place) == 1)
         .join(leaders.select(F.col("leader").alias(doc)).distinct(), doc, "left_semi")

@@ -98,8 +98,11 @@ def test_groups_match_brute_force(at_scale, expected):
     assert rows(near_duplicate_groups(documents(at_scale, DOCS))) == in_order(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, expected):
-    kept = materialize(drop_near_duplicates(documents(spark, DOCS)))
+def test_exactly_one_row_of_each_group_stays(at_scale, expected):
+    planned = drop_near_duplicates(documents(at_scale, DOCS))
+    above_window = planned._jdf.queryExecution().executedPlan().toString().partition("Window")[0]
+    assert "Exchange" not in above_window, "the texts are shuffled a second time"
+    kept = materialize(planned)
     leaders = {(doc_id, value) for doc_id, value, component in expected if doc_id == component}
     assert in_order((doc_id, plain_fingerprint(text)) for doc_id, text in rows(kept, "doc_id", "text")) == (
         in_order(leaders)
