@@ -16,10 +16,12 @@ from typing import NamedTuple
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from scanwise.llm.folding import fold
 from scanwise.llm.rows import labelled_sample, text_or_empty
 from scanwise.llm.workers import with_computed
+from scanwise.operators.scale.ordered import first_per_key
 from scanwise.sources.scratch import materialize
 
 # Harmless phrases that hold a word which is often an insult.
@@ -33,8 +35,8 @@ _LENGTH_PRIOR = 20
 # A toxic term is taken to be this many times as frequent in toxic texts, and one term in so many is toxic.
 _RATE_RATIO = 100
 _TERMS_PER_TOXIC_TERM = 10_000
-_MIN_WEIGHT = 0.2
-_STEM_LENGTHS = (4, 8)
+_STEM_LENGTHS = (4, 12)
+_SHINGLE_WORDS = 5
 _MIN_EXCEPTION_DOCUMENTS = 2
 _LEVELS_PER_DOUBLING = 8
 
@@ -103,12 +105,14 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn weights, exceptions and the threshold from ``labels(doc_id, toxic)``.
 
-    At most ``documents_per_class`` documents of each label are used, and equal texts count once. The model
-    has at most ``max_entries`` terms and as many learned exceptions, those with the most evidence. Unless
-    both labels occur it is empty, and scores every text 0.
+    At most ``documents_per_class`` documents of each label are used. Those that share a MinHash count once,
+    or every rare word of a much copied text would look toxic. The model has at most ``max_entries`` terms and
+    as many learned exceptions, those with the most evidence. Unless both labels occur it is empty, and scores
+    every text 0.
     """
-    sample = labelled_sample(docs, labels, "toxic", documents_per_class)
-    sample = materialize(with_computed(sample, F.col("text"), lambda text: (fold(text),), "text string").distinct())
+    drawn = labelled_sample(docs, labels, "toxic", documents_per_class)
+    folded = with_computed(drawn, F.col("text"), _folded_with_sketch, "text string, least long, most long")
+    sample = materialize(first_per_key(first_per_key(folded, ["label", "least"], "text"), ["label", "most"], "text"))
     lexicon = Lexicon(_term_weights(sample, max_entries))
     if not lexicon.weights:
         return lexicon
@@ -116,6 +120,15 @@ def fit_lexicon(
     return replace(lexicon, threshold=_best_threshold(sample, lexicon))
 
 
+def _folded_with_sketch(text: str) -> tuple[str, int, int]:
+    """The folded text and two MinHash values: its least and its greatest shingle hash."""
+    folded = fold(text)
+    words = folded.encode().split()
+    shingles = zip(*(words[skip:] for skip in range(min(_SHINGLE_WORDS, len(words)))))
+    hashes = list(map(xxh3_64_intdigest, map(b" ".join, shingles))) or [0]
+    return folded, min(hashes) >> 1, max(hashes) >> 1
+
+
 def _density(hits: Iterable[Hit], folded: str) -> float:
     return sum(hit.weight for hit in hits) / (folded.count(" ") + 1 + _LENGTH_PRIOR)
 
@@ -132,7 +145,10 @@ def _label_counts() -> list[Column]:
 
 
 def _term_weights(sample: DataFrame, max_entries: int) -> dict[str, float]:
-    """For words and their stems, the probability of being a toxic term given where they occur."""
+    """The words and stems that are likelier toxic than not, given where they occur, with that probability.
+
+    A stem is a beginning after which known words go different ways, so one word alone yields none.
+    """
     occurrences = sample.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
     words = materialize(occurrences.where("word != ''").groupBy("word").agg(*_label_counts()))
     toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
@@ -143,15 +159,18 @@ def _term_weights(sample: DataFrame, max_entries: int) -> dict[str, float]:
     # The log likelihood ratio of "toxic term" to "ordinary term" that one occurrence in a clean text adds.
     against = math.log((toxic + clean) / (_RATE_RATIO * toxic + clean))
     evidence = F.sum("toxic") * (against + math.log(_RATE_RATIO)) + F.sum("clean") * against
+    log_odds = evidence - math.log(_TERMS_PER_TOXIC_TERM)
     likeliest = (
         words.withColumn("term", F.explode(F.array_append(stems, F.col("word"))))
+        .withColumn("next", F.ascii(F.substr("word", F.length("term"))))
         .groupBy("term")
-        .agg((evidence - math.log(_TERMS_PER_TOXIC_TERM)).alias("log_odds"))
-        .where(F.col("log_odds") >= math.log(_MIN_WEIGHT / (1 - _MIN_WEIGHT)))
+        .agg(log_odds.alias("log_odds"), (F.min("next") != F.max("next")).alias("forks"))
+        .where("forks OR NOT endswith(term, '*')")
+        .where("log_odds > 0")
         .orderBy(F.desc("log_odds"), "term")
         .limit(max_entries)
     )
-    return {term: 1 / (1 + math.exp(-log_odds)) for term, log_odds in likeliest.collect()}
+    return {row.term: 1 / (1 + math.exp(-row.log_odds)) for row in likeliest.collect()}
 
 
 def _exceptions(sample: DataFrame, lexicon: Lexicon, max_entries: int) -> frozenset[str]:

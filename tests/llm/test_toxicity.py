@@ -51,13 +51,15 @@ def test_terms_and_exceptions_are_learned(spark):
         return f"{prose(n, 30)} {words} {prose(n + 1000, 30)}"
 
     docs = [
-        *((n, text(n, "zorgle")) for n in range(40)),
+        *((n, text(n, "zorgle" + "d" * (n % 2))) for n in range(40)),
+        *((n, text(0, f"zorgle {n}")) for n in range(-30, 0)),
         *((n, text(n, "zorgle pie")) for n in range(40, 44)),
         *((n, text(n, "")) for n in range(44, 300)),
     ]
-    labels = frame(spark, [*((n, int(n < 40)) for n in range(300)), (900, 1), (901, None), (None, 1)], LABELS)
+    labels = frame(spark, [*((n, int(n < 40)) for n in range(-30, 300)), (900, 1), (901, None), (None, 1)], LABELS)
     lexicon = fit_lexicon(documents(spark, [*docs, *ODD_ROWS]), labels)
-    unseen = [(1, text(500, "Z0RGLES")), (2, text(501, "zorgle pie")), (3, text(502, ""))]
+    # The last is the much copied toxic text without its insult.
+    unseen = [(1, text(500, "Z0RGLES")), (2, text(501, "zorgle pie")), (3, text(502, "")), (4, text(0, ""))]
     assert rows(score_toxicity(documents(spark, unseen), lexicon).where("score >= 0.5"), "doc_id") == [(1,)]
 
 
