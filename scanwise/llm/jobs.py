@@ -28,6 +28,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
 
 _FOLDS = 5
+_SMALL_FILE_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -35,6 +36,15 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, corpus: str, name: str = "documents") -> DataFrame:
+    """A table for work that costs much per byte. A lone small file, which one task would get, is dealt out."""
+    table = read_table(spark, corpus, name)
+    is_small = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_FILE_BYTES
+    if is_small and len(table.inputFiles()) == 1:
+        return table.repartition(spark.sparkContext.defaultParallelism, F.xxhash64(table.columns[0]))
+    return table
+
+
 def line_model(spark: SparkSession, corpus: str) -> ChainCrf:
     """The quality model trained on the corpus's labelled documents, or the untrained one without labels."""
     if not (Location(spark, corpus) / "labels.parquet").exists():
@@ -49,13 +59,13 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokeniz
 
 def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least ``doc_id`` among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, corpus, "documents"))
+    groups = near_duplicate_groups(read_texts(spark, corpus))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_report(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's quality counts, its share of content, and whether it is kept."""
-    docs = read_table(spark, corpus, "documents").select("doc_id", "text")
+    docs = read_texts(spark, corpus).select("doc_id", "text")
     assessed = assess_quality(docs, line_model(spark, corpus))
     return assessed.withColumn("n_boilerplate_lines", _count("boilerplate_lines")).drop("text", "boilerplate_lines")
 
@@ -69,7 +79,7 @@ def secret_report(spark: SparkSession, corpus: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return _count(F.filter("secrets", lambda secret: secret["kind"] == kind)).alias(f"n_{kind}")
 
-    return scan_secrets(read_table(spark, corpus, "documents")).select(
+    return scan_secrets(read_texts(spark, corpus)).select(
         "doc_id",
         *map(count_of, PATTERNS),
         F.sha2(listed(F.filter("secrets", lambda secret: secret["kind"] != RANDOM)), 256).alias("base_sha256"),
@@ -95,7 +105,7 @@ def license_report(spark: SparkSession, corpus: str) -> DataFrame:
 def token_report(spark: SparkSession, corpus: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = default_tokenizer(spark, tokenizer_folder)
-    return tokenizer.round_trip(read_table(spark, corpus, "documents"), packed=True).selectExpr(
+    return tokenizer.round_trip(read_texts(spark, corpus), packed=True).selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
@@ -118,13 +128,13 @@ def repeated_passage_report(spark: SparkSession, corpus: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
-    extracted = extract_main_text(read_table(spark, corpus, "pages"))
+    extracted = extract_main_text(read_texts(spark, corpus, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def toxicity_report(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's toxicity. The labels of the ``held_out`` fifth are not learned from."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_texts(spark, corpus)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(False))
     lexicon = fit_lexicon(docs, read_table(spark, corpus, "labels").where(~held_out))
     return score_toxicity(docs, lexicon).select(
