@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.llm.decontaminate import drop_contaminated
-from scanwise.llm.jobs import default_tokenizer, line_model, read_table
+from scanwise.llm.jobs import default_tokenizer, line_model, read_table, read_texts
 from scanwise.llm.quality import drop_low_quality
 from scanwise.llm.rows import text_or_empty
 from scanwise.llm.secret_scan import redact_secrets
 from scanwise.llm.simhash import drop_near_duplicates
-from scanwise.sources.scratch import materialize
+from scanwise.sources.scratch import materialize, release
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written to the shared folder and replaces the last."""
+    docs = source = read_texts(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if previous is not source:
+            release(previous)
     return docs
