@@ -24,6 +24,9 @@ _EDGE = ["target_table", "target_column", "source_table", "source_column"]
 _BLOCK = ["block", "view_id", "block_renames"]
 _ASSIGNS_VALUES = r"^(?!delete ).* (?:select|set|clone|copy) "
 
+# No warehouse allows more columns, so a wider gap between ordinals need not be spelled out.
+_WIDEST_TABLE = 32_768
+
 
 def trace_columns(statements: DataFrame, catalog: DataFrame, views: DataFrame) -> DataFrame:
     """One row per written column and source column, over all successful jobs.
@@ -102,9 +105,8 @@ def _direct_edges(definitions: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _listed_columns(catalog: DataFrame) -> DataFrame:
     """Each described table's column ``names`` by position, with a null where the listing has a gap."""
-    names = """
-        transform(sequence(1, greatest(array_max(columns.ordinal), 1)), n ->
-            get(columns.column_name, int(array_position(columns.ordinal, n)) - 1))"""
+    gap = f"int(least(greatest(bigint(c.ordinal) - zeroifnull(get(columns, n - 1).ordinal) - 1, 0), {_WIDEST_TABLE}))"
+    names = f"flatten(transform(columns, (c, n) -> array_append(array_repeat(string(NULL), {gap}), c.column_name)))"
     return catalog.where(F.size("columns") > 0).selectExpr("table_id AS relation", f"{names} AS names")
 
 
