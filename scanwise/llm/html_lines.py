@@ -29,12 +29,19 @@ _NOT_TEXT = frozenset(
 # Tags that end an open sibling whose end tag was left out.
 _ENDS_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-# Words in a class, id or role that name something other than the article.
+# Attributes that name an element, and words in them that name something other than the article.
+_NAMING = ("class", "id", "role", "itemprop", "aria-label")
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search header masthead banner "
     "footer contentinfo copyright sidebar complementary widget related recommended share sharing social "
     "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent notice "
-    "alert dialog modal popup newsletter subscribe signup login comment comments replies reply".split()
+    "alert dialog modal popup newsletter subscribe signup login comment comments replies reply "
+    "respond disqus adsbygoogle".split()
+)
+# Words that go with those and say nothing about a topic, as in related-posts.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box container content form left links list main page panel post posts "
+    "reader right section site slot stories thread top user wrap wrapper".split()
 )
 # Class names that describe a state or topic, as in has-sidebar, and not what the element is.
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
@@ -57,11 +64,15 @@ class Block:
 
 
 class Line(NamedTuple):
-    """A run of text between block boundaries, with the tags that were met since the line before."""
+    """A run of text between block boundaries, with the tags that were met since the line before.
+
+    A ``link_row`` is several links with no word between them.
+    """
 
     text: str
     tags: int
     link_chars: int
+    link_row: bool
     block: Block
 
 
@@ -87,7 +98,8 @@ class _LineReader(HTMLParser):
         self._stack = [_Open("", self.blocks[0], False)]
         self._open = Counter()
         self._parts: list[str] = []
-        self._tags = self._link_chars = 0
+        self._unlinked: list[str] = []
+        self._tags = self._links = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not (self._stack[-1].muted and any(self._open[name] for name in _NOT_TEXT)):
@@ -96,6 +108,7 @@ class _LineReader(HTMLParser):
                 self._close(sibling)
         elif tag == "a":
             self._close("a")
+            self._links += not self._stack[-1].muted
         if (tag in _BLOCKS or tag in ("br", "hr")) and not self._stack[-1].muted:
             self._end_line()
         self._tags += 1
@@ -112,6 +125,8 @@ class _LineReader(HTMLParser):
             self._parts.append(data)
             if self._open["a"]:
                 self._link_chars += len(" ".join(data.split()))
+            else:
+                self._unlinked.append(data)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do; the inherited method raises on unknown ones."""
@@ -125,18 +140,24 @@ class _LineReader(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         _, block, muted = self._stack[-1]
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-        furniture = _FURNITURE_TAGS.intersection([tag])
-        if names and tag not in ("html", "body", "main"):
-            furniture |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names))))
+        furniture = _furniture_marks(tag, attributes)
         hidden = "hidden" in attributes or ("style" in attributes and _HIDDEN_STYLE.search(attributes["style"]))
         if tag in _BLOCKS and not muted:
             block = Block(tag, attributes.get("class", ""), block, len(self.lines), furniture=furniture)
             self.blocks.append(block)
-        muted = bool(muted or hidden or tag in _NOT_TEXT or (furniture and tag not in _BLOCKS))
+        inline_furniture = furniture and tag not in _BLOCKS and not self._continues_text(tag)
+        site_name = tag == "a" and block.tag == "h1" and attributes.get("href") == "/" and not self._in_sentence()
+        muted = bool(muted or hidden or tag in _NOT_TEXT or inline_furniture or site_name)
         self._stack.append(_Open(tag, block, muted))
         self._open[tag] += 1
 
+    def _continues_text(self, tag: str) -> bool:
+        """Whether an inline element is text whatever its name: highlighted code, or a link within a sentence."""
+        return bool(self._open["pre"] or self._open["code"]) or (tag == "a" and self._in_sentence())
+
+    def _in_sentence(self) -> bool:
+        return bool(self._parts) and self._parts[-1].rstrip().rstrip(",")[-1:].isalnum()
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of this tag, if there is one, and all that are open inside it."""
         remaining = self._open[tag] - 1
@@ -149,7 +170,23 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._tags, self._link_chars, self._stack[-1].block))
+            link_row = self._links > 1 and not any(map(str.isalnum, "".join(self._unlinked)))
+            self.lines.append(Line(text, self._tags, self._link_chars, link_row, self._stack[-1].block))
             self._tags = 0
         self._parts.clear()
-        self._link_chars = 0
+        self._unlinked.clear()
+        self._links = self._link_chars = 0
+
+
+def _furniture_marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words by which an element's tag and names set it apart from the article."""
+    marks = _FURNITURE_TAGS.intersection([tag])
+    if not attributes or tag in ("html", "body", "main"):
+        return marks
+    for name in filter(attributes.__contains__, _NAMING):
+        words = set(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", attributes[name]))))
+        # Labels, and the ids of headings and sections, often repeat a title, as in binary-search.
+        may_be_title = name == "aria-label" or (name == "id" and (tag in HEADINGS or tag == "section"))
+        if not (may_be_title and words - _FURNITURE_WORDS - _LAYOUT_WORDS):
+            marks |= words & _FURNITURE_WORDS
+    return marks - {"header"} if tag in HEADINGS else marks

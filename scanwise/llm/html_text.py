@@ -6,7 +6,8 @@ threshold. The high cluster picks the page's content regions, and a region is ta
 headings and short paragraphs stay. No rows are shuffled.
 """
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,17 @@ from scanwise.llm.workers import with_computed
 # A region that holds or directly follows the page's title counts this many times its text.
 _TITLE_BONUS = 4
 
+_LANDMARKS = frozenset({"article", "main"})
+# Marks that a frame around the whole page may have, as in content-sidebar-wrap.
+_FRAME_MARKS = frozenset({"form", "sidebar"})
+_ARTICLE_NAME = re.compile(r"\b(?:article|entry|post|story)", re.IGNORECASE)
+# Headings above what readers wrote, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)(?: ?\(\d+\))?:?"
+    r"|(?:\d+|leave a) (?:comment|reply|replies|responses?)",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Add ``text``: the article in the whole ``html`` of each row, one block per line.
@@ -75,18 +87,23 @@ class _Page:
         self.lines, self._blocks = read_lines(html)
         self._container: dict[Block, Block] = {}
         self._article: dict[Block, Block | None] = {}
+        self._in_landmark: set[Block] = set()
         for block in self._blocks:
             is_paragraph = block.tag == "div" and block.end - block.first == 1 and not block.names
             divides = block.tag not in PROSE and not is_paragraph
             self._container[block] = block if divides else self._container[block.parent]
             self._article[block] = block if block.tag == "article" else self._article.get(block.parent)
+            if block.tag in _LANDMARKS or block.parent in self._in_landmark:
+                self._in_landmark.add(block)
 
         chars = np.array([len(line.text) for line in self.lines], int)
         self.tags = np.array([line.tags for line in self.lines], int)
         self.plain = np.maximum(chars - np.array([line.link_chars for line in self.lines], int), 0)
         self.titles, self.prose = self._in_tags({"h1"}), self._in_tags(PROSE)
         link_lists = (self.plain * 3 < chars) & ~self._in_tags(HEADINGS | {"p"})
-        self.eligible = ~link_lists & ~self._furniture()
+        link_rows = np.array([line.link_row and line.block.tag not in HEADINGS for line in self.lines], bool)
+        self.eligible = ~link_lists & ~link_rows & ~self.covered_by(self._comment_sections())
+        self.eligible &= ~self._furniture()
         self.eligible &= self._titled_landmark()
 
     def covered_by(self, blocks: list[Block]) -> np.ndarray:
@@ -122,14 +139,41 @@ class _Page:
         for block in (block for block in self._blocks if block.furniture):
             has_title = titles[block.end] > titles[block.first]
             has_most_text = 2 * (text[block.end] - text[block.first]) > text[-1]
-            if block.furniture == {"header"} and self._article[block]:
+            if block.furniture == {"header"} and self._heads_article(block, has_title and titles[-1] == 1):
                 article_headers.append(block)
             elif block.tag == "header" or not (has_title and (has_most_text or block.tag == "article")):
                 whole.append(block)
-        return self.covered_by(whole) | (self.covered_by(article_headers) & ~self._in_tags(HEADINGS))
+        marked = self.covered_by(whole)
+        if not (self.eligible & ~marked).any():
+            frames = self._frames()
+            marked = self.covered_by([block for block in whole if block not in frames])
+        return marked | (self.covered_by(article_headers) & ~self._in_tags(HEADINGS))
+
+    def _heads_article(self, header: Block, has_only_title: bool) -> bool:
+        """Whether a header is the article's and not the site's."""
+        named = _ARTICLE_NAME.search(header.names)
+        return bool(self._article[header] or named or (has_only_title and header in self._in_landmark))
+
+    def _frames(self) -> set[Block]:
+        """Marked blocks that only frame the page: they hold a landmark, or the very thing that they are named for."""
+        held: dict[Block | None, frozenset[str]] = defaultdict(frozenset)
+        for block in reversed(self._blocks):
+            held[block.parent] |= held[block] | block.furniture | _LANDMARKS.intersection([block.tag])
+        return {b for b in self._blocks if b.furniture <= _FRAME_MARKS and held[b] & (_LANDMARKS | b.furniture)}
+
+    def _comment_sections(self) -> list[Block]:
+        """Blocks that open with a heading such as "3 comments", whatever their markup calls them."""
+        return [
+            block.parent
+            for block in self._blocks
+            if block.tag in HEADINGS
+            and block.tag != "h1"
+            and 0 < block.parent.first == block.first < block.end
+            and _COMMENTS_HEADING.fullmatch(self.lines[block.first].text)
+        ]
 
     def _titled_landmark(self) -> np.ndarray:
         """Lines of the ``article`` or ``main`` elements that hold a title; all lines if there is none."""
         titles = [0, *np.cumsum(self.titles & self.eligible).tolist()]
-        landmarks = (block for block in self._blocks if block.tag in ("article", "main"))
+        landmarks = (block for block in self._blocks if block.tag in _LANDMARKS)
         return self.covered_by([b for b in landmarks if titles[b.end] > titles[b.first]] or self._blocks[:1])

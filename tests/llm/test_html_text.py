@@ -29,6 +29,16 @@ LAYOUTS = {
     f"<article><p>{OTHER * 9}</p></article></section></article></main>",
     "wrapped in a form": f'<form><div class="has-sidebar">{LINKS}<div><h1>Title</h1>{BODY}</div></div></form>',
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}</table>",
+    "named title": f'<div class="post"><h1 class="page-header">Title</h1>{BODY}</div>',
+    "post header": f'<div class="post-header"><h1>Title</h1><p>By us</p></div><div class="post-body">{BODY}</div>',
+    "header in main": f"<header>Site</header><main><header><h1>Title</h1></header>{BODY}</main>",
+    "site header in main": f"<main><header><h1>Site</h1></header><article><h1>Title</h1>{BODY}</article></main>",
+    "site name as h1": f'<div class="a"><h1><a href="/">Site</a></h1></div><div class="b"><h2>Title</h2>{BODY}</div>',
+    "frame without h1": f'<div class="content-sidebar-wrap"><div class="b"><h2>Title</h2>{BODY}</div>'
+    f'<div class="sidebar"><p>{OTHER}</p></div></div>',
+    "form without h1": f"{LINKS}<form><article><h2>Title</h2>{BODY}</article></form>",
+    "unnamed comments": f'<div class="a"><h2>Title</h2>{BODY}</div>'
+    f'<div class="b"><h3>Comments (9)</h3>{f"<p>{OTHER}</p>" * 9}</div>',
 }
 
 
@@ -37,6 +47,29 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"{HEAD}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+        ('<section id="binary-search"><h2>Binary search</h2><p>Halve.</section>', ["Binary search", "Halve."]),
+        ('<h2 class="section-header">Next</h2>', ["Next"]),
+        ("<h2>Comments</h2><p>They start with #.</p>", ["Comments", "They start with #."]),
+        ('<pre>x = 1 <span class="token comment"># why</span></pre>', ["x = 1 # why"]),
+        ('<p>See <a class="related-link" href="/s">this study</a> too.</p>', ["See this study too."]),
+        ('<p>So.<a class="share" href="/s">Share</a> It <span class="ad">Buy</span> ends.</p>', ["So. It ends."]),
+        ('<p><a href="/a">Cats</a> and <a href="/b">dogs</a></p>', ["Cats and dogs"]),
+        ('<p><a href="/a">Previous</a> | <a href="/b">Next</a></p>', []),
+        ('<section id="related-posts"><p>Other story.</section>', []),
+        ('<div aria-label="Advertisement"><p>Buy.</div><ins class="adsbygoogle">Buy.</ins>', []),
+        ('<div itemprop="comment"><p>Nice.</div><div id="disqus_thread"><p>Nice.</div>', []),
+        ("<section><h2>2 Comments</h2><article><p>Nice.</article></section>", []),
+    ],
+)
+def test_within_an_article_text_stays_and_furniture_goes(markup, lines):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p>{markup}<p>{SECOND}</p></article>"
+    assert main_text(page).split("\n") == ["Title", FIRST, *lines, SECOND]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -45,9 +78,10 @@ def test_the_article_and_nothing_else(layout):
         ("no markup &amp", "no markup &"),
         ("<![odd[ x ]]><p>kept &#" + "9" * 5000 + ";</p>", "kept \ufffd"),
         (f"<nav>{LINKS}</nav><footer>© Site</footer>", ""),
+        (f'<div class="sidebar"><p>{OTHER}</p></div><form><p>{OTHER}</p></form>', ""),
         ("<div>" * 30_000 + "deep", "deep"),
     ],
-    ids=["references", "unclosed", "plain", "broken", "only furniture", "deep"],
+    ids=["references", "unclosed", "plain", "broken", "only furniture", "no frame", "deep"],
 )
 def test_odd_markup(html, text):
     assert main_text(html) == text
