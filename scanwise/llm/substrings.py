@@ -24,6 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from scanwise.llm.rows import text_or_empty
 from scanwise.llm.workers import prepare_workers
+from scanwise.sources.scratch import materialize
 
 _PARCEL = "shard int, sender int, entries binary"
 _RESULT = (
@@ -41,6 +42,9 @@ _VERDICT = np.dtype([("place", "<u4"), ("source_id", "<i8")])
 _HASH, _CHECK = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LAST_ID = np.iinfo(np.int64).max
 
+# What a row weighs in a shard beside its text, so that empty texts fill shards too.
+_ROW_BYTES = 16
+
 
 def remove_repeats(docs: DataFrame, window_words: int = 13, shard_bytes: int = 8 << 20) -> DataFrame:
     """Cut out every word under a window whose words also stand in a document with a smaller ``doc_id``.
@@ -63,14 +67,13 @@ def remove_repeats(docs: DataFrame, window_words: int = 13, shard_bytes: int = 8
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text"))
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    hashed, size = _with_draws(texts, shard_bytes)
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // shard_bytes + 1)
     search = _Search(window_words, shards, to_arrow_schema(StructType.fromDDL(_RESULT)))
 
     def delivered(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(shards, "shard").groupBy("shard")
 
-    hashed = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
     corpus = delivered(hashed.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")))
     probes = corpus.applyInArrow(lambda shard: search.probe(shard), _PARCEL)
     hits = delivered(delivered(probes).applyInArrow(_answer_probes, _PARCEL))
@@ -79,6 +82,21 @@ def remove_repeats(docs: DataFrame, window_words: int = 13, shard_bytes: int = 8
     return corpus.cogroup(verdicts).applyInArrow(lambda shard, answers: search.cut(shard, answers), _RESULT)
 
 
+def _with_draws(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``draw`` that picks their shard and is the same on every retry, and their total size.
+
+    A hash of the row will do, unless the repeats of one row outweigh a shard. Nothing in them tells them
+    apart, so the rows are then numbered and stored.
+    """
+    hashed = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    weight = F.length("text").cast("long") + _ROW_BYTES
+    alike = hashed.groupBy("draw").agg(F.sum(weight).alias("together"), F.max(weight).alias("one"))
+    size, repeats = alike.selectExpr("zeroifnull(sum(together))", "zeroifnull(max(together - one))").first()
+    if repeats > shard_bytes:
+        hashed = materialize(texts.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    return hashed, size
+
+
 class _Shard:
     """A shard's documents in a repeatable order, as one array of word hashes that places point into."""
 

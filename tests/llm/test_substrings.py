@@ -2,8 +2,10 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from scanwise.llm.substrings import remove_repeats
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
@@ -54,5 +56,13 @@ def test_repeats_are_maximal_and_the_layout_stays(spark):
     ]
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_shards(spark):
+    text = prose(4, 40)
+    docs = documents(spark, [(1, text), *[(2, text)] * 400, *[(None, None)] * 400])
+    result = remove_repeats(docs, shard_bytes=20_000).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id, row.n_removed) for row in result) == {(1, 0): 1, (2, 40): 400, (None, 0): 400}
+    assert max(Counter(row.task for row in result).values()) < 200
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
