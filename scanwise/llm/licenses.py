@@ -38,8 +38,13 @@ NOTICES = {
     "cc by nc": "cc-by-nc",
     "creative commons attribution": "cc-by",
     "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
     "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons attribution no derivative works": "cc-by-nd",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
     "cc0 1 0": "cc0",
     "released into the public domain": "public-domain",
     "dedicated to the public domain": "public-domain",

@@ -64,6 +64,8 @@ def test_tags_and_notices_together_decide_the_restriction(spark):
         (3, "SPDX-License-Identifier: MIT AND\nSPDX-License-Identifier: 0BSD"),
         (4, "Under the Mozilla Public\nLicence or CC BY-SA."),
         (5, None),
+        (6, "Creative Commons Attribution-Non-Commercial 3.0"),
+        (7, "Creative Commons Attribution-NoDerivs 2.0"),
     ]
     assert rows(scan_licenses(documents(spark, docs)), "doc_id", "labels", "restriction") == [
         (1, ["gpl", "mit"], 0.2),
@@ -71,6 +73,8 @@ def test_tags_and_notices_together_decide_the_restriction(spark):
         (3, ["0bsd", "malformed"], 0.75),
         (4, ["cc-by", "cc-by-sa", "mpl"], 0.6),
         (5, [], 0.0),
+        (6, ["cc-by", "cc-by-nc"], 0.9),
+        (7, ["cc-by", "cc-by-nd"], 0.85),
     ]
 
 
