@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from scanwise.operators.scale.joins import fits_broadcast
 from scanwise.operators.scale.ordered import first_per_key
@@ -87,38 +87,6 @@ class TableStore:
             raise UnfinishedRunError(f"the tables in {self.root.uri} are not {progress.name.lower()}")
 
 
-class AppendOnceTable:
-    """A table that only grows, batch by batch, and never takes the same key twice.
-
-    The first key column should rise with time: a batch is then checked only against the stored files
-    whose range of that column overlaps its own.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
-        self.spark = spark
-        self.batches = TableStore(spark, path)
-        self.schema = StructType.fromDDL(columns)
-        self.keys = list(keys)
-
-    def read(self) -> DataFrame:
-        """All rows, each with the number of the ``batch`` that brought it."""
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not self.batches.root.exists():
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.batches.root.uri)
-
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store and return the rows whose key is new. A replayed batch returns the same rows again."""
-        name = f"batch={batch}"
-        if self.batches.has(name):
-            return self.batches.read(name)
-        with materialized(rows.select(*self.schema.names).dropDuplicates(self.keys)) as offered:
-            rising = F.col(self.keys[0])
-            low, high = offered.agg(F.min(rising), F.max(rising)).first()
-            earlier = self.read().where((F.col("batch") < batch) & rising.between(low, high))
-            return self.batches.write(name, offered.join(earlier, self.keys, "left_anti"))
-
-
 class MergedTable:
     """A table that takes updates batch by batch and stays readable if a merge is interrupted.
 
@@ -240,3 +208,24 @@ class MergedTable:
 
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"{version:010d}.json"
+
+
+class AppendOnceTable(MergedTable):
+    """A table that only grows, batch by batch, and never takes the same key twice.
+
+    Each row has the number of the ``batch`` that brought it. Segments are compacted as in any merged table,
+    so the folders that a batch has to list grow only with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{columns}, batch bigint", keys)
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store and return the rows whose key is new. A replayed batch returns the same rows again."""
+        offered = rows.withColumn("batch", F.lit(batch)).select(*self.schema.names).dropDuplicates(self.keys)
+        self.merge(offered, lambda beside: beside.where("old_batch IS NULL"), batch)
+        return self.read(F.col("batch") == batch).drop("batch")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key is stored once, so reading needs no shuffle and may filter the files by any column."""
+        return rows

@@ -89,6 +89,20 @@ def test_an_appended_key_is_new_only_in_its_first_batch(spark, tmp_path):
     assert rows(seen.read()) == [(5, 1), (6, 1), (7, 2)]
 
 
+def test_appended_batches_are_compacted_and_still_known_after_a_restart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SEGMENTS_PER_LEVEL", 2)
+
+    def seen():
+        return AppendOnceTable(spark, tmp_path / "seen", "id bigint, name string", ["id", "name"])
+
+    def append(batch):
+        return rows(seen().append(frame(spark, [(0, None), (batch, None)], "id bigint, name string"), batch), "id")
+
+    assert [append(batch) for batch in (0, 1, 2, 3, 1)] == [[(0,)], [(1,)], [(2,)], [(3,)], [(1,)]]
+    assert rows(seen().read(), "id", "batch") == [(0, 0), (1, 1), (2, 2), (3, 3)]
+    assert len({Path(file).parent for file in seen().read().inputFiles()}) == 1
+
+
 def test_a_table_for_one_block_is_gone_after_it(spark):
     with materialized(spark.range(3)) as numbers:
         file = Path(numbers.inputFiles()[0].removeprefix("file:"))
