@@ -3,7 +3,9 @@
 import json
 import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from decimal import Decimal
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,15 +31,23 @@ _BOUNDS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
-_ANNOTATIONS = frozenset({"$schema", "title", "description", "default", "examples", "format"})
+# Keywords that demand nothing by themselves: annotations, and parts that another keyword applies.
+_PASSIVE = frozenset(
+    "$schema $comment title description default examples format deprecated readOnly writeOnly discriminator "
+    "$defs definitions then else".split()
+)
 
 
 def conforms(value: Column, schema: Schema) -> Column:
-    """Whether a non-null variant is valid. A keyword that cannot be checked is an error, never a pass."""
-    if isinstance(schema, bool):
-        return F.lit(schema)
-    return _all(_check(value, keyword, schema) for keyword in schema if keyword not in _ANNOTATIONS)
+    """Whether a non-null variant is valid.
+
+    What cannot be checked is an error, never a pass: an unknown keyword, or a ``$ref`` that leads out of
+    the schema or back to itself.
+    """
+    return _conforms((schema,), value, schema)
 
 
 def has_type(value: Column, name: str) -> Column:
@@ -47,8 +57,15 @@ def has_type(value: Column, name: str) -> Column:
     return F.schema_of_variant(value).rlike(_TYPES[name])
 
 
-def _check(value: Column, keyword: str, schema: Mapping) -> Column:
-    rule = schema[keyword]
+def _conforms(trail: tuple[Schema, ...], value: Column, schema: Schema) -> Column:
+    """``trail`` is the whole schema, followed by the target of each reference that led to this part of it."""
+    if isinstance(schema, bool):
+        return F.lit(schema)
+    return _all(_check(trail, value, keyword, schema) for keyword in schema if keyword not in _PASSIVE)
+
+
+def _check(trail: tuple[Schema, ...], value: Column, keyword: str, schema: Mapping) -> Column:
+    rule, fits = schema[keyword], partial(_conforms, trail)
     fields, items, text = (_as(value, kind) for kind in ("map<string, variant>", "array<variant>", "string"))
 
     def for_type(name: str, holds: Column) -> Column:
@@ -60,29 +77,68 @@ def _check(value: Column, keyword: str, schema: Mapping) -> Column:
         case "enum" | "const":
             allowed = (F.parse_json(F.lit(json.dumps(one))) for one in (rule if keyword == "enum" else [rule]))
             return _any(F.to_json(value) == F.to_json(one) for one in allowed)
+        case "$ref":
+            target = _referenced(trail, rule)
+            return _conforms((*trail, target), value, target)
         case "anyOf":
-            return _any(conforms(value, option) for option in rule)
+            return _any(fits(value, option) for option in rule)
         case "allOf":
-            return _all(conforms(value, part) for part in rule)
+            return _all(fits(value, part) for part in rule)
+        case "oneOf":
+            return sum((fits(value, option).cast("int") for option in rule), F.lit(0)) == 1
+        case "not":
+            return ~fits(value, rule)
+        case "if":
+            then, otherwise = (fits(value, schema.get(branch, True)) for branch in ("then", "else"))
+            return F.when(fits(value, rule), then).otherwise(otherwise)
+        case "multipleOf":
+            # Decimals keep 0.3 a multiple of 0.1; a number too large for them is judged as a double.
+            exact = _as(value, "decimal(38, 18)") % Decimal(str(rule))
+            return for_type("number", F.coalesce(exact == 0, _as(value, "double") % rule == 0))
         case "pattern":
             return for_type("string", text.rlike(rule))
+        case "prefixItems":
+            checks = ((F.size(items) <= place) | fits(F.get(items, place), part) for place, part in enumerate(rule))
+            return for_type("array", _all(checks))
         case "items":
-            return for_type("array", F.forall(items, lambda item: conforms(item, rule)))
+            rest = F.slice(items, len(schema["prefixItems"]) + 1, F.size(items)) if "prefixItems" in schema else items
+            return for_type("array", F.forall(rest, lambda item: fits(item, rule)))
+        case "uniqueItems":
+            distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+            return for_type("array", F.lit(not rule) | (F.size(distinct) == F.size(items)))
         case "required":
             return for_type("object", _all(F.map_contains_key(fields, name) for name in rule))
         case "properties":
-            checks = (~F.map_contains_key(fields, name) | conforms(fields[name], rule[name]) for name in rule)
+            checks = (~F.map_contains_key(fields, name) | fits(fields[name], rule[name]) for name in rule)
             return for_type("object", _all(checks))
         case "additionalProperties":
             others = F.map_filter(fields, lambda name, _: ~name.isin(list(schema.get("properties", ()))))
-            return for_type("object", F.forall(F.map_values(others), lambda other: conforms(other, rule)))
+            return for_type("object", F.forall(F.map_values(others), lambda other: fits(other, rule)))
         case _ if keyword in _BOUNDS:
             name, compare = _BOUNDS[keyword]
-            measures = {"number": _as(value, "double"), "string": F.length(text), "array": F.size(items)}
+            measures = {
+                "number": _as(value, "double"),
+                "string": F.length(text),
+                "array": F.size(items),
+                "object": F.size(fields),
+            }
             return for_type(name, compare(measures[name], rule))
     raise ValueError(f"the JSON Schema keyword {keyword!r} is not supported")
 
 
+def _referenced(trail: tuple[Schema, ...], reference: str) -> Schema:
+    document, *steps = unquote(reference).split("/")
+    target = trail[0] if document == "#" else None
+    for step in steps:
+        members = {str(place): part for place, part in enumerate(target)} if isinstance(target, list) else target
+        target = members.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(members, Mapping) else None
+    if not isinstance(target, Mapping | bool):
+        raise ValueError(f"the reference {reference!r} names no part of its schema")
+    if any(target is earlier for earlier in trail):
+        raise ValueError(f"the recursive reference {reference!r} is not supported")
+    return target
+
+
 def _as(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 

@@ -131,6 +131,24 @@ def test_plain_chats_need_no_tool_columns_and_no_python(spark):
             [{}, {"p": {"q": None}}],
             [{"p": {}}, {"p": None}, {"r": 1}],
         ),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, [1, 2.5, "a", None], [3, 1.5]),
+        ({"not": {"type": ["null", "string"]}}, [1, []], [None, "a"]),
+        ({"if": {"required": ["a"]}, "then": {"required": ["b"]}}, [{}, {"a": 1, "b": 2}], [{"a": None}]),
+        ({"if": {"type": "string"}, "else": {"const": 1}}, ["a", 1], [2, None]),
+        ({"multipleOf": 0.1}, [0.3, -7, 0, "a"], [0.35, 1e-7]),
+        ({"multipleOf": 2}, [4, 4.0, 1e30], [3, 2**53 + 1]),
+        ({"prefixItems": [{"type": "string"}], "items": {"type": "integer"}}, [[], ["a"], ["a", 1]], [[1], ["a", "b"]]),
+        ({"uniqueItems": True}, [[], [1, "1", None], 5], [[1, 1.0], [None] * 2, [{"a": 1, "b": 2}, {"b": 2, "a": 1}]]),
+        ({"uniqueItems": False}, [[1, 1]], []),
+        ({"minProperties": 1, "maxProperties": 1}, [{"a": None}, []], [{}, {"a": 1, "b": 2}]),
+        (
+            {
+                "$defs": {"a/b": {"anyOf": [{"type": "integer"}]}, "row": {"items": {"$ref": "#/$defs/a~1b/anyOf/0"}}},
+                "properties": {"p": {"$ref": "#/$defs/row"}, "q": {"$ref": "#/$defs/row", "minItems": 1}},
+            },
+            [{"p": [], "q": [1]}],
+            [{"p": ["1"]}, {"q": []}],
+        ),
     ],
 )
 def test_schema_keywords(spark, schema, valid, invalid):
@@ -139,6 +157,16 @@ def test_schema_keywords(spark, schema, valid, invalid):
     assert [verdict for _, verdict in rows(checked)] == [True] * len(valid) + [False] * len(invalid)
 
 
-def test_an_unknown_keyword_is_refused(spark):
-    with pytest.raises(ValueError, match="oneOf"):
-        conforms(F.col("value"), {"oneOf": []})
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"unevaluatedItems": False}, "unevaluatedItems"),
+        ({"$ref": "#/$defs/missing"}, "no part"),
+        ({"$ref": "other.json#/$defs/a", "$defs": {"a": True}}, "no part"),
+        ({"items": {"$ref": "#"}}, "recursive"),
+        ({"$ref": "#/$defs/a", "$defs": {"a": {"items": {"$ref": "#/$defs/a"}}}}, "recursive"),
+    ],
+)
+def test_what_cannot_be_checked_is_refused(spark, schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        conforms(F.col("value"), schema)
