@@ -11,6 +11,7 @@ owner one parcel of packed entries per step, so a probe costs four bytes. A shar
 twice however often it has it, and no pairs of occurrences are formed.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,9 @@ _LAST_ID = np.iinfo(np.int64).max
 # What a row weighs in a shard beside its text, so that empty texts fill shards too.
 _ROW_BYTES = 16
 
+# A task works through up to so many shards in turn, since shuffle blocks grow with the square of the tasks.
+_SHARDS_PER_TASK = 8
+
 
 def remove_repeats(docs: DataFrame, window_words: int = 13, shard_bytes: int = 8 << 20) -> DataFrame:
     """Cut out every word under a window whose words also stand in a document with a smaller ``doc_id``.
@@ -68,11 +72,13 @@ def remove_repeats(docs: DataFrame, window_words: int = 13, shard_bytes: int = 8
     prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text"))
     hashed, size = _with_draws(texts, shard_bytes)
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // shard_bytes + 1)
+    least_shards = size // shard_bytes + 1
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(least_shards / _SHARDS_PER_TASK))
+    shards = tasks * math.ceil(least_shards / tasks)
     search = _Search(window_words, shards, to_arrow_schema(StructType.fromDDL(_RESULT)))
 
     def delivered(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(shards, "shard").groupBy("shard")
+        return rows.repartitionById(tasks, "shard").groupBy("shard")
 
     corpus = delivered(hashed.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")))
     probes = corpus.applyInArrow(lambda shard: search.probe(shard), _PARCEL)

@@ -64,5 +64,14 @@ def test_a_row_that_is_repeated_very_often_is_spread_over_the_shards(spark):
     assert max(Counter(row.task for row in result).values()) < 200
 
 
+def test_many_shards_share_a_task(spark):
+    docs = [(n, f"{prose(n, 40)} {prose(0, 13)}") for n in range(1, 201)]
+    shard_bytes = sum(len(text.encode()) for _, text in docs) // 100
+    result = remove_repeats(documents(spark, docs), shard_bytes=shard_bytes)
+    found = result.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.n_removed >= 13 for row in found) == {False: 1, True: 199}
+    assert 8 < len({row.task for row in found}) < 20
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
