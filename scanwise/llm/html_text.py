@@ -54,10 +54,10 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     if not dense.any():
         dense = page.eligible
     regions = page.regions(dense)
-    kept = page.eligible & page.covered_by(regions) & (dense | page.prose | (regions[0].tag == "article"))
-    earlier_titles = np.flatnonzero((page.titles & page.eligible)[: regions[0].first])
-    if not (kept & page.titles).any():
-        kept[earlier_titles[-1:]] = True
+    kept = page.eligible & page.covered_by(regions)
+    if regions[0].tag != "article":
+        kept &= page.prose | page.made_like(dense)
+    kept[page.missing_title(kept)] = True
     return "\n".join(page.lines[number].text for number in np.flatnonzero(kept))
 
 
@@ -80,6 +80,11 @@ def two_cluster_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
+def _make(block: Block) -> tuple[Block | None, str, str]:
+    """What blocks share if they play the same part side by side."""
+    return block.parent, block.tag, block.names
+
+
 class _Page:
     """A page's lines, with one array entry per line for each thing known about them."""
 
@@ -88,10 +93,11 @@ class _Page:
         self._container: dict[Block, Block] = {}
         self._article: dict[Block, Block | None] = {}
         self._in_landmark: set[Block] = set()
+        holders = (block.parent for block in self._blocks if block.tag == "h1" and block.first < block.end)
+        self._title_holders = {block for block in holders if block.tag not in ("html", "body")}
+        self._beside_title = Counter(_make(block) for block in self._blocks if block.parent in self._title_holders)
         for block in self._blocks:
-            is_paragraph = block.tag == "div" and block.end - block.first == 1 and not block.names
-            divides = block.tag not in PROSE and not is_paragraph
-            self._container[block] = block if divides else self._container[block.parent]
+            self._container[block] = block if self._divides(block) else self._container[block.parent]
             self._article[block] = block if block.tag == "article" else self._article.get(block.parent)
             if block.tag in _LANDMARKS or block.parent in self._in_landmark:
                 self._in_landmark.add(block)
@@ -99,9 +105,9 @@ class _Page:
         chars = np.array([len(line.text) for line in self.lines], int)
         self.tags = np.array([line.tags for line in self.lines], int)
         self.plain = np.maximum(chars - np.array([line.link_chars for line in self.lines], int), 0)
-        self.titles, self.prose = self._in_tags({"h1"}), self._in_tags(PROSE)
+        self.titles, self.headings, self.prose = map(self._in_tags, ({"h1"}, HEADINGS, PROSE))
         link_lists = (self.plain * 3 < chars) & ~self._in_tags(HEADINGS | {"p"})
-        link_rows = np.array([line.link_row and line.block.tag not in HEADINGS for line in self.lines], bool)
+        link_rows = np.array([line.link_row for line in self.lines], bool) & ~self.headings
         self.eligible = ~link_lists & ~link_rows & ~self.covered_by(self._comment_sections())
         self.eligible &= ~self._furniture()
         self.eligible &= self._titled_landmark()
@@ -115,7 +121,10 @@ class _Page:
         return np.cumsum(steps)[:-1] > 0
 
     def regions(self, dense: np.ndarray) -> list[Block]:
-        """The article or container with the most dense text, and those of the same make beside it."""
+        """The article or container with the most dense text, and those of the same make beside it.
+
+        Blocks without a class all look alike, so they belong together only if they are dense and share a title.
+        """
         weights = Counter()
         for number in np.flatnonzero(dense).tolist():
             block = self.lines[number].block
@@ -124,10 +133,30 @@ class _Page:
             for region in weights:
                 weights[region] *= _TITLE_BONUS if region.first - 1 <= title < region.end else 1
         best = max(weights, key=weights.get)
-        if not best.names and best.tag != "article":
-            return [best]
-        make = (best.parent, best.tag, best.names)
-        return [block for block in self._blocks if (block.parent, block.tag, block.names) == make]
+        alike = [block for block in self._blocks if _make(block) == _make(best)]
+        if best.names or best.tag == "article":
+            return alike
+        return [block for block in alike if block in weights] if best.parent in self._title_holders else [best]
+
+    def made_like(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each line is in a block of the same make as one of the chosen lines."""
+        makes = {_make(self.lines[number].block) for number in np.flatnonzero(chosen)}
+        return np.array([_make(line.block) in makes for line in self.lines], bool)
+
+    def missing_title(self, kept: np.ndarray) -> list[int]:
+        """The line, if any, that heads the kept ones from outside: the last title, or a heading just above."""
+        first = kept.argmax()
+        earlier = np.flatnonzero(self.eligible[:first]).tolist()
+        if (kept & self.titles).any():
+            return []
+        titles = [number for number in earlier if self.titles[number]]
+        return titles[-1:] or [number for number in earlier[-1:] if self.headings[number] and not self.headings[first]]
+
+    def _divides(self, block: Block) -> bool:
+        """Whether a block is a region of the page. A table cell may be one, and a ``div`` a mere paragraph."""
+        if block.tag == "div" and block.end - block.first == 1:
+            return bool(block.names) and self._beside_title[_make(block)] < 2
+        return block in self._title_holders if block.tag == "td" else block.tag not in PROSE
 
     def _in_tags(self, tags: set[str] | frozenset[str]) -> np.ndarray:
         return np.array([line.block.tag in tags for line in self.lines], bool)
@@ -162,15 +191,24 @@ class _Page:
         return {b for b in self._blocks if b.furniture <= _FRAME_MARKS and held[b] & (_LANDMARKS | b.furniture)}
 
     def _comment_sections(self) -> list[Block]:
-        """Blocks that open with a heading such as "3 comments", whatever their markup calls them."""
-        return [
-            block.parent
-            for block in self._blocks
-            if block.tag in HEADINGS
-            and block.tag != "h1"
-            and 0 < block.parent.first == block.first < block.end
-            and _COMMENTS_HEADING.fullmatch(self.lines[block.first].text)
-        ]
+        """What stands under a heading such as "3 comments", whatever its markup calls it.
+
+        That is the block which the heading opens, or else all up to the next heading of its rank. But the bare
+        word amid other text may head a part of the article, and a count right below the title only announces them.
+        """
+        sections, running = [], {}
+        for heading in (block for block in self._blocks if block.tag in HEADINGS and block.first < block.end):
+            parent, text = heading.parent, self.lines[heading.first].text
+            if parent in running and heading.tag <= running[parent].tag:
+                running.pop(parent).end = heading.first
+            if heading.tag == "h1" or parent in running or not _COMMENTS_HEADING.fullmatch(text):
+                continue
+            if 0 < parent.first == heading.first:
+                sections.append(parent)
+            elif not text.rstrip(":").isalpha() and not self.headings[parent.first : heading.first].all():
+                running[parent] = Block(heading.tag, "", parent, heading.first, parent.end)
+                sections.append(running[parent])
+        return sections
 
     def _titled_landmark(self) -> np.ndarray:
         """Lines of the ``article`` or ``main`` elements that hold a title; all lines if there is none."""

@@ -39,6 +39,15 @@ LAYOUTS = {
     "form without h1": f"{LINKS}<form><article><h2>Title</h2>{BODY}</article></form>",
     "unnamed comments": f'<div class="a"><h2>Title</h2>{BODY}</div>'
     f'<div class="b"><h3>Comments (9)</h3>{f"<p>{OTHER}</p>" * 9}</div>',
+    "comments without a block": f"<article><h1>Title</h1>{BODY}<h3>1 comment</h3><h4>Al</h4><p>{OTHER}</p></article>",
+    "table with other cells": f"<table><tr><td><h1>Title</h1>{BODY}<td>Sunny today<tr><td>© Site</table>",
+    "line breaks": f"<div><h1>Title</h1>{FIRST}<br>Short.<h2>Part two</h2>{SECOND}<br><br>End.</div><div>© Site</div>",
+    "divs as paragraphs": f'<div class="a"><h1>Title</h1>{BODY.replace("p>", "div>")}</div><div>© Site</div>',
+    "named divs as paragraphs": f'<div><h1>Title</h1><div class="a">{FIRST}</div><div class="a">Short.</div>'
+    f'<h2>Part two</h2><div class="a">{SECOND}</div><div class="a">End.</div></div><div class="b">© Site</div>',
+    "split by an advert": f'<div><h1>Title</h1><div><p>{FIRST}<p>Short.</div><div class="ad">Buy</div>'
+    f"<div><h2>Part two</h2><p>{SECOND}<p>End.</div><div>{LINKS}<p>Contact</div></div>",
+    "lesser title apart": f'<header><h1>Site</h1></header><div><h2>Title</h2><div class="entry">{BODY}</div></div>',
 }
 
 
@@ -63,6 +72,7 @@ def test_the_article_and_nothing_else(layout):
         ('<div aria-label="Advertisement"><p>Buy.</div><ins class="adsbygoogle">Buy.</ins>', []),
         ('<div itemprop="comment"><p>Nice.</div><div id="disqus_thread"><p>Nice.</div>', []),
         ("<section><h2>2 Comments</h2><article><p>Nice.</article></section>", []),
+        ("<h2>2 Comments</h2><h3>Al</h3><p>Nice.<h2>Update</h2>", ["Update"]),
     ],
 )
 def test_within_an_article_text_stays_and_furniture_goes(markup, lines):
@@ -70,6 +80,10 @@ def test_within_an_article_text_stays_and_furniture_goes(markup, lines):
     assert main_text(page).split("\n") == ["Title", FIRST, *lines, SECOND]
 
 
+def test_a_comment_count_below_the_title_hides_no_text():
+    assert main_text(f"<article><h1>Title</h1><h4>2 comments</h4>{BODY}</article>").endswith(ARTICLE[len("Title") :])
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
