@@ -51,7 +51,7 @@ def test_quality_report(spark, corpus):
 
 
 def test_secret_report(spark, corpus):
-    spans = "assign:7:39,hex:7:39,access:41:61"
+    spans = "assign:0:39,hex:7:39,access:41:61"
     assert rows(jobs.secret_report(spark, corpus))[:2] == [
         (0, 0, 0, 0, digest(""), ""),
         (1, 1, 1, 1, digest(spans), spans),

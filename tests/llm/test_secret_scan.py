@@ -40,12 +40,12 @@ PLAIN_PATTERNS = [
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('😀 "API_KEY" : "made.up-1"', [("assign", 15, 24)]),
-        ("token=1234567 token=12345678", [("assign", 20, 28)]),
+        ('😀 "API_KEY" : "made.up-1"', [("assign", 3, 24)]),
+        ("token=1234567 token=12345678", [("assign", 14, 28)]),
         ("\u017fecret=12345678 to\u212aen=12345678 token\t=12345678", []),
         ("AKIA" + "X" * 11 + " AKIA" + "X" * 12, [("access", 16, 32)]),
         ("a" * 31 + " " + "a" * 32, [("hex", 32, 64)]),
-        ("passwd:" + "0f" * 16, [("assign", 7, 39), ("hex", 7, 39)]),
+        ("passwd:" + "0f" * 16, [("assign", 0, 39), ("hex", 7, 39)]),
         ("token=token :12345678", []),
     ],
 )
@@ -58,7 +58,7 @@ def test_patterns_match_their_definitions_on_random_fragments():
     for _ in range(2000):
         text = "".join(_draw.choices(fragments, k=25))
         found = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, pattern, least in PLAIN_PATTERNS
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -66,6 +66,13 @@ def test_patterns_match_their_definitions_on_random_fragments():
         assert [secret[:3] for secret in find_secrets({}, text)] == sorted(found, key=lambda span: span[1])
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(spark):
+    docs = documents(spark, [(1, "😀 my_Token = 'made-up-value' ok")])
+    found = scan_secrets(docs).selectExpr("inline(secrets)")
+    assert rows(found, "kind", "start", "end", "value_start") == [("assign", 5, 27, 14)]
+    assert rows(redact_secrets(docs), "text") == [("😀 my_Token = '[SECRET]' ok",)]
+
+
 @pytest.mark.parametrize("base", [16, 64])
 def test_each_score_is_a_unit_normal_on_random_digits(base):
     scores = np.array(
