@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from scanwise.operators.scale.joins import fits_broadcast, lookup
+from scanwise.operators.scale.joins import fits_broadcast, lookup, repeated_join
 from scanwise.operators.scale.ordered import exact_quantiles, with_rank, with_running
 from scanwise.sources.scratch import materialize
 from tests.support import frame, in_order, rows
@@ -41,6 +41,16 @@ def test_only_tables_of_a_checked_size_are_broadcast(spark):
     assert not fits_broadcast(materialize(session.range(100_000)))
 
 
+@pytest.mark.parametrize("size", [1500, 5000])
+def test_a_repeated_join_sends_neither_side_through_the_driver(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    joined = repeated_join(materialize(session.range(size)), ["id"])(session.range(3))
+    assert sorted(joined.collect()) == [(0,), (1,), (2,)]
+    plan = joined._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert {"SortMergeJoin" in line for line in plan if "Inner" in line} == {True}
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(at_scale, events, how):
     entries = [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4), (None, 5)]
