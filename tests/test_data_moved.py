@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from scanwise.plans import stages
-from scanwise.sources.extract import Source
+from scanwise.sources.extract import Source, extract_query_log
+from scanwise.sources.landing import Landing
 from scanwise.sources.tables import TableStore
 from tests.support import columns, job, rows, table, write_source
 
@@ -54,9 +56,24 @@ def values_shuffled(action) -> Counter:
     return sum((Counter(dict.fromkeys(names, count)) for names, count in found), Counter())
 
 
+def codecs(folder) -> set[str]:
+    files = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def test_unifying_shuffles_only_the_texts_of_jobs_with_several_rows(source, tmp_path):
     store = TableStore(source.spark, tmp_path)
     shuffled = values_shuffled(lambda: stages.unify_tables(source.raw_tables(), store))
     expected = [(0, 2, None), *((n, 1, 100) for n in range(1, JOBS - 1)), (JOBS - 1, 2, 5)]
     assert rows(store.read("unified_log"), "job_id", "batch_id", "bytes_scanned") == expected
     assert 0 < shuffled["query_text"] <= 6
+
+
+def test_the_log_lands_compressed_with_like_texts_together(source, tmp_path):
+    landing, log = Landing(source.spark, tmp_path), source.read("query_log")
+    extract_query_log(source, landing)
+    assert rows(landing.load("query_log"), *log.columns) == rows(log)
+    assert codecs(tmp_path) == {"ZSTD"}
+    for path in tmp_path.rglob("*.parquet"):
+        texts = [(row["default_dataset"], row["query_text"]) for row in pq.read_table(path).to_pylist()]
+        assert texts == sorted(texts)
