@@ -60,7 +60,9 @@ def merge_log_batch(table: MergedTable, batch: DataFrame) -> None:
     changes nothing. The table also has each job's ``first_batch_id`` and its ``revisions``: how many
     batches restated its status, duration or bytes.
     """
-    table.merge(current_jobs(batch), _new_or_restated_jobs)
+    # Only files are sure to hold the same jobs when they are read a second time.
+    ids = batch.select("job_id") if batch.inputFiles() else None
+    table.merge(current_jobs(batch), _new_or_restated_jobs, keys=ids)
 
 
 def register_statements(registry: MergedTable, batch: DataFrame) -> None:

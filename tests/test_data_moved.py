@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from scanwise.operators import incremental
 from scanwise.plans import stages
 from scanwise.sources.extract import Source, extract_query_log
 from scanwise.sources.landing import Landing
@@ -77,3 +78,12 @@ def test_the_log_lands_compressed_with_like_texts_together(source, tmp_path):
     for path in tmp_path.rglob("*.parquet"):
         texts = [(row["default_dataset"], row["query_text"]) for row in pq.read_table(path).to_pylist()]
         assert texts == sorted(texts)
+
+
+def test_a_merge_shuffles_its_batch_once_and_only_the_stored_jobs_that_it_names(source, tmp_path):
+    merged, log = incremental.merged_log(source.spark, tmp_path), source.read("query_log")
+    incremental.merge_log_batch(merged, log.where("batch_id = 1"))
+    shuffled = values_shuffled(lambda: incremental.merge_log_batch(merged, log.where("batch_id = 2")))
+    expected = [(0, None, 1), *((n, 100, 0) for n in range(1, JOBS - 1)), (JOBS - 1, 5, 1)]
+    assert rows(merged.read(), "job_id", "bytes_scanned", "revisions") == expected
+    assert (shuffled["query_text"], shuffled["old_revisions"]) == (2, 2)
