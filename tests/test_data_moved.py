@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from scanwise.operators import incremental
-from scanwise.plans import stages
+from scanwise.plans import scripts, stages
 from scanwise.sources.extract import Source, extract_query_log
 from scanwise.sources.landing import Landing
 from scanwise.sources.tables import TableStore
@@ -87,3 +87,12 @@ def test_a_merge_shuffles_its_batch_once_and_only_the_stored_jobs_that_it_names(
     expected = [(0, None, 1), *((n, 100, 0) for n in range(1, JOBS - 1)), (JOBS - 1, 5, 1)]
     assert rows(merged.read(), "job_id", "bytes_scanned", "revisions") == expected
     assert (shuffled["query_text"], shuffled["old_revisions"]) == (2, 2)
+
+
+@pytest.mark.parametrize(("setting", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_stored_tables_are_compact_unless_the_session_names_a_codec(spark, tmp_path, setting, codec):
+    session = spark.newSession()
+    if setting:
+        session.conf.set("spark.sql.parquet.compression.codec", setting)
+    scripts.execute_scripts(session, "input", {"input/1_one.sql": "select 1 as a"}, lambda _: {}, str(tmp_path))
+    assert codecs(tmp_path) == {codec}
