@@ -96,3 +96,12 @@ def test_stored_tables_are_compact_unless_the_session_names_a_codec(spark, tmp_p
         session.conf.set("spark.sql.parquet.compression.codec", setting)
     scripts.execute_scripts(session, "input", {"input/1_one.sql": "select 1 as a"}, lambda _: {}, str(tmp_path))
     assert codecs(tmp_path) == {codec}
+
+
+def test_the_analysis_joins_jobs_to_their_statements_once(source, tmp_path):
+    store = TableStore(source.spark, tmp_path)
+    stages.unify_tables(source.raw_tables(), store)
+    shuffled = values_shuffled(lambda: stages.analyse(store))
+    counts = [store.read(name).count() for name in ("table_refs", "predicate_columns", "join_pairs", "anti_patterns")]
+    assert counts == [JOBS, JOBS // 2, 0, JOBS]
+    assert shuffled["job_id"] == JOBS
