@@ -120,7 +120,7 @@ def _analysed_store(workload: Workload, work_dir: str | None = None) -> TableSto
         return workload.analysed
     store = table_store(workload.spark, work_dir)
     store.mark(Progress.NONE)
-    jobs = analysed_jobs(unify.current_jobs(workload.log))
+    jobs = analysed_jobs(unify.current_jobs(workload.log, ids_first=True))
     store.write_all({"analysed_jobs": jobs, "unified_catalog": workload.catalog})
     stages.resolve_statements(store)
     return store

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from scanwise.operators import incremental
-from scanwise.plans import scripts, stages
+from scanwise.plans import advice, scripts, stages
 from scanwise.sources.extract import Source, extract_query_log
 from scanwise.sources.landing import Landing
 from scanwise.sources.tables import TableStore
@@ -105,3 +105,13 @@ def test_the_analysis_joins_jobs_to_their_statements_once(source, tmp_path):
     counts = [store.read(name).count() for name in ("table_refs", "predicate_columns", "join_pairs", "anti_patterns")]
     assert counts == [JOBS, JOBS // 2, 0, JOBS]
     assert shuffled["job_id"] == JOBS
+
+
+def test_comparing_two_runs_shuffles_only_the_texts_of_jobs_with_several_rows(source):
+    results = []
+    shuffled = values_shuffled(lambda: results.append(advice.recommendation_changes(source.spark, source)))
+    assert rows(results[0], "rule", "change", "previous_bytes", "current_bytes") == [
+        ("CLUSTER", "KEPT", 25_000, 24_900),
+        ("REWRITE", "KEPT", 50_000, 49_805),
+    ]
+    assert 0 < shuffled["query_text"] <= 8
