Reuse analysed jobs for the previous run's advice

Symptom: recommendation_changes unified and templated nearly the whole log twice, once for each of the runs it compares.
Evidence: On 1.58 million log rows it scanned the log six times, and the two templating stages took 215 of 439 task CPU seconds.
Fix: The previous run reads the current run's analysed jobs in place and analyses only those that a later batch restated, so the log is scanned four times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2356 -> 2155 s, shuffle 4.90 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 6.37 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 9808 -> 7155 s, shuffle 33.49 -> 29.80 GB, spill 0.00 -> 0.00 GB, read 46.40 -> 39.31 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2624 -> 1652 s, shuffle 4.89 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 6.36 GB, longest task 61 -> 26 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 _SLOT_BITS = 20
 _PROBES = 3
 
+# With more keys than this, a filter lets many other rows through.
+BLOOM_CAPACITY = 10 * 2**_SLOT_BITS
+
 
 def bloom_filter(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filter that holds the ``keys`` of all ``members``. Null is a value like any other."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanwise.functions.common import lower_or_null, table_id
 from scanwise.functions.labels import label_map
 from scanwise.functions.times import MILLISECOND, plus_micros
-from scanwise.operators.scale.bloom import bloom_filter, split_by_filter
+from scanwise.operators.scale.bloom import BLOOM_CAPACITY, bloom_filter, split_by_filter
 from scanwise.operators.scale.joins import in_large_files
 from scanwise.operators.scale.ordered import first_per_key
 from scanwise.schemas import conform
@@ -33,6 +33,22 @@ def current_jobs(*batches: DataFrame, ids_first: bool = False) -> DataFrame:
     return job_rows(single.unionByName(newest_rows(contested)))
 
 
+def superseded_jobs(log: DataFrame, later_jobs: DataFrame) -> DataFrame:
+    """Those ``current_jobs`` of ``log`` that come up again in ``later_jobs``, which has one row per job.
+
+    A Bloom filter keeps the texts of most other jobs out of the shuffle. If the later jobs are too many for
+    it, a pass over the ids first leaves out the new ones.
+    """
+    ids = materialize(later_jobs.select("job_id"))
+    jobs, with_id = ids.agg(F.count("*"), F.count("job_id")).first()
+    if jobs > BLOOM_CAPACITY:
+        ids = materialize(ids.intersect(log.select("job_id").distinct()))
+    candidates, _ = split_by_filter(log, bloom_filter(ids, ["job_id"]), ["job_id"])
+    # Rows without an id count as one job. A null-safe join would shuffle the texts a second time.
+    marked = current_jobs(candidates).join(ids.withColumn("_again", F.lit(True)), "job_id", "left")
+    return marked.where(F.col("_again") | (F.col("job_id").isNull() & F.lit(jobs > with_id))).drop("_again")
+
+
 def newest_rows(log: DataFrame) -> DataFrame:
     """One row per ``job_id``, from its highest ``batch_id``."""
     return first_per_key(log, ["job_id"], F.desc("batch_id"))

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanwise.operators import housekeeping, recommend, rewrite, savings, table_activity, unify
 from scanwise.operators.statements import analysed_jobs, summarise
@@ -12,7 +13,7 @@ from scanwise.plans.workload import Workload, table_store
 from scanwise.session import concurrently
 from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.extract import SourceLike
-from scanwise.sources.tables import Progress, TableStore
+from scanwise.sources.tables import Progress, StoreWithViews, TableStore
 
 
 def rec_unused_tables(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,10 +81,17 @@ def rewrite_statements(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def recommendation_stage(
-    spark: SparkSession, source: SourceLike, work_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: SourceLike,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    analysis: TableStore | None = None,
 ) -> DataFrame:
-    """Store one table per core rule and their ranked union; return the union."""
-    analysis = _analysed_store(Workload(spark, source), work_dir)
+    """Store one table per core rule and their ranked union; return the union.
+
+    The source is analysed first, unless its ``analysis`` is given.
+    """
+    analysis = analysis or _analysed_store(Workload(spark, source), work_dir)
     return stages.give_advice(table_store(spark, work_dir), settings, analysis)
 
 
@@ -100,13 +108,17 @@ def recommendation_changes(
     """What is NEW, KEPT or GONE, against the advice that the snapshot before would have led to."""
     workload = Workload(spark, source)
     snapshot_ids = unify.extract_ids(workload.catalog_tables, "snapshot_id")
+    analysis = _analysed_store(workload)
 
     def current() -> DataFrame:
-        return recommendation_stage(spark, source, settings=settings)
+        return recommendation_stage(spark, source, settings=settings, analysis=analysis)
 
     def previous() -> DataFrame:
         then = replace(settings, as_of=settings.as_of - timedelta(days=days_between_runs))
-        return stages.give_advice(_analysed_store(Workload(spark, source, snapshot_ids[-2])), then)
+        earlier = Workload(spark, source, snapshot_ids[-2])
+        # A finished run may have seen only a part of the source's log, so its jobs cannot stand in for it.
+        store = _analysed_store(earlier) if workload.analysed else _earlier_store(earlier, analysis)
+        return stages.give_advice(store, then)
 
     if len(snapshot_ids) < 2:
         only = current()
@@ -124,3 +136,17 @@ def _analysed_store(workload: Workload, work_dir: str | None = None) -> TableSto
     store.write_all({"analysed_jobs": jobs, "unified_catalog": workload.catalog})
     stages.resolve_statements(store)
     return store
+
+
+def _earlier_store(earlier: Workload, analysis: TableStore) -> TableStore:
+    """``_analysed_store`` for an earlier extract, given the ``analysis`` of the whole log.
+
+    A job that no later batch restated is the same in both, so only the restated ones are analysed again.
+    """
+    store, jobs = table_store(earlier.spark, None), analysis.read("analysed_jobs")
+    later = F.col("batch_id") > earlier.up_to_extract
+    superseded = analysed_jobs(unify.superseded_jobs(earlier.log, jobs.where(later)))
+    stored = store.write_all({"superseded_jobs": superseded, "unified_catalog": earlier.catalog})
+    store = StoreWithViews(store, analysed_jobs=jobs.where(~later).unionByName(stored["superseded_jobs"]))
+    stages.resolve_statements(store)
+    return store

@@ -89,6 +89,18 @@ class TableStore:
             raise UnfinishedRunError(f"the tables in {self.root.uri} are not {progress.name.lower()}")
 
 
+class StoreWithViews(TableStore):
+    """A store that also reads ``views``: cheap selections from other stored tables, not worth a copy."""
+
+    def __init__(self, store: TableStore, **views: DataFrame):
+        super().__init__(store.spark, store.root.uri)
+        self.views = views
+
+    def read(self, name: str) -> DataFrame:
+        """A view or a stored table."""
+        return self.views[name] if name in self.views else super().read(name)
+
+
 class MergedTable:
     """A table that takes updates batch by batch and stays readable if a merge is interrupted.
 

@@ -57,6 +57,20 @@ def values_shuffled(action) -> Counter:
     return sum((Counter(dict.fromkeys(names, count)) for names, count in found), Counter())
 
 
+def tables_written(action) -> list:
+    """The DataFrames that ``action`` writes."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        found.append(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        action()
+    return found
+
+
 def codecs(folder) -> set[str]:
     files = map(pq.read_metadata, folder.rglob("*.parquet"))
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
@@ -115,3 +129,8 @@ def test_comparing_two_runs_shuffles_only_the_texts_of_jobs_with_several_rows(so
         ("REWRITE", "KEPT", 50_000, 49_805),
     ]
     assert 0 < shuffled["query_text"] <= 8
+
+
+def test_comparing_two_runs_analyses_only_the_restated_jobs_twice(source):
+    written = tables_written(lambda: advice.recommendation_changes(source.spark, source))
+    assert sum(jobs.count() for jobs in written if {"job_id", "template"} <= set(jobs.columns)) == JOBS + 2
