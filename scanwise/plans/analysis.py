@@ -46,8 +46,7 @@ def analysis_stage(spark: SparkSession, source: SourceLike, work_dir: str | None
     """Store the unified tables and their full analysis; return each job's number of findings."""
     store = table_store(spark, work_dir)
     stages.unify_tables(as_source(spark, source).raw_tables(), store)
-    stages.analyse(store)
-    return statements.finding_counts(store.read("analysed_jobs"), store.read("statements"))
+    return statements.finding_counts(stages.analyse(store, keep_findings=True))
 
 
 def incremental_analysis(spark: SparkSession, source: SourceLike, work_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from scanwise.operators import statements, unify
 from scanwise.plans import advice
+from scanwise.plans.analysis import analysis_stage
 from scanwise.plans.workload import Workload
 from scanwise.sources.tables import TableStore
-from tests.support import job, rows, table, write_source
+from tests.support import columns, job, rows, table, write_source
 
 
 @pytest.mark.parametrize(("last_batch_without_id", "filter_is_full"), [(3, False), (3, True), (2, True)])
@@ -31,3 +32,27 @@ def test_an_earlier_extract_gets_the_jobs_as_it_knew_them(
     found = advice._earlier_store(earlier, analysis).read("analysed_jobs")
     assert rows(found) == rows(statements.analysed_jobs(earlier.jobs))
     assert [job_id for (job_id,) in rows(found, "job_id")] == [None, 1, 2, 3, 4, 8, 9, 10]
+
+
+def test_finding_counts_need_no_second_join_and_keep_jobs_without_a_text(at_scale, tmp_path):
+    text = "insert into missing select * from t join u on t.a = u.b where a = 1 and b > 2"
+    log = [job(1, text), job(2, None), job(3, None, default_dataset=None), job(4, ""), job(5, text, status="FAILED")]
+    source = write_source(
+        tmp_path,
+        query_log=[*log, *log, job(0) | {"job_id": None}],
+        catalog_tables=[table("t"), table("u")],
+        catalog_columns=[*columns("t", "a"), *columns("u", "b")],
+    )
+    counts = analysis_stage(at_scale, source, tmp_path)
+    assert "Join" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert rows(counts.withColumn("fingerprint", F.length("fingerprint"))) == [
+        (None, 32, "QUERY", 0, 0, 0, 0, 0, ""),
+        (1, 32, "DML", 2, 1, 1, 2, 1, "SELECT_STAR"),
+        (2, None, "OTHER", 0, 0, 0, 0, 0, ""),
+        (3, None, "OTHER", 0, 0, 0, 0, 0, ""),
+        (4, 32, "OTHER", 0, 0, 0, 0, 0, ""),
+        (5, 32, "DML", 2, 1, 1, 2, 1, "SELECT_STAR"),
+    ]
+    store = TableStore(at_scale, tmp_path / "tables")
+    for name, each in {"table_refs": 3, "predicate_columns": 2, "join_pairs": 1, "anti_patterns": 1}.items():
+        assert rows(store.read(name), "job_id") == [(1,)] * each + [(5,)] * each
