@@ -89,15 +89,15 @@ def recommendation_stage(
 ) -> DataFrame:
     """Store one table per core rule and their ranked union; return the union.
 
-    The source is analysed first, unless its ``analysis`` is given.
+    The source is analysed first, unless its ``analysis`` for these settings is given.
     """
-    analysis = analysis or _analysed_store(Workload(spark, source), work_dir)
+    analysis = analysis or _analysed_store(Workload(spark, source), settings, work_dir)
     return stages.give_advice(table_store(spark, work_dir), settings, analysis)
 
 
 def rec_savings_estimate(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """What each core recommendation would save, and the set that brings nearly all of it."""
-    store = _analysed_store(Workload(spark, source))
+    store = _analysed_store(Workload(spark, source), settings)
     rule_tables = stages.apply_rules(table_store(spark, None), settings, store)
     return savings.estimate_savings(rule_tables, store.read("statements"), store.read("unified_catalog"))
 
@@ -108,7 +108,7 @@ def recommendation_changes(
     """What is NEW, KEPT or GONE, against the advice that the snapshot before would have led to."""
     workload = Workload(spark, source)
     snapshot_ids = unify.extract_ids(workload.catalog_tables, "snapshot_id")
-    analysis = _analysed_store(workload)
+    analysis = _analysed_store(workload, settings)
 
     def current() -> DataFrame:
         return recommendation_stage(spark, source, settings=settings, analysis=analysis)
@@ -117,7 +117,7 @@ def recommendation_changes(
         then = replace(settings, as_of=settings.as_of - timedelta(days=days_between_runs))
         earlier = Workload(spark, source, snapshot_ids[-2])
         # A finished run may have seen only a part of the source's log, so its jobs cannot stand in for it.
-        store = _analysed_store(earlier) if workload.analysed else _earlier_store(earlier, analysis)
+        store = _analysed_store(earlier, then) if workload.analysed else _earlier_store(earlier, then, analysis)
         return stages.give_advice(store, then)
 
     if len(snapshot_ids) < 2:
@@ -126,7 +126,7 @@ def recommendation_changes(
     return recommend.changes(*concurrently(spark, previous, current))
 
 
-def _analysed_store(workload: Workload, work_dir: str | None = None) -> TableStore:
+def _analysed_store(workload: Workload, settings: Settings, work_dir: str | None = None) -> TableStore:
     """A store with the tables that the rules read: a finished run's, or one built from the raw rows."""
     if workload.analysed:
         return workload.analysed
@@ -134,11 +134,11 @@ def _analysed_store(workload: Workload, work_dir: str | None = None) -> TableSto
     store.mark(Progress.NONE)
     jobs = analysed_jobs(unify.current_jobs(workload.log, ids_first=True))
     store.write_all({"analysed_jobs": jobs, "unified_catalog": workload.catalog})
-    stages.resolve_statements(store)
+    stages.resolve_statements(store, recent=recommend.is_recent(settings))
     return store
 
 
-def _earlier_store(earlier: Workload, analysis: TableStore) -> TableStore:
+def _earlier_store(earlier: Workload, settings: Settings, analysis: TableStore) -> TableStore:
     """``_analysed_store`` for an earlier extract, given the ``analysis`` of the whole log.
 
     A job that no later batch restated is the same in both, so only the restated ones are analysed again.
@@ -148,5 +148,5 @@ def _earlier_store(earlier: Workload, analysis: TableStore) -> TableStore:
     superseded = analysed_jobs(unify.superseded_jobs(earlier.log, jobs.where(later)))
     stored = store.write_all({"superseded_jobs": superseded, "unified_catalog": earlier.catalog})
     store = StoreWithViews(store, analysed_jobs=jobs.where(~later).unionByName(stored["superseded_jobs"]))
-    stages.resolve_statements(store)
+    stages.resolve_statements(store, recent=recommend.is_recent(settings))
     return store

@@ -1,14 +1,17 @@
 """Results that one step takes over from another equal those worked out afresh, also on odd rows."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
-from scanwise.operators import statements, unify
+from scanwise.operators import recommend, statements, unify
 from scanwise.plans import advice
 from scanwise.plans.analysis import analysis_stage
 from scanwise.plans.workload import Workload
+from scanwise.settings import DEFAULTS, Settings
 from scanwise.sources.tables import TableStore
-from tests.support import columns, job, rows, table, write_source
+from tests.support import NOON, columns, job, rows, table, write_source
 
 
 @pytest.mark.parametrize(("last_batch_without_id", "filter_is_full"), [(3, False), (3, True), (2, True)])
@@ -29,7 +32,7 @@ def test_an_earlier_extract_gets_the_jobs_as_it_knew_them(
     if filter_is_full:
         monkeypatch.setattr(unify, "BLOOM_CAPACITY", 0)
         monkeypatch.setattr(unify, "split_by_filter", lambda found, *_: (found, found.where(F.lit(False))))
-    found = advice._earlier_store(earlier, analysis).read("analysed_jobs")
+    found = advice._earlier_store(earlier, DEFAULTS, analysis).read("analysed_jobs")
     assert rows(found) == rows(statements.analysed_jobs(earlier.jobs))
     assert [job_id for (job_id,) in rows(found, "job_id")] == [None, 1, 2, 3, 4, 8, 9, 10]
 
@@ -56,3 +59,27 @@ def test_finding_counts_need_no_second_join_and_keep_jobs_without_a_text(at_scal
     store = TableStore(at_scale, tmp_path / "tables")
     for name, each in {"table_refs": 3, "predicate_columns": 2, "join_pairs": 1, "anti_patterns": 1}.items():
         assert rows(store.read(name), "job_id") == [(1,)] * each + [(5,)] * each
+
+
+def test_unused_tables_are_found_without_another_pass_over_the_jobs(spark, tmp_path):
+    settings, moment = Settings(as_of=NOON, recent_days=2), timedelta(microseconds=1)
+    since = settings.recent_since
+    log = [
+        job(1, "select a from first", start_ts=since),
+        job(2, "select a from d.last", start_ts=NOON - moment, default_dataset=None),
+        job(3, "select a from around", start_ts=since - moment),
+        job(4, "select a from around", start_ts=NOON),
+        job(5, "select a from failed", start_ts=since, status="FAILED"),
+        job(6, "select a from unknown", start_ts=None),
+        job(7, "select a from unknown", start_ts=since, status=None),
+        job(8, "insert into written select 1", start_ts=since),
+        job(9, None, start_ts=since),
+    ]
+    listed = [table(name) for name in ("first", "last", "around", "failed", "unknown", "written")]
+    source = write_source(tmp_path, query_log=log * 2, catalog_tables=listed)
+    store = advice._analysed_store(Workload(spark, source), settings)
+    jobs, catalog, resolved = map(store.read, ("analysed_jobs", "unified_catalog", "statements"))
+    unused = recommend.unused_tables(jobs, catalog, settings, resolved)
+    expected = [("d.around", False), ("d.failed", False), ("d.unknown", False), ("d.written", True)]
+    assert rows(unused, "table_id", "write_only") == expected
+    assert not set(unused.inputFiles()) & set(jobs.inputFiles())
